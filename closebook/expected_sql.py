@@ -19,7 +19,7 @@ def names_with_sql() -> set[str]:
 
 
 def expected_sql(name: str) -> str:
-    """One self-contained statement for a name, with all that it uses as common table expressions."""
+    """One self-contained statement, with all that it uses as common table expressions."""
     *used, _ = _with_used(name)
     if not used:
         return _text(name)

@@ -16,6 +16,10 @@ class Folder:
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._at(name))
+
     def is_folder(self, name: str = ".") -> bool:
         """Whether there is a folder of that name."""
         return self._system.isDirectory(self._at(name))

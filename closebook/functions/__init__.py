@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly expression that later filters must not repeat. Use one per ``select``.
+
+    Spark moves a filter below a projection by pasting in each column's whole expression wherever
+    the filter names it. It stops at a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))

@@ -33,13 +33,17 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
 def stable_total(amount: ColumnOrName) -> Column:
     """The sum of doubles with the same digits in whatever order the rows come; 0 without values.
 
-    Floating-point sums differ from run to run in their last digits, which would make a rerun
-    write other files and an unchanged account seem to move. Amounts too large for a decimal are
-    summed as doubles.
+    Floating-point sums differ from run to run in their last digits, which would make a rerun write
+    other files and an unchanged account seem to move. So each amount is cut into its whole units
+    and two 24-bit slices of its fraction: whole numbers, which doubles add without any error (after
+    Demmel and Nguyen, 2013). Sums beyond 2**53 are still right, but no longer to the last digit.
     """
-    amount = as_column(amount)
-    in_decimals = F.try_sum(amount.try_cast("decimal(38,18)")).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(amount)) < 1e19, in_decimals), total(amount))
+    amount, slice_size = as_column(amount), float(2**24)
+    whole = F.rint(amount)
+    fraction = (amount - whole) * slice_size
+    high = F.rint(fraction)
+    low = F.rint((fraction - high) * slice_size)
+    return or_zero(F.sum(whole) + (F.sum(high) + F.sum(low) / slice_size) / slice_size)
 
 
 def add_money(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """Dates, wall times and zones.
 
 Times are ``timestamp_ntz`` throughout and every conversion names its zone, so that no result
-depends on the zone of the session or of the machine.
+depends on the zone of the session or of the machine. Conversions go by way of microseconds because
+``convert_timezone`` looks up its zones again for every row, which makes it several times slower.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def cut_day(instant: ColumnOrName, cut: time) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """``end - start`` as written, in exact seconds with six decimals."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    """``end - start`` as written, in seconds with their fraction."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
 def to_utc(wall_time: ColumnOrName, zone: str = BOOK_ZONE) -> Column:
@@ -61,29 +62,38 @@ def to_utc(wall_time: ColumnOrName, zone: str = BOOK_ZONE) -> Column:
     Spark reads a repeated hour as daylight time. Converting the time one hour later, which is
     past the change, and stepping back gives the standard reading: always the later of the two.
     """
-    hour = timedelta(hours=1)
-    source, utc = F.lit(zone), F.lit("UTC")
-    return F.greatest(
-        F.convert_timezone(source, utc, wall_time),
-        shift(F.convert_timezone(source, utc, shift(wall_time, hour)), -hour),
-    )
+    written, hour = micros_of(wall_time), timedelta(hours=1) // MICROSECOND
+
+    def converted(micros: Column) -> Column:
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(micros), zone))
+
+    return time_at_micros(F.greatest(converted(written), converted(written + hour) - hour))
 
 
 def from_utc(utc_time: ColumnOrName, zone: str = BOOK_ZONE) -> Column:
     """The wall time in ``zone`` of a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    instant = F.timestamp_micros(micros_of(utc_time))
+    return time_at_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
+
+
+def micros_of(instant: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a time as it is written."""
+    return F.call_function("div", as_column(instant) - _epoch(), F.lit(MICROSECOND))
+
+
+def time_at_micros(micros: ColumnOrName) -> Column:
+    """The inverse of :func:`micros_of`."""
+    return _epoch() + F.lit(MICROSECOND) * as_column(micros)
 
 
 def epoch_micros(utc_time: ColumnOrName) -> Column:
     """Microseconds since 1970 of a UTC time; null outside the plausible range."""
-    micros = (seconds_between(_epoch(), utc_time) * 1_000_000).cast("bigint")
-    return F.when(micros.between(*PLAUSIBLE_MICROS), micros)
+    return _plausible(micros_of(utc_time))
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The UTC time of epoch microseconds; null outside the plausible range."""
-    micros = as_column(micros)
-    return F.when(micros.between(*PLAUSIBLE_MICROS), _epoch() + F.lit(MICROSECOND) * micros)
+    return time_at_micros(_plausible(as_column(micros)))
 
 
 def roll_to_friday(day: ColumnOrName) -> Column:
@@ -159,6 +169,10 @@ def zoned_time_text(utc_time: ColumnOrName, zone: str = BOOK_ZONE) -> Column:
     return F.concat(wall_time_text(wall_time, fraction_digits=0), sign, size)
 
 
+def _plausible(micros: Column) -> Column:
+    return F.when(micros.between(*PLAUSIBLE_MICROS), micros)
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

@@ -1,5 +1,5 @@
 """Batch jobs that run the plans and store their results.
 
-Each job takes the folder to write to. Beside it stands a function of ``(spark, data_dir)`` that runs
-it over all days into a new folder under ``spark.checkpoint.dir`` and returns what was written.
+Each job takes the folder to write to. Beside it stands a function of ``(spark, data_dir)`` that
+runs it over all days into a new folder under ``spark.checkpoint.dir`` and returns its result.
 """

@@ -60,11 +60,12 @@ class BankBalanceStore:
             lambda: self._record("rejected_lines", rejected(checked)),
         )
         changes = accepted(checked).withColumn("inserted", F.lit(True))
-        self.table.replace(apply_changes(balances, changes, BANK_KEY, CHANGED_COLUMNS, ARRIVAL_ORDER))
+        changed = apply_changes(balances, changes, BANK_KEY, CHANGED_COLUMNS, ARRIVAL_ORDER)
+        self.table.replace(changed)
         return self.table.read()
 
     def applied_files(self) -> DataFrame:
-        """The names of the files that are part of the table, with the ``version`` that took them."""
+        """The names of the files in the table, each with the ``version`` that took it."""
         return self._recorded("applied_files", "file_name string")
 
     def rejected_lines(self) -> DataFrame:
@@ -96,7 +97,9 @@ def write_updated_balances(books: Books, path: str, rules: TableRules = CHANGE_R
     return _store(updated, path)
 
 
-def write_remaining_balances(books: Books, path: str, rules: TableRules = CHANGE_RULES) -> DataFrame:
+def write_remaining_balances(
+    books: Books, path: str, rules: TableRules = CHANGE_RULES
+) -> DataFrame:
     """Store the bank balances with only the deletes among the changes applied."""
     deletes = _changes_of(books, rules, DELETE)
     return _store(delete_by_key(books.bank_balances, deletes, BANK_KEY), path)

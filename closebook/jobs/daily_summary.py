@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 OPEN_POSITIONS = Report("open_positions_with_futures", by_cut=True)
 BALANCE_SUMMARY = Report("exchange_balance_summary")
 POSITION_FILE = Report("asset_and_open_positions", by_cut=True)
+ACCOUNT_NETS = Report("position_file_summary", by_cut=True)
+INSTRUMENT_MARKS = Report("position_file_marks", by_cut=True)
 OLDER_DATA = Report("older_data")
 UNMAPPED_ACCOUNTS = Report("unmapped_accounts")
 
@@ -129,6 +131,16 @@ def read_position_files(folder: ReportFolder) -> DataFrame:
     return folder.read(POSITION_FILE, POSITION_SCHEMA)
 
 
+def write_position_summaries(
+    spark: SparkSession, out_dir: str, period: Period = ALL_DAYS
+) -> DataFrame:
+    """Write account nets and instrument marks beside the position files; returns the marks."""
+    folder = ReportFolder.holding(spark, out_dir, POSITION_FILE, period)
+    positions = read_position_files(folder)
+    folder.write(ACCOUNT_NETS, account_nets(positions))
+    return folder.publish(INSTRUMENT_MARKS, instrument_marks(positions))
+
+
 def _whole_history(spark: SparkSession, data_dir: str) -> DailySummary:
     return DailySummary(Books(spark, data_dir), new_run_dir(spark, "daily-summary"))
 

@@ -29,15 +29,16 @@ OLDER_CASH = Report("older_cash")
 def write_nav_report(books: Books, out_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Value the report days of a period, replace their output and return the statement.
 
-    The day before each day is valued too, for the deltas and the detail, but is not written as a day
-    of its own unless it was asked for.
+    The day before each day is valued too, for the deltas and the detail, but is not written as a
+    day of its own unless it was asked for.
     """
     holdings = Holdings(books, period.with_days_before()).computed()
     folder = ReportFolder(books.spark, out_dir, holdings.calendar.only(period.days))
     statement = nav_statement(holdings)
 
     def detail(book: str) -> DataFrame:
-        return _with_day_before(holdings.entries.where(F.col("book") == book).select(*ENTRY_COLUMNS))
+        entries = holdings.entries.where(F.col("book") == book)
+        return _with_day_before(entries.select(*ENTRY_COLUMNS))
 
     folder.write_all(
         {

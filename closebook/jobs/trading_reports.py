@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.days import Calendar
-from closebook.operators.reshape import widen
+from closebook.operators.reshape import names_per_day, widen
 from closebook.period import Period
 from closebook.plans.trading.clients import client_summary, product_summary, reportable_positions
 from closebook.plans.trading.eod import in_units
-from closebook.session import materialise, new_run_dir
+from closebook.session import materialise, new_run_dir, run_together
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sources.books import Books
 
@@ -28,13 +33,17 @@ class TradingReports:
     def write_all(self) -> dict[str, DataFrame]:
         """Write all three from one pass over the sources; returns them by name as written."""
         positions = materialise(self.positions)
-        reports = {
-            CLIENT_DETAIL: in_units(positions),
-            CLIENT_SUMMARY: _product_columns(client_summary(positions)),
-            PRODUCT_SUMMARY: product_summary(positions),
+        detail, _, products = run_together(
+            self.folder.spark,
+            lambda: self.folder.publish(CLIENT_DETAIL, in_units(positions)),
+            lambda: self._write_wide(client_summary(positions)),
+            lambda: self.folder.publish(PRODUCT_SUMMARY, product_summary(positions)),
+        )
+        return {
+            CLIENT_DETAIL.name: detail,
+            CLIENT_SUMMARY.name: self.folder.read(CLIENT_SUMMARY, "trade_date date", whole=False),
+            PRODUCT_SUMMARY.name: products,
         }
-        self.folder.write_all(reports)
-        return {each.name: self.folder.read(each, rows.schema) for each, rows in reports.items()}
 
     def write_client_detail(self) -> DataFrame:
         """Write every position of every client, and return them."""
@@ -42,17 +51,26 @@ class TradingReports:
 
     def write_client_summary(self) -> DataFrame:
         """Write the clients' totals with a column per product; returns them with arrays instead."""
-        summary = materialise(client_summary(self.positions))
-        self.folder.write(CLIENT_SUMMARY, _product_columns(summary))
-        return summary
+        return self._write_wide(client_summary(self.positions))
 
     def write_product_summary(self) -> DataFrame:
         """Write the totals over clients, and return them."""
         return self.folder.publish(PRODUCT_SUMMARY, product_summary(self.positions))
 
+    def _write_wide(self, summary: DataFrame) -> DataFrame:
+        """Give each day the columns of its own products, whichever days are run with it."""
+        summary = materialise(summary)
+        products = names_per_day(summary, "trade_date", "products")
+        days_with = defaultdict(list)
+        for day in self.folder.calendar.days:
+            days_with[products.get(day, ())].append(day)
 
-def _product_columns(summary: DataFrame) -> DataFrame:
-    return widen(summary, "products", "positions", reserved=[CLIENT_SUMMARY.folder_column])
+        def write(wanted: tuple[str, ...], days: list[date]) -> None:
+            wide = widen(summary, "products", "positions", wanted, [CLIENT_SUMMARY.folder_column])
+            replace(self.folder, calendar=Calendar(tuple(days))).write(CLIENT_SUMMARY, wide)
+
+        run_together(self.folder.spark, *(partial(write, *alike) for alike in days_with.items()))
+        return summary
 
 
 def _whole_history(spark: SparkSession, data_dir: str) -> TradingReports:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closebook.functions import evaluated_once
 from closebook.functions.text import blank_to_null, plain_decimal
 
 
@@ -16,9 +17,10 @@ from closebook.functions.text import blank_to_null, plain_decimal
 class ColumnRule:
     """What a column of the target table accepts.
 
-    ``field`` names the incoming field if it differs from ``name``, and ``convert`` rewrites its text
-    before the checks. ``default`` stands in when a record has no such field at all; an empty field
-    is null. Numbers must be plain decimals, or they count as null. Integers drop their fraction.
+    ``field`` names the incoming field if it differs from ``name``, and ``convert`` rewrites its
+    text before the checks. ``default`` stands in when a record has no such field at all; an empty
+    field is null. Numbers must be plain decimals, or they count as null. Integers drop their
+    fraction.
     """
 
     name: str
@@ -123,7 +125,7 @@ def conform(
     )
     failures = [F.when(rule.fails(F.col(rule.name)), rule.name) for rule in rules.columns]
     passed = F.col("error").isNull()
-    return texts.withColumn("error", F.coalesce("error", *failures)).select(
+    return texts.withColumn("error", evaluated_once(F.coalesce("error", *failures))).select(
         *keep,
         "error",
         *(F.when(passed, F.col(r.name).try_cast(r.dtype)).alias(r.name) for r in rules.columns),

@@ -65,10 +65,11 @@ class Calendar:
 
     def contains(self, day: ColumnOrName) -> Column:
         """Whether a date is one of the days."""
-        return self.count_between(day, day) > 0
+        next_day = F.get(_literal_array(self.days, "date"), self.count_before(day))
+        return F.coalesce(next_day == as_column(day), F.lit(False))
 
     def label(self, day: ColumnOrName, labels: Sequence[str]) -> Column:
-        """For one of the days, its entry in ``labels``, which has one text without commas per day."""
+        """For one of the days, its entry in ``labels``: one text per day, without commas."""
         return F.get(_literal_array(labels, "string"), self.count_before(day))
 
     def latest_by(self, day: ColumnOrName, max_days_back: int) -> Column:

@@ -63,8 +63,8 @@ def apply_changes(
 ) -> DataFrame:
     """``table`` after applying the changes one after another in their unique ``order``.
 
-    ``I`` adds the change as a row unless its key exists at that moment, ``U`` sets ``values`` on all
-    rows of the key, and ``D`` removes them. Columns that the changes lack are null in added rows.
+    ``I`` adds the change as a row unless its key exists at that moment, ``U`` sets ``values`` on
+    the key's rows, and ``D`` removes them. Columns that the changes lack are null in added rows.
 
     No key's changes are replayed in one task, because the outcome follows from three of them. The
     last delete removes all before it. If no stored row is left, the first insert after it adds

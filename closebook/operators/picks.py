@@ -51,8 +51,8 @@ def top_per_key(
     Spark applies a limit on a row number before the shuffle as well, so a task sends on at most
     ``count`` rows per key.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
 def _one_per_key(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from closebook.functions import ColumnOrName
 from closebook.functions.amounts import or_zero
 from closebook.functions.text import value_under
+from closebook.operators.picks import top_per_key
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -36,20 +38,31 @@ def roll_up(rows: DataFrame, where: Column, amounts: Sequence[str]) -> DataFrame
     return rows.where(~where.eqNullSafe(True)).unionByName(summed)
 
 
-def widen(rows: DataFrame, names: str, values: str, reserved: Sequence[str] = ()) -> DataFrame:
-    """Replace two parallel arrays by one column per name in the data, 0 where a row lacks it.
+def names_per_day(rows: DataFrame, day: str, names: str) -> dict[date, tuple[str, ...]]:
+    """The sorted distinct elements of an array column on each day, to be used as headings.
 
-    Like a pivot, this fails beyond ``spark.sql.pivotMaxValues`` columns. A name that differs from
-    another column or a ``reserved`` name at most by case gets trailing underscores.
+    Like a pivot, this fails if a day has more than ``spark.sql.pivotMaxValues`` of them.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = sorted(row[0] for row in rows.select(F.explode(names)).distinct().take(most + 1))
-    if len(found) > most:
+    distinct = rows.select(day, F.explode(names).alias("name")).distinct()
+    found = top_per_key(distinct, [day], ["name"], most + 1, "place").groupBy(day)
+    per_day = dict(found.agg(F.sort_array(F.collect_list("name"))).collect())
+    if any(len(headings) > most for headings in per_day.values()):
         raise ValueError(f"{names} has over {most} distinct values; see spark.sql.pivotMaxValues")
+    return {each: tuple(headings) for each, headings in sorted(per_day.items())}
 
+
+def widen(
+    rows: DataFrame, names: str, values: str, wanted: Sequence[str], reserved: Sequence[str] = ()
+) -> DataFrame:
+    """Replace two parallel arrays by one column per ``wanted`` name, 0 where a row lacks it.
+
+    A name that differs at most by case from another column or a ``reserved`` name gets trailing
+    underscores.
+    """
     columns: list[ColumnOrName] = [name for name in rows.columns if name not in (names, values)]
     taken = {name.lower() for name in [*columns, *reserved]}
-    for name in found:
+    for name in wanted:
         heading = name
         while heading.lower() in taken:
             heading += "_"

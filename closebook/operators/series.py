@@ -1,16 +1,15 @@
-"""Time series: buckets, bars, sampling on a grid, alignment and the as-of join."""
+"""Time series: buckets, bars, sampling on a grid and alignment."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import ColumnOrName
 from closebook.functions.times import MICROSECOND, shift
-from closebook.operators.joins import lookup
 
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -77,55 +76,3 @@ def near_grid(
     if len(candidates) > 1:
         paired = paired.withColumn(to, F.explode(F.array(*candidates)))
     return paired.where(F.col(to) <= shift(time, before))
-
-
-def asof_join(
-    rows: DataFrame,
-    quotes: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    quote_time: str,
-    value: str,
-    tolerance: timedelta | None = None,
-    bucket: timedelta = MINUTE,
-) -> DataFrame:
-    """Give each row the ``value`` and ``quote_time`` of its key's last quote at or before it.
-
-    Both are null if there is none within ``tolerance``. Of quotes at one instant the greatest value
-    wins. Rows and quotes are first reduced to one timeline of distinct instants. That is filled
-    forward inside each ``bucket``, and a bucket takes its opening quote from a second timeline with
-    one row per bucket. No task sorts a key's whole history and no row meets more than one quote.
-    """
-    asked = rows.select(*keys, time).dropna()
-    known = quotes.select(*keys, F.col(quote_time).alias(time), value).dropna()
-    quote = F.when(F.col(value).isNotNull(), F.struct(F.col(time).alias(quote_time), value))
-    timeline = (
-        known.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max(value).alias(value))
-        .select(*keys, time, bucket_start(time, bucket).alias("_bucket"), quote.alias("_quote"))
-    )
-
-    earlier_buckets = (
-        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        timeline.groupBy(*keys, "_bucket")
-        .agg(F.max("_quote").alias("_quote"))
-        .withColumn("_quote", F.last("_quote", ignorenulls=True).over(earlier_buckets))
-    )
-
-    # An opening has no time of its own, and so sorts first in its bucket.
-    so_far = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.col(time).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        timeline.unionByName(openings, allowMissingColumns=True)
-        .withColumn("_quote", F.last("_quote", ignorenulls=True).over(so_far))
-        .select(*keys, time, "_quote.*")
-    )
-    if tolerance is not None:
-        answers = answers.where(F.col(time) <= shift(quote_time, tolerance))
-    return lookup(rows, answers, [*keys, time])

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import time, timedelta
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions import ColumnOrName
+from closebook.functions import ColumnOrName, evaluated_once
 from closebook.functions.times import at_time, day_end, day_of, from_utc, shift
 from closebook.operators.days import Calendar, carry_forward
 from closebook.operators.picks import keep_latest, last_per_key
@@ -71,13 +73,33 @@ def balances_at(
     Null and zero balances are dropped last, so that an older reading never stands in for an
     emptied balance. Of two readings at one instant the larger wins.
     """
-    alike: dict[tuple[bool, ...], list[FeedLayout]] = {}
-    for layout in layouts:
-        handling = (layout.summed, layout.whole_snapshot, layout.never_stale)
-        alike.setdefault(handling, []).append(layout)
-    candidates = stack(*(_candidates(feeds, calendar, span, group) for group in alike.values()))
-    latest = last_per_key(candidates, ["report_day", *READING_KEY], ["as_of", "balance"])
-    return latest.where(F.col("balance") != 0)
+    days = Period(calendar.days or None)
+    polls = feeds.where(days.spans("as_of", None, 1)).withColumn(
+        "report_day", evaluated_once(span.next_day("as_of"))
+    )
+    in_span = polls.where(
+        days.spans("as_of", 1, 1)
+        & (F.col("as_of") >= span.opens("report_day"))
+        & calendar.contains("report_day")
+    )
+    key, newest = ["report_day", *READING_KEY], ["as_of", "balance"]
+
+    def candidates(alike: list[FeedLayout]) -> DataFrame:
+        """The readings that may stand for each day, of layouts that are all handled alike."""
+        layout = alike[0]
+        read = feed_readings if layout.summed else reading_parts
+        rows = read(polls if layout.never_stale else in_span, alike)
+        rows = rows.select(*key, "balance", "as_of")
+        if layout.never_stale:
+            daily = last_per_key(rows, key, newest).withColumnRenamed("report_day", "polled_for")
+            rows = carry_forward(daily, READING_KEY, "polled_for", calendar).drop("polled_for")
+        if layout.whole_snapshot:
+            rows = keep_latest(rows, ["report_day", "account"], "as_of")
+        return rows
+
+    handling = attrgetter("summed", "whole_snapshot", "never_stale")
+    groups = [list(alike) for _, alike in groupby(sorted(layouts, key=handling), handling)]
+    return last_per_key(stack(*map(candidates, groups)), key, newest).where(F.col("balance") != 0)
 
 
 def silent_feeds(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFrame:
@@ -102,27 +124,6 @@ def silent_feeds(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFr
     )
 
 
-def _candidates(
-    feeds: DataFrame, calendar: Calendar, span: PollSpan, layouts: Sequence[FeedLayout]
-) -> DataFrame:
-    """The readings that may stand for each day, for layouts that are all handled alike."""
-    handling = layouts[0]
-    needed = Period(calendar.days or None).spans("as_of", None if handling.never_stale else 1, 1)
-    read = feed_readings if handling.summed else reading_parts
-    readings = read(feeds.where(needed), layouts).select(
-        span.next_day("as_of").alias("first_day"), *READING_KEY, "balance", "as_of"
-    )
-    if handling.never_stale:
-        daily = last_per_key(readings, ["first_day", *READING_KEY], ["as_of", "balance"])
-        dated = carry_forward(daily, READING_KEY, "first_day", calendar).drop("first_day")
-    else:
-        in_span = calendar.contains("first_day") & (F.col("as_of") >= span.opens("first_day"))
-        dated = readings.where(in_span).withColumnRenamed("first_day", "report_day")
-    if handling.whole_snapshot:
-        return keep_latest(dated, ["report_day", "account"], "as_of")
-    return dated
-
-
 def stale_balance_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue accounts that drop out of each day's balances because their feed was silent."""
     feeds = read_table(spark, data_dir, "balance_feeds")

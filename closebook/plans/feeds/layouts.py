@@ -65,7 +65,7 @@ def reading_parts(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS
     """The rows of all layouts in one shape, from a single scan and without a shuffle.
 
     Repeats are still there, and the rows of summed layouts are not summed yet. Rows of unknown
-    shapes and rows without a time or a currency are left out.
+    shapes and rows without a time or a currency are left out. Extra columns are carried along.
     """
 
     def per_layout(value: Callable[[FeedLayout], Column | None], default: Column) -> Column:
@@ -83,16 +83,15 @@ def reading_parts(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS
     summed = has_layout(layouts, lambda layout: layout.summed)
     return (
         feeds.where(has_layout(layouts, lambda _: True) & F.col("as_of").isNotNull())
-        .select(
-            "account",
-            "endpoint",
-            "shape",
-            per_layout(_own_currency, F.upper("currency")).alias("currency"),
-            F.when(summed, "").otherwise(or_blank("sub_key")).alias("sub_key"),
-            "as_of",
-            F.inline(readings),
+        .withColumns(
+            {
+                "currency": per_layout(_own_currency, F.upper("currency")),
+                "sub_key": F.when(summed, "").otherwise(or_blank("sub_key")),
+            }
         )
         .where(F.col("currency").isNotNull())
+        .select("*", F.inline(readings))
+        .drop("amount", "locked", "unrealized")
     )
 
 
@@ -103,10 +102,11 @@ def feed_readings(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS
     the others have their balance in the grouping key.
     """
     summed, balance = has_layout(layouts, lambda layout: layout.summed), F.col("balance")
-    key = ["account", "endpoint", "shape", "currency", "balance_type", "sub_key", "as_of"]
+    parts = reading_parts(feeds, layouts)
+    named = ["account", "endpoint", "shape", "currency", "balance_type", "sub_key", "as_of"]
+    key = [*named, *(name for name in parts.columns if name not in (*named, "balance"))]
     return (
-        reading_parts(feeds, layouts)
-        .groupBy(*key, F.when(~summed, balance).alias("as_polled"))
+        parts.groupBy(*key, F.when(~summed, balance).alias("as_polled"))
         .agg(F.sum(F.when(summed, balance)).alias("as_summed"))
         .select(*key, F.coalesce("as_polled", "as_summed").alias("balance"))
     )

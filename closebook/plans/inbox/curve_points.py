@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import evaluated_once
 from closebook.functions.text import fields_of, plain_decimal, value_under
 from closebook.functions.times import parse_iso_day
 from closebook.operators.picks import first_per_key
@@ -27,20 +28,20 @@ def curve_points(inbox_files: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return value_under("header", "fields", name)
 
+    day_in_name = parse_iso_day(F.regexp_extract("file_name", _FILE_NAME, 2))
     files = inbox_files.where(F.col("file_name").startswith(FOLDER)).select(
         F.regexp_extract("file_name", _FILE_NAME, 1).alias("curve"),
-        parse_iso_day(F.regexp_extract("file_name", _FILE_NAME, 2)).alias("anchor_date"),
+        evaluated_once(day_in_name).alias("anchor_date"),
         fields_of(header_line()).alias("header"),
         "content",
     )
-    points = data_lines(files).select(
-        "curve",
-        "anchor_date",
+    point = F.struct(
         parse_iso_day(field("Maturity Date")).alias("maturity_date"),
         field("Type").alias("point_type"),
         plain_decimal(field("Adjusted YTM")).cast("double").alias("rate"),
-        "line_no",
     )
+    lines = data_lines(files).withColumn("point", evaluated_once(point))
+    points = lines.select("curve", "anchor_date", "point.*", "line_no")
     valid = points.where(
         F.col("point_type").isin(DEPOSIT, BOND)
         & (F.col("maturity_date") > F.col("anchor_date"))

@@ -11,7 +11,7 @@ from closebook.functions.text import fields_of, lines_of
 
 def header_line(content: ColumnOrName = "content") -> Column:
     """The first line of a file."""
-    return F.regexp_replace(F.substring_index(content, "\n", 1), r"\r\z", "")
+    return F.rtrim(F.substring_index(content, "\n", 1), F.lit("\r"))
 
 
 def data_lines(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import evaluated_once
 from closebook.functions.text import fields_of, plain_decimal, value_under
 from closebook.functions.times import is_weekday, parse_compact_day
 from closebook.plans.inbox.lines import header_line
@@ -16,7 +17,7 @@ OK = "ok"
 _FILE_NAME = rf"(?s)\A{FOLDER}(.+)_(\d{{8}})\.CSV\z"
 
 # The first line after the header whose first field is M: the total over all currencies.
-_TOTAL_LINE = r"\n(M(?:,[^\n]*?)?)\r?(?:\n|\z)"
+_TOTAL_LINE = r"\n(M(?:,[^\r\n]*+)?)(?:[\r\n]|\z)"
 _TOTAL_FIELD = "TOTAL EQUITY"
 
 
@@ -26,14 +27,9 @@ def broker_statements(inbox_files: DataFrame) -> DataFrame:
     Files are named ``broker/<account>_<yyyyMMdd>.CSV``. ``status`` is ``ok``, ``bad_name``,
     ``no_total`` without a total line, or ``bad_value`` if that line holds no number in its place.
     """
-    parsed = inbox_files.where(F.col("file_name").startswith(FOLDER)).select(
-        "file_name",
-        F.regexp_extract("file_name", _FILE_NAME, 1).alias("account"),
-        parse_compact_day(F.regexp_extract("file_name", _FILE_NAME, 2)).alias("statement_date"),
-        fields_of(header_line()).alias("header"),
-        F.regexp_extract("content", _TOTAL_LINE, 1).alias("total_line"),
-    )
-    equity = plain_decimal(F.trim(value_under("header", fields_of("total_line"), _TOTAL_FIELD)))
+    day_in_name = parse_compact_day(F.regexp_extract("file_name", _FILE_NAME, 2))
+    fields = fields_of("total_line")
+    equity = plain_decimal(F.trim(value_under(fields_of(header_line()), fields, _TOTAL_FIELD)))
     well_named = F.col("statement_date").isNotNull()
     status = (
         F.when(~well_named, "bad_name")
@@ -41,12 +37,18 @@ def broker_statements(inbox_files: DataFrame) -> DataFrame:
         .when(F.col("total_equity").isNull(), "bad_value")
         .otherwise(OK)
     )
-    return parsed.withColumn("total_equity", F.when(well_named, equity.cast("double"))).select(
-        "file_name",
-        F.when(well_named, F.col("account")).alias("account"),
-        "statement_date",
-        status.alias("status"),
-        "total_equity",
+    return (
+        inbox_files.where(F.col("file_name").startswith(FOLDER))
+        .withColumn("total_line", F.regexp_extract("content", _TOTAL_LINE, 1))
+        .withColumn("statement_date", evaluated_once(day_in_name))
+        .withColumn("total_equity", evaluated_once(F.when(well_named, equity.cast("double"))))
+        .select(
+            "file_name",
+            F.when(well_named, F.regexp_extract("file_name", _FILE_NAME, 1)).alias("account"),
+            "statement_date",
+            status.alias("status"),
+            "total_equity",
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """Zero-rate curves bootstrapped from deposit and par bond yields.
 
 Time ``t`` is days since the anchor date / 360 and ``z`` the continuously compounded zero rate. A
-curve is an array of nodes ``(t, z)``, one per maturity. Each curve is one row holding the points of
-one file, so curves are solved side by side and entirely inside the JVM.
+curve is an array of nodes, one per maturity, with ``t``, ``z`` and the ``slope`` leading up to it.
+Each curve is one row with the points of one file, so curves are solved side by side, in the JVM.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ COUPON_MONTHS = 6
 MAX_NEWTON_STEPS = 60
 PRICE_TOLERANCE = 1e-13
 
-_NODES = "array<struct<t: double, z: double>>"
+_NODES = "array<struct<t: double, z: double, slope: double>>"
 
 
 def zero_curves(points: DataFrame, months: int = 360) -> DataFrame:
@@ -34,11 +34,25 @@ def zero_curves(points: DataFrame, months: int = 360) -> DataFrame:
         .groupBy("curve", "anchor_date")
         .agg(F.aggregate(by_maturity, F.array().cast(_NODES), _add_node).alias("nodes"))
     )
-    nodes = F.col("nodes")
-    tenors = F.when(nodes.isNotNull(), F.sequence(F.lit(0), F.lit(months)))
-    zero_rate = F.expm1(_zero_rate(nodes, F.col("tenor_month") / 12))
-    return curves.withColumn("tenor_month", F.explode(tenors)).select(
-        "curve", "anchor_date", "tenor_month", zero_rate.alias("zero_rate")
+    return _on_monthly_grid(curves, months)
+
+
+def _on_monthly_grid(curves: DataFrame, months: int) -> DataFrame:
+    """Each node yields the months since the node before it, and the last one all that remain."""
+
+    def month_reached(node: Column) -> Column:
+        return F.floor(F.rint(node["t"] * DAYS_PER_YEAR) / 30).cast("int")
+
+    node, place, first, last = map(F.col, ("node", "place", "first", "last"))
+    reach = F.when(place < F.size("nodes") - 1, month_reached(node))
+    zero_rate = F.expm1(_rate_near(node, F.col("tenor_month") / 12))
+    return (
+        curves.select("*", F.posexplode_outer("nodes").alias("place", "node"))
+        .withColumn("first", F.coalesce(month_reached(F.get("nodes", place - 1)) + 1, F.lit(0)))
+        .withColumn("last", F.least(reach, F.lit(months)))
+        .where(node.isNotNull() & (first <= last))
+        .withColumn("tenor_month", F.explode(F.sequence(first, last)))
+        .select("curve", "anchor_date", "tenor_month", zero_rate.alias("zero_rate"))
     )
 
 
@@ -66,39 +80,53 @@ def _cash_flows() -> Column:
     return F.when(F.col("point_type") == DEPOSIT, F.array(flow(anchor, maturity))).otherwise(bond)
 
 
-def _zero_rate(nodes: Column, t: Column) -> Column:
-    """``z`` at a time: flat before the first node, linear between, at a constant forward beyond."""
-    right_index = F.least(F.size(F.filter(nodes, lambda node: node["t"] < t)), F.size(nodes) - 1)
-    left, right = F.get(nodes, right_index - 1), F.get(nodes, right_index)
-    slope = F.coalesce((right["z"] - left["z"]) / (right["t"] - left["t"]), F.lit(0.0))
-    return right["z"] + slope * (t - right["t"]) * right["t"] / F.greatest(t, right["t"])
+def _rate_near(node: Column, t: Column) -> Column:
+    """``z`` at a time: on the line leading up to a node, or at a constant forward rate beyond."""
+    return node["z"] + node["slope"] * (t - node["t"]) * node["t"] / F.greatest(t, node["t"])
+
+
+def _present_value(nodes: Column, flow: Column) -> Column:
+    t = flow["t"]
+    return F.aggregate(
+        nodes,
+        F.get(nodes, 0),
+        lambda found, node: F.when(found["t"] < t, node).otherwise(found),
+        lambda next_node: flow["amount"] * F.exp(-_rate_near(next_node, t) * t),
+    )
 
 
 def _add_node(nodes: Column, point: Column) -> Column:
     """The curve extended to a point's maturity; null once any point has had no solution.
 
-    The log discount factor of each flow is linear in the new node's unknown ``z``, so the point's
-    value less par is a sum of terms ``scale * exp(-weight * z)``.
+    Flows up to the last node have a known value. The log discount factor of a later flow is linear
+    in the new node's ``z``. So the point's value less par is a sum of ``scale * exp(-weight * z)``.
     """
     last = F.try_element_at(nodes, F.lit(-1))
-
-    def term(flow: Column) -> Column:
-        t = flow["t"]
-        share = F.coalesce((t - last["t"]) / (point["t"] - last["t"]), F.lit(1.0))
-        known_z = F.when(share <= 0, _zero_rate(nodes, t)).otherwise((1 - share) * last["z"])
-        scale = flow["amount"] * F.exp(-F.coalesce(known_z, F.lit(0.0)) * t)
-        return _term(scale, F.greatest(share, F.lit(0.0)) * t)
-
-    terms = F.array_append(F.transform(point["flows"], term), _term(F.lit(-1.0), F.lit(0.0)))
-    start = F.struct(terms.alias("terms"), F.lit(0.0).alias("z"), F.lit(False).alias("solved"))
+    known_until = F.coalesce(last["t"], F.lit(0.0))
+
+    def open_term(flow: Column) -> Column:
+        share = F.coalesce((flow["t"] - last["t"]) / (point["t"] - last["t"]), F.lit(1.0))
+        from_last = F.coalesce((1 - share) * last["z"], F.lit(0.0))
+        return _term(flow["amount"] * F.exp(-from_last * flow["t"]), share * flow["t"])
+
+    def extended(z: Column) -> Column:
+        slope = F.coalesce((z - last["z"]) / (point["t"] - last["t"]), F.lit(0.0))
+        node = F.struct(point["t"].alias("t"), z.alias("z"), slope.alias("slope"))
+        return F.array_append(nodes, node)
+
+    known_less_par = F.aggregate(
+        F.filter(point["flows"], lambda flow: flow["t"] <= known_until),
+        F.lit(-1.0),
+        lambda value, flow: value + _present_value(nodes, flow),
+    )
+    open_flows = F.filter(point["flows"], lambda flow: flow["t"] > known_until)
+    terms = F.array_append(F.transform(open_flows, open_term), _term(known_less_par, F.lit(0.0)))
+    guess = F.coalesce(last["z"], F.lit(0.0))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(MAX_NEWTON_STEPS)),
-        start,
+        F.struct(terms.alias("terms"), guess.alias("z"), F.lit(False).alias("solved")),
         lambda search, _: F.when(search["solved"], search).otherwise(_newton_step(search)),
-        lambda search: F.when(
-            search["solved"],
-            F.array_append(nodes, F.struct(point["t"].alias("t"), search["z"].alias("z"))),
-        ),
+        lambda search: F.when(search["solved"], extended(search["z"])),
     )
 
 
@@ -115,15 +143,16 @@ def _newton_step(search: Column) -> Column:
     z = search["z"]
 
     def add(sums: Column, term: Column) -> Column:
-        value = term["scale"] * F.exp(-term["weight"] * z)
-        inflow, outflow = F.greatest(value, F.lit(0.0)), F.greatest(-value, F.lit(0.0))
-        parts = [inflow, outflow, inflow * term["weight"], outflow * term["weight"]]
-        return F.array(*(sums[i] + part for i, part in enumerate(parts)))
+        size = F.abs(term["scale"]) * F.exp(-term["weight"] * z)
+        weighted = size * term["weight"]
+        as_inflow = F.array(sums[0] + size, sums[1] + weighted, sums[2], sums[3])
+        as_outflow = F.array(sums[0], sums[1], sums[2] + size, sums[3] + weighted)
+        return F.when(term["scale"] > 0, as_inflow).otherwise(as_outflow)
 
     def step(sums: Column) -> Column:
-        inflows, outflows, weighted_inflows, weighted_outflows = (sums[i] for i in range(4))
-        gap = F.ln(inflows / outflows)
-        duration = F.try_divide(weighted_inflows, inflows) - weighted_outflows / outflows
+        inflows, weighted_in, outflows, weighted_out = (sums[i] for i in range(4))
+        gap = F.ln(F.try_divide(inflows, outflows))
+        duration = F.try_divide(weighted_in, inflows) - F.try_divide(weighted_out, outflows)
         return F.struct(
             search["terms"].alias("terms"),
             (z + F.try_divide(gap, duration)).alias("z"),

@@ -7,6 +7,7 @@ from datetime import time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import evaluated_once
 from closebook.functions.instruments import is_derivative
 from closebook.functions.times import at_time, day_of, from_utc, to_utc
 from closebook.operators.joins import drop_listed
@@ -39,7 +40,7 @@ def hourly_futures_marks(price_ticks: DataFrame) -> DataFrame:
     opens = at_time(day, SETTLEMENT_OPENS)
     published = (
         ticks.where(F.col("feed") == "settlement")
-        .withColumn("wall_time", from_utc("tick_time"))
+        .withColumn("wall_time", evaluated_once(from_utc("tick_time")))
         .where(F.col("wall_time").between(opens, at_time(day, SETTLEMENT_CLOSES)))
         .select(to_utc(opens).alias("mark_time"), *ticks.columns)
     )

@@ -44,7 +44,7 @@ def vol_surface(
 
 
 def vol_smiles(price_ticks: DataFrame) -> DataFrame:
-    """Fit ``mark_iv = atm_iv + slope * x + curvature * x^2``, x being delta - 0.5, per day and expiry.
+    """Per day and expiry, fit ``atm_iv + slope * x + curvature * x^2`` with x = delta - 0.5.
 
     The least-squares solution needs only means and covariances, which merge across tasks. The
     error takes a second pass, since deriving it from them loses all digits when the fit is good.

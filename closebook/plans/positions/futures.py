@@ -50,9 +50,10 @@ def settled_positions(books: Books, period: Period = ALL_DAYS) -> DataFrame:
 
     An ``expiry_override`` rule corrects the expiry of all contracts of one month code.
     """
-    settlements = books.daily_marks.where(
-        period.includes("mark_date") & (F.col("source") == "settlement") & F.col("price").isNotNull()
-    ).select("symbol", F.col("mark_date").alias("eod_date"), "mark_id", "price")
+    is_settlement = (F.col("source") == "settlement") & F.col("price").isNotNull()
+    settlements = books.daily_marks.where(period.includes("mark_date") & is_settlement).select(
+        "symbol", F.col("mark_date").alias("eod_date"), "mark_id", "price"
+    )
     overrides = rules_of(books.report_rules, "expiry_override", "end_date")
     contracts = (
         first_per_key(settlements, ["symbol", "eod_date"], ["mark_id"])

@@ -65,10 +65,12 @@ def open_positions(holdings: Holdings) -> OpenPositions:
         return to_utc(at_time(day, period.cut))
 
     # Stored once, so that finding the settled days doesn't take a second pass over all fills.
-    settled = materialise(settled_positions(books, period.with_days_before(MAX_FUTURES_ROLLBACK_DAYS)))
+    within_reach = period.with_days_before(MAX_FUTURES_ROLLBACK_DAYS)
+    settled = materialise(settled_positions(books, within_reach))
     used_date = Calendar.of(settled, "eod_date").latest_by("report_day", MAX_FUTURES_ROLLBACK_DAYS)
     days = calendar.to_frame(books.spark).withColumn("used_date", used_date)
-    futures = lookup(settled, days.toDF("report_day", "eod_date"), ["eod_date"], "inner").withColumns(
+    in_use = lookup(settled, days.toDF("report_day", "eod_date"), ["eod_date"], "inner")
+    futures = in_use.withColumns(
         {
             "utc_timestamp": cut_instant("eod_date"),
             "exchange": F.lit(CASH_ACCOUNTS["broker"]),
@@ -145,7 +147,8 @@ def exchange_totals(positions: DataFrame) -> DataFrame:
 
 
 def _in_file_shape(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({n} AS {dtype}) AS {n}" for n, dtype in POSITION_COLUMNS.items()))
+    casts = [f"CAST({name} AS {dtype}) AS {name}" for name, dtype in POSITION_COLUMNS.items()]
+    return rows.selectExpr(*casts)
 
 
 def nav_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:

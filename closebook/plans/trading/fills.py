@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions import times
 from closebook.functions.amounts import exact_sum, from_nano, is_sell, or_zero, signed_cost, total
-from closebook.operators.series import asof_join
+from closebook.operators.asof import asof_join
 from closebook.period import DEFAULT_CUT
 from closebook.plans.market.rates import index_ticks
 from closebook.plans.trading.instruments import with_definition
@@ -123,7 +123,7 @@ def booking_delays(fills: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
 
     The quantiles come from one mergeable summary per group, so no group is ever sorted.
     """
-    delay = times.seconds_between("fill_time", "insert_time").cast("double")
+    delay = times.seconds_between("fill_time", "insert_time")
     shares = [percent / 100 for percent in percents]
     summary = (
         fills.select("feed", "endpoint", delay.alias("delay"))

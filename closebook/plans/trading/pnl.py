@@ -48,7 +48,7 @@ def open_books(trading_eod: DataFrame) -> DataFrame:
     sums = trading_eod.groupBy(*BOOK_KEY).agg(
         or_blank(F.max(F.when(entry_type == BALANCE, F.col("product")))).alias("position_currency"),
         or_blank(F.max(F.when(entry_type == "PNL", F.col("product")))).alias("pnl_currency"),
-        *(exact_sum("amount", entry_type == kind).alias(name) for name, kind in ENTRY_TYPES.items()),
+        *(exact_sum("amount", entry_type == kind).alias(to) for to, kind in ENTRY_TYPES.items()),
     )
     above_dust = sums.where(F.abs("eod_position") > DUST_NANO)
     return above_dust.withColumns({name: from_nano(name) for name in ENTRY_TYPES})

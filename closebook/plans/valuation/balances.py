@@ -47,7 +47,7 @@ def cash_entries(holdings: Holdings) -> DataFrame:
 
 
 def with_account_map(entries: DataFrame, account_config: DataFrame) -> DataFrame:
-    """Add ``account_type`` and ``endpoint``; an unmapped account is UNKNOWN at its name's prefix."""
+    """Add ``account_type`` and ``endpoint``; an unmapped account gets UNKNOWN and its prefix."""
     account_map = account_config.select("account", "account_type", "endpoint")
     return lookup(entries, account_map, ["account"]).withColumns(
         {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import evaluated_once
 from closebook.functions.amounts import or_zero, total
 from closebook.functions.times import parse_compact_day
 from closebook.operators.days import Calendar, carry_forward
@@ -18,7 +19,7 @@ def bank_rows(bank_balances: DataFrame) -> DataFrame:
     """Bank balances in the common balance shape; rows without a real date are left out."""
     return bank_balances.select(
         "id",
-        parse_compact_day("trade_date").alias("balance_date"),
+        evaluated_once(parse_compact_day("trade_date")).alias("balance_date"),
         F.col("bank_account").alias("account"),
         F.lit("Cash").alias("balance_type"),
         F.upper("currency").alias("currency"),

@@ -54,7 +54,7 @@ class Holdings:
 
     @cached_property
     def cash_lines(self) -> DataFrame:
-        """All cash as ``report_day``, ``section`` (bank, broker, fixed), ``label`` and ``value``."""
+        """All cash as ``report_day``, ``section`` (bank, broker, fixed), ``label``, ``value``."""
 
         def lines(rows: DataFrame, section: str, label: str, value: str) -> DataFrame:
             picked = rows.select("report_day", F.lit(section), label, value)

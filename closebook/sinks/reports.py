@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
+from typing import Self
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.files import Folder
 from closebook.functions import ColumnOrName
 from closebook.functions.times import BOOK_ZONE, day_of, from_utc
 from closebook.operators.days import Calendar
 from closebook.operators.reshape import empty_frame
-from closebook.period import DEFAULT_CUT
+from closebook.period import DEFAULT_CUT, Period
 from closebook.session import run_together
 
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -24,7 +26,7 @@ _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpac
 
 # Null is written as nothing and '' as "". Spark only tells them apart on reading if its marker for
 # null is something else than the empty text.
-_CSV_READ = {**_CSV, "nullValue": "\0", "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+_CSV_READ = {**_CSV, "nullValue": "\0", "multiLine": True, "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,14 @@ class Report:
         """The part of a day's folder name before the ``=``."""
         return "cut_utc" if self.by_cut else "day"
 
+    def day_name(self, day: date, cut: time) -> str:
+        """The part after the ``=``. A cut that a clock change skips or repeats is standard time."""
+        if not self.by_cut:
+            return day.isoformat()
+        wall_time = datetime.combine(day, cut, ZoneInfo(BOOK_ZONE))
+        readings = [wall_time.replace(fold=fold).astimezone(timezone.utc) for fold in (0, 1)]
+        return f"{max(readings):%Y-%m-%d_%H%M%S}"
+
 
 @dataclass(frozen=True)
 class ReportFolder:
@@ -58,6 +68,16 @@ class ReportFolder:
     calendar: Calendar
     cut: time = DEFAULT_CUT
 
+    @classmethod
+    def holding(cls, spark: SparkSession, path: str, report: Report, period: Period) -> Self:
+        """The days of a period for which ``path`` holds a report, taken at the period's cut."""
+        names = {name.partition("=")[2] for name in Folder(spark, path).names_in(report.name)}
+        named_dates = {date.fromisoformat(name[:10]) for name in names}
+        # An evening cut in Chicago falls on the next date in UTC.
+        possible = named_dates | {day - timedelta(days=1) for day in named_dates}
+        days = sorted(day for day in possible if report.day_name(day, period.cut) in names)
+        return cls(spark, path, Calendar(tuple(days)).only(period.days), period.cut)
+
     def write(self, report: Report, rows: DataFrame) -> None:
         """Replace each day of a report by the rows whose first column is that day.
 
@@ -65,7 +85,7 @@ class ReportFolder:
         leaves no partial day. A day without rows becomes a header alone.
         """
         folder, day, order = F.col(report.folder_column), rows.columns[0], report.order()
-        names = {each: self._day_name(report, each) for each in self.calendar.days}
+        names = {each: report.day_name(each, self.cut) for each in self.calendar.days}
         filed = rows.where(self.calendar.contains(day)).withColumn(
             report.folder_column, self.calendar.label(day, list(names.values()))
         )
@@ -91,13 +111,18 @@ class ReportFolder:
         """Write several reports at once."""
         run_together(self.spark, *(partial(self.write, *each) for each in reports.items()))
 
-    def read(self, report: Report, schema: StructType | str) -> DataFrame:
-        """A report's rows with a declared schema; the first column's day is taken from the path."""
+    def read(self, report: Report, schema: StructType | str, whole: bool = True) -> DataFrame:
+        """A report's rows with a declared schema; the first column's day is taken from the path.
+
+        A row that doesn't fit fails the job, unless ``whole=False`` says that the schema covers
+        only the leading columns.
+        """
         if not self.calendar.days:
             return empty_frame(self.spark, schema)
         rows = (
             self.spark.read.schema(schema)
             .options(basePath=f"{self.path}/{report.name}", **_CSV_READ)
+            .option("mode", "FAILFAST" if whole else "PERMISSIVE")
             .csv([self.day_path(report, day) for day in self.calendar.days])
         )
         named = F.col(report.folder_column).cast("string")
@@ -112,14 +137,7 @@ class ReportFolder:
 
     def day_path(self, report: Report, day: date) -> str:
         """The folder with one day of a report."""
-        return f"{self.path}/{report.name}/{report.folder_column}={self._day_name(report, day)}"
-
-    def _day_name(self, report: Report, day: date) -> str:
-        if not report.by_cut:
-            return day.isoformat()
-        wall_time = datetime.combine(day, self.cut, ZoneInfo(BOOK_ZONE))
-        readings = [wall_time.replace(fold=fold).astimezone(timezone.utc) for fold in (0, 1)]
-        return f"{max(readings):%Y-%m-%d_%H%M%S}"
+        return f"{self.path}/{report.name}/{report.folder_column}={report.day_name(day, self.cut)}"
 
     def _write_header(self, report: Report, rows: DataFrame, day: date) -> None:
         nothing = empty_frame(self.spark, rows.schema)

@@ -68,6 +68,19 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, load: Load) -> bool:
+        return self.loads.get(load.name, -1) >= load.number
+
+    def folders_of(self, days: Calendar | None) -> list[str]:
+        if days is None:
+            return self.folders
+        wanted = {day.isoformat() for day in days.days}
+        return [name for name in self.folders if name.rpartition("=")[2] in wanted]
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010}.json"
+
 
 class VersionedTable:
     """A table whose rows change. Readers see the old or the new table, never a mix.
@@ -78,44 +91,36 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, day_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        day_column: str | None = None,
     ):
         self._spark, self._folder, self._day_column = spark, Folder(spark, path), day_column
         self._empty = empty_frame(spark, schema)
-        self._current = _Version()
-        if committed := self._folder.names_in("versions"):
-            self._current = _Version(**json.loads(self._folder.read_text(f"versions/{committed[-1]}")))
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
         """How many changes have been committed."""
-        return self._current.number
+        return self._newest().number
 
     def has_applied(self, load: Load) -> bool:
         """Whether a load is already part of the table."""
-        return self._current.loads.get(load.name, -1) >= load.number
+        return self._newest().includes(load)
 
     def read(self, days: Calendar | None = None) -> DataFrame:
         """The current rows, or only those of some days."""
-        folders = self._current.folders if days is None else self._folders_of(days)
-        if not folders:
-            return self._empty
-        data = f"{self._folder.path}/data"
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).select(*self._empty.columns)
+        return self._read(self._newest().folders_of(days))
 
-    def replace(self, rows: DataFrame, load: Load | None = None, days: Calendar | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, load: Load | None = None, days: Calendar | None = None
+    ) -> None:
         """Put ``rows`` in the place of the whole table, or of some days; once per ``load``."""
-        if load and self.has_applied(load):
-            return
-        outdated = self._current.folders if days is None else self._folders_of(days)
-        version = _Version(
-            self.version + 1,
-            sorted(set(self._current.folders) - set(outdated)) + self._write(rows),
-            self._current.loads | ({load.name: load.number} if load else {}),
-        )
-        self._folder.create_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
-        self._current = version
+        base = self._newest()
+        if not (load and base.includes(load)):
+            self._commit(base, rows, load, days)
 
     def merge(
         self,
@@ -124,31 +129,58 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         load: Load,
     ) -> None:
-        """Fold ``rows`` into the table once; ``combine`` reduces old and new rows to one per key."""
-        if self.has_applied(load):
+        """Fold ``rows`` in, once per load. ``combine`` reduces old and new rows to one per key."""
+        base, days = self._newest(), None
+        if base.includes(load):
             return
-        days = None
-        if self._day_column and self._current.folders:
-            touched = rows.select(self._day_column)
-            if self._day_column not in keys:
-                stored_under = keep_listed(self.read(), rows, keys).select(self._day_column)
-                touched = touched.union(stored_under)
-            days = Calendar.of(touched, self._day_column)
-        self.replace(combine(self.read(days).unionByName(rows)), load, days)
+        if self._day_column and base.folders:
+            stored_before = keep_listed(self._read(base.folders), rows, keys)
+            days = Calendar.of(rows.unionByName(stored_before), self._day_column)
+        self._commit(base, combine(self._read(base.folders_of(days)).unionByName(rows)), load, days)
 
     def unused_folders(self) -> list[str]:
         """The data that only earlier versions need, for the site's retention job to clear."""
-        used = {name.split("/")[0] for name in self._current.folders}
-        unused = [name for name in self._folder.names_in("data") if name not in used]
-        return [f"{self._folder.path}/data/{name}" for name in unused]
+        newest = self._newest()
+        used = {name.split("/")[0] for name in newest.folders}
+        being_written = f"write={newest.number + 1}-"
+        return [
+            f"{self._folder.path}/data/{name}"
+            for name in self._folder.names_in("data")
+            if name not in used and not name.startswith(being_written)
+        ]
+
+    def _newest(self) -> _Version:
+        """Versions are listed only once; after that it is enough to look for the next one."""
+        if not self._last_seen:
+            names = self._folder.names_in("versions")
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._folder.exists(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
+            return _Version()
+        return _Version(**json.loads(self._folder.read_text(_version_file(self._last_seen))))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._empty
+        data = f"{self._folder.path}/data"
+        reader = self._spark.read.schema(self._empty.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{name}" for name in folders)).select(*self._empty.columns)
 
-    def _folders_of(self, days: Calendar) -> list[str]:
-        wanted = {day.isoformat() for day in days.days}
-        return [name for name in self._current.folders if name.rpartition("=")[2] in wanted]
+    def _commit(
+        self, base: _Version, rows: DataFrame, load: Load | None, days: Calendar | None
+    ) -> None:
+        version = _Version(
+            base.number + 1,
+            sorted(set(base.folders) - set(base.folders_of(days))) + self._write(base, rows),
+            base.loads | ({load.name: load.number} if load else {}),
+        )
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name, day = f"write={self.version + 1}-{uuid.uuid4().hex}", self._day_column
-        rows, path = rows.select(*self._empty.columns), f"{self._folder.path}/data/{name}"
+    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
+        name, day = f"write={base.number + 1}-{uuid.uuid4().hex}", self._day_column
+        path = f"{self._folder.path}/data/{name}"
+        rows = rows.select(*self._empty.columns).to(self._empty.schema)
         if not day:
             rows.write.parquet(path)
             return [name]

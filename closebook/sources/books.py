@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebook.files import Folder
 from closebook.sources.schemas import SCHEMAS
@@ -18,7 +21,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    rows = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return _as_declared(rows, table)
 
 
 def stream_table(
@@ -30,11 +34,11 @@ def stream_table(
         # A stream cannot be opened on a single file, but it can on a pattern that matches only it.
         path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return _as_declared(reader.parquet(path), table)
 
 
 def rules_of(rules: DataFrame, kind: str, *fields: str) -> DataFrame:
-    """The ``name`` and ``fields`` of the report rules of a kind; incomplete rules have no effect."""
+    """``name`` and ``fields`` of the report rules of a kind; incomplete rules have no effect."""
     return rules.where(F.col("kind") == kind).select("name", *fields).dropna()
 
 
@@ -71,3 +75,13 @@ class Books:
             raise AttributeError(f"these books have no table {table!r}")
         setattr(self, table, read_table(self.spark, self.data_dir, table))
         return getattr(self, table)
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Undo what a layout by day does to the columns: it moves one to the end, or adds one."""
+    return rows if rows.columns == _column_names(table) else rows.select(*_column_names(table))
+
+
+@cache
+def _column_names(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names

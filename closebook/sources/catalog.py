@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,5 +81,5 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded tables column by column, as their files have them and not as declared."""
-    opening = [lambda t=table: spark.read.parquet(table_path(data_dir, t)) for table in LOADED_TABLES]
+    opening = [partial(spark.read.parquet, table_path(data_dir, name)) for name in LOADED_TABLES]
     return describe_tables(dict(zip(LOADED_TABLES, run_together(spark, *opening))))

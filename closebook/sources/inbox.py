@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from closebook.files import Folder
 from closebook.functions.text import or_blank
+from closebook.functions.times import time_at_micros
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def read_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -37,9 +39,8 @@ def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
 
 
 def _as_inbox(files: DataFrame, root: str, prefix: str) -> DataFrame:
-    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
     return files.select(
         F.concat(F.lit(prefix), F.substr("path", F.lit(len(root) + 2))).alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
-        F.regexp_replace(F.col("content").cast("string"), r"\A﻿", "").alias("content"),
+        time_at_micros(F.unix_micros("modificationTime")).alias("arrived_at"),
+        F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "").alias("content"),
     )

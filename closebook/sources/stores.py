@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,19 +45,26 @@ class Store:
         range and each of ``connections`` tasks reads one part of it; nulls go to the first.
         """
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        reader = self.spark.read.format("jdbc").options(**options, dbtable=name)
+        parts = None
         if split_by:
             bounds = self.query(f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {name}")
-            low, high = bounds.first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by,
-                    lowerBound=str(low),
-                    upperBound=str(high),
-                    numPartitions=connections,
-                )
-        return reader.load()
+            parts = _range_conditions(split_by, *bounds.first(), connections)
+        return self.spark.read.jdbc(options.pop("url"), name, predicates=parts, properties=options)
 
     def query(self, sql: str, split_by: str | None = None, connections: int = 8) -> DataFrame:
         """The result of a query in the database's own dialect; see :meth:`table`."""
         return self.table(f"({sql}) AS result", split_by, connections)
+
+
+def _range_conditions(column: str, low: Any, high: Any, count: int) -> list[str] | None:
+    """Conditions of which each row meets exactly one. Spark's own cannot split zoneless times."""
+    if low == high or count < 2:
+        return None
+    divide = operator.floordiv if isinstance(low, int) else operator.truediv
+    values = sorted({low + divide((high - low) * n, count) for n in range(1, count)})
+    edges = [f"'{value}'" if isinstance(value, date) else str(value) for value in values]
+    return [
+        f"{column} < {edges[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(edges)),
+        f"{column} >= {edges[-1]}",
+    ]

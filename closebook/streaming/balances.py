@@ -54,7 +54,7 @@ class BrokerCash(LiveTable):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return (
             broker_statements(rows)
-            .where(F.col("account").isNotNull())
+            .where(F.col("statement_date").isNotNull())
             .select(
                 "account",
                 F.when(is_usable(), F.col("statement_date")).alias("statement_date"),

@@ -47,7 +47,8 @@ class HourlyBars(LiveTable):
         known = self._ticks.read(without_load=name).where(touched)
         self._ticks.append(name, missing_rows(known, batch.distinct(), batch.columns))
 
-        bars = resample(self._ticks.read().where(touched), ["symbol", "day"], "tick_time", "price", HOUR)
+        ticks = self._ticks.read().where(touched)
+        bars = resample(ticks, ["symbol", "day"], "tick_time", "price", HOUR)
         self._bars.replace(bars.withColumnRenamed("bucket_start", "hour_start"), load, days)
 
     def read(self) -> DataFrame:

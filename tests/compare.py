@@ -18,7 +18,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(table_path(data_dir, table))
-        connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).to_view(table)
+        files = path / "**/*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(table)
     return connection
 
 
@@ -27,12 +28,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a frame has the columns and rows that DuckDB gives for ``sql``."""
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert that a frame has the columns and rows that DuckDB gives; returns how many rows."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert frame.columns == expected.columns
-        assert_rows(frame, expected.fetchall())
+        result = connection.sql(sql)
+        assert frame.columns == result.columns
+        expected = result.fetchall()
+    assert_rows(frame, expected)
+    return len(expected)
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
