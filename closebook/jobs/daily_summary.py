@@ -16,6 +16,7 @@ from closebook.plans.positions.position_file import (
     POSITION_SCHEMA,
     OpenPositions,
     account_nets,
+    all_positions,
     instrument_marks,
     open_positions,
     position_file,
@@ -93,8 +94,7 @@ class DailySummary:
 
     def write_position_file(self) -> DataFrame:
         """Write balances and open positions as one file, the input of risk and reconciliation."""
-        summary, rules = balance_summary(self.holdings), self.books.report_rules
-        self.folder.write(POSITION_FILE, position_file(self._open_positions.rows, summary, rules))
+        self.folder.write(POSITION_FILE, all_positions(self.holdings))
         return read_position_files(self.folder)
 
     @cached_property

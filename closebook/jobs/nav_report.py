@@ -11,7 +11,7 @@ from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import ASSET, ENTRY_COLUMNS, LOAN
 from closebook.plans.valuation.statement import nav_statement, print_order
 from closebook.plans.valuation.strategies import strategy_account_changes, strategy_changes
-from closebook.session import new_run_dir
+from closebook.session import materialise, new_run_dir
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sources.books import Books
 
@@ -57,8 +57,9 @@ def write_strategy_report(books: Books, out_dir: str, period: Period = ALL_DAYS)
     """Write each strategy's account lines in print order, and return the strategies' net values."""
     holdings = Holdings(books, period.with_days_before())
     folder = ReportFolder(books.spark, out_dir, holdings.calendar.only(period.days))
-    folder.write(STRATEGY_LINES, strategy_account_changes(holdings))
-    return strategy_changes(holdings).where(period.includes("report_day"))
+    lines = materialise(strategy_account_changes(holdings))
+    folder.write(STRATEGY_LINES, lines)
+    return strategy_changes(lines, holdings).where(period.includes("report_day"))
 
 
 def _with_day_before(rows: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ class Calendar:
             return F.lit(0)
         first, span = self.days[0], (self.days[-1] - self.days[0]).days + 1
         counts = [bisect_left(self.days, first + timedelta(days=n)) for n in range(span)]
-        offset = F.greatest(F.least(F.datediff(day, F.lit(first)), F.lit(span)), F.lit(0))
-        return F.get(_literal_array([*counts, len(self.days)], "int"), offset)
+        offset = F.datediff(day, F.lit(first))
+        beyond = F.when(offset < 0, 0).otherwise(len(self.days))
+        return F.nvl(F.get(_literal_array(counts, "int"), offset), beyond)
 
     def count_between(self, first: ColumnOrName, last: ColumnOrName) -> Column:
         """How many of the days lie from one date through another."""
@@ -69,7 +70,7 @@ class Calendar:
         return F.coalesce(next_day == as_column(day), F.lit(False))
 
     def label(self, day: ColumnOrName, labels: Sequence[str]) -> Column:
-        """For one of the days, its entry in ``labels``: one text per day, without commas."""
+        """For one of the days, its entry in ``labels``: a text without commas or quotes."""
         return F.get(_literal_array(labels, "string"), self.count_before(day))
 
     def latest_by(self, day: ColumnOrName, max_days_back: int) -> Column:
@@ -127,5 +128,5 @@ def day_before_value(value: str, keys: Sequence[str], day: str) -> Column:
 
 def _literal_array(values: Sequence[object], element_type: str) -> Column:
     """A constant array, sent to the JVM as one text instead of one call per element."""
-    items = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
-    return items.cast(f"array<{element_type}>")
+    items = f"split('{','.join(map(str, values))}', ',')" if values else "array()"
+    return F.expr(f"CAST({items} AS array<{element_type}>)")

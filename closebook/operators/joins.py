@@ -7,21 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions import quoted
+
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if all that it is derived from is small as stored.
-
-    Spark estimates a join's size as the product of its sides, so it misses that a table condensed
-    from a few small ones is small, and would shuffle the large side first. Beyond the limit, or
-    when a source's size is unknown, the table is left to the shuffle join of :func:`lookup`.
-    """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if _source_bytes(table) <= limit else table
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -37,14 +28,27 @@ def lookup(
     if the join shares its partitioning with no aggregation before or after it. Joining on
     null-safe equality ensures that, because such a join hashes its keys in a way of its own.
     """
-    table_keys = {key: f"_table_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in table_keys.items()]
-    if not nulls_match:
-        conditions += [F.col(renamed).isNotNull() for renamed in table_keys.values()]
-    if where is not None:
-        conditions.append(where)
-    joined = rows.join(table.withColumnsRenamed(table_keys), conditions, how)
-    return joined.drop(*table_keys.values())
+    same_key = "{0} <=> {1}" if nulls_match else "{0} <=> {1} AND {1} IS NOT NULL"
+    return _join(rows, table, keys, same_key, how, where)
+
+
+def broadcast_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that broadcasts the table if all it is derived from is small as stored.
+
+    Spark estimates a join's size as the product of its sides, so it misses that a table condensed
+    from a few small ones is small, and would shuffle ``rows`` first. Beyond the limit, or when the
+    size of a source is unknown, this is an ordinary lookup.
+    """
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    if _source_bytes(table) > int(limit):
+        return lookup(rows, table, keys, how, where)
+    return _join(rows, F.broadcast(table), keys, "{0} = {1}", how, where)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,11 +72,24 @@ def flag_listed(
 
 def replace_aliases(rows: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace values of ``column`` by ``aliases(name, target)``. Aliases don't chain."""
-    targets = aliases.select(F.col("name").alias(column), F.col("target").alias("_target"))
-    matched = lookup(rows, targets, [column])
+    matched = broadcast_lookup(rows, aliases.toDF(column, "_target"), [column])
     return matched.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    same_key: str,
+    how: str,
+    where: Column | None,
+) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    matches = F.expr(" AND ".join(same_key.format(*map(quoted, pair)) for pair in renamed.items()))
+    condition = matches if where is None else matches & where
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
 def _source_bytes(frame: DataFrame) -> int:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))

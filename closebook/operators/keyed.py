@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import or_zero
-from closebook.operators.joins import drop_listed, lookup
+from closebook.operators.joins import drop_listed, keep_listed, lookup
 from closebook.operators.picks import first_per_key
 from closebook.operators.reshape import stack
 
@@ -20,7 +20,12 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 
 def missing_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` to insert because ``table`` lacks their key, repeats included."""
-    return drop_listed(batch, table, keys)
+    return drop_listed(batch, _within_range_of(batch, table, keys[0]), keys)
+
+
+def matching_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``."""
+    return keep_listed(_within_range_of(batch, table, keys[0]), batch, keys)
 
 
 def delete_by_key(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,6 +94,16 @@ def apply_changes(
     ).select(*table.columns)
 
 
+def _within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` from the batch's lowest key through its highest.
+
+    The bounds reach the scan. With ids given out in order, a day's batch thus skips nearly all of
+    a long history instead of shuffling its keys.
+    """
+    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return table.where(F.col(key).between(lowest, highest))
+
+
 def _change(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.struct(F.struct(*order).alias("place"), F.struct(*values).alias("values"))
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions import ColumnOrName
+from closebook.functions import ColumnOrName, quoted
 from closebook.operators.joins import lookup
 
 _Extreme = Callable[[ColumnOrName], Column]
@@ -70,7 +70,7 @@ def _one_per_key(
     chosen = rows.groupBy(*keys).agg(row.alias("_row"), *aggregates)
     if not keys:
         chosen = chosen.where(F.col("_row").isNotNull())
-    return chosen.select(*(name if name in beside else f"_row.{name}" for name in columns))
+    return chosen.selectExpr(*(("" if c in beside else "_row.") + quoted(c) for c in columns))
 
 
 def _ties_per_key(rows: DataFrame, keys: Sequence[str], time: str, extreme: _Extreme) -> DataFrame:

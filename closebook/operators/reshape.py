@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.functions import ColumnOrName
+from closebook.functions import ColumnOrName, quoted
 from closebook.functions.amounts import or_zero
 from closebook.functions.text import value_under
 from closebook.operators.picks import top_per_key
@@ -60,15 +60,16 @@ def widen(
     A name that differs at most by case from another column or a ``reserved`` name gets trailing
     underscores.
     """
-    columns: list[ColumnOrName] = [name for name in rows.columns if name not in (names, values)]
-    taken = {name.lower() for name in [*columns, *reserved]}
-    for name in wanted:
-        heading = name
+    kept = [name for name in rows.columns if name not in (names, values)]
+    columns, taken = list(map(quoted, kept)), {name.lower() for name in [*kept, *reserved]}
+    for place, heading in enumerate(wanted):
         while heading.lower() in taken:
             heading += "_"
         taken.add(heading.lower())
-        columns.append(or_zero(value_under(names, values, name)).alias(heading))
-    return rows.select(*columns)
+        columns.append(f"_cells[{place}] AS {quoted(heading)}")
+    every_name = F.lit(list(wanted)).cast("array<string>")
+    cells = F.transform(every_name, lambda name: or_zero(value_under(names, values, name)))
+    return rows.withColumn("_cells", cells).selectExpr(*columns)
 
 
 def lower_case_columns(rows: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:

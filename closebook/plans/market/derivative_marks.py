@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions import evaluated_once
 from closebook.functions.instruments import is_derivative
 from closebook.functions.times import at_time, day_of, from_utc, to_utc
-from closebook.operators.joins import drop_listed
 from closebook.operators.picks import first_per_key, last_per_key
 from closebook.operators.series import HOUR, near_grid
 from closebook.plans.trading.instruments import with_definition
@@ -49,7 +48,12 @@ def hourly_futures_marks(price_ticks: DataFrame) -> DataFrame:
     traded = ticks.where(F.col("feed") == "futures")
     traded = near_grid(traded, "tick_time", HOUR, *FUTURES_REACH, to="mark_time")
     latest = last_per_key(traded, key, ["tick_time", "price"])
-    return settled.unionByName(drop_listed(latest, published, ["mark_time"]))
+
+    # An hour's window holds at most two rows per listed future.
+    is_settlement = F.col("feed") == "settlement"
+    any_settled = F.bool_or(is_settlement).over(Window.partitionBy("mark_time"))
+    both = settled.unionByName(latest).withColumn("counts", is_settlement | ~any_settled)
+    return both.where("counts").drop("counts")
 
 
 def hourly_venue_marks(price_ticks: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import from_nano, signed
 from closebook.operators.days import Calendar, running_totals
-from closebook.operators.joins import broadcast_if_small, lookup
+from closebook.operators.joins import broadcast_lookup
 from closebook.operators.picks import first_per_key
 from closebook.plans.trading.fills import BACKFILL, QUANTITY, crypto_fills
 from closebook.sources.books import Books
@@ -36,7 +36,7 @@ def backfilled_positions(fills: DataFrame, daily_marks: DataFrame, calendar: Cal
         "mark_date AS report_day", "endpoint", "symbol", "mark_id", "price AS closing_price"
     )
     closes = first_per_key(venue_closes, close_key, ["mark_id"]).drop("mark_id")
-    return lookup(positions, broadcast_if_small(closes), close_key)
+    return broadcast_lookup(positions, closes, close_key)
 
 
 def backfill_cash_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from closebook.functions.amounts import exact_sum, is_sell, signed_cost, total
 from closebook.functions.instruments import futures_size
 from closebook.functions.times import at_time, cut_day, day_of, from_utc, midnight
 from closebook.operators.days import Calendar, holds_on, running_totals
-from closebook.operators.joins import broadcast_if_small, lookup
+from closebook.operators.joins import broadcast_lookup, lookup
 from closebook.operators.picks import first_per_key
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.market.derivative_marks import hourly_futures_marks
@@ -59,10 +59,10 @@ def settled_positions(books: Books, period: Period = ALL_DAYS) -> DataFrame:
         first_per_key(settlements, ["symbol", "eod_date"], ["mark_id"])
         .transform(with_definition, books.instruments, ["expiration_time"], ["symbol"], "inner")
         .withColumn("name", F.right("symbol", F.lit(2)))
-        .transform(lookup, overrides, ["name"])
+        .transform(broadcast_lookup, overrides, ["name"])
     )
     history = position_history(books.fills.where(period.spans("fill_time", None)), period.cut)
-    held = lookup(history, broadcast_if_small(contracts), ["symbol"], "inner", holds_on("eod_date"))
+    held = broadcast_lookup(history, contracts, ["symbol"], "inner", holds_on("eod_date"))
 
     size = futures_size("symbol")
     notional, entry_cost = F.col("position") * F.col("price") * size, F.col("cost") * size

@@ -13,7 +13,7 @@ from closebook.functions.instruments import DERIVATIVE_TYPES, LISTED_FUTURE
 from closebook.functions.text import blank_to_null
 from closebook.functions.times import at_time, day_of, to_utc
 from closebook.operators.days import Calendar, day_before_value
-from closebook.operators.joins import broadcast_if_small, keep_listed, lookup
+from closebook.operators.joins import broadcast_lookup, keep_listed
 from closebook.operators.series import QUARTER_HOUR, bucket_start
 from closebook.period import DEFAULT_CUT
 from closebook.plans.market.rates import index_ticks
@@ -67,7 +67,7 @@ def scenario_pnl(positions: DataFrame, marks: DataFrame, lookback_days: int = 36
         .repartition(*key)
         .groupBy(*key, "underlying")
         .agg(F.sum("notional").alias("exposure"))
-        .transform(lookup, broadcast_if_small(returns), ["underlying"], where=in_reach)
+        .transform(broadcast_lookup, returns, ["underlying"], where=in_reach)
         .groupBy(*key, "mark_date")
         .agg(F.sum(F.col("exposure") * F.col("move")).alias("profit"))
         .groupBy(*key)

@@ -11,7 +11,7 @@ from closebook.functions.amounts import is_material, total
 from closebook.functions.instruments import is_derivative, risk_currency
 from closebook.functions.text import finite, parse_symbol_map, symbol_value
 from closebook.functions.times import at_time, cut_day, shift
-from closebook.operators.joins import broadcast_if_small, lookup
+from closebook.operators.joins import broadcast_lookup
 from closebook.operators.picks import keep_earliest
 from closebook.period import ALL_DAYS, Period
 from closebook.sources.books import Books, read_table
@@ -30,9 +30,7 @@ def position_entries(snapshots: DataFrame, *carried: str) -> DataFrame:
     """
 
     def side_map(suffix: str) -> Column:
-        is_long = F.col("side") == "long"
-        text = F.when(is_long, F.col(f"long_{suffix}")).otherwise(F.col(f"short_{suffix}"))
-        return parse_symbol_map(text)
+        return parse_symbol_map(F.expr(f"if(side = 'long', long_{suffix}, short_{suffix})"))
 
     sides = snapshots.withColumn("side", F.explode(F.lit(["long", "short"]))).select(
         F.upper("account").alias("account"),
@@ -104,7 +102,7 @@ def _with_live_contract(positions: DataFrame, instruments: DataFrame, cut: time)
     cut_time = at_time("report_day", cut)
     alive = F.filter("listings", lambda listing: listing["expiration_time"] >= cut_time)
     return (
-        lookup(positions, broadcast_if_small(listings), ["exchange", "instrument"])
+        broadcast_lookup(positions, listings, ["exchange", "instrument"])
         .withColumn("contract", F.get(alive, 0))
         .select(*positions.columns, *(f"contract.{term}" for term in CONTRACT_TERMS))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import exact_sum, from_nano
 from closebook.functions.instruments import instrument_kind, is_alive_on, position_currency
-from closebook.operators.joins import broadcast_if_small, keep_listed, lookup
+from closebook.operators.joins import broadcast_lookup, keep_listed
 from closebook.operators.reshape import sort_evenly
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.trading.instruments import LISTING_KEY, with_definition
@@ -87,7 +87,7 @@ def price_history(
     ).select(*LISTING_KEY, "mark_id", "mark_date", "price")
     typed = universe.where(F.col("instrument_type").isNotNull())
     known_by_then = F.col("mark_date") <= F.col("trade_date")
-    return lookup(typed, broadcast_if_small(closes), LISTING_KEY, "inner", known_by_then).select(
+    return broadcast_lookup(typed, closes, LISTING_KEY, "inner", known_by_then).select(
         "trade_date",
         "mark_id",
         instrument_kind().alias("kind"),

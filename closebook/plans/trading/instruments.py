@@ -14,7 +14,7 @@ from closebook.functions.instruments import (
     risk_currency,
 )
 from closebook.functions.times import midnight
-from closebook.operators.joins import broadcast_if_small, keep_listed, lookup
+from closebook.operators.joins import broadcast_lookup, keep_listed
 from closebook.operators.picks import last_per_key
 from closebook.sources.books import Books
 
@@ -31,7 +31,7 @@ def with_definition(
     """Add ``terms`` of each row's current definition: the one with its keys and the highest id."""
     columns = dict.fromkeys([*keys, "id", *terms])
     current = last_per_key(instruments.select(*columns), keys, ["id"]).select(*keys, *terms)
-    return lookup(rows, broadcast_if_small(current), keys, how)
+    return broadcast_lookup(rows, current, keys, how)
 
 
 def contracts_since(instruments: DataFrame, first_day: Column) -> DataFrame:
@@ -89,8 +89,8 @@ def listings_in_use(trading_eod: DataFrame, instruments: DataFrame) -> DataFrame
         "expiration_time",
     )
     symbols = trading_eod.select("trade_date", "symbol").distinct()
-    distinct_listings = broadcast_if_small(listings.distinct())
-    matched = lookup(symbols, distinct_listings, ["symbol"], "inner", is_alive_on("trade_date"))
+    alive = is_alive_on("trade_date")
+    matched = broadcast_lookup(symbols, listings.distinct(), ["symbol"], "inner", alive)
     return matched.select("trade_date", *listings.columns)
 
 

@@ -19,7 +19,7 @@ from closebook.functions.amounts import (
 from closebook.functions.instruments import is_alive_on, is_derivative
 from closebook.functions.text import or_blank
 from closebook.operators.days import day_before_value
-from closebook.operators.joins import broadcast_if_small, flag_listed, lookup
+from closebook.operators.joins import broadcast_lookup, flag_listed
 from closebook.plans.trading.eod import BALANCE, BOOK_KEY, INSTRUMENT_SOURCES
 from closebook.plans.trading.fills import BACKFILL, FUTURES, QUANTITY, crypto_fills
 from closebook.plans.trading.instruments import with_definition
@@ -91,7 +91,7 @@ def pnl_attribution(books: Books) -> DataFrame:
         .join(trading, list(BOOK_KEY), "left")
         .transform(with_definition, contracts, ["instrument_type", "expiration_time"])
         .where(is_alive_on("trade_date"))
-        .transform(lookup, broadcast_if_small(closes), ["trade_date", "symbol"])
+        .transform(broadcast_lookup, closes, ["trade_date", "symbol"])
         .select(
             *BOOK_KEY,
             or_blank("instrument_type").alias("instrument_type"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.accounts import LENDER_PREFIX, MARGIN_LOAN, endpoint_of, is_unrealized
-from closebook.functions.text import equals_any_case, or_blank
+from closebook.functions.accounts import LENDER_PREFIX, MARGIN_LOAN, endpoint_of
+from closebook.functions.text import or_blank
 from closebook.functions.times import midnight
 from closebook.operators.days import Calendar, carry_forward
-from closebook.operators.joins import lookup, replace_aliases
+from closebook.operators.joins import broadcast_lookup, lookup, replace_aliases
 from closebook.operators.reshape import roll_up
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.valuation.marks import mark_table, value_at_marks
@@ -26,6 +26,21 @@ MAX_ASSET_AGE_SECONDS = 79259
 ENTRY_KEY = ("date_utc", "account", "currency", "balance_type", "source", "as_of_utc")
 ENTRY_COLUMNS = (*ENTRY_KEY, "balance", "notional")
 
+# Which ledger rows each book takes. Venues spell balance types in any case.
+_IS_ASSET = f"""
+    asset_label IS NOT NULL AND seconds_from_00utc <= {MAX_ASSET_AGE_SECONDS} AND CASE split_rule
+        WHEN 'by_type' THEN lower(coalesce(balance_type, '')) NOT IN ('margin loan', 'unrealized')
+        WHEN 'no_wallet' THEN lower(coalesce(balance_type, '')) NOT IN ('wallet', 'borrow_token')
+        WHEN 'by_sign' THEN balance > 0 OR lower(balance_type) = 'unrealized'
+        ELSE true
+    END"""
+_IS_LOAN = """
+    loan_label IS NOT NULL AND lower(balance_type) <> 'unrealized' AND CASE split_rule
+        WHEN 'by_type' THEN lower(balance_type) = 'margin loan'
+        WHEN 'by_sign' THEN balance < 0
+        ELSE true
+    END"""
+
 
 def report_days(books: Books, period: Period = ALL_DAYS) -> Calendar:
     """The days of the period that the ledger has been closed for."""
@@ -67,21 +82,16 @@ def book_entries(books: Books, period: Period = ALL_DAYS, only: str | None = Non
     to which book. Currency aliases apply to assets only.
     """
     book = F.lit(only) if only else F.explode(F.lit([ASSET, LOAN]))
-    is_asset = F.col("book") == ASSET
-
-    def per_book(for_assets: Column, for_loans: Column) -> Column:
-        return F.when(is_asset, for_assets).otherwise(for_loans)
-
+    is_asset = f"book = '{ASSET}'"
     return (
         _with_set_up(books, period)
-        .where(~F.col("currency").contains("SWAP"))
         .withColumn("book", book)
-        .where(per_book(_counts_as_asset(), _counts_as_loan()))
-        .select(
+        .where(f"currency NOT LIKE '%SWAP%' AND if({is_asset}, {_IS_ASSET}, {_IS_LOAN})")
+        .selectExpr(
             "date_utc",
-            per_book(F.col("asset_label"), F.col("loan_label")).alias("account"),
-            per_book(F.col("common_currency"), F.col("currency")).alias("currency"),
-            or_blank("balance_type").alias("balance_type"),
+            f"if({is_asset}, asset_label, loan_label) AS account",
+            f"if({is_asset}, common_currency, currency) AS currency",
+            "coalesce(balance_type, '') AS balance_type",
             "source",
             "as_of_utc",
             "balance",
@@ -105,7 +115,7 @@ def loans_outstanding(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     account = F.col("account")
     denied = rules_of(books.report_rules, "denied_lender").toDF("lender_code")
     lenders = books.account_config.select("account", "lender_code").dropna()
-    lenders = lookup(lenders, denied, ["lender_code"], "left_anti")
+    lenders = broadcast_lookup(lenders, denied, ["lender_code"], "left_anti")
 
     key = ["account", "currency", "balance_type"]
     daily = (
@@ -134,29 +144,6 @@ def _with_set_up(books: Books, period: Period) -> DataFrame:
     return rows.withColumn("source", or_blank("source_table"))
 
 
-def _counts_as_asset() -> Column:
-    rule, balance_type = F.col("split_rule"), or_blank("balance_type")
-    belongs_elsewhere = (
-        F.when(rule == "by_type", equals_any_case(balance_type, MARGIN_LOAN) | is_unrealized())
-        .when(rule == "no_wallet", equals_any_case(balance_type, "wallet", "borrow_token"))
-        .when(rule == "by_sign", (F.col("balance") < 0) & ~is_unrealized())
-        .otherwise(False)
-    )
-    fresh = F.col("seconds_from_00utc") <= MAX_ASSET_AGE_SECONDS
-    return F.col("asset_label").isNotNull() & fresh & ~belongs_elsewhere
-
-
-def _counts_as_loan() -> Column:
-    rule = F.col("split_rule")
-    is_debt = (
-        F.when(rule == "by_type", equals_any_case("balance_type", MARGIN_LOAN))
-        .when(rule == "by_sign", F.col("balance") < 0)
-        .otherwise(True)
-    )
-    realized = F.col("balance_type").isNotNull() & ~is_unrealized()
-    return F.col("loan_label").isNotNull() & realized & is_debt
-
-
 def nav_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset book of every day in USD, with the custody wallets rolled together."""
     books = Books(spark, data_dir)

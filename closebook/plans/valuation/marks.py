@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import or_zero
-from closebook.operators.joins import broadcast_if_small, lookup
+from closebook.operators.joins import broadcast_lookup
 from closebook.operators.picks import first_per_key
 from closebook.period import ALL_DAYS, Period
 from closebook.sources.books import Books, rules_of
@@ -19,34 +19,35 @@ def mark_table(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     share tickers at the aggregator, so its unnamed and denied coins don't compete. A mark alias
     takes its target's mark in place of its own on the days when the target has one.
     """
-    from_aggregator = F.col("source") == "aggregator"
-    closes = books.daily_marks.where(
-        period.includes("mark_date")
-        & ((from_aggregator & F.col("name").isNotNull()) | (F.col("source") == "desk"))
+    closes = books.daily_marks.where(period.includes("mark_date")).where(
+        "source = 'desk' OR (source = 'aggregator' AND name IS NOT NULL)"
     )
     denied = rules_of(books.report_rules, "denied_name")
-    own = lookup(closes, denied, ["name"], "left_anti", where=from_aggregator).select(
-        "mark_date", F.upper("symbol").alias("currency"), "source", "mark_id", "price"
+    aliases = rules_of(books.report_rules, "mark_alias", "target").toDF("alias", "coin")
+    candidates = (
+        broadcast_lookup(closes, denied, ["name"], "left_anti", F.expr("source = 'aggregator'"))
+        .withColumn("coin", F.upper("symbol"))
+        .transform(broadcast_lookup, aliases, ["coin"])
+        .selectExpr(
+            "mark_date",
+            "stack(2, alias, false, coin, true) AS (currency, is_own)",
+            "source",
+            "mark_id",
+            "price",
+        )
+        .where("currency IS NOT NULL")
     )
-
-    aliases = rules_of(books.report_rules, "mark_alias", "target")
-    borrowed = own.join(aliases, F.col("currency") == F.col("target")).select(
-        "mark_date", F.col("name").alias("currency"), "source", "mark_id", "price", "target"
-    )
-    candidates = own.unionByName(borrowed, allowMissingColumns=True)
-    preference = [F.col("target").isNull(), ~from_aggregator, "mark_id"]
+    preference = ["is_own", F.expr("source = 'desk'"), "mark_id"]
     chosen = first_per_key(candidates, ["mark_date", "currency"], preference)
-    return chosen.select("mark_date", "currency", or_zero("price").alias("mark"), "source")
+    return chosen.selectExpr("mark_date", "currency", "coalesce(price, 0) AS mark", "source")
 
 
 def with_mark(
     rows: DataFrame, marks: DataFrame, day: str, currency: str = "currency", to: str = "mark"
 ) -> DataFrame:
     """Add the mark of each row's day and currency as the column ``to``; null without one."""
-    prices = marks.select(
-        F.col("mark_date").alias(day), F.col("currency").alias(currency), F.col("mark").alias(to)
-    )
-    return lookup(rows, broadcast_if_small(prices), [day, currency])
+    prices = marks.selectExpr("mark_date", "currency", "mark").toDF(day, currency, to)
+    return broadcast_lookup(rows, prices, [day, currency])
 
 
 def value_at_marks(balances: DataFrame, marks: DataFrame, day: str) -> DataFrame:

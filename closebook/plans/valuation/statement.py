@@ -10,7 +10,12 @@ from closebook.operators.reshape import stack
 from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import book_entries
 from closebook.plans.valuation.marks import with_mark
-from closebook.plans.valuation.strategies import account_values, previous_value, strategy_values
+from closebook.plans.valuation.strategies import (
+    account_values,
+    previous_value,
+    strategy_accounts,
+    strategy_values,
+)
 from closebook.sources.books import Books
 
 TOTAL = "total"
@@ -37,22 +42,25 @@ def nav_statement(holdings: Holdings) -> DataFrame:
     and all totals, and nothing is computed twice.
     """
     day = holdings.calendar.to_frame(holdings.books.spark)
+    accounts = account_values(holdings)
     amounts = stack(
-        account_values(holdings)
-        .where(F.col("nav_section").isin(*ACCOUNT_SECTIONS))
-        .selectExpr("report_day", "nav_section AS section", "account AS label", "line_no", "value"),
+        accounts.where(F.col("nav_section").isin(*ACCOUNT_SECTIONS)).selectExpr(
+            "report_day", "nav_section AS section", "account AS label", "line_no", "value"
+        ),
         holdings.cash_lines,
-        strategy_values(holdings).selectExpr(
+        strategy_values(strategy_accounts(accounts), holdings).selectExpr(
             "report_day", "'strategy' AS section", "strategy AS label", "net AS value"
         ),
     )
-    own_line = F.array(F.struct("section", "label", "line_no"))
-    counted = amounts.select("report_day", F.inline(F.concat(own_line, _totals_of())), "value")
-    always_listed = F.array(_line("fixed", "FIXED"), *_total_lines(*TOTALS))
+    cases = " ".join(f"WHEN '{each}' THEN array({_total_lines(each)})" for each in LINE_SECTIONS)
+    counts_in = f"array_append(CASE section {cases} END, struct(section, label, line_no))"
+    counted = amounts.selectExpr("report_day", f"inline({counts_in})", "value")
+    fixed_line = "struct('fixed' AS section, 'FIXED' AS label, bigint(NULL) AS line_no)"
+    always_listed = day.selectExpr("report_day", f"inline(array({fixed_line}, {_total_lines()}))")
 
     before = previous_value("value", ["section", "label"], holdings.calendar)
     return (
-        stack(counted, day.select("report_day", F.inline(always_listed)))
+        stack(counted, always_listed)
         .groupBy("report_day", "section", "label", "line_no")
         .agg(stable_total("value").alias("value"))
         .withColumn("previous_value", before)
@@ -94,29 +102,12 @@ def change_attribution(holdings: Holdings) -> DataFrame:
     )
 
 
-def _line(section: str, label: str, line_no: int | None = None) -> Column:
-    return F.struct(
-        F.lit(section).alias("section"),
-        F.lit(label).alias("label"),
-        F.lit(line_no).cast("bigint").alias("line_no"),
-    )
-
-
-def _total_lines(*labels: str) -> list[Column]:
-    return [_line(TOTAL, label, list(TOTALS).index(label) + 1) for label in labels]
-
-
-def _totals_of() -> Column:
-    """The total lines that a row's section counts in."""
-    lines = dict(zip(TOTALS, _total_lines(*TOTALS)))
-    return F.coalesce(
-        *(
-            F.when(
-                F.col("section") == section,
-                F.array(*(lines[label] for label, summed in TOTALS.items() if section in summed)),
-            )
-            for section in LINE_SECTIONS
-        )
+def _total_lines(section: str | None = None) -> str:
+    """SQL for the total lines that a section counts in, or for all of them."""
+    return ", ".join(
+        f"struct('{TOTAL}' AS section, '{label}' AS label, {line_no}L AS line_no)"
+        for line_no, (label, sections) in enumerate(TOTALS.items(), start=1)
+        if section is None or section in sections
     )
 
 

@@ -60,42 +60,40 @@ def interest_accrual(holdings: Holdings) -> DataFrame:
     )
 
 
-def strategy_accounts(holdings: Holdings) -> DataFrame:
-    """The accounts of each strategy per report day, each valued to the whole dollar."""
-    return (
-        account_values(holdings)
-        .where(F.col("strategy").isNotNull())
-        .select("report_day", "strategy", "line_no", "account", F.rint("value").alias("value"))
+def strategy_accounts(accounts: DataFrame) -> DataFrame:
+    """The rows of :func:`account_values` that belong to a strategy, valued to the whole dollar."""
+    return accounts.where("strategy IS NOT NULL").selectExpr(
+        "report_day", "strategy", "line_no", "account", "rint(value) AS value"
     )
 
 
 def strategy_account_changes(holdings: Holdings) -> DataFrame:
     """The account lines of each strategy with their values of the day and the day before."""
     before = previous_value("value", ["account"], holdings.calendar)
-    lines = strategy_accounts(holdings).withColumn("previous_value", before)
-    return lines.withColumn("delta", F.col("value") - F.col("previous_value"))
+    lines = strategy_accounts(account_values(holdings)).withColumn("previous_value", before)
+    return lines.selectExpr("*", "value - previous_value AS delta")
 
 
-def strategy_values(holdings: Holdings) -> DataFrame:
-    """Each strategy's gross value, its debts and what is left for the firm, per report day."""
-    debts = interest_accrual(holdings).where(F.col("strategy").isNotNull())
+def strategy_values(lines: DataFrame, holdings: Holdings) -> DataFrame:
+    """From its account ``lines``: each strategy's gross value, its debts and what is left."""
+    debts = interest_accrual(holdings).where("strategy IS NOT NULL")
     return (
-        stack(strategy_accounts(holdings), debts)
+        stack(lines, debts)
         .groupBy("report_day", "strategy")
         .agg(
             F.sum("value").alias("gross"),
             stable_total(-F.col("principal_value")).alias("less_principal"),
             stable_total(-F.col("accrued_value")).alias("less_interest"),
         )
-        .withColumn("net", F.col("gross") + F.col("less_principal") + F.col("less_interest"))
+        .selectExpr("*", "gross + less_principal + less_interest AS net")
     )
 
 
-def strategy_changes(holdings: Holdings) -> DataFrame:
+def strategy_changes(lines: DataFrame, holdings: Holdings) -> DataFrame:
     """:func:`strategy_values` with the net value of the day before and the change since."""
     before = day_before_value("net", ["strategy"], "report_day")
-    values = strategy_values(holdings).withColumn("previous_net", before)
-    return values.withColumn("delta", F.col("net") - F.col("previous_net"))
+    values = strategy_values(lines, holdings).withColumn("previous_net", before)
+    return values.selectExpr("*", "net - previous_net AS delta")
 
 
 def loan_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from closebook.files import Folder
 from closebook.operators.days import Calendar
-from closebook.operators.joins import keep_listed
+from closebook.operators.keyed import matching_rows
 from closebook.operators.reshape import empty_frame
 
 
@@ -45,12 +45,14 @@ class AppendTable:
             .parquet(self._folder.path, mode="overwrite")
         )
 
-    def read(self, without_load: str | None = None) -> DataFrame:
-        """All rows, or those of all other loads: the table as that load found it."""
-        if not self._folder.is_folder():
+    def read(self, days: Calendar | None = None, without_load: str | None = None) -> DataFrame:
+        """The rows of all days or of some. ``without_load`` gives the table as a load found it."""
+        names = _of_days(self._folder.names_in("."), days)
+        if not names:
             return self._empty
-        schema = self._empty.withColumn("load", F.lit("")).schema
-        rows = self._spark.read.schema(schema).parquet(self._folder.path)
+        root, schema = self._folder.path, self._empty.withColumn("load", F.lit("")).schema
+        reader = self._spark.read.schema(schema).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{name}" for name in names))
         return rows.where(~F.col("load").eqNullSafe(without_load)).select(*self._empty.columns)
 
 
@@ -72,10 +74,7 @@ class _Version:
         return self.loads.get(load.name, -1) >= load.number
 
     def folders_of(self, days: Calendar | None) -> list[str]:
-        if days is None:
-            return self.folders
-        wanted = {day.isoformat() for day in days.days}
-        return [name for name in self.folders if name.rpartition("=")[2] in wanted]
+        return _of_days(self.folders, days)
 
 
 def _version_file(number: int) -> str:
@@ -134,7 +133,7 @@ class VersionedTable:
         if base.includes(load):
             return
         if self._day_column and base.folders:
-            stored_before = keep_listed(self._read(base.folders), rows, keys)
+            stored_before = matching_rows(self._read(base.folders), rows, keys)
             days = Calendar.of(rows.unionByName(stored_before), self._day_column)
         self._commit(base, combine(self._read(base.folders_of(days)).unionByName(rows)), load, days)
 
@@ -187,3 +186,11 @@ class VersionedTable:
         dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
         dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
         return [f"{name}/{each}" for each in self._folder.names_in(f"data/{name}")]
+
+
+def _of_days(folders: list[str], days: Calendar | None) -> list[str]:
+    """The folders, named ``...=<day>``, of some days; all of them for ``None``."""
+    if days is None:
+        return folders
+    wanted = {day.isoformat() for day in days.days}
+    return [name for name in folders if name.rpartition("=")[2] in wanted]

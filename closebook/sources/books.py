@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.files import Folder
@@ -39,7 +38,7 @@ def stream_table(
 
 def rules_of(rules: DataFrame, kind: str, *fields: str) -> DataFrame:
     """``name`` and ``fields`` of the report rules of a kind; incomplete rules have no effect."""
-    return rules.where(F.col("kind") == kind).select("name", *fields).dropna()
+    return rules.where(rules.kind == kind).selectExpr("name", *fields).dropna()
 
 
 class Books:

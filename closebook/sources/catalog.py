@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closebook.functions import quoted
 from closebook.functions.times import day_of
 from closebook.operators.reshape import stack
 from closebook.session import run_together
@@ -58,20 +59,20 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 
 def _describe(table: str, rows: DataFrame) -> DataFrame:
-    def described(ordinal: int, field: T.StructField) -> Column:
-        values = F.col(f"`{field.name}`")
-        is_text = isinstance(field.dataType, T.StringType)
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
-            F.count_if(values.isNull()).alias("null_count"),
-            (F.max(F.length(values)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-        )
-
-    columns = [described(ordinal, field) for ordinal, field in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    def measures(field: T.StructField) -> str:
+        values = quoted(field.name)
+        length = f"length({values})" if isinstance(field.dataType, T.StringType) else "int(NULL)"
+        return f"struct(count_if({values} IS NULL) AS null_count, max({length}) AS max_length)"
+
+    types = [dtype.removesuffix("_ntz") for _, dtype in rows.dtypes]
+    measured = rows.selectExpr(f"array({', '.join(map(measures, rows.schema))}) AS columns")
+    return measured.select(F.posexplode("columns").alias("place", "column")).select(
+        F.lit(table).alias("table_name"),
+        F.get(F.lit(rows.columns), "place").alias("column_name"),
+        (F.col("place") + 1).alias("ordinal"),
+        F.get(F.lit(types), "place").alias("data_type"),
+        "column.*",
+    )
 
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

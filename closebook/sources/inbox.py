@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.files import Folder
-from closebook.functions.text import or_blank
 from closebook.functions.times import time_at_micros
+from closebook.operators.reshape import stack
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -26,9 +26,9 @@ def read_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     root = Folder(spark, folder).path
     inside = len(urlparse(root).path) + 1
     names = [(prefix + unquote(urlparse(uri).path)[inside:],) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(names, "file_name string")
-    rows = listed.join(_as_inbox(files, root, prefix), "file_name", "left")
-    return rows.withColumn("content", or_blank("content"))
+    scanned = _as_inbox(files, root, prefix)
+    skipped = spark.createDataFrame(names, "file_name string").join(scanned, "file_name", "anti")
+    return stack(scanned, skipped.withColumn("content", F.lit("")))
 
 
 def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebook.functions.times import day_of
 from closebook.operators.days import Calendar
-from closebook.operators.keyed import missing_rows
 from closebook.operators.series import HOUR, resample
 from closebook.plans.market.rates import OHLC, index_ticks
 from closebook.sinks.tables import AppendTable, Load, VersionedTable
@@ -43,12 +41,9 @@ class HourlyBars(LiveTable):
         days, name = Calendar.of(batch, "day"), f"{load.name}-{load.number}"
         if not days.days or self._bars.has_applied(load):
             return
-        touched = F.col("day").isin(*days.days)
-        known = self._ticks.read(without_load=name).where(touched)
-        self._ticks.append(name, missing_rows(known, batch.distinct(), batch.columns))
-
-        ticks = self._ticks.read().where(touched)
-        bars = resample(ticks, ["symbol", "day"], "tick_time", "price", HOUR)
+        known = self._ticks.read(days, without_load=name)
+        self._ticks.append(name, batch.subtract(known))
+        bars = resample(self._ticks.read(days), ["symbol", "day"], "tick_time", "price", HOUR)
         self._bars.replace(bars.withColumnRenamed("bucket_start", "hour_start"), load, days)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from closebook.expected_sql import expected_sql, names_with_sql
 from closebook.queries import all_queries
 from closebook.sources.books import table_path
 from closebook.sources.schemas import SCHEMAS
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 QUERIES = all_queries()
 STATED = sorted(names_with_sql() & set(QUERIES))

@@ -8,12 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.asof import asof_join
-from closebook.operators.joins import (
-    BROADCAST_LIMIT_SETTING,
-    broadcast_if_small,
-    keep_listed,
-    lookup,
-)
+from closebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_lookup, keep_listed, lookup
 from closebook.operators.picks import keep_latest, top_per_key
 from closebook.operators.reshape import sort_evenly
 from closebook.period import Period
@@ -82,10 +77,15 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
 
 
 def test_only_tables_of_a_checked_size_are_marked_for_broadcast(spark, small_dir, configure):
-    marks = mark_table(Books(spark, small_dir))
-    assert broadcast_if_small(marks) is not marks
+    books = Books(spark, small_dir)
+
+    def plan():
+        return plan_of(broadcast_lookup(books.eod_balances, mark_table(books), ["currency"]))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "SortMergeJoin" not in plan()
     configure({BROADCAST_LIMIT_SETTING: "1000"})
-    assert broadcast_if_small(marks) is marks
+    assert "Broadcast" not in plan()
 
 
 @pytest.mark.parametrize(

@@ -90,7 +90,9 @@ def test_the_statement_adds_up(firm):
 
 
 def test_strategy_accounts_round_halves_to_even(firm):
-    values = strategies.strategy_changes(Holdings(firm)).where(F.col("report_day") == march(2))
+    holdings = Holdings(firm)
+    lines = strategies.strategy_account_changes(holdings)
+    values = strategies.strategy_changes(lines, holdings).where(F.col("report_day") == march(2))
     assert_rows(values, [(march(2), "carry", 150.0, -110.0, -0.22, 39.78, -100.1, 139.88)])
 
 
