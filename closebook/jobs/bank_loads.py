@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from closebook.plans.inbox.bank_changes import (
     rejected,
 )
 from closebook.session import materialise, new_run_dir, run_together
-from closebook.sinks.tables import VersionedTable
+from closebook.sinks.tables import Load, VersionedTable
 from closebook.sources.books import Books
 from closebook.sources.schemas import SCHEMAS
 
@@ -30,9 +33,9 @@ _SHOWN = ("id", *BANK_KEY, *CHANGED_COLUMNS)
 class BankBalanceStore:
     """Bank balances kept up to date from change files, each of which is applied once.
 
-    A run first records the files that it takes and the lines that it rejects under the number of
-    the table version that it is about to commit. Records count only up to the committed version, so
-    a stop at any point leaves either all of a run or none of it.
+    A run first records the files that it takes and the lines that it rejects under a name of its
+    own, and then commits that name together with the new balances. Records of other names don't
+    count, so a stop at any point leaves either all of a run or none of it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,25 +50,26 @@ class BankBalanceStore:
         """
         pending = change_files(books.inbox_files)
         balances = books.bank_balances.withColumn("inserted", F.lit(False))
-        if self.table.version:
+        if self.table.loads():
             pending = drop_listed(pending, self.applied_files(), ["file_name"])
             balances = self.table.read()
             if pending.isEmpty():
                 return balances
 
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         checked = materialise(checked_changes(pending, rules))
         run_together(
             self._spark,
-            lambda: self._record("applied_files", pending.select("file_name")),
-            lambda: self._record("rejected_lines", rejected(checked)),
+            lambda: pending.select("file_name").write.parquet(self._record("applied_files", run)),
+            lambda: rejected(checked).write.parquet(self._record("rejected_lines", run)),
         )
         changes = accepted(checked).withColumn("inserted", F.lit(True))
         changed = apply_changes(balances, changes, BANK_KEY, CHANGED_COLUMNS, ARRIVAL_ORDER)
-        self.table.replace(changed)
+        self.table.replace(changed, Load(run))
         return self.table.read()
 
     def applied_files(self) -> DataFrame:
-        """The names of the files in the table, each with the ``version`` that took it."""
+        """The names of the files whose changes are in the table."""
         return self._recorded("applied_files", "file_name string")
 
     def rejected_lines(self) -> DataFrame:
@@ -73,16 +77,14 @@ class BankBalanceStore:
         columns = "file_name string, line_no int, error string, line string"
         return self._recorded("rejected_lines", columns)
 
-    def _record(self, name: str, rows: DataFrame) -> None:
-        path = f"{self._path}/{name}/version={self.table.version + 1}"
-        rows.write.parquet(path, mode="overwrite")
+    def _record(self, kind: str, run: str) -> str:
+        return f"{self._path}/{kind}/{run}"
 
-    def _recorded(self, name: str, columns: str) -> DataFrame:
-        schema = f"{columns}, version int"
-        if not self.table.version:
+    def _recorded(self, kind: str, schema: str) -> DataFrame:
+        committed = [self._record(kind, run) for run in self.table.loads()]
+        if not committed:
             return empty_frame(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(f"{self._path}/{name}")
-        return rows.where(F.col("version") <= self.table.version)
+        return self._spark.read.schema(schema).parquet(*committed)
 
 
 def write_checked_changes(books: Books, path: str, rules: TableRules = CHANGE_RULES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions import evaluated_once
+from closebook.functions import as_column, evaluated_once
 from closebook.functions.text import blank_to_null, plain_decimal
 
 
@@ -116,24 +117,26 @@ def conform(
     fails, then the table's columns, which are null in failed records. ``earlier_error`` names a
     column with reasons found before this step; they take precedence.
     """
-    fields = {name.lower(): F.col(f"`{name}`").cast("string") for name in records.columns}
+    fields = {name.lower(): as_column(name).cast("string") for name in records.columns}
     absent = F.lit(None).cast("string")
     texts = records.select(
         *keep,
         (F.col(earlier_error) if earlier_error else absent).alias("error"),
         *(r.text(fields.get(r.source_field, absent)).alias(r.name) for r in rules.columns),
     )
-    failures = [F.when(rule.fails(F.col(rule.name)), rule.name) for rule in rules.columns]
+    failures = [F.when(rule.fails(as_column(rule.name)), rule.name) for rule in rules.columns]
     passed = F.col("error").isNull()
     return texts.withColumn("error", evaluated_once(F.coalesce("error", *failures))).select(
         *keep,
         "error",
-        *(F.when(passed, F.col(r.name).try_cast(r.dtype)).alias(r.name) for r in rules.columns),
+        *(F.when(passed, as_column(r.name).try_cast(r.dtype)).alias(r.name) for r in rules.columns),
     )
 
 
 def _rule_for(column: T.StructField) -> ColumnRule:
+    """Spark reads a stored ``VARCHAR`` as a string and notes the length in the field's metadata."""
     rule = ColumnRule(column.name, column.dataType, required=not column.nullable)
-    if isinstance(column.dataType, T.VarcharType | T.CharType):
-        return replace(rule, dtype=T.StringType(), max_length=column.dataType.length)
+    declared = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", column.dataType.simpleString())
+    if bounded := re.fullmatch(r"(?:var)?char\((\d+)\)", declared):
+        return replace(rule, dtype=T.StringType(), max_length=int(bounded[1]))
     return rule

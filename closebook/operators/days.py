@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions import ColumnOrName, as_column
 
+_MAX_TABULATED_DAYS = 20_000
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -51,10 +53,16 @@ class Calendar:
         return F.explode(F.slice(_literal_array(self.days, "date"), skipped + 1, upto - skipped))
 
     def count_before(self, day: ColumnOrName) -> Column:
-        """How many of the days precede a date, all of them for null. Constant work per row."""
-        if not self.days:
-            return F.lit(0)
-        first, span = self.days[0], (self.days[-1] - self.days[0]).days + 1
+        """How many of the days precede a date; all of them for null.
+
+        The answer is read from a table with an entry per date, so its cost doesn't grow with the
+        history. Only a stray date decades away, which would bloat the table, makes it a search.
+        """
+        span = (self.days[-1] - self.days[0]).days + 1 if self.days else 0
+        if not 0 < span <= _MAX_TABULATED_DAYS:
+            later = F.filter(_literal_array(self.days, "date"), lambda each: each >= as_column(day))
+            return len(self.days) - F.size(later)
+        first = self.days[0]
         counts = [bisect_left(self.days, first + timedelta(days=n)) for n in range(span)]
         offset = F.datediff(day, F.lit(first))
         beyond = F.when(offset < 0, 0).otherwise(len(self.days))

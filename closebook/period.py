@@ -60,12 +60,11 @@ class Period:
         """
         if self.days is None:
             return F.lit(True)
-        instant = F.col(time_column)
-        before_end = instant < midnight(F.lit(max(self.days) + timedelta(days=days_after + 1)))
+        instant, first, last = F.col(time_column), F.lit(min(self.days)), F.lit(max(self.days))
+        before_end = instant < midnight(F.date_add(last, days_after + 1))
         if days_before is None:
             return before_end
-        start = midnight(F.lit(min(self.days) - timedelta(days=days_before)))
-        return before_end & (instant >= start)
+        return before_end & (instant >= midnight(F.date_sub(first, days_before)))
 
 
 ALL_DAYS = Period()

@@ -50,7 +50,8 @@ def checked_changes(inbox_files: DataFrame, rules: TableRules = CHANGE_RULES) ->
     files = change_files(inbox_files).withColumn("header", fields_of(F.lower(header_line())))
     ambiguous = F.size(F.array_distinct(header)) < F.size(header)
     kept = [*ARRIVAL_ORDER, "line"]
-    records = data_lines(files.withColumn("error", F.when(ambiguous, "header"))).select(
+    lines = data_lines(files.withColumn("error", F.when(ambiguous, "header")), spread=True)
+    records = lines.select(
         *kept,
         "error",
         *(raw_field(name).alias(name) for name in sorted({r.source_field for r in rules.columns})),

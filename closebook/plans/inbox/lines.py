@@ -14,19 +14,18 @@ def header_line(content: ColumnOrName = "content") -> Column:
     return F.rtrim(F.substring_index(content, "\n", 1), F.lit("\r"))
 
 
-def data_lines(files: DataFrame) -> DataFrame:
+def data_lines(files: DataFrame, spread: bool = False) -> DataFrame:
     """One row per non-empty line after the header, with ``line_no`` from 1, ``line``, ``fields``.
 
-    All columns of ``files`` but ``content`` are carried along.
+    All columns of ``files`` but ``content`` are carried along. ``spread`` deals the lines out over
+    all tasks, for kinds of file of which a single one may be very long.
     """
     carried = [name for name in files.columns if name != "content"]
-    return (
-        files.select(*carried, F.posexplode(lines_of("content")).alias("offset", "line"))
-        .where((F.col("offset") > 0) & (F.col("line") != ""))
-        .select(
-            *carried,
-            (F.col("offset") + 1).alias("line_no"),
-            "line",
-            fields_of("line").alias("fields"),
-        )
+    lines = (
+        files.select(*carried, F.posexplode(lines_of("content")).alias("place", "line"))
+        .where("place > 0 AND line <> ''")
+        .selectExpr(*carried, "place + 1 AS line_no", "line")
     )
+    if spread:
+        lines = lines.repartition(*carried, "line_no")
+    return lines.withColumn("fields", fields_of("line"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.files import Folder
-from closebook.functions import ColumnOrName
+from closebook.functions import ColumnOrName, as_column
 from closebook.functions.times import BOOK_ZONE, day_of, from_utc
 from closebook.operators.days import Calendar
 from closebook.operators.reshape import empty_frame
@@ -82,7 +82,8 @@ class ReportFolder:
         """Replace each day of a report by the rows whose first column is that day.
 
         All days are written by one job and only put in place when it has finished, so a stop
-        leaves no partial day. A day without rows becomes a header alone.
+        leaves no partial day. A day without rows becomes a header alone. Each file is sorted by all
+        its columns, so that a rerun writes its lines in the same order.
         """
         folder, day, order = F.col(report.folder_column), rows.columns[0], report.order()
         names = {each: report.day_name(each, self.cut) for each in self.calendar.days}
@@ -97,7 +98,7 @@ class ReportFolder:
         written = Observation()
         (
             filed.observe(written, F.collect_set(day).alias("days"))
-            .sortWithinPartitions(folder, *order)
+            .sortWithinPartitions(folder, *order, *map(as_column, rows.columns))
             .write.partitionBy(report.folder_column)
             .options(partitionOverwriteMode="dynamic", **_CSV_WRITE)
             .csv(f"{self.path}/{report.name}", mode="overwrite")

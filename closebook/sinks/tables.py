@@ -100,10 +100,9 @@ class VersionedTable:
         self._empty = empty_frame(spark, schema)
         self._last_seen = 0
 
-    @property
-    def version(self) -> int:
-        """How many changes have been committed."""
-        return self._newest().number
+    def loads(self) -> list[str]:
+        """The names of the loads that are part of the table, oldest first."""
+        return list(self._newest().loads)
 
     def has_applied(self, load: Load) -> bool:
         """Whether a load is already part of the table."""

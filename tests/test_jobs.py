@@ -173,7 +173,7 @@ def test_no_change_file_is_applied_twice(spark, tmp_path):
     for _ in range(2):
         assert_rows(merge(2), [(4, 4, True), (2, 2, True)])
     rejected = BankBalanceStore(spark, str(tmp_path)).rejected_lines()
-    assert_rows(rejected.select("error", "line", "version"), [("op", "X,3", 1), ("op", "Y,5", 2)])
+    assert_rows(rejected, [("changes/1.csv", 4, "op", "X,3"), ("changes/2.csv", 4, "op", "Y,5")])
 
 
 def test_the_same_backfill_inserts_nothing_the_second_time(spark, firm, tmp_path):

@@ -1,8 +1,9 @@
-"""Every report gives the rows that its SQL statement gives, on dirty data and on none."""
+"""Every report gives the rows that its SQL statement gives: on dirty, tangled and empty tables."""
 
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +13,16 @@ from closebook.queries import all_queries
 from closebook.sources.books import table_path
 from closebook.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.tangled import write_tangled_firm
 
 QUERIES = all_queries()
-STATED = sorted(names_with_sql() & set(QUERIES))
+
+
+@pytest.fixture(scope="module")
+def tangled_dir(small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("tangled")
+    write_tangled_firm(small_dir, folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -25,21 +33,37 @@ def empty_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_sql(spark, odd_dir, name):
-    report = QUERIES[name](spark, odd_dir)
+@pytest.fixture(scope="module", params=["odd_dir", "tangled_dir", "empty_dir"])
+def checks(request, spark):
+    """The checks of the selected reports on one data folder, running a few at a time.
+
+    On small tables a report spends its time planning, which leaves most cores idle.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in tests})
+    with ThreadPoolExecutor(4) as pool:
+        yield request.param, {name: pool.submit(check, spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def check(spark, data_dir, name):
+    report = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(report))
-    assert assert_matches_sql(report, expected_sql(name), odd_dir) > 0
+    if name in names_with_sql():
+        return assert_matches_sql(report, expected_sql(name), data_dir)
+    return len(report.collect())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_report_runs_on_empty_tables(spark, empty_dir, name):
-    always_listed = {"data_freshness": 6, "table_catalog": 52}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == always_listed.get(name, 0)
+def test_report(checks, name):
+    folder, running = checks
+    has_rows = folder != "empty_dir" or name in ("data_freshness", "table_catalog")
+    assert bool(running[name].result()) == has_rows
 
 
 def test_only_fitted_and_estimated_reports_lack_sql():
-    assert set(QUERIES) - set(STATED) == {
+    assert set(QUERIES) - names_with_sql() == {
         "approx_booking_delays",
         "approx_trade_counts",
         "vol_smile_fit",

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from closebook.jobs.extract import Extract, run_extracts
+from closebook.operators.conform import TableRules, conform
 from closebook.period import Period
 from closebook.session import new_run_dir, shared_dir
 from closebook.sources import adhoc, catalog
@@ -113,6 +114,13 @@ def test_the_tables_of_a_catalog_database_are_described(spark):
     )
 
 
+def test_validation_rules_are_read_from_a_stored_table(spark):
+    spark.sql("CREATE TABLE target (code VARCHAR(2), n TINYINT) USING parquet")
+    rules = TableRules.from_schema(spark.table("target").schema)
+    lines = frame(spark, "code string, n string", ("ab", "1"), ("abc", "1"), ("a", "999"))
+    assert_rows(conform(lines, rules).select("error"), [(None,), ("code",), ("n",)])
+
+
 def test_books_know_only_the_firms_tables(spark):
     with pytest.raises(ValueError, match="fils"):
         Books(spark, fils=spark.range(1))
