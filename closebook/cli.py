@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then print its result or save it."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = args.run(build_session(f"closebook {args.command}"), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(build_session(f"closebook {args.command}", settings=settings), args)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -183,9 +184,10 @@ def _seconds(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    result, data, inbox, out, days, cut = (ArgumentParser(add_help=False) for _ in range(6))
-    result.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
-    result.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead")
+    common, data, inbox, out, days, cut = (ArgumentParser(add_help=False) for _ in range(6))
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    common.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
+    common.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead")
     data.add_argument("--data", required=True, help="the folder with the source tables")
     inbox.add_argument("--inbox", help="a folder of dropped files to read in place of inbox_files")
     out.add_argument("--out", required=True, help="the folder to write to")
@@ -200,7 +202,7 @@ def _parser() -> ArgumentParser:
     def command(run: Command, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(
-            name, parents=[*options, result], help=run.__doc__, description=run.__doc__
+            name, parents=[*options, common], help=run.__doc__, description=run.__doc__
         )
         added.set_defaults(run=run, inbox=None)
         return added

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +28,11 @@ class Folder:
 
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if it doesn't exist."""
-        if not self.is_folder(name):
-            return []
-        names = [entry.getPath().getName() for entry in self._system.listStatus(self._at(name))]
-        return sorted(entry for entry in names if not entry.startswith((".", "_")))
+        return sorted(self._entries(name))
+
+    def any_name_in(self, name: str) -> str | None:
+        """One entry of a folder that is not hidden, if it has any."""
+        return next(self._entries(name), None)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -50,5 +53,10 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _at(self, name: str):
+    def _entries(self, name: str) -> Iterator[str]:
+        listed = self._system.listStatus(self._at(name)) if self.is_folder(name) else ()
+        names = (entry.getPath().getName() for entry in listed)
+        return (each for each in names if not each.startswith((".", "_")))
+
+    def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

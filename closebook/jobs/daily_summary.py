@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import stable_total
+from closebook.jobs.nav_report import OLDER_CASH
 from closebook.jobs.trading_reports import TradingReports
 from closebook.operators.reshape import stack
 from closebook.period import ALL_DAYS, Period
@@ -35,7 +36,7 @@ BALANCE_SUMMARY = Report("exchange_balance_summary")
 POSITION_FILE = Report("asset_and_open_positions", by_cut=True)
 ACCOUNT_NETS = Report("position_file_summary", by_cut=True)
 INSTRUMENT_MARKS = Report("position_file_marks", by_cut=True)
-OLDER_DATA = Report("older_data")
+FUTURES_DAYS = Report("futures_days")
 UNMAPPED_ACCOUNTS = Report("unmapped_accounts")
 
 
@@ -70,7 +71,8 @@ class DailySummary:
                 POSITION_FILE: position_file(derivatives, summary, self.books.report_rules),
             }
             notices = {
-                OLDER_DATA: stack(older_cash(holdings), self._older_futures()),
+                OLDER_CASH: older_cash(holdings),
+                FUTURES_DAYS: self._open_positions.futures_days,
                 UNMAPPED_ACCOUNTS: unmapped_accounts(summary),
             }
             folder.write_all(reports | notices)
@@ -80,11 +82,10 @@ class DailySummary:
         return self._control_totals(valued, counted)
 
     def write_open_positions(self) -> DataFrame:
-        """Write the open derivatives and futures, and log the days without futures of their own."""
-        for row in self._older_futures().collect():
-            source = f"are those of {row.used_date}" if row.used_date else "were not found"
-            log.warning("futures of %s %s", row.report_day, source)
-        return self.folder.publish(OPEN_POSITIONS, self._open_positions.rows)
+        """Write the open derivatives and futures, and the day that each day's futures are from."""
+        found = self._open_positions
+        self.folder.write_all({OPEN_POSITIONS: found.rows, FUTURES_DAYS: found.futures_days})
+        return self.folder.read(OPEN_POSITIONS, POSITION_SCHEMA)
 
     def write_balance_summary(self) -> DataFrame:
         """Write all valued balances, and the list of accounts that the account map lacks."""
@@ -99,12 +100,12 @@ class DailySummary:
 
     @cached_property
     def _open_positions(self) -> OpenPositions:
-        return open_positions(self.holdings)
-
-    def _older_futures(self) -> DataFrame:
-        """At most one row per report day."""
-        days = self._open_positions.futures_days.where(~F.col("rollback_days").eqNullSafe(0))
-        return days.withColumn("kind", F.lit("futures"))
+        found = open_positions(self.holdings)
+        # One row per report day at most.
+        for row in found.futures_days.where("rollback_days IS DISTINCT FROM 0").collect():
+            source = f"are those of {row.used_date}" if row.used_date else "were not found"
+            log.warning("futures of %s %s", row.report_day, source)
+        return found
 
     def _control_totals(
         self, valued: dict[str, DataFrame], counted: dict[str, DataFrame]

@@ -52,12 +52,12 @@ class OpenPositions:
     futures_days: DataFrame
 
 
-def open_positions(holdings: Holdings) -> OpenPositions:
+def open_positions(holdings: Holdings, futures_pnl: bool = False) -> OpenPositions:
     """The open derivatives of each report day.
 
     Futures don't settle on weekends and in outages, so a day takes those of the last settled day
     within six days, stamped with that day's cut. Their unrealized profit is shown as 0, because the
-    broker's total equity already holds it.
+    broker's total equity already holds it, unless ``futures_pnl`` asks for it.
     """
     books, period, calendar = holdings.books, holdings.period, holdings.calendar
 
@@ -75,7 +75,7 @@ def open_positions(holdings: Holdings) -> OpenPositions:
             "utc_timestamp": cut_instant("eod_date"),
             "exchange": F.lit(CASH_ACCOUNTS["broker"]),
             "mark_price": F.col("price"),
-            "unrealized_pnl": F.lit(0),
+            "unrealized_pnl": F.col("unrealized_pnl") if futures_pnl else F.lit(0),
             "instrument_type": F.lit(LISTED_FUTURE),
             "is_linear": F.lit(1),
         }

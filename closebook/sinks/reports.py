@@ -9,7 +9,7 @@ from functools import partial
 from typing import Self
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +21,13 @@ from closebook.operators.reshape import empty_frame
 from closebook.period import DEFAULT_CUT, Period
 from closebook.session import run_together
 
-_CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {"header": True, "escape": '"'}
+_CSV_WRITE = {
+    **_CSV,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Null is written as nothing and '' as "". Spark only tells them apart on reading if its marker for
 # null is something else than the empty text.
@@ -82,32 +87,34 @@ class ReportFolder:
         """Replace each day of a report by the rows whose first column is that day.
 
         All days are written by one job and only put in place when it has finished, so a stop
-        leaves no partial day. A day without rows becomes a header alone. Each file is sorted by all
-        its columns, so that a rerun writes its lines in the same order.
+        leaves no partial day. That job passes over days without rows; they become a header alone.
         """
-        folder, day, order = F.col(report.folder_column), rows.columns[0], report.order()
-        names = {each: report.day_name(each, self.cut) for each in self.calendar.days}
-        filed = rows.where(self.calendar.contains(day)).withColumn(
-            report.folder_column, self.calendar.label(day, list(names.values()))
-        )
-        if order:
-            filed = filed.repartitionByRange(folder, *order, F.spark_partition_id())
-        else:
-            filed = filed.hint("rebalance", report.folder_column)
-
-        written = Observation()
+        files = Folder(self.spark, f"{self.path}/{report.name}")
+        names = [self._day_folder(report, day) for day in self.calendar.days]
+        earlier = {name: files.any_name_in(name) for name in set(names) & set(files.names_in("."))}
         (
-            filed.observe(written, F.collect_set(day).alias("days"))
-            .sortWithinPartitions(folder, *order, *map(as_column, rows.columns))
+            self._filed(report, rows)
             .write.partitionBy(report.folder_column)
             .options(partitionOverwriteMode="dynamic", **_CSV_WRITE)
-            .csv(f"{self.path}/{report.name}", mode="overwrite")
-        )
-        without_rows = sorted(set(names) - set(written.get["days"]))
-        run_together(
-            self.spark, *(partial(self._write_header, report, rows, d) for d in without_rows)
+            .csv(files.path, mode="overwrite")
         )
 
+        present = set(files.names_in("."))
+
+        def has_new_files(name: str) -> bool:
+            if name not in earlier:
+                return name in present
+            if earlier[name] is None:
+                return files.any_name_in(name) is not None
+            return not files.exists(f"{name}/{earlier[name]}")
+
+        def write_header(name: str) -> None:
+            nothing = empty_frame(self.spark, rows.schema)
+            nothing.write.options(**_CSV_WRITE).csv(f"{files.path}/{name}", mode="overwrite")
+
+        without_rows = [name for name in names if not has_new_files(name)]
+        run_together(self.spark, *(partial(write_header, name) for name in without_rows))
+
     def write_all(self, reports: Mapping[Report, DataFrame]) -> None:
         """Write several reports at once."""
         run_together(self.spark, *(partial(self.write, *each) for each in reports.items()))
@@ -138,8 +145,22 @@ class ReportFolder:
 
     def day_path(self, report: Report, day: date) -> str:
         """The folder with one day of a report."""
-        return f"{self.path}/{report.name}/{report.folder_column}={report.day_name(day, self.cut)}"
+        return f"{self.path}/{report.name}/{self._day_folder(report, day)}"
+
+    def _day_folder(self, report: Report, day: date) -> str:
+        return f"{report.folder_column}={report.day_name(day, self.cut)}"
+
+    def _filed(self, report: Report, rows: DataFrame) -> DataFrame:
+        """Rows with their day's name, in evenly sized partitions however large one day is.
 
-    def _write_header(self, report: Report, rows: DataFrame, day: date) -> None:
-        nothing = empty_frame(self.spark, rows.schema)
-        nothing.write.options(**_CSV_WRITE).csv(self.day_path(report, day), mode="overwrite")
+        Partitions are sorted by all columns, so that a rerun writes its lines in the same order.
+        """
+        folder, day, order = report.folder_column, rows.columns[0], report.order()
+        names = [report.day_name(each, self.cut) for each in self.calendar.days]
+        wanted = rows.where(self.calendar.contains(day))
+        filed = wanted.withColumn(folder, self.calendar.label(day, names))
+        if order:
+            filed = filed.repartitionByRange(folder, *order, F.spark_partition_id())
+        else:
+            filed = filed.hint("rebalance", folder)
+        return filed.sortWithinPartitions(folder, *order, *map(as_column, rows.columns))

@@ -9,7 +9,7 @@ from closebook import cli
 
 @pytest.fixture
 def run(spark, small_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
     def command(line, *more):
         cli.main([word.format(data=small_dir, out=tmp_path) for word in line.split()] + list(more))

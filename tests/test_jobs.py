@@ -42,19 +42,22 @@ def whole_close(firm, tmp_path_factory):
     return out_dir
 
 
-def test_the_close_writes_six_reports_and_two_notices_a_day(whole_close):
+def test_the_close_writes_six_reports_and_three_notices_a_day(whole_close):
     assert sorted(name for name in all_reports(whole_close) if "2024-03-10" in name) == [
         "asset_and_open_positions/cut_utc=2024-03-10_210000",
         "exchange_balance_summary/day=2024-03-10",
-        "older_data/day=2024-03-10",
+        "futures_days/day=2024-03-10",
+        "older_cash/day=2024-03-10",
         "open_positions_with_futures/cut_utc=2024-03-10_210000",
         "trading_client_detail/day=2024-03-10",
         "trading_client_summary/day=2024-03-10",
         "trading_product_summary/day=2024-03-10",
         "unmapped_accounts/day=2024-03-10",
     ]
-    on_sunday = csv_rows(whole_close / "older_data/day=2024-03-03")
-    assert {row["kind"] for row in on_sunday} == {"bank", "broker", "futures"}
+    on_sunday = csv_rows(whole_close / "older_cash/day=2024-03-03")
+    assert {row["kind"] for row in on_sunday} == {"bank", "broker"}
+    [futures] = csv_rows(whole_close / "futures_days/day=2024-03-03")
+    assert (futures["used_date"], futures["rollback_days"]) == ("2024-03-01", "2")
     assert csv_rows(whole_close / "unmapped_accounts/day=2024-03-03")
 
 

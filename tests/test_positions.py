@@ -100,6 +100,11 @@ def test_futures_roll_back_six_days_at_most(futures_books):
     )
 
 
+def test_the_profit_on_futures_is_shown_on_request(futures_books):
+    found = open_positions(Holdings(futures_books, Period((march(8),))), futures_pnl=True)
+    assert_rows(found.rows.select("unrealized_pnl"), [(-300.0,)])
+
+
 def test_scenarios_use_no_later_prices_and_count_unpriced_days(spark):
     prices = {1: 100.0, 2: 110.0, 3: 99.0, 4: 0.0, 6: 50.0, 7: 500.0}
     closes = [(march(day), "BTC", price) for day, price in prices.items()]
