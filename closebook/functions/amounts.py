@@ -19,6 +19,11 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def unsigned_zero(amount: Column) -> Column:
+    """A double with -0.0, which an unpriced debt would otherwise print as, turned into 0.0."""
+    return amount + 0.0
+
+
 def exact_sum(integer: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of 64-bit integers as a decimal, since it can pass 64 bits; 0 without values."""
     value = as_column(integer).cast(_WIDE_INTEGER)

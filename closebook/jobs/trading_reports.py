@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.days import Calendar
-from closebook.operators.reshape import names_per_day, widen
+from closebook.operators.reshape import names_per_day, stack, widen
 from closebook.period import Period
 from closebook.plans.trading.clients import client_summary, product_summary, reportable_positions
 from closebook.plans.trading.eod import in_units
@@ -33,17 +33,13 @@ class TradingReports:
     def write_all(self) -> dict[str, DataFrame]:
         """Write all three from one pass over the sources; returns them by name as written."""
         positions = materialise(self.positions)
-        detail, _, products = run_together(
+        written = run_together(
             self.folder.spark,
             lambda: self.folder.publish(CLIENT_DETAIL, in_units(positions)),
-            lambda: self._write_wide(client_summary(positions)),
+            lambda: self._write_wide(materialise(client_summary(positions))),
             lambda: self.folder.publish(PRODUCT_SUMMARY, product_summary(positions)),
         )
-        return {
-            CLIENT_DETAIL.name: detail,
-            CLIENT_SUMMARY.name: self.folder.read(CLIENT_SUMMARY, "trade_date date", whole=False),
-            PRODUCT_SUMMARY.name: products,
-        }
+        return dict(zip([CLIENT_DETAIL.name, CLIENT_SUMMARY.name, PRODUCT_SUMMARY.name], written))
 
     def write_client_detail(self) -> DataFrame:
         """Write every position of every client, and return them."""
@@ -51,26 +47,32 @@ class TradingReports:
 
     def write_client_summary(self) -> DataFrame:
         """Write the clients' totals with a column per product; returns them with arrays instead."""
-        return self._write_wide(client_summary(self.positions))
+        summary = materialise(client_summary(self.positions))
+        self._write_wide(summary)
+        return summary
 
     def write_product_summary(self) -> DataFrame:
         """Write the totals over clients, and return them."""
         return self.folder.publish(PRODUCT_SUMMARY, product_summary(self.positions))
 
     def _write_wide(self, summary: DataFrame) -> DataFrame:
-        """Give each day the columns of its own products, whichever days are run with it."""
-        summary = materialise(summary)
+        """Give each day the columns of its own products, whichever days are run with it.
+
+        Returns the written rows with the columns that all days have.
+        """
         products = names_per_day(summary, "trade_date", "products")
         days_with = defaultdict(list)
         for day in self.folder.calendar.days:
             days_with[products.get(day, ())].append(day)
 
-        def write(wanted: tuple[str, ...], days: list[date]) -> None:
+        def write(wanted: tuple[str, ...], days: list[date]) -> DataFrame:
             wide = widen(summary, "products", "positions", wanted, [CLIENT_SUMMARY.folder_column])
-            replace(self.folder, calendar=Calendar(tuple(days))).write(CLIENT_SUMMARY, wide)
+            folder = replace(self.folder, calendar=Calendar(tuple(days)))
+            return folder.publish(CLIENT_SUMMARY, wide).select(*common.columns)
 
-        run_together(self.folder.spark, *(partial(write, *alike) for alike in days_with.items()))
-        return summary
+        common = summary.drop("products", "positions")
+        writes = [partial(write, *alike) for alike in days_with.items()]
+        return stack(common.limit(0), *run_together(self.folder.spark, *writes))
 
 
 def _whole_history(spark: SparkSession, data_dir: str) -> TradingReports:

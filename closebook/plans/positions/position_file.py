@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.accounts import balance_class, holding_account, is_unrealized
+from closebook.functions.amounts import unsigned_zero
 from closebook.functions.instruments import LISTED_FUTURE
 from closebook.functions.times import at_time, to_utc
 from closebook.operators.days import Calendar
@@ -101,7 +102,7 @@ def position_file(derivatives: DataFrame, summary: DataFrame, report_rules: Data
             "exchange": F.col("endpoint"),
             "instrument": F.col("currency"),
             "position": F.col("balance"),
-            "mark_price": F.try_divide("notional", "balance"),
+            "mark_price": unsigned_zero(F.try_divide("notional", "balance")),
             "unrealized_pnl": F.when(is_unrealized(), F.col("notional")).otherwise(0),
             "instrument_type": balance_class("account", "account_type", "balance_type", "balance"),
             "expiration_time": F.col("as_of_utc"),

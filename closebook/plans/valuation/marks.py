@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import or_zero
+from closebook.functions.amounts import or_zero, unsigned_zero
 from closebook.operators.joins import broadcast_lookup
 from closebook.operators.picks import first_per_key
 from closebook.period import ALL_DAYS, Period
@@ -52,8 +52,8 @@ def with_mark(
 
 def value_at_marks(balances: DataFrame, marks: DataFrame, day: str) -> DataFrame:
     """Add ``notional``: the ``balance`` in USD, or 0 if its ``currency`` has no mark that day."""
-    priced = with_mark(balances, marks, day)
-    return priced.withColumn("notional", F.col("balance") * or_zero("mark")).drop("mark")
+    notional = unsigned_zero(F.col("balance") * or_zero("mark"))
+    return with_mark(balances, marks, day).withColumn("notional", notional).drop("mark")
 
 
 def daily_mark_table(spark: SparkSession, data_dir: str) -> DataFrame:

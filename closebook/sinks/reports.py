@@ -28,10 +28,16 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-# Null is written as nothing and '' as "". Spark only tells them apart on reading if its marker for
-# null is something else than the empty text.
-_CSV_READ = {**_CSV, "nullValue": "\0", "multiLine": True, "lineSep": "\n"}
+_CSV_READ = {
+    **_CSV,
+    "multiLine": True,
+    "lineSep": "\n",
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # Null is written as nothing and '' as "". Spark only tells them apart on reading if its marker
+    # for null is not the empty text.
+    "nullValue": "\0",
+}
 
 
 @dataclass(frozen=True)
@@ -119,18 +125,16 @@ class ReportFolder:
         """Write several reports at once."""
         run_together(self.spark, *(partial(self.write, *each) for each in reports.items()))
 
-    def read(self, report: Report, schema: StructType | str, whole: bool = True) -> DataFrame:
+    def read(self, report: Report, schema: StructType | str) -> DataFrame:
         """A report's rows with a declared schema; the first column's day is taken from the path.
 
-        A row that doesn't fit fails the job, unless ``whole=False`` says that the schema covers
-        only the leading columns.
+        A header or a value that doesn't fit the schema fails the job.
         """
         if not self.calendar.days:
             return empty_frame(self.spark, schema)
         rows = (
             self.spark.read.schema(schema)
             .options(basePath=f"{self.path}/{report.name}", **_CSV_READ)
-            .option("mode", "FAILFAST" if whole else "PERMISSIVE")
             .csv([self.day_path(report, day) for day in self.calendar.days])
         )
         named = F.col(report.folder_column).cast("string")

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,13 +47,20 @@ class AppendTable:
 
     def read(self, days: Calendar | None = None, without_load: str | None = None) -> DataFrame:
         """The rows of all days or of some. ``without_load`` gives the table as a load found it."""
+        return self._read(days, ~F.col("load").eqNullSafe(without_load))
+
+    def read_load(self, load: str, days: Calendar | None = None) -> DataFrame:
+        """The rows that one load added."""
+        return self._read(days, F.col("load") == load)
+
+    def _read(self, days: Calendar | None, of_loads: Column) -> DataFrame:
         names = _of_days(self._folder.names_in("."), days)
         if not names:
             return self._empty
         root, schema = self._folder.path, self._empty.withColumn("load", F.lit("")).schema
         reader = self._spark.read.schema(schema).option("basePath", root)
         rows = reader.parquet(*(f"{root}/{name}" for name in names))
-        return rows.where(~F.col("load").eqNullSafe(without_load)).select(*self._empty.columns)
+        return rows.where(of_loads).select(*self._empty.columns)
 
 
 @dataclass(frozen=True)
@@ -112,13 +119,11 @@ class VersionedTable:
         """The current rows, or only those of some days."""
         return self._read(self._newest().folders_of(days))
 
-    def replace(
-        self, rows: DataFrame, load: Load | None = None, days: Calendar | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of some days; once per ``load``."""
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Put ``rows`` in the place of the whole table, once per ``load``."""
         base = self._newest()
         if not (load and base.includes(load)):
-            self._commit(base, rows, load, days)
+            self._commit(base, rows, load, days=None)
 
     def merge(
         self,
@@ -132,8 +137,11 @@ class VersionedTable:
         if base.includes(load):
             return
         if self._day_column and base.folders:
-            stored_before = matching_rows(self._read(base.folders), rows, keys)
-            days = Calendar.of(rows.unionByName(stored_before), self._day_column)
+            # Unless the day is part of the key, a key's stored row may lie under another day.
+            touched = rows
+            if self._day_column not in keys:
+                touched = rows.unionByName(matching_rows(self._read(base.folders), rows, keys))
+            days = Calendar.of(touched, self._day_column)
         self._commit(base, combine(self._read(base.folders_of(days)).unionByName(rows)), load, days)
 
     def unused_folders(self) -> list[str]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.functions.times import day_of
 from closebook.operators.days import Calendar
-from closebook.operators.series import HOUR, resample
-from closebook.plans.market.rates import OHLC, index_ticks
+from closebook.operators.keyed import matching_rows
+from closebook.operators.series import HOUR, bucket_start
+from closebook.plans.market.rates import index_ticks
 from closebook.sinks.tables import AppendTable, Load, VersionedTable
 from closebook.streaming.live_table import LiveTable
 
@@ -18,10 +20,11 @@ class HourlyBars(LiveTable):
     """One index-rate bar per coin and UTC hour, revised whenever a late tick arrives.
 
     A repeated tick may come any time later and must count once, so the distinct ticks are kept by
-    day. A batch adds its new ticks and rebuilds the bars of just the days that it touches.
+    day. A batch stores the ticks that are new, and only those are folded into the bars.
     """
 
     source = "price_ticks"
+    key = ("day", "symbol", "hour_start")
 
     @cached_property
     def _ticks(self) -> AppendTable:
@@ -30,24 +33,50 @@ class HourlyBars(LiveTable):
 
     @cached_property
     def _bars(self) -> VersionedTable:
-        prices = ", ".join(f"{name} double" for name in OHLC)
-        schema = f"symbol string, hour_start timestamp_ntz, {prices}, tick_count bigint, day date"
+        tick = "struct<tick_time: timestamp_ntz, price: double>"
+        schema = f"""day date, symbol string, hour_start timestamp_ntz, first_tick {tick},
+                     high_price double, low_price double, last_tick {tick}, tick_count bigint"""
         return VersionedTable(self.spark, f"{self.path}/bars", schema, "day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return index_ticks(rows).withColumn("day", day_of("tick_time"))
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        days, name = Calendar.of(batch, "day"), f"{load.name}-{load.number}"
-        if not days.days or self._bars.has_applied(load):
+        if self._bars.has_applied(load):
             return
-        known = self._ticks.read(days, without_load=name)
-        self._ticks.append(name, batch.subtract(known))
-        bars = resample(self._ticks.read(days), ["symbol", "day"], "tick_time", "price", HOUR)
-        self._bars.replace(bars.withColumnRenamed("bucket_start", "hour_start"), load, days)
+        days, name = Calendar.of(batch, "day"), f"{load.name}-{load.number}"
+        earlier = self._ticks.read(days, without_load=name)
+        repeats = matching_rows(earlier, batch, ["tick_time", "symbol", "price"])
+        self._ticks.append(name, batch.subtract(repeats))
+
+        tick = F.struct("tick_time", "price")
+        one_tick_bars = self._ticks.read_load(name, days).select(
+            "day",
+            "symbol",
+            bucket_start("tick_time", HOUR).alias("hour_start"),
+            *(tick.alias(end) for end in ("first_tick", "last_tick")),
+            *(F.col("price").alias(extreme) for extreme in ("high_price", "low_price")),
+            F.lit(1).alias("tick_count"),
+        )
+        self._bars.merge(one_tick_bars, self.key, self._combine, load)
 
     def read(self) -> DataFrame:
-        return self._bars.read().drop("day")
+        return self._bars.read().selectExpr(
+            "symbol",
+            "hour_start",
+            "first_tick.price AS open_price",
+            "high_price",
+            "low_price",
+            "last_tick.price AS close_price",
+            "tick_count",
+        )
+
+    def _combine(self, bars: DataFrame) -> DataFrame:
+        return bars.groupBy(*self.key).agg(
+            *(F.min(name).alias(name) for name in ("first_tick", "low_price")),
+            *(F.max(name).alias(name) for name in ("last_tick", "high_price")),
+            F.sum("tick_count").alias("tick_count"),
+        )
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 The books must take a row however late it comes, so no watermark could ever clear a state store.
 The state is therefore the stored table itself: each batch is condensed and merged into it, and the
 batch's number is committed with the rows. A batch that Spark repeats after a stop changes nothing.
+
+Tables that grow with the history are laid out by day, and a batch rewrites only the days that it
+touches. Tables of current values have one row per open key and are rewritten whole.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from tests.made_up import write_odd_copy
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone that is neither UTC nor Chicago, as no result may depend on it."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.fallback": "false",

@@ -45,6 +45,13 @@ def test_the_trip_through_csv_changes_no_value(spark, tmp_path):
     assert rows_of(read.orderBy("n")) == values
 
 
+def test_columns_in_another_order_are_not_misread(spark, tmp_path):
+    reports = folder(spark, tmp_path, 1)
+    reports.write(REPORT, rows(spark, (1, 1, 2)).select("d", "v", "k"))
+    with pytest.raises(Exception, match="header does not conform"):
+        reports.read(REPORT, SCHEMA).collect()
+
+
 def test_days_are_named_by_the_utc_instant_of_their_cut(spark, tmp_path):
     both_days = rows(spark, (9, 1, 1), (10, 2, 2))
     folder(spark, tmp_path, 9, 10).write(AT_CUT, both_days)
