@@ -141,6 +141,11 @@ def price_series_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_price_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index rate per coin and hour: the first."""
+    return hourly_prices(read_table(spark, data_dir, "price_ticks"))
+
+
 def aligned_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly prices of BTC, ETH and SOL on one time axis."""
     return aligned_prices(read_table(spark, data_dir, "price_ticks"), ["BTC", "ETH", "SOL"])

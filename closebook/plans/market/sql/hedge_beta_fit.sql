@@ -1,8 +1,8 @@
--- uses: hourly_prices
+-- uses: hourly_price_samples
 WITH moves AS (
     SELECT c.symbol, ln(c.price / lag(c.price) OVER hours) AS y,
            ln(b.price / lag(b.price) OVER hours) AS x
-    FROM hourly_prices c JOIN hourly_prices b USING (hour_start)
+    FROM hourly_price_samples c JOIN hourly_price_samples b USING (hour_start)
     WHERE c.symbol <> 'BTC' AND b.symbol = 'BTC'
     WINDOW hours AS (PARTITION BY c.symbol ORDER BY hour_start)
 )

@@ -155,3 +155,8 @@ def _in_file_shape(rows: DataFrame) -> DataFrame:
 def nav_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances and open positions totalled per exchange, for every report day."""
     return exchange_totals(all_positions(Holdings(Books(spark, data_dir))))
+
+
+def futures_rollback_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every report day, the settled day that its listed futures are taken from."""
+    return open_positions(Holdings(Books(spark, data_dir))).futures_days

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import from_nano, total
 from closebook.operators.joins import flag_listed, keep_listed
 from closebook.period import ALL_DAYS, Period
-from closebook.plans.trading.eod import in_units, net_balances
+from closebook.plans.trading.eod import BOOK_KEY, in_units, net_balances
 from closebook.plans.trading.fills import crypto_fills
 from closebook.sources.books import Books, rules_of
 
@@ -48,12 +48,13 @@ def product_summary(positions: DataFrame) -> DataFrame:
     return in_units(positions.groupBy(*key).agg(F.sum("nano").alias("nano")))
 
 
-def client_summary(positions: DataFrame) -> DataFrame:
-    """Each client's positions per symbol, as the parallel arrays ``products`` and ``positions``.
+def client_summary(
+    positions: DataFrame, key: Sequence[str] = ("trade_date", "client", "symbol")
+) -> DataFrame:
+    """Exact positions per ``key``, as the parallel arrays ``products`` and ``positions``.
 
     The arrays hold one element per currency that the symbol is booked in.
     """
-    key = ["trade_date", "client", "symbol"]
     per_product = in_units(positions.groupBy(*key, "product").agg(F.sum("nano").alias("nano")))
     return (
         per_product.groupBy(*key)
@@ -93,6 +94,11 @@ def token_slice(
     )
 
 
+def trading_book_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading clients' products side by side per account, to find where a hedge is off."""
+    return client_summary(reportable_positions(Books(spark, data_dir)), BOOK_KEY)
+
+
 def token_strategy_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LINK strategies of every day, and whether each client's LINK and ZLINK net to zero."""
     books = Books(spark, data_dir)

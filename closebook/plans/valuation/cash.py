@@ -12,7 +12,9 @@ from closebook.operators.days import Calendar, carry_forward
 from closebook.plans.inbox.statements import broker_statements, is_usable
 from closebook.plans.valuation.ledger import report_days
 from closebook.plans.valuation.marks import mark_table, value_at_marks, with_mark
-from closebook.sources.books import Books, rules_of
+from closebook.sources.books import Books, read_table, rules_of
+
+KEYED_BY_HAND = "by hand"
 
 
 def bank_rows(bank_balances: DataFrame) -> DataFrame:
@@ -25,6 +27,7 @@ def bank_rows(bank_balances: DataFrame) -> DataFrame:
         F.upper("currency").alias("currency"),
         or_zero("balance").alias("balance"),
         "insert_time",
+        F.coalesce("api_name", F.lit(KEYED_BY_HAND)).alias("provider"),
     ).where(F.col("balance_date").isNotNull())
 
 
@@ -80,7 +83,16 @@ def bank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bank balance in the common shape, valued at the mark of its own day."""
     books = Books(spark, data_dir)
     valued = value_at_marks(bank_rows(books.bank_balances), mark_table(books), "balance_date")
-    return valued.select(*(c for c in valued.columns if c != "insert_time"), "insert_time")
+    shown = ["id", "balance_date", "account", "balance_type", "currency", "balance"]
+    return valued.select(*shown, "notional", "insert_time")
+
+
+def bank_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash that each banking provider reported per day and currency."""
+    rows = bank_rows(read_table(spark, data_dir, "bank_balances"))
+    return rows.groupBy("balance_date", "provider", "currency").agg(
+        F.sum("balance").alias("balance"), F.count("*").alias("row_count")
+    )
 
 
 def bank_cash_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from closebook.sources.books import Books
 INCLUDED, IGNORED = "included", "ignored"
 MATCH_WITHIN = Decimal("0.000001")
 
+_COMPARED = (*ENTRY_KEY, "balance")
+
 
 def classify_ledger(holdings: Holdings) -> DataFrame:
     """Every ledger row under its reported name, with the ``status`` included or ignored.
@@ -37,20 +39,25 @@ def classify_ledger(holdings: Holdings) -> DataFrame:
     A row is included if either book holds an equal one. Rows are compared by their exact balance
     and not by notional, so floating point cannot cause a break.
     """
-    books, period = holdings.books, holdings.period
-    is_asset = (F.col("balance") > 0) | is_unrealized()
-    label = F.when(is_asset, F.col("asset_label")).otherwise(F.col("loan_label"))
-    compared = [*ENTRY_KEY, "balance"]
-    ledger = whole_ledger(books, period).withColumn("account", F.coalesce(label, "account"))
-    ledger = roll_up(ledger.select(*compared), F.col("account") == VAULT, ["balance"])
-
-    reported = roll_up_vault(book_entries(books, period))
-    matched = flag_listed(ledger, reported, compared, "found", nulls_match=True)
+    ledger, reported = _both_sides(holdings)
+    matched = flag_listed(ledger, reported, _COMPARED, "found", nulls_match=True)
     status = F.when(F.col("found"), INCLUDED).otherwise(IGNORED)
     valued = value_at_marks(matched, holdings.marks, "date_utc")
     return valued.select(*ENTRY_COLUMNS, status.alias("status"))
 
 
+def unmatched_entries(holdings: Holdings) -> DataFrame:
+    """The other half of the comparison: book entries that equal no ledger row.
+
+    They show where the books' rules and the ledger's disagree, such as a loan in an aliased
+    currency or a debt that both books took.
+    """
+    ledger, reported = _both_sides(holdings)
+    matched = flag_listed(reported, ledger, _COMPARED, "found", nulls_match=True)
+    valued = value_at_marks(matched.where("NOT found"), holdings.marks, "date_utc")
+    return valued.select(*ENTRY_COLUMNS, "book")
+
+
 def status_totals(classified: DataFrame) -> DataFrame:
     """Each day's included and ignored notional, and how many rows were ignored."""
     ignored, notional = F.col("status") == IGNORED, F.col("notional")
@@ -143,6 +150,16 @@ def feed_breaks(holdings: Holdings) -> DataFrame:
     )
 
 
+def _both_sides(holdings: Holdings) -> tuple[DataFrame, DataFrame]:
+    """The ledger, renamed by the sign of each balance and rolled up, and the books; unpriced."""
+    books, period = holdings.books, holdings.period
+    is_asset = (F.col("balance") > 0) | is_unrealized()
+    label = F.when(is_asset, F.col("asset_label")).otherwise(F.col("loan_label"))
+    ledger = whole_ledger(books, period).withColumn("account", F.coalesce(label, "account"))
+    ledger = roll_up(ledger.select(*_COMPARED), F.col("account") == VAULT, ["balance"])
+    return ledger, roll_up_vault(book_entries(books, period))
+
+
 def _in_views(rows: DataFrame, day: str, **endpoints: Column) -> DataFrame:
     """Repeat rows for some views, each with its own idea of the endpoint."""
     views = [
@@ -164,6 +181,11 @@ def reconciliation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_totals(classify_ledger(Holdings(Books(spark, data_dir))))
 
 
+def report_only_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of either book that cannot be found again in the ledger."""
+    return unmatched_entries(Holdings(Books(spark, data_dir)))
+
+
 def feed_vs_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger against the venues' own feeds at every midnight UTC."""
     return feed_breaks(Holdings(Books(spark, data_dir)))
