@@ -16,7 +16,7 @@ from closebook.functions.times import at_time, day_end, day_of, from_utc, shift
 from closebook.operators.days import Calendar, carry_forward
 from closebook.operators.picks import keep_latest, last_per_key
 from closebook.operators.reshape import stack
-from closebook.period import ALL_DAYS, Period
+from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.feeds.layouts import (
     FEED_LAYOUTS,
     READING_KEY,
@@ -127,4 +127,4 @@ def silent_feeds(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFr
 def stale_balance_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue accounts that drop out of each day's balances because their feed was silent."""
     feeds = read_table(spark, data_dir, "balance_feeds")
-    return silent_feeds(feeds, feed_days(feeds), PollSpan.at_cut(ALL_DAYS.cut))
+    return silent_feeds(feeds, feed_days(feeds), PollSpan.at_cut(DEFAULT_CUT))

@@ -147,13 +147,10 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """The data that only earlier versions need, for the site's retention job to clear."""
         newest = self._newest()
-        used = {name.split("/")[0] for name in newest.folders}
         being_written = f"write={newest.number + 1}-"
-        return [
-            f"{self._folder.path}/data/{name}"
-            for name in self._folder.names_in("data")
-            if name not in used and not name.startswith(being_written)
-        ]
+        writes = [w for w in self._folder.names_in("data") if not w.startswith(being_written)]
+        stored = {name for write in writes for name in self._folders_in(write)}
+        return [f"{self._folder.path}/data/{name}" for name in sorted(stored - {*newest.folders})]
 
     def _newest(self) -> _Version:
         """Versions are listed only once; after that it is enough to look for the next one."""
@@ -187,12 +184,17 @@ class VersionedTable:
         name, day = f"write={base.number + 1}-{uuid.uuid4().hex}", self._day_column
         path = f"{self._folder.path}/data/{name}"
         rows = rows.select(*self._empty.columns).to(self._empty.schema)
-        if not day:
+        if day:
+            dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
+            dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
+        else:
             rows.write.parquet(path)
-            return [name]
-        dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
-        dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
-        return [f"{name}/{each}" for each in self._folder.names_in(f"data/{name}")]
+        return self._folders_in(name)
+
+    def _folders_in(self, write: str) -> list[str]:
+        if not self._day_column:
+            return [write]
+        return [f"{write}/{day}" for day in self._folder.names_in(f"data/{write}")]
 
 
 def _of_days(folders: list[str], days: Calendar | None) -> list[str]:

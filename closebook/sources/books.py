@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from closebook.files import Folder
@@ -24,15 +25,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _as_declared(rows, table)
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every new file, in batches of bounded size.
+
+    By default Spark skips a file dated over a week before the newest, as a late delivery may be.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A table as a stream of its files, with its declared schema and batches of bounded size."""
+    """A table as a stream of its files, with its declared schema."""
     path = table_path(data_dir, table)
     if not Folder(spark, path).is_folder():
         # A stream cannot be opened on a single file, but it can on a pattern that matches only it.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = file_stream(spark, max_batch_bytes).schema(SCHEMAS[table])
     return _as_declared(reader.parquet(path), table)
 
 

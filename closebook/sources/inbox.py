@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebook.files import Folder
 from closebook.functions.times import time_at_micros
 from closebook.operators.reshape import stack
+from closebook.sources.books import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -33,7 +34,7 @@ def read_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
 def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """:func:`read_inbox` as a stream that picks up each new non-empty file once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
     files = reader.option("recursiveFileLookup", True).load(str(folder))
     return _as_inbox(files, Folder(spark, folder).path, prefix)
 

@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.files import Folder
 from closebook.session import new_run_dir
 from closebook.sinks.tables import Load
 from closebook.sources.books import stream_table
@@ -47,6 +48,9 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval, or without one until it has nothing new."""
+        contents = Folder(self.spark, self.path).names_in(".")
+        if contents and "checkpoint" not in contents:
+            raise ValueError(f"{self.path} has lost its checkpoint; rebuild it in a new folder")
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(lambda batch, n: self.absorb(batch, Load("stream", n)))

@@ -118,6 +118,7 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     table.merge(rows(spark, (3, 1, 10)), ["k"], summed, Load("second"))
     assert_rows(table.read(), [(march(3), 1, 11), (march(2), 2, 2), (march(3), 3, 3)])
     assert table.read(Calendar((march(1), march(2)))).inputFiles() == untouched
+    assert [name[-10:] for name in table.unused_folders()] == ["2024-03-01", "2024-03-03"]
 
 
 @pytest.mark.parametrize("day_column", ["d", None])

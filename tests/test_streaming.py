@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +21,8 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import at, march, table
 from tests.outputs import stopped_before_commit
 
+YEARS_AGO = datetime(2020, 1, 1).timestamp()
+
 
 @pytest.mark.parametrize(
     "live_table, last_written, name",
@@ -50,6 +53,7 @@ def test_shuffled_batches_and_a_crash(spark, odd_dir, tmp_path, live_table, last
     with stopped_before_commit(last_written):
         restart()
     arrive(2)
+    os.utime(arrivals / "2.parquet", (YEARS_AGO, YEARS_AGO))
     assert assert_matches_sql(restart(), expected_sql(name), odd_dir)
 
 
@@ -61,6 +65,12 @@ def test_a_batch_that_spark_repeats_counts_once(spark, tmp_path):
     assert_rows(positions.read().select("position", "fill_count"), [(4.0, 2)])
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, small_dir, tmp_path):
+    (tmp_path / "positions").mkdir()
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        NetPositions(spark, str(tmp_path)).start(stream_table(spark, small_dir, "fills"))
+
+
 def test_an_empty_snapshot_closes_positions_for_good(spark, tmp_path):
     positions = CurrentPositions(spark, str(tmp_path))
     arrivals = [("a", "10:00", '"X"=>"1"', 1), ("A", "12:00", "", 0), ("a", "11:00", '"Y"=>"1"', 0)]
