@@ -21,6 +21,9 @@ from closebook.jobs.ledger_check import write_ledger_check
 from closebook.jobs.nav_report import write_nav_report, write_strategy_report
 from closebook.jobs.venue_balances import write_venue_balances
 from closebook.period import DEFAULT_CUT, Period
+from closebook.plans.inbox.curve_points import read_curve_folder
+from closebook.plans.inbox.statements import read_statement_folder
+from closebook.plans.market.curves import zero_curves
 from closebook.plans.trading.eod import extract_balances
 from closebook.plans.valuation.reconciliation import status_totals
 from closebook.plans.valuation.statement import TOTAL
@@ -101,6 +104,16 @@ def _client_balances(spark: SparkSession, args: Namespace) -> DataFrame:
     return extract_balances(entries, args.clients, args.accounts, _period(args))
 
 
+def _broker_statements(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a folder of broker statements and say which are unusable, and why."""
+    return read_statement_folder(spark, args.folder).orderBy("file_name")
+
+
+def _zero_curves(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bootstrap a zero-rate curve from each file in a folder of deposit and bond yields."""
+    return zero_curves(read_curve_folder(spark, args.folder))
+
+
 def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print each store's last date."""
     return freshness(_books(spark, args)).orderBy("table_name")
@@ -215,6 +228,8 @@ def _parser() -> ArgumentParser:
     command(_position_summaries, out, days, cut)
     command(_freshness, data)
     command(_load_bank_changes, data, inbox, out)
+    command(_broker_statements).add_argument("folder")
+    command(_zero_curves).add_argument("folder")
     command(_report, data).add_argument("name", choices=sorted(all_queries()), metavar="name")
 
     client_balances = command(_client_balances, data, days)

@@ -57,7 +57,7 @@ class DailySummary:
     def run(self) -> DataFrame:
         """Write all reports and notices, and return control totals counted from the files."""
         folder, holdings = self.folder, self.holdings
-        trading = TradingReports(self.books, folder)
+        trading = TradingReports(self.books, folder, holdings.period)
 
         def positions_and_balances() -> dict[str, DataFrame]:
             derivatives, summary = run_together(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.days import Calendar
 from closebook.operators.reshape import names_per_day, stack, widen
-from closebook.period import Period
+from closebook.period import ALL_DAYS, Period
 from closebook.plans.trading.clients import client_summary, product_summary, reportable_positions
 from closebook.plans.trading.eod import in_units
 from closebook.session import materialise, new_run_dir, run_together
@@ -24,11 +24,11 @@ PRODUCT_SUMMARY = Report("trading_product_summary")
 
 
 class TradingReports:
-    """The trading reports of a folder's days."""
+    """The trading reports of a folder's days. Only the days of ``period`` are read for them."""
 
-    def __init__(self, books: Books, folder: ReportFolder):
+    def __init__(self, books: Books, folder: ReportFolder, period: Period = ALL_DAYS):
         self.folder = folder
-        self.positions = reportable_positions(books, Period(folder.calendar.days or None))
+        self.positions = reportable_positions(books, period)
 
     def write_all(self) -> dict[str, DataFrame]:
         """Write all three from one pass over the sources; returns them by name as written."""

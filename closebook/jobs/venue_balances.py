@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.feeds.balances import PollSpan, balances_at, feed_days
-from closebook.plans.feeds.layouts import FEED_LAYOUTS, FeedLayout
 from closebook.session import new_run_dir
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sources.books import Books
@@ -16,16 +13,11 @@ from closebook.sources.books import Books
 VENUE_BALANCES = Report("raw_exchange_balances", by_cut=True)
 
 
-def write_venue_balances(
-    books: Books,
-    out_dir: str,
-    period: Period = ALL_DAYS,
-    layouts: Sequence[FeedLayout] = FEED_LAYOUTS,
-) -> DataFrame:
+def write_venue_balances(books: Books, out_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Replace the period's files of venue balances at its cut time, and return their rows."""
     feeds = books.balance_feeds
     folder = ReportFolder(books.spark, out_dir, feed_days(feeds, period), period.cut)
-    balances = balances_at(feeds, folder.calendar, PollSpan.at_cut(period.cut), layouts)
+    balances = balances_at(feeds, folder.calendar, PollSpan.at_cut(period.cut))
     return folder.publish(VENUE_BALANCES, balances)
 
 

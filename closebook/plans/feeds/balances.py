@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import time, timedelta
 from itertools import groupby
@@ -18,9 +18,9 @@ from closebook.operators.picks import keep_latest, last_per_key
 from closebook.operators.reshape import stack
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.feeds.layouts import (
-    FEED_LAYOUTS,
     READING_KEY,
     FeedLayout,
+    configured_layouts,
     feed_readings,
     reading_parts,
 )
@@ -62,12 +62,7 @@ def feed_days(feeds: DataFrame, period: Period = ALL_DAYS) -> Calendar:
     return Calendar.of(feeds.where(period.spans("as_of")), day_of("as_of")).only(period.days)
 
 
-def balances_at(
-    feeds: DataFrame,
-    calendar: Calendar,
-    span: PollSpan,
-    layouts: Sequence[FeedLayout] = FEED_LAYOUTS,
-) -> DataFrame:
+def balances_at(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFrame:
     """The latest reading of every balance within each day's span; a silent account has none.
 
     Null and zero balances are dropped last, so that an older reading never stands in for an
@@ -98,7 +93,8 @@ def balances_at(
         return rows
 
     handling = attrgetter("summed", "whole_snapshot", "never_stale")
-    groups = [list(alike) for _, alike in groupby(sorted(layouts, key=handling), handling)]
+    layouts = sorted(configured_layouts(feeds.sparkSession), key=handling)
+    groups = [list(alike) for _, alike in groupby(layouts, handling)]
     return last_per_key(stack(*map(candidates, groups)), key, newest).where(F.col("balance") != 0)
 
 

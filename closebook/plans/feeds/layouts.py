@@ -1,7 +1,8 @@
-"""How to read each layout of balance feed. A new kind of feed is a new entry, not a new job."""
+"""How to read each layout of balance feed. A new kind of feed is a setting, not a new job."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,7 @@ from closebook.functions.amounts import add_money
 from closebook.functions.text import or_blank
 from closebook.sources.books import read_table
 
+LAYOUTS_SETTING = "spark.closebook.feedLayouts"
 READING_KEY = ("account", "endpoint", "currency", "balance_type", "sub_key")
 
 
@@ -33,10 +35,10 @@ class FeedLayout:
     """
 
     shape: str
-    balance_columns: tuple[str, ...] = ("amount",)
+    balance_columns: Sequence[str] = ("amount",)
     currency: str | None = None
     sub_key_is_type: bool = False
-    untyped_sub_keys: tuple[str, ...] = ()
+    untyped_sub_keys: Sequence[str] = ()
     has_unrealized: bool = False
     summed: bool = False
     whole_snapshot: bool = False
@@ -55,13 +57,22 @@ FEED_LAYOUTS = (
 )
 
 
+def configured_layouts(spark: SparkSession) -> list[FeedLayout]:
+    """The standard layouts, added to or replaced by the setting ``spark.closebook.feedLayouts``.
+
+    The setting is a JSON list such as ``[{"shape": "staking", "currency": "ETH"}]``.
+    """
+    extra = [FeedLayout(**entry) for entry in json.loads(spark.conf.get(LAYOUTS_SETTING, "[]"))]
+    return list({layout.shape: layout for layout in (*FEED_LAYOUTS, *extra)}.values())
+
+
 def has_layout(layouts: Sequence[FeedLayout], test: Callable[[FeedLayout], object]) -> Column:
     """Whether a row's shape is that of a layout which passes ``test``."""
     shapes = [layout.shape for layout in layouts if test(layout)]
     return F.col("shape").isin(shapes) if shapes else F.lit(False)
 
 
-def reading_parts(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS) -> DataFrame:
+def reading_parts(feeds: DataFrame, layouts: Sequence[FeedLayout]) -> DataFrame:
     """The rows of all layouts in one shape, from a single scan and without a shuffle.
 
     Repeats are still there, and the rows of summed layouts are not summed yet. Rows of unknown
@@ -95,7 +106,7 @@ def reading_parts(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS
     )
 
 
-def feed_readings(feeds: DataFrame, layouts: Sequence[FeedLayout] = FEED_LAYOUTS) -> DataFrame:
+def feed_readings(feeds: DataFrame, layouts: Sequence[FeedLayout]) -> DataFrame:
     """The distinct readings of all feeds.
 
     One aggregation both sums the summed layouts and drops the repeats of the others, because only
@@ -135,4 +146,4 @@ def _own_type(layout: FeedLayout) -> Column | None:
 
 def balance_feed_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of all balance feeds, in one shape."""
-    return feed_readings(read_table(spark, data_dir, "balance_feeds"))
+    return feed_readings(read_table(spark, data_dir, "balance_feeds"), configured_layouts(spark))

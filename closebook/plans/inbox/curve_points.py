@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions import evaluated_once
-from closebook.functions.text import fields_of, plain_decimal, value_under
+from closebook.functions.text import blank_to_null, fields_of, plain_decimal, value_under
 from closebook.functions.times import parse_iso_day
 from closebook.operators.picks import first_per_key
 from closebook.plans.inbox.lines import data_lines, header_line
 from closebook.sources.books import read_table
+from closebook.sources.inbox import read_inbox
 
 FOLDER = "curves/"
 DEPOSIT, BOND = "Deposit", "Bond"
 
+# Each column of a point: the heading that it stands under, in any place, and how its text is typed.
+POINT_SCHEMA: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "maturity_date": ("Maturity Date", parse_iso_day),
+    "point_type": ("Type", blank_to_null),
+    "rate": ("Adjusted YTM", lambda text: plain_decimal(text).cast("double")),
+}
+
 _FILE_NAME = rf"(?s)\A{FOLDER}(.+)_(\d{{4}}-\d\d-\d\d)\.csv\z"
 
 
@@ -24,10 +34,6 @@ def curve_points(inbox_files: DataFrame) -> DataFrame:
     Files are named ``curves/<curve>_<yyyy-MM-dd>.csv``. Other files are ignored, and so are lines
     of another type, without a number, or without a maturity after the anchor date.
     """
-
-    def field(name: str) -> Column:
-        return value_under("header", "fields", name)
-
     day_in_name = parse_iso_day(F.regexp_extract("file_name", _FILE_NAME, 2))
     files = inbox_files.where(F.col("file_name").startswith(FOLDER)).select(
         F.regexp_extract("file_name", _FILE_NAME, 1).alias("curve"),
@@ -35,12 +41,11 @@ def curve_points(inbox_files: DataFrame) -> DataFrame:
         fields_of(header_line()).alias("header"),
         "content",
     )
-    point = F.struct(
-        parse_iso_day(field("Maturity Date")).alias("maturity_date"),
-        field("Type").alias("point_type"),
-        plain_decimal(field("Adjusted YTM")).cast("double").alias("rate"),
-    )
-    lines = data_lines(files).withColumn("point", evaluated_once(point))
+    fields = [
+        parse(value_under("header", "fields", heading)).alias(column)
+        for column, (heading, parse) in POINT_SCHEMA.items()
+    ]
+    lines = data_lines(files).withColumn("point", evaluated_once(F.struct(*fields)))
     points = lines.select("curve", "anchor_date", "point.*", "line_no")
     valid = points.where(
         F.col("point_type").isin(DEPOSIT, BOND)
@@ -51,6 +56,11 @@ def curve_points(inbox_files: DataFrame) -> DataFrame:
     return first_per_key(valid, key, ["line_no"]).drop("line_no")
 
 
+def read_curve_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`curve_points` of a folder of files named ``<curve>_<yyyy-MM-dd>.csv``."""
+    return curve_points(read_inbox(spark, folder, prefix=FOLDER))
+
+
 def curve_points_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every yield-curve file."""
     return curve_points(read_table(spark, data_dir, "inbox_files"))

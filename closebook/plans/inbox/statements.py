@@ -10,6 +10,7 @@ from closebook.functions.text import fields_of, plain_decimal, value_under
 from closebook.functions.times import is_weekday, parse_compact_day
 from closebook.plans.inbox.lines import header_line
 from closebook.sources.books import read_table
+from closebook.sources.inbox import read_inbox
 
 FOLDER = "broker/"
 OK = "ok"
@@ -52,6 +53,11 @@ def broker_statements(inbox_files: DataFrame) -> DataFrame:
     )
 
 
+def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`broker_statements` of a folder of files named ``<account>_<yyyyMMdd>.CSV``."""
+    return broker_statements(read_inbox(spark, folder, prefix=FOLDER))
+
+
 def is_usable() -> Column:
     """Whether a statement gives a cash figure. Brokers don't settle on weekends."""
     return F.col("total_equity").isNotNull() & is_weekday("statement_date")

@@ -97,7 +97,7 @@ class ReportFolder:
         """
         files = Folder(self.spark, f"{self.path}/{report.name}")
         names = [self._day_folder(report, day) for day in self.calendar.days]
-        earlier = {name: files.any_name_in(name) for name in set(names) & set(files.names_in("."))}
+        earlier_file = {name: files.any_name_in(name) for name in names}
         (
             self._filed(report, rows)
             .write.partitionBy(report.folder_column)
@@ -105,14 +105,10 @@ class ReportFolder:
             .csv(files.path, mode="overwrite")
         )
 
-        present = set(files.names_in("."))
-
         def has_new_files(name: str) -> bool:
-            if name not in earlier:
-                return name in present
-            if earlier[name] is None:
+            if earlier_file[name] is None:
                 return files.any_name_in(name) is not None
-            return not files.exists(f"{name}/{earlier[name]}")
+            return not files.exists(f"{name}/{earlier_file[name]}")
 
         def write_header(name: str) -> None:
             nothing = empty_frame(self.spark, rows.schema)

@@ -14,5 +14,7 @@ WITH cells AS (
 SELECT table_name, column_name, ordinal_position AS ordinal,
        CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
                       ELSE lower(data_type) END AS data_type,
-       null_count, if(data_type = 'VARCHAR', longest, NULL)::INT AS max_length
-FROM measured JOIN information_schema.columns USING (table_name, column_name)
+       coalesce(null_count, 0) AS null_count,
+       if(data_type = 'VARCHAR', longest, NULL)::INT AS max_length
+FROM information_schema.columns LEFT JOIN measured USING (table_name, column_name)
+WHERE table_name IN ('fills', 'trading_eod', 'eod_balances', 'bank_balances', 'position_snapshots')

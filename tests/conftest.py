@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from closebook import cli
 from closebook.session import build_session
 from tests.made_up import write_odd_copy
 
@@ -60,3 +61,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
     return str(folder)
+
+
+@pytest.fixture
+def run(spark, small_dir, tmp_path, monkeypatch, capsys):
+    """Run a command line in the tests' session and return what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+
+    def command(line, *more):
+        cli.main([word.format(data=small_dir, out=tmp_path) for word in line.split()] + list(more))
+        return capsys.readouterr().out
+
+    return command

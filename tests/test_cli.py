@@ -4,19 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from closebook import cli
-
-
-@pytest.fixture
-def run(spark, small_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
-
-    def command(line, *more):
-        cli.main([word.format(data=small_dir, out=tmp_path) for word in line.split()] + list(more))
-        return capsys.readouterr().out
-
-    return command
-
 
 @pytest.mark.parametrize(
     "line, printed",
@@ -56,3 +43,12 @@ def test_sql_takes_typed_parameters_and_saves_its_result(run, spark, tmp_path):
 def test_an_inbox_folder_takes_the_place_of_the_table(run, tmp_path):
     (tmp_path / "note.txt").write_text("dropped by hand")
     assert "dropped by hand" in run("sql --data {data} --inbox {out}", "FROM inbox_files")
+
+
+def test_folders_of_statements_and_yields_are_read_directly(run, tmp_path):
+    (tmp_path / "A_20240301.CSV").write_text("RECORD,TOTAL EQUITY\nM,12.5\n")
+    yields = "Type,Maturity Date,Adjusted YTM\nDeposit,2025-02-24,0.25\n"
+    (tmp_path / "US_2024-03-01.csv").write_text(yields)
+    statements = run("broker-statements {out}")
+    assert "12.5" in statements and "bad_name" in statements
+    assert "0.25" in run("zero-curves {out} --show 1")

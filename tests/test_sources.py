@@ -59,6 +59,12 @@ def test_an_extract_keeps_types_and_replaces_only_its_days(spark, store, tmp_pat
     assert spark.read.parquet(table_path(tmp_path, "trades")).count() == 9
 
 
+def test_the_extract_command_reads_a_store_from_the_settings(store, tmp_path, configure, run):
+    configure({"spark.closebook.store.trading.url": store.options["url"]})
+    assert "2024-03-11" in run("extract trading trades --time-column seen --out {out}")
+    assert (tmp_path / "trades.parquet/day=2024-03-11").is_dir()
+
+
 def test_credentials_come_from_settings_and_are_not_printed(spark, configure, monkeypatch):
     # The address, user and password are made up for this test.
     options = {"url": "jdbc:x://nowhere", "user": "nobody", "passwordVariable": "OPS_PASSWORD"}
