@@ -56,29 +56,12 @@ class DailySummary:
 
     def run(self) -> DataFrame:
         """Write all reports and notices, and return control totals counted from the files."""
-        folder, holdings = self.folder, self.holdings
-        trading = TradingReports(self.books, folder, holdings.period)
-
-        def positions_and_balances() -> dict[str, DataFrame]:
-            derivatives, summary = run_together(
-                folder.spark,
-                lambda: materialise(self._open_positions.rows),
-                lambda: materialise(balance_summary(holdings)),
-            )
-            reports = {
-                OPEN_POSITIONS: derivatives,
-                BALANCE_SUMMARY: summary,
-                POSITION_FILE: position_file(derivatives, summary, self.books.report_rules),
-            }
-            notices = {
-                OLDER_CASH: older_cash(holdings),
-                FUTURES_DAYS: self._open_positions.futures_days,
-                UNMAPPED_ACCOUNTS: unmapped_accounts(summary),
-            }
-            folder.write_all(reports | notices)
-            return {each.name: folder.read(each, rows.schema) for each, rows in reports.items()}
-
-        valued, counted = run_together(folder.spark, positions_and_balances, trading.write_all)
+        valued, counted, _ = run_together(
+            self.books.spark,
+            self._write_positions_and_balances,
+            TradingReports(self.books, self.folder, self.holdings.period).write_all,
+            lambda: self.folder.write(OLDER_CASH, older_cash(self.holdings)),
+        )
         return self._control_totals(valued, counted)
 
     def write_open_positions(self) -> DataFrame:
@@ -107,6 +90,24 @@ class DailySummary:
             log.warning("futures of %s %s", row.report_day, source)
         return found
 
+    def _write_positions_and_balances(self) -> dict[str, DataFrame]:
+        """Compute the two halves of the position file once, and write them apart and together."""
+        spark, folder, rules = self.books.spark, self.folder, self.books.report_rules
+        derivatives, summary = run_together(
+            spark,
+            lambda: materialise(self._open_positions.rows),
+            lambda: materialise(balance_summary(self.holdings)),
+        )
+        written = run_together(
+            spark,
+            lambda: folder.publish(OPEN_POSITIONS, derivatives),
+            lambda: folder.publish(BALANCE_SUMMARY, summary),
+            lambda: folder.publish(POSITION_FILE, position_file(derivatives, summary, rules)),
+            lambda: folder.write(FUTURES_DAYS, self._open_positions.futures_days),
+            lambda: folder.write(UNMAPPED_ACCOUNTS, unmapped_accounts(summary)),
+        )
+        return dict(zip([OPEN_POSITIONS.name, BALANCE_SUMMARY.name, POSITION_FILE.name], written))
+
     def _control_totals(
         self, valued: dict[str, DataFrame], counted: dict[str, DataFrame]
     ) -> DataFrame:

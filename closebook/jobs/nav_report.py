@@ -11,7 +11,7 @@ from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import ASSET, ENTRY_COLUMNS, LOAN
 from closebook.plans.valuation.statement import nav_statement, print_order
 from closebook.plans.valuation.strategies import strategy_account_changes, strategy_changes
-from closebook.session import materialise, new_run_dir
+from closebook.session import materialise, new_run_dir, run_together
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sources.books import Books
 
@@ -34,23 +34,12 @@ def write_nav_report(books: Books, out_dir: str, period: Period = ALL_DAYS) -> D
     """
     holdings = Holdings(books, period.with_days_before()).computed()
     folder = ReportFolder(books.spark, out_dir, holdings.calendar.only(period.days))
-    statement = nav_statement(holdings)
-
-    def detail(book: str) -> DataFrame:
-        entries = holdings.entries.where(F.col("book") == book)
-        return _with_day_before(entries.select(*ENTRY_COLUMNS))
-
-    folder.write_all(
-        {
-            SUMMARY: statement,
-            ASSET_DETAIL: detail(ASSET),
-            LOAN_DETAIL: detail(LOAN),
-            PRICES: _with_day_before(holdings.marks),
-            ASSETS_AND_LOANS: holdings.entries,
-            OLDER_CASH: older_cash(holdings),
-        }
+    statement, _ = run_together(
+        books.spark,
+        lambda: folder.publish(SUMMARY, nav_statement(holdings)),
+        lambda: folder.write_all(_details(holdings)),
     )
-    return folder.read(SUMMARY, statement.schema).drop("line_no")
+    return statement.drop("line_no")
 
 
 def write_strategy_report(books: Books, out_dir: str, period: Period = ALL_DAYS) -> DataFrame:
@@ -62,6 +51,19 @@ def write_strategy_report(books: Books, out_dir: str, period: Period = ALL_DAYS)
     return strategy_changes(lines, holdings).where(period.includes("report_day"))
 
 
+def _details(holdings: Holdings) -> dict[Report, DataFrame]:
+    def entries_of(book: str) -> DataFrame:
+        return holdings.entries.where(F.col("book") == book).select(*ENTRY_COLUMNS)
+
+    return {
+        ASSET_DETAIL: _with_day_before(entries_of(ASSET)),
+        LOAN_DETAIL: _with_day_before(entries_of(LOAN)),
+        PRICES: _with_day_before(holdings.marks),
+        ASSETS_AND_LOANS: holdings.entries,
+        OLDER_CASH: older_cash(holdings),
+    }
+
+
 def _with_day_before(rows: DataFrame) -> DataFrame:
     """File rows under the day in their first column and again under the day after."""
     day = rows.columns[0]

@@ -97,10 +97,11 @@ def apply_changes(
 def _within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` from the batch's lowest key through its highest.
 
-    The bounds reach the scan. With ids given out in order, a day's batch thus skips nearly all of
-    a long history instead of shuffling its keys.
+    The bounds are fetched first, since only literals reach the scan. With ids given out in order, a
+    day's batch thus skips nearly all of a long history. They travel as text, which no zone changes.
     """
-    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(text).cast(batch.schema[key].dataType) for text in bounds)
     return table.where(F.col(key).between(lowest, highest))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.asof import asof_join
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_lookup, keep_listed, lookup
+from closebook.operators.keyed import missing_rows
 from closebook.operators.picks import keep_latest, top_per_key
 from closebook.operators.reshape import sort_evenly
 from closebook.period import Period
@@ -88,6 +89,18 @@ def test_only_tables_of_a_checked_size_are_marked_for_broadcast(spark, small_dir
     assert "Broadcast" not in plan()
 
 
+def test_a_load_reads_only_the_stored_ids_within_its_range(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    delivery = spark.range(500, 600).toDF("tid")
+    plan = plan_of(missing_rows(Books(spark, small_dir).fills, delivery, ["tid"]))
+    assert "GreaterThanOrEqual(tid,500)" in plan and "LessThanOrEqual(tid,599)" in plan
+
+
+def test_maps_that_are_not_selected_are_neither_read_nor_parsed(spark, small_dir):
+    positions = net_open_positions(Books(spark, small_dir)).select("instrument", "position")
+    assert not re.search("mark_prices|unrealized_pnls|_notional", plan_of(positions))
+
+
 @pytest.mark.parametrize(
     "plan, tables",
     [
