@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily_summary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the six position, balance and trading reports of each day."""
-    totals = DailySummary(_books(spark, args), args.out, _period(args)).run()
+    totals = DailySummary(_books(spark, args), args.out, _period(args), args.incremental).run()
     return totals.orderBy("report_day", "report")
 
 
@@ -220,7 +220,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run, inbox=None)
         return added
 
-    command(_daily_summary, data, inbox, out, days, cut)
+    command(_daily_summary, data, inbox, out, days, cut).add_argument(
+        "--incremental", action="store_true", help="keep futures sums; read only recent fills"
+    )
     command(_nav, data, inbox, out, days)
     command(_strategies, data, out, days)
     command(_venue_balances, data, out, days, cut)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import stable_total
+from closebook.jobs.futures_store import refresh_futures_trading
 from closebook.jobs.nav_report import OLDER_CASH
 from closebook.jobs.trading_reports import TradingReports
 from closebook.operators.reshape import stack
@@ -17,7 +18,6 @@ from closebook.plans.positions.position_file import (
     POSITION_SCHEMA,
     OpenPositions,
     account_nets,
-    all_positions,
     instrument_marks,
     open_positions,
     position_file,
@@ -45,10 +45,16 @@ class DailySummary:
 
     :meth:`run` writes everything; the other methods write one report each and return its rows.
     Running any of them again replaces the period's days and leaves all others alone.
+
+    Futures positions depend on all fills ever. With ``incremental`` their daily sums are kept under
+    ``out_dir``, and a run reads only the fills booked since the start of its period.
     """
 
-    def __init__(self, books: Books, out_dir: str, period: Period = ALL_DAYS):
+    def __init__(
+        self, books: Books, out_dir: str, period: Period = ALL_DAYS, incremental: bool = False
+    ):
         self.books = books
+        self.incremental = incremental
         self.holdings = Holdings(books, period)
         self.folder = ReportFolder(books.spark, out_dir, self.holdings.calendar, period.cut)
         for day in sorted(set(period.days or ()) - set(self.holdings.calendar.days)):
@@ -78,12 +84,22 @@ class DailySummary:
 
     def write_position_file(self) -> DataFrame:
         """Write balances and open positions as one file, the input of risk and reconciliation."""
-        self.folder.write(POSITION_FILE, all_positions(self.holdings))
+        derivatives, summary = run_together(
+            self.books.spark,
+            lambda: self._open_positions.rows,
+            lambda: balance_summary(self.holdings),
+        )
+        positions = position_file(derivatives, summary, self.books.report_rules)
+        self.folder.write(POSITION_FILE, positions)
         return read_position_files(self.folder)
 
     @cached_property
     def _open_positions(self) -> OpenPositions:
-        found = open_positions(self.holdings)
+        trading = None
+        if self.incremental:
+            path = f"{self.folder.path}/futures_trading"
+            trading = refresh_futures_trading(self.books.fills, path, self.holdings.period)
+        found = open_positions(self.holdings, trading)
         # One row per report day at most.
         for row in found.futures_days.where("rollback_days IS DISTINCT FROM 0").collect():
             source = f"are those of {row.used_date}" if row.used_date else "were not found"

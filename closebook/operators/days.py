@@ -107,10 +107,11 @@ def carry_forward(
 def running_totals(
     daily: DataFrame, keys: Sequence[str], day: str, totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Accumulate one row per key and day into aggregates of the key's history so far.
+    """Accumulate daily rows into aggregates of each key's history so far.
 
     The result has the keys, the ``totals`` and the span in which they hold: ``valid_from`` and the
-    exclusive ``valid_until``, which is null for the newest.
+    exclusive ``valid_until``, which is null for the newest. If a day has several rows, all but its
+    last have an empty span.
     """
     by_day = Window.partitionBy(*keys).orderBy(day)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

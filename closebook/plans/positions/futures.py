@@ -20,14 +20,12 @@ from closebook.plans.trading.instruments import with_definition
 from closebook.sources.books import Books, rules_of
 
 
-def position_history(fills: DataFrame, cut: time = DEFAULT_CUT) -> DataFrame:
-    """Each account's open futures, as one row per span of daily cuts without a change.
-
-    Fills are summed per cut first and only those sums are accumulated, so the whole history is read
-    once, whatever the number of days.
-    """
-    key = ["account", "symbol"]
-    daily = (
+def daily_trading(
+    fills: DataFrame, cut: time = DEFAULT_CUT, per_trade_date: bool = False
+) -> DataFrame:
+    """Futures ``bought`` and ``sold`` per account, symbol and ``cut_day``, and what they cost."""
+    key = ["account", "symbol", "trade_date"] if per_trade_date else ["account", "symbol"]
+    return (
         fills.where(F.col("market") == FUTURES)
         .groupBy(*key, cut_day("fill_time", cut).alias("cut_day"))
         .agg(
@@ -37,19 +35,32 @@ def position_history(fills: DataFrame, cut: time = DEFAULT_CUT) -> DataFrame:
             F.max("fill_time").alias("as_of"),
         )
     )
+
+
+def position_history(trading: DataFrame) -> DataFrame:
+    """Each account's open futures, as one row per span of daily cuts without a change.
+
+    Only the sums of :func:`daily_trading` are accumulated, so the fills are read once, whatever the
+    number of days.
+    """
     totals = {name: F.sum(name) for name in ("bought", "sold", "cost")} | {"as_of": F.max("as_of")}
     return (
-        running_totals(daily, key, "cut_day", totals)
+        running_totals(trading, ["account", "symbol"], "cut_day", totals)
         .withColumn("position", (F.col("bought") - F.col("sold")).cast("bigint"))
         .where(F.col("position") != 0)
     )
 
 
-def settled_positions(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+def settled_positions(
+    books: Books, period: Period = ALL_DAYS, trading: DataFrame | None = None
+) -> DataFrame:
     """The open futures of each day that has a settlement price, marked to it.
 
-    An ``expiry_override`` rule corrects the expiry of all contracts of one month code.
+    ``trading`` is :func:`daily_trading` of the whole history, if that is at hand. An
+    ``expiry_override`` rule corrects the expiry of all contracts of one month code.
     """
+    if trading is None:
+        trading = daily_trading(books.fills.where(period.spans("fill_time", None)), period.cut)
     is_settlement = (F.col("source") == "settlement") & F.col("price").isNotNull()
     settlements = books.daily_marks.where(period.includes("mark_date") & is_settlement).select(
         "symbol", F.col("mark_date").alias("eod_date"), "mark_id", "price"
@@ -61,7 +72,7 @@ def settled_positions(books: Books, period: Period = ALL_DAYS) -> DataFrame:
         .withColumn("name", F.right("symbol", F.lit(2)))
         .transform(broadcast_lookup, overrides, ["name"])
     )
-    history = position_history(books.fills.where(period.spans("fill_time", None)), period.cut)
+    history = position_history(trading)
     held = broadcast_lookup(history, contracts, ["symbol"], "inner", holds_on("eod_date"))
 
     size = futures_size("symbol")
@@ -83,7 +94,7 @@ def settled_positions(books: Books, period: Period = ALL_DAYS) -> DataFrame:
 
 def positions_at_cut(fills: DataFrame, price_ticks: DataFrame, calendar: Calendar) -> DataFrame:
     """Contracts bought, sold and held at each day's 16:00 cut, priced from the intraday feeds."""
-    history = position_history(fills.withColumn("symbol", F.upper("symbol")))
+    history = position_history(daily_trading(fills.withColumn("symbol", F.upper("symbol"))))
     held = history.withColumn("report_day", calendar.each_day_in("valid_from", "valid_until"))
     marks = (
         hourly_futures_marks(price_ticks)

@@ -53,12 +53,15 @@ class OpenPositions:
     futures_days: DataFrame
 
 
-def open_positions(holdings: Holdings, futures_pnl: bool = False) -> OpenPositions:
+def open_positions(
+    holdings: Holdings, futures_trading: DataFrame | None = None, futures_pnl: bool = False
+) -> OpenPositions:
     """The open derivatives of each report day.
 
     Futures don't settle on weekends and in outages, so a day takes those of the last settled day
     within six days, stamped with that day's cut. Their unrealized profit is shown as 0, because the
-    broker's total equity already holds it, unless ``futures_pnl`` asks for it.
+    broker's total equity already holds it, unless ``futures_pnl`` asks for it. Stored daily sums
+    passed as ``futures_trading`` are used in place of the fills.
     """
     books, period, calendar = holdings.books, holdings.period, holdings.calendar
 
@@ -67,7 +70,7 @@ def open_positions(holdings: Holdings, futures_pnl: bool = False) -> OpenPositio
 
     # Stored once, so that finding the settled days doesn't take a second pass over all fills.
     within_reach = period.with_days_before(MAX_FUTURES_ROLLBACK_DAYS)
-    settled = materialise(settled_positions(books, within_reach))
+    settled = materialise(settled_positions(books, within_reach, futures_trading))
     used_date = Calendar.of(settled, "eod_date").latest_by("report_day", MAX_FUTURES_ROLLBACK_DAYS)
     days = calendar.to_frame(books.spark).withColumn("used_date", used_date)
     in_use = lookup(settled, days.toDF("report_day", "eod_date"), ["eod_date"], "inner")

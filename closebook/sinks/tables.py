@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,11 @@ class VersionedTable:
         """The names of the loads that are part of the table, oldest first."""
         return list(self._newest().loads)
 
+    def calendar(self) -> Calendar:
+        """The days that a table with a day column has rows for."""
+        days = [date.fromisoformat(_day_of(name)) for name in self._newest().folders]
+        return Calendar(tuple(sorted(days)))
+
     def has_applied(self, load: Load) -> bool:
         """Whether a load is already part of the table."""
         return self._newest().includes(load)
@@ -125,6 +131,11 @@ class VersionedTable:
         if not (load and base.includes(load)):
             self._commit(base, rows, load, days=None)
 
+    def replace_since(self, first_day: date, rows: DataFrame) -> None:
+        """Take all days from ``first_day`` on from ``rows``, and keep the earlier ones."""
+        later = Calendar(tuple(day for day in self.calendar().days if day >= first_day))
+        self._commit(self._newest(), rows.where(F.col(self._day_column) >= first_day), None, later)
+
     def merge(
         self,
         rows: DataFrame,
@@ -202,4 +213,8 @@ def _of_days(folders: list[str], days: Calendar | None) -> list[str]:
     if days is None:
         return folders
     wanted = {day.isoformat() for day in days.days}
-    return [name for name in folders if name.rpartition("=")[2] in wanted]
+    return [name for name in folders if _day_of(name) in wanted]
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

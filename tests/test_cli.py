@@ -28,7 +28,7 @@ def test_command(run, line, printed):
 
 def test_position_files_are_written_and_then_summarised(run):
     days = "--out {out} --days 2024-03-04 --cut 15:00"
-    assert "trading_product_summary" in run("daily-summary --data {data} " + days)
+    assert "trading_product_summary" in run("daily-summary --incremental --data {data} " + days)
     assert "2024-03-04" in run("position-summaries " + days)
 
 

@@ -102,6 +102,22 @@ def test_rolled_back_futures_and_unclosed_days_are_reported(firm, tmp_path, capl
     assert "2024-03-30 is skipped" in caplog.text
 
 
+def test_stored_futures_sums_catch_up_and_read_only_recent_fills(spark, firm, tmp_path):
+    def open_positions_from(fills, *days):
+        given = Books(spark, firm.data_dir, fills=fills)
+        close = DailySummary(given, str(tmp_path), Period(days), incremental=True)
+        return close.write_open_positions()
+
+    booked = F.col("trade_date")
+    so_far = firm.fills.where(booked <= march(1))
+    later_withdrawn = firm.fills.where(booked > march(1)).withColumn("trade_date", F.lit(march(1)))
+    open_positions_from(so_far.union(later_withdrawn), march(1))
+
+    caught_up = open_positions_from(firm.fills.where(booked >= march(1)), *SOME_DAYS.days)
+    assert not caught_up.where("exchange = 'BROKER'").isEmpty()
+    assert_matches_sql(caught_up, on_some_days("open_positions_with_futures"), firm.data_dir)
+
+
 def test_position_files_are_summarised_without_the_books(spark, whole_close, small_dir, tmp_path):
     shutil.copytree(whole_close / POSITION_FILE.name, tmp_path / POSITION_FILE.name)
     marks = write_position_summaries(spark, str(tmp_path), SOME_DAYS)

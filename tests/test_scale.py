@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.asof import asof_join
+from closebook.operators.days import Calendar
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_lookup, keep_listed, lookup
 from closebook.operators.keyed import missing_rows
 from closebook.operators.picks import keep_latest, top_per_key
 from closebook.operators.reshape import sort_evenly
 from closebook.period import Period
+from closebook.plans.feeds.balances import PollSpan, balances_at
+from closebook.plans.positions.futures import daily_trading
 from closebook.plans.positions.snapshots import net_open_positions
 from closebook.plans.trading.clients import reportable_positions
 from closebook.plans.valuation.ledger import book_entries
@@ -101,12 +104,23 @@ def test_maps_that_are_not_selected_are_neither_read_nor_parsed(spark, small_dir
     assert not re.search("mark_prices|unrealized_pnls|_notional", plan_of(positions))
 
 
+def recent_futures_trading(books, period):
+    trading = daily_trading(books.fills, per_trade_date=True)
+    return trading.where(F.col("trade_date") >= min(period.days))
+
+
+def venue_balances(books, period):
+    return balances_at(books.balance_feeds, Calendar(period.days), PollSpan.at_cut(period.cut))
+
+
 @pytest.mark.parametrize(
     "plan, tables",
     [
         (book_entries, {"eod_balances": "In(date_utc"}),
         (net_open_positions, {"position_snapshots": "GreaterThanOrEqual(snapshot_time"}),
         (reportable_positions, {"trading_eod": "In(trade_date", "fills": "In(trade_date"}),
+        (recent_futures_trading, {"fills": "GreaterThanOrEqual(trade_date"}),
+        (venue_balances, {"balance_feeds": "LessThan(as_of"}),
         (reportable_positions, {"eod_balances": "In(date_utc"}),
     ],
 )
