@@ -12,7 +12,7 @@ from closebook.functions.times import MICROSECOND, micros_of, shift
 from closebook.operators.joins import lookup
 from closebook.operators.reshape import stack
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 20_000
 MAX_CROWDED_CELLS = 10_000
 
 
@@ -24,7 +24,7 @@ def asof_join(
     quote_time: str,
     value: str,
     tolerance: timedelta | None = None,
-    bucket: timedelta = timedelta(minutes=15),
+    bucket: timedelta = timedelta(minutes=5),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``quote_time`` and ``value`` of the key's last quote at or before each row's ``time``.
@@ -51,9 +51,14 @@ def asof_join(
         .withColumn("_bucket", bucket_of(quote_time))
     )
     sizes = asking.groupBy(*cell).agg(F.count("*").alias("_rows"))
-    offered = stack(known, _openings(sizes, known, keys, quote_time, value))
+    closings = known.groupBy(*cell).agg(
+        F.max(quote_time).alias(quote_time),
+        F.max_by(value, quote_time).alias(value),
+        F.count(value).alias("_quotes"),
+    )
+    offered = stack(known, _openings(sizes, closings, keys, [quote_time, value]))
 
-    splits = F.broadcast(_crowded_cells(sizes, rows_per_task))
+    splits = F.broadcast(_crowded_cells(sizes, closings, cell, rows_per_task))
     parts = F.coalesce("_parts", F.lit(1))
     salt = F.hash(time).cast("bigint") + F.spark_partition_id()
     together = stack(
@@ -74,32 +79,36 @@ def asof_join(
     return filled.where("_asks").select(*rows.columns, *found)
 
 
-def _crowded_cells(sizes: DataFrame, rows_per_task: int) -> DataFrame:
+def _crowded_cells(
+    sizes: DataFrame, closings: DataFrame, cell: list[str], rows_per_task: int
+) -> DataFrame:
     """The cells to split, and into how many parts.
 
     A cell must also hold over 1/10,000 of all rows. So there are fewer than 10,000 of them at any
-    scale, which is what makes them safe to broadcast.
+    scale, which is what makes them safe to broadcast. A part gets at least as many rows as its cell
+    has quotes, so that the copies of quotes never outnumber the rows.
     """
     fair_share = sizes.agg(F.sum("_rows")).scalar() / MAX_CROWDED_CELLS
-    crowded = sizes.where(F.col("_rows") > F.greatest(fair_share, F.lit(rows_per_task)))
-    return crowded.withColumn("_parts", F.ceil(F.col("_rows") / rows_per_task)).drop("_rows")
+    return (
+        sizes.withColumn("_most", F.greatest(fair_share, F.lit(rows_per_task)))
+        .where("_rows > _most")
+        .transform(lookup, closings, cell, nulls_match=True)
+        .select(*cell, F.expr("ceil(_rows / greatest(_most, _quotes)) AS _parts"))
+    )
 
 
 def _openings(
-    cells: DataFrame, known: DataFrame, keys: Sequence[str], quote_time: str, value: str
+    sizes: DataFrame, closings: DataFrame, keys: Sequence[str], quote_columns: list[str]
 ) -> DataFrame:
-    """The last quote before each cell. A key's window here has two rows per bucket at most."""
-    closings = known.groupBy(*keys, "_bucket").agg(
-        F.max(quote_time).alias(quote_time), F.max_by(value, quote_time).alias(value)
-    )
+    """The last quote before each cell with rows. A key's window has two rows per bucket at most."""
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy("_bucket", F.col(quote_time).asc_nulls_first())
+        .orderBy("_bucket", F.col("_quotes").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stack(cells, closings)
-        .withColumns({name: F.last(name, True).over(so_far) for name in (quote_time, value)})
-        .where((F.col("_rows") > 0) & F.col(quote_time).isNotNull())
-        .drop("_rows")
+        stack(sizes, closings)
+        .withColumns({name: F.last(name, True).over(so_far) for name in quote_columns})
+        .dropna(subset=["_rows", *quote_columns])
+        .drop("_rows", "_quotes")
     )

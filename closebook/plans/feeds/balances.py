@@ -89,7 +89,7 @@ def balances_at(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFra
             daily = last_per_key(rows, key, newest).withColumnRenamed("report_day", "polled_for")
             rows = carry_forward(daily, READING_KEY, "polled_for", calendar).drop("polled_for")
         if layout.whole_snapshot:
-            rows = keep_latest(rows, ["report_day", "account"], "as_of")
+            rows = keep_latest(last_per_key(rows, key, newest), ["report_day", "account"], "as_of")
         return rows
 
     handling = attrgetter("summed", "whole_snapshot", "never_stale")

@@ -9,7 +9,7 @@ from closebook.functions.accounts import MARGIN_LOAN, account_prefix
 from closebook.functions.amounts import stable_total
 from closebook.functions.text import or_blank
 from closebook.functions.times import day_end
-from closebook.operators.joins import lookup
+from closebook.operators.joins import broadcast_lookup
 from closebook.operators.reshape import stack
 from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import ENTRY_COLUMNS
@@ -49,7 +49,7 @@ def cash_entries(holdings: Holdings) -> DataFrame:
 def with_account_map(entries: DataFrame, account_config: DataFrame) -> DataFrame:
     """Add ``account_type`` and ``endpoint``; an unmapped account gets UNKNOWN and its prefix."""
     account_map = account_config.select("account", "account_type", "endpoint")
-    return lookup(entries, account_map, ["account"]).withColumns(
+    return broadcast_lookup(entries, account_map, ["account"]).withColumns(
         {
             "account_type": F.coalesce("account_type", F.lit(UNKNOWN_TYPE)),
             "endpoint": F.coalesce("endpoint", account_prefix("account")),

@@ -31,6 +31,12 @@ def bank_rows(bank_balances: DataFrame) -> DataFrame:
     ).where(F.col("balance_date").isNotNull())
 
 
+def provider_totals(bank_balances: DataFrame) -> DataFrame:
+    """The balances as reported, summed per day, banking provider and currency."""
+    per_provider = bank_rows(bank_balances).groupBy("balance_date", "provider", "currency")
+    return per_provider.agg(F.sum("balance").alias("balance"), F.count("*").alias("row_count"))
+
+
 def bank_cash(bank_balances: DataFrame, marks: DataFrame, calendar: Calendar) -> DataFrame:
     """Each bank account's cash on each day, taken from the last day that the account reported.
 
@@ -89,10 +95,7 @@ def bank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash that each banking provider reported per day and currency."""
-    rows = bank_rows(read_table(spark, data_dir, "bank_balances"))
-    return rows.groupBy("balance_date", "provider", "currency").agg(
-        F.sum("balance").alias("balance"), F.count("*").alias("row_count")
-    )
+    return provider_totals(read_table(spark, data_dir, "bank_balances"))
 
 
 def bank_cash_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

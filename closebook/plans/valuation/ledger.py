@@ -9,7 +9,7 @@ from closebook.functions.accounts import LENDER_PREFIX, MARGIN_LOAN, endpoint_of
 from closebook.functions.text import or_blank
 from closebook.functions.times import midnight
 from closebook.operators.days import Calendar, carry_forward
-from closebook.operators.joins import broadcast_lookup, lookup, replace_aliases
+from closebook.operators.joins import broadcast_lookup, replace_aliases
 from closebook.operators.reshape import roll_up
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.valuation.marks import mark_table, value_at_marks
@@ -125,9 +125,9 @@ def loans_outstanding(books: Books, period: Period = ALL_DAYS) -> DataFrame:
             & (account.startswith(f"{LENDER_PREFIX}-") | account.contains("Loan"))
         )
         .withColumns({"currency": F.upper("currency"), "known_from": F.date_add("date_utc", 1)})
-        .transform(lookup, lenders, ["account"], "inner")
-        .groupBy(*key, "lender_code", "known_from")
+        .groupBy(*key, "known_from")
         .agg(F.max("balance").alias("balance"))
+        .transform(broadcast_lookup, lenders, ["account"], "inner")
     )
     return (
         carry_forward(daily, key, "known_from", report_days(books, period))
@@ -140,7 +140,7 @@ def _with_set_up(books: Books, period: Period) -> DataFrame:
     set_up = books.account_config.select(
         "account", "source_table", "asset_label", "loan_label", "split_rule"
     )
-    rows = lookup(nonzero_balances(books, period), set_up, ["account"])
+    rows = broadcast_lookup(nonzero_balances(books, period), set_up, ["account"])
     return rows.withColumn("source", or_blank("source_table"))
 
 

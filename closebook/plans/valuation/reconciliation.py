@@ -128,7 +128,7 @@ def feed_breaks(holdings: Holdings) -> DataFrame:
     """
     books, key = holdings.books, ["report_day", "account", "currency"]
     held = books.eod_balances.where(holdings.period.includes("date_utc") & (F.col("balance") != 0))
-    ledger = keep_listed(held, books.balance_feeds, ["account"]).select(
+    ledger = held.select(
         F.col("date_utc").alias("report_day"),
         "account",
         F.upper("currency").alias("currency"),
@@ -146,6 +146,7 @@ def feed_breaks(holdings: Holdings) -> DataFrame:
         stack(ledger, feeds.select(*key, "balance"))
         .groupBy(*key)
         .agg(F.sum("booked").alias("ledger_balance"), F.sum("balance").alias("feed_balance"))
+        .transform(keep_listed, books.balance_feeds, ["account"])
         .withColumn("status", status)
     )
 

@@ -66,7 +66,8 @@ def test_a_hot_snapshot_is_not_gathered_in_one_task(skewed):
 
 def test_the_asof_join_salts_a_hot_instant(skewed):
     quotes = skewed.selectExpr("k", "t AS qt", "1.0 AS v")
-    assert largest_task_share(asof_join(skewed, quotes, ["k"], "t", "qt", "v")) > 0.33
+    unsalted = asof_join(skewed, quotes, ["k"], "t", "qt", "v", rows_per_task=ROWS)
+    assert largest_task_share(unsalted) > 0.33
     salted = asof_join(skewed, quotes, ["k"], "t", "qt", "v", rows_per_task=1000)
     assert largest_task_share(salted) < 0.12
 
