@@ -38,19 +38,23 @@ class Calendar:
         """The days that are also in ``days``; all of them for ``None``."""
         return self if days is None else Calendar(tuple(sorted(set(self.days) & set(days))))
 
+    def as_array(self) -> Column:
+        """The days as a constant array."""
+        return _literal_array(self.days, "date")
+
     def to_frame(self, spark: SparkSession, name: str = "report_day") -> DataFrame:
         """One row per day."""
         return spark.range(1, numPartitions=1).select(self.each_day().alias(name))
 
     def each_day(self) -> Column:
         """A generator that repeats a row for every day."""
-        return F.explode(_literal_array(self.days, "date"))
+        return F.explode(self.as_array())
 
     def each_day_in(self, start: ColumnOrName, stop: ColumnOrName | None = None) -> Column:
         """A generator for the days from ``start`` up to but without ``stop``; null has no end."""
         skipped = self.count_before(start)
         upto = F.lit(len(self.days)) if stop is None else self.count_before(stop)
-        return F.explode(F.slice(_literal_array(self.days, "date"), skipped + 1, upto - skipped))
+        return F.explode(F.slice(self.as_array(), skipped + 1, upto - skipped))
 
     def count_before(self, day: ColumnOrName) -> Column:
         """How many of the days precede a date; all of them for null.
@@ -60,7 +64,7 @@ class Calendar:
         """
         span = (self.days[-1] - self.days[0]).days + 1 if self.days else 0
         if not 0 < span <= _MAX_TABULATED_DAYS:
-            later = F.filter(_literal_array(self.days, "date"), lambda each: each >= as_column(day))
+            later = F.filter(self.as_array(), lambda each: each >= as_column(day))
             return len(self.days) - F.size(later)
         first = self.days[0]
         counts = [bisect_left(self.days, first + timedelta(days=n)) for n in range(span)]
@@ -74,7 +78,7 @@ class Calendar:
 
     def contains(self, day: ColumnOrName) -> Column:
         """Whether a date is one of the days."""
-        next_day = F.get(_literal_array(self.days, "date"), self.count_before(day))
+        next_day = F.get(self.as_array(), self.count_before(day))
         return F.coalesce(next_day == as_column(day), F.lit(False))
 
     def label(self, day: ColumnOrName, labels: Sequence[str]) -> Column:
@@ -83,7 +87,7 @@ class Calendar:
 
     def latest_by(self, day: ColumnOrName, max_days_back: int) -> Column:
         """The last of the days from ``max_days_back`` before a date through it; null if none."""
-        latest = F.get(_literal_array(self.days, "date"), self.count_before(F.date_add(day, 1)) - 1)
+        latest = F.get(self.as_array(), self.count_before(F.date_add(day, 1)) - 1)
         return F.when(F.datediff(day, latest) <= max_days_back, latest)
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import time, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.accounts import holding_account
-from closebook.functions.amounts import total
+from closebook.functions.amounts import or_zero, total
 from closebook.functions.instruments import DERIVATIVE_TYPES, LISTED_FUTURE
 from closebook.functions.text import blank_to_null
 from closebook.functions.times import at_time, day_of, to_utc
-from closebook.operators.days import Calendar, day_before_value
+from closebook.operators.days import Calendar
 from closebook.operators.joins import broadcast_lookup, keep_listed
 from closebook.operators.series import QUARTER_HOUR, bucket_start
 from closebook.period import DEFAULT_CUT
@@ -46,38 +47,34 @@ def underlying_exposure(positions: DataFrame) -> DataFrame:
 def scenario_pnl(positions: DataFrame, marks: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Revalue each account under the price moves of every recent day: historical simulation.
 
-    An account's exposures are shuffled once and only then multiplied out by scenario, inside the
-    task. Its list of profits is at most ``lookback_days`` long. ``pnl_5pct`` is the 95% value at
-    risk. A scenario in which none of an account's underlyings has a return is a profit of 0.
+    Each underlying's returns form one array, and an account's profits are the sum of such arrays,
+    at most ``lookback_days`` long. Exposures are shuffled before they meet them, so no rows are
+    multiplied out by scenario. ``pnl_5pct`` is the 95% value at risk.
     """
-    mark_days = set(Calendar.of(marks, "mark_date").days)
-    scenarios = Calendar(tuple(sorted(d for d in mark_days if d - timedelta(days=1) in mark_days)))
-    move = F.col("mark") / day_before_value("mark", ["currency"], "mark_date") - 1
-    returns = (
-        marks.where(F.col("mark") > 0)
-        .select(F.col("currency").alias("underlying"), "mark_date", move.alias("move"))
-        .where(F.col("move").isNotNull())
-    )
+    mark_days = Calendar.of(marks, "mark_date").days
+    scenarios = Calendar(tuple(b for a, b in pairwise(mark_days) if (b - a).days == 1))
 
-    key = ["report_day", "account"]
+    key, count, profits = ["report_day", "account"], F.col("count"), F.col("profits")
     first_day = F.date_sub("report_day", lookback_days - 1)
-    in_reach = F.col("mark_date").between(first_day, F.col("report_day"))
-    outcomes = (
+    in_reach = F.slice("returns", scenarios.count_before(first_day) + 1, count).alias("returns")
+    priced_exposure = F.when(F.col("returns").isNotNull(), F.struct("exposure", in_reach))
+    accounts = (
         positions.where(F.col("underlying").isNotNull())
         .repartition(*key)
         .groupBy(*key, "underlying")
         .agg(F.sum("notional").alias("exposure"))
-        .transform(broadcast_lookup, returns, ["underlying"], where=in_reach)
-        .groupBy(*key, "mark_date")
-        .agg(F.sum(F.col("exposure") * F.col("move")).alias("profit"))
-        .groupBy(*key)
-        .agg(F.collect_list("profit").alias("profits"))
         .withColumn("count", scenarios.count_between(first_day, "report_day"))
-        .where(F.col("count") > 0)
+        .where(count > 0)
+        .transform(broadcast_lookup, _daily_returns(marks, scenarios), ["underlying"])
+        .groupBy(*key, "count")
+        .agg(F.collect_list(priced_exposure).alias("exposures"))
     )
-    count, profits = F.col("count"), F.col("profits")
-    unmoved = F.array_repeat(F.lit(0.0), count - F.size(profits))
-    return outcomes.withColumn("profits", F.sort_array(F.concat(profits, unmoved))).select(
+
+    def add(sums: Column, held: Column) -> Column:
+        return F.zip_with(sums, held["returns"], lambda pnl, move: pnl + held["exposure"] * move)
+
+    per_scenario = F.aggregate("exposures", F.array_repeat(F.lit(0.0), count), add)
+    return accounts.withColumn("profits", F.sort_array(per_scenario)).select(
         *key,
         count.cast("bigint").alias("scenario_count"),
         F.element_at(profits, 1).alias("worst_pnl"),
@@ -114,6 +111,21 @@ def underlying_rates(
     return keep_listed(rates, positions, ["report_day", "underlying"])
 
 
+def _daily_returns(marks: DataFrame, scenarios: Calendar) -> DataFrame:
+    """Per underlying, its ``returns`` on all scenario days; 0 where either mark is not positive."""
+
+    def return_on(day: Column) -> Column:
+        mark, before = (F.try_element_at("marks", each) for each in (day, F.date_sub(day, 1)))
+        return or_zero(mark / before - 1)
+
+    return (
+        marks.where(F.col("mark") > 0)
+        .groupBy(F.col("currency").alias("underlying"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("mark_date", "mark"))).alias("marks"))
+        .select("underlying", F.transform(scenarios.as_array(), return_on).alias("returns"))
+    )
+
+
 def exposure_by_underlying(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm's long, short and net exposure to each underlying on every report day."""
     return underlying_exposure(all_positions(Holdings(Books(spark, data_dir))))
