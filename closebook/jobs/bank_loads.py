@@ -64,7 +64,7 @@ class BankBalanceStore:
             lambda: rejected(checked).write.parquet(self._record("rejected_lines", run)),
         )
         changes = accepted(checked).withColumn("inserted", F.lit(True))
-        changed = apply_changes(balances, changes, BANK_KEY, CHANGED_COLUMNS, ARRIVAL_ORDER)
+        changed = apply_changes(balances, changes, BANK_KEY, _set_by(changes), ARRIVAL_ORDER)
         self.table.replace(changed, Load(run))
         return self.table.read()
 
@@ -95,7 +95,7 @@ def write_checked_changes(books: Books, path: str, rules: TableRules = CHANGE_RU
 def write_updated_balances(books: Books, path: str, rules: TableRules = CHANGE_RULES) -> DataFrame:
     """Store the bank balances with only the updates among the changes applied."""
     updates = _changes_of(books, rules, UPDATE)
-    updated = update_by_key(books.bank_balances, updates, BANK_KEY, CHANGED_COLUMNS, ARRIVAL_ORDER)
+    updated = update_by_key(books.bank_balances, updates, BANK_KEY, _set_by(updates), ARRIVAL_ORDER)
     return _store(updated, path)
 
 
@@ -111,6 +111,11 @@ def _changes_of(books: Books, rules: TableRules, op: str) -> DataFrame:
     return accepted(checked_changes(books.inbox_files, rules)).where(F.col("op") == op)
 
 
+def _set_by(changes: DataFrame) -> list[str]:
+    """The columns that an update sets. One that the rules drop keeps its stored value."""
+    return [name for name in CHANGED_COLUMNS if name in changes.columns]
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)

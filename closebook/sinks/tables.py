@@ -34,12 +34,9 @@ class AppendTable:
 
     def append(self, load: str, rows: DataFrame) -> None:
         """Store an input. Columns match by name, and those that it lacks are null."""
-        complete = self._empty.unionByName(rows, allowMissingColumns=True)
-        if complete.columns != self._empty.columns:
-            unknown = sorted(set(complete.columns) - set(self._empty.columns))
-            raise ValueError(f"the table has no columns {', '.join(unknown)}")
         (
-            complete.withColumn("load", F.lit(load))
+            _in_shape_of(self._empty, rows)
+            .withColumn("load", F.lit(load))
             .hint("rebalance", self._day_column)
             .write.partitionBy(self._day_column, "load")
             .option("partitionOverwriteMode", "dynamic")
@@ -147,6 +144,7 @@ class VersionedTable:
         base, days = self._newest(), None
         if base.includes(load):
             return
+        rows = _in_shape_of(self._empty, rows)
         if self._day_column and base.folders:
             # Unless the day is part of the key, a key's stored row may lie under another day.
             touched = rows
@@ -194,7 +192,7 @@ class VersionedTable:
     def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         name, day = f"write={base.number + 1}-{uuid.uuid4().hex}", self._day_column
         path = f"{self._folder.path}/data/{name}"
-        rows = rows.select(*self._empty.columns).to(self._empty.schema)
+        rows = _in_shape_of(self._empty, rows)
         if day:
             dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
             dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
@@ -208,6 +206,14 @@ class VersionedTable:
         return [f"{write}/{day}" for day in self._folder.names_in(f"data/{write}")]
 
 
+def _in_shape_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows with an empty table's columns and types; missing ones are null, surplus ones fail."""
+    complete = table.unionByName(rows, allowMissingColumns=True)
+    if unknown := sorted(set(complete.columns) - set(table.columns)):
+        raise ValueError(f"the table has no columns {', '.join(unknown)}")
+    return complete.to(table.schema)
+
+
 def _of_days(folders: list[str], days: Calendar | None) -> list[str]:
     """The folders, named ``...=<day>``, of some days; all of them for ``None``."""
     if days is None:

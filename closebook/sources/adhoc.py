@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -59,14 +60,13 @@ FROM venues LEFT JOIN ledger USING (trade_date, endpoint)
 
 
 def run_sql(books: Books, sql: str, **parameters: Any) -> DataFrame:
-    """Run SQL in which the firm's tables stand under their names.
+    """Run SQL over the firm's tables. Those that it names become temporary views of the session.
 
     ``:name`` markers are bound to ``parameters`` as typed values and never pasted into the text. A
     list, tuple or set becomes an array, to be used as in ``array_contains(:clients, client)``.
     """
-    for table in SCHEMAS:
-        if table in sql.lower():
-            getattr(books, table).createOrReplaceTempView(table)
+    for table in set(SCHEMAS) & set(re.findall(r"\w+", sql.lower())):
+        getattr(books, table).createOrReplaceTempView(table)
     bound = {k: list(v) if isinstance(v, tuple | set) else v for k, v in parameters.items()}
     return books.spark.sql(sql, args=bound)
 

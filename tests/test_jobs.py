@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from closebook.expected_sql import expected_sql
 from closebook.jobs import fill_loads
-from closebook.jobs.bank_loads import BankBalanceStore
+from closebook.jobs.bank_loads import BankBalanceStore, write_updated_balances
 from closebook.jobs.daily_summary import POSITION_FILE, DailySummary, write_position_summaries
 from closebook.jobs.ledger_check import write_ledger_check
 from closebook.jobs.nav_report import write_nav_report, write_strategy_report
 from closebook.jobs.venue_balances import write_venue_balances
 from closebook.period import Period
+from closebook.plans.inbox.bank_changes import CHANGE_RULES
 from closebook.sinks.reports import ReportFolder
 from closebook.sources.books import Books
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
-from tests.made_up import books, inbox, march, table
+from tests.made_up import at, books, inbox, march, table
 from tests.outputs import STOPPED, all_reports, csv_rows, stopped_before_commit
 
 SOME_DAYS = Period((march(3), march(11)))
@@ -195,6 +196,28 @@ def test_no_change_file_is_applied_twice(spark, tmp_path):
     assert_rows(rejected, [("changes/1.csv", 4, "op", "X,3"), ("changes/2.csv", 4, "op", "Y,5")])
 
 
+def test_an_update_leaves_a_dropped_column_alone(spark, tmp_path):
+    row = {"id": 1, "bank_account": "A", "currency": "USD", "trade_date": "20240301"}
+    change = "op,id,bank_account,currency,trade_date,balance\nU,0,A,USD,20240301,5"
+    given = books(
+        spark,
+        bank_balances=table(spark, "bank_balances", row, source="api", api_name="bank"),
+        inbox_files=inbox(spark, {"changes/1.csv": change}),
+    )
+    stored = write_updated_balances(given, str(tmp_path), CHANGE_RULES.drop("source"))
+    assert_rows(stored.select("balance", "source", "api_name"), [(5, "api", "bank")])
+
+
+def test_an_upsert_takes_deliveries_with_fewer_columns(spark, tmp_path):
+    stored = fill_loads.trades_table(spark, str(tmp_path))
+    trade = {"tid": 1, "trade_date": march(1), "insert_time": at(1, "09:00"), "liquidity_flag": "T"}
+    fill_loads.upsert_fills(stored, "live", table(spark, "fills", trade, feed="live"))
+    correction = table(spark, "fills", trade | {"trade_date": march(2)}, feed="backfill")
+    fill_loads.upsert_fills(stored, "backfill", correction.drop("liquidity_flag"))
+    found = stored.read().select("trade_date", "liquidity_flag", "versions")
+    assert_rows(found, [(march(2), None, 2)])
+
+
 def test_the_same_backfill_inserts_nothing_the_second_time(spark, firm, tmp_path):
     stored = fill_loads.fills_table(spark, str(tmp_path))
     stored.append("live", firm.fills.where("feed = 'live'"))

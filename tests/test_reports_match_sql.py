@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,11 @@ def test_only_fitted_and_estimated_reports_lack_sql():
     }
 
 
+def test_the_catalogue_lists_every_report():
+    catalogue = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize(
     "other", [[("a", 1.001)], [("a", None)], [("b", 1.0)], [("a", 1.0), ("a", 1.0)], []]
 )
