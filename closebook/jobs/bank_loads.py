@@ -48,7 +48,8 @@ class BankBalanceStore:
 
         The first run starts from ``books.bank_balances``. ``inserted`` marks the rows added since.
         """
-        pending = change_files(books.inbox_files)
+        # An empty file may still be on its way, so it is not recorded as applied.
+        pending = change_files(books.inbox_files).where("content <> ''")
         balances = books.bank_balances.withColumn("inserted", F.lit(False))
         if self.table.loads():
             pending = drop_listed(pending, self.applied_files(), ["file_name"])

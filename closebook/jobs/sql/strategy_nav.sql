@@ -6,8 +6,8 @@ WITH gross AS (
     FROM loan_interest_accrual JOIN account_config USING (account)
     GROUP BY ALL
 ), nets AS (
-    SELECT report_day, strategy, gross, -coalesce(principal, 0) AS less_principal,
-           -coalesce(interest, 0) AS less_interest, gross + less_principal + less_interest AS net
+    SELECT report_day, strategy, gross, 0 - coalesce(principal, 0) AS less_principal,
+           0 - coalesce(interest, 0) AS less_interest, gross + less_principal + less_interest AS net
     FROM gross LEFT JOIN debts USING (report_day, strategy)
 )
 SELECT n.*, p.net AS previous_net, n.net - p.net AS delta

@@ -14,6 +14,7 @@ from closebook.plans.inbox.curve_points import DEPOSIT, curve_points
 from closebook.sources.books import read_table
 
 DAYS_PER_YEAR = 360.0
+DAYS_PER_MONTH = DAYS_PER_YEAR / 12
 COUPON_MONTHS = 6
 MAX_NEWTON_STEPS = 60
 PRICE_TOLERANCE = 1e-13
@@ -41,7 +42,7 @@ def _on_monthly_grid(curves: DataFrame, months: int) -> DataFrame:
     """Each node yields the months since the node before it, and the last one all that remain."""
 
     def month_reached(node: Column) -> Column:
-        return F.floor(F.rint(node["t"] * DAYS_PER_YEAR) / 30).cast("int")
+        return F.floor(F.rint(node["t"] * DAYS_PER_YEAR) / DAYS_PER_MONTH).cast("int")
 
     node, place, first, last = map(F.col, ("node", "place", "first", "last"))
     reach = F.when(place < F.size("nodes") - 1, month_reached(node))

@@ -26,13 +26,14 @@ CONTRACT_TERMS = ("instrument_type", "expiration_time", "is_linear", "underlying
 def position_entries(snapshots: DataFrame, *carried: str) -> DataFrame:
     """One typed row per snapshot, ``side`` and ``symbol``, with the snapshot's ``carried`` columns.
 
-    Each map is parsed once per side, and Spark skips the maps whose values are not selected.
+    Each map is parsed once, and Spark skips the maps whose values are not selected.
     """
 
     def side_map(suffix: str) -> Column:
         return parse_symbol_map(F.expr(f"if(side = 'long', long_{suffix}, short_{suffix})"))
 
-    sides = snapshots.withColumn("side", F.explode(F.lit(["long", "short"]))).select(
+    marked = snapshots.withColumn("marks", parse_symbol_map("mark_prices"))
+    sides = marked.withColumn("side", F.explode(F.lit(["long", "short"]))).select(
         F.upper("account").alias("account"),
         F.upper("exchange").alias("exchange"),
         *carried,
@@ -40,7 +41,7 @@ def position_entries(snapshots: DataFrame, *carried: str) -> DataFrame:
         side_map("positions").alias("quantities"),
         side_map("positions_notional").alias("notionals"),
         side_map("unrealized_pnls").alias("pnls"),
-        parse_symbol_map("mark_prices").alias("marks"),
+        "marks",
     )
     # An inner explode would make Spark parse the map once more, to filter out the empty ones.
     entries = sides.select("*", F.posexplode_outer("quantities.symbols").alias("place", "symbol"))

@@ -9,7 +9,7 @@ WITH kept AS (
     WHERE b.balance <> 0 AND b.seconds_from_00utc <= 79259
       AND upper(b.currency) NOT LIKE '%SWAP%' AND c.asset_label IS NOT NULL
 ), valued AS (
-    SELECT k.* EXCLUDE (split_rule), k.balance::DOUBLE * coalesce(m.mark, 0) AS notional
+    SELECT k.* EXCLUDE (split_rule), k.balance::DOUBLE * coalesce(m.mark, 0) + 0 AS notional
     FROM kept k LEFT JOIN daily_mark_table m ON m.mark_date = k.date_utc AND m.currency = k.currency
     WHERE NOT (split_rule = 'by_type' AND lower(balance_type) IN ('margin loan', 'unrealized'))
       AND NOT (split_rule = 'no_wallet' AND lower(balance_type) IN ('wallet', 'borrow_token'))

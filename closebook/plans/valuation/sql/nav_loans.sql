@@ -1,7 +1,7 @@
 -- uses: daily_mark_table
 SELECT b.date_utc, c.loan_label AS account, upper(b.currency) AS currency, b.balance_type,
        coalesce(c.source_table, '') AS source, b.as_of_utc, b.balance,
-       b.balance::DOUBLE * coalesce(m.mark, 0) AS notional
+       b.balance::DOUBLE * coalesce(m.mark, 0) + 0 AS notional
 FROM eod_balances b
 JOIN account_config c USING (account)
 LEFT JOIN daily_mark_table m ON m.mark_date = b.date_utc AND m.currency = upper(b.currency)
