@@ -72,6 +72,22 @@ def test_the_asof_join_salts_a_hot_instant(skewed):
     assert largest_task_share(salted) < 0.12
 
 
+def test_salted_rows_are_neither_lost_nor_doubled_when_a_task_runs_again(spark, skewed):
+    quotes = skewed.selectExpr("k", "t AS qt", "1.0 AS v")
+    salted = asof_join(skewed, quotes, ["k"], "t", "qt", "v", rows_per_task=1000)
+    first_time = sorted(salted.collect())
+
+    # Forget the output of one task that fed the last shuffle, as if its executor had died.
+    outputs = spark._jsc.sc().env().mapOutputTracker()
+    shuffles = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(outputs.shuffleStatuses())
+    last = max(shuffles)
+    lost = shuffles[last].mapStatuses()[0]
+    outputs.unregisterMapOutput(last, 0, lost.location())
+
+    assert sorted(salted.collect()) == first_time
+    assert shuffles[last].mapStatuses()[0].mapId() != lost.mapId()
+
+
 def test_sorting_splits_a_run_of_equal_rows(skewed):
     assert largest_task_share(sort_evenly(skewed, "k").checkpoint()) < 0.1
 

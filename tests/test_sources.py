@@ -15,7 +15,7 @@ from closebook.session import new_run_dir, shared_dir
 from closebook.sources import adhoc, catalog
 from closebook.sources.books import Books, table_path
 from closebook.sources.stores import Store
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.made_up import at, books, frame, march, records, table
 
 TRADE_SCHEMA = "TID bigint, BOOKED date, SEEN timestamp_ntz, AMOUNT decimal(31,9), NOTE string"
@@ -127,6 +127,15 @@ def test_validation_rules_are_read_from_a_stored_table(spark):
     assert_rows(conform(lines, rules).select("error"), [(None,), ("code",), ("n",)])
 
 
+def test_tables_laid_out_by_day_read_like_flat_ones(spark, small_dir, tmp_path):
+    flat, laid_out = Books(spark, small_dir), Books(spark, str(tmp_path))
+    flat.eod_balances.write.partitionBy("date_utc").parquet(table_path(tmp_path, "eod_balances"))
+    ticks = flat.price_ticks.selectExpr("*", "date(tick_time) AS day")
+    ticks.write.partitionBy("day").parquet(table_path(tmp_path, "price_ticks"))
+    assert_rows(laid_out.eod_balances, rows_of(flat.eod_balances))
+    assert_rows(laid_out.price_ticks, rows_of(flat.price_ticks))
+
+
 def test_books_know_only_the_firms_tables(spark):
     with pytest.raises(ValueError, match="fils"):
         Books(spark, fils=spark.range(1))
