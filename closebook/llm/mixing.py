@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from closebook.llm.samples import collect_at_most
 from closebook.llm.words import WORD_PATTERN
 from closebook.operators.joins import lookup
+from closebook.operators.reshape import stack
 from closebook.session import materialise
 
 MAX_SOURCES = 100_000
 LANDING_UNITS = 10
 
 _UNIT = ["source", "doc_id"]
-_UNITS_PER_TRIPLE = 32
+# Two constraints can pin two units, so a push on three always leaves a way to move.
+_PUSH = (1.0, 0.01, 0.0001)
 _TOLERANCE = 1e-9
 # In landing, one document too many counts as much as this share of a mean document's words.
 _COUNT_PRIORITY = 0.05
@@ -88,7 +90,7 @@ def balanced_mix(
     census: Census,
     targets: Mapping[str | None, Fraction | float],
     seed: int = 0,
-    block_size: int = 4_096,
+    block_size: int = 1_024,
 ) -> DataFrame:
     """The census rows with ``source_size``, ``target`` and the number of ``copies`` to take.
 
@@ -120,10 +122,7 @@ def balanced_mix(
         pending = flown.where(~is_decided).withColumn("blocks", F.ceil(F.col("blocks") / merged))
         most_blocks = math.ceil(most_blocks / merged) if most_blocks > 1 else 0
 
-    draws = decided[0]
-    for more in decided[1:]:
-        draws = draws.union(more)
-    rows = lookup(census.rows, draws, _UNIT, "inner", nulls_match=True)
+    rows = lookup(census.rows, stack(*decided), _UNIT, "inner", nulls_match=True)
     return lookup(rows, sources, ["source"], "inner", nulls_match=True).select(
         *census.rows.columns,
         "source_size",
@@ -143,22 +142,19 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
 def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Drive all but ``LANDING_UNITS`` chances to 0 or 1, keeping ``totals @ chances`` as it is.
 
-    ``totals`` has two rows, so any three units have a direction that changes neither: the cross
-    product of their rows. A triple moves along it until one unit is decided, forward or back with
-    odds that leave every expectation as it was. Units come largest first, and each step joins
-    pairs of the largest with one of the smallest, so that no large unit is left for landing.
+    Each step projects a push onto the null space of ``totals`` and follows it until one more unit
+    is decided, forward or back with odds that leave every expectation as it was. Units come largest
+    first and the push goes to the first ones, so that no large unit is left for landing.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > LANDING_UNITS:
-        count = math.ceil(len(undecided) / _UNITS_PER_TRIPLE)
-        triples = np.column_stack([undecided[: 2 * count].reshape(count, 2), undecided[-count:]])
-        direction = np.cross(totals[0][triples], totals[1][triples])
-        _fill_in_parallel_rows(direction, totals[1][triples])
-        forward, back = _room(chances[triples], direction), _room(chances[triples], -direction)
-        step = np.where(random.random(count) * (forward + back) < back, forward, -back)
-        moved = chances[triples] + step[:, None] * direction
-        chances[triples] = np.where(abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
-    return abs(chances)
+    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_UNITS:
+        open_chances = chances[undecided]
+        direction = _balanced_push(open_chances, totals[:, undecided])
+        forward, back = _room(open_chances, direction), _room(open_chances, -direction)
+        step = forward if random.random() * (forward + back) < back else -back
+        moved = open_chances + step * direction
+        chances[undecided] = np.where(abs(moved - 0.5) > 0.5 - _TOLERANCE, moved > 0.5, moved)
+    return chances
 
 
 def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -180,7 +176,8 @@ def _source_table(census: Census, targets: Mapping, block_size: int) -> DataFram
         certain, chance = divmod(target / size if size else 0, 1)
         blocks = math.ceil(census.documents[source] / block_size)
         rows.append((source, size, float(target), certain, float(chance), blocks))
-    schema = "source string, source_size long, target double, certain int, chance double, blocks long"
+    schema = """source string, source_size long, target double, certain int, chance double,
+                blocks long"""
     return F.broadcast(census.rows.sparkSession.createDataFrame(rows, schema))
 
 
@@ -196,13 +193,15 @@ def _balance_block(block: pa.Table, seed: int) -> pa.Table:
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
 
-def _fill_in_parallel_rows(direction: np.ndarray, documents: np.ndarray) -> None:
-    """Units of equal size have no cross product, but two of them can simply trade places."""
-    parallel = ~direction.any(axis=1)
-    direction[parallel, 0], direction[parallel, 1] = documents[parallel, 1], -documents[parallel, 0]
+def _balanced_push(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """A push on the first units, which all others make up for as far as they are still free."""
+    freedom = np.sqrt(chances * (1 - chances))
+    push = np.zeros(len(chances))
+    push[: len(_PUSH)] = _PUSH
+    constraints = (totals * freedom).T
+    return freedom * (push - constraints @ np.linalg.lstsq(constraints, push)[0])
 
 
-def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each triple can move before one of its chances reaches 0 or 1."""
-    with np.errstate(divide="ignore"):
-        return (np.where(direction > 0, 1 - chances, chances) / abs(direction)).min(axis=1)
+def _room(chances: np.ndarray, direction: np.ndarray) -> float:
+    """How far the chances can move before the first of them reaches 0 or 1."""
+    return 1 / np.maximum(direction / (1 - chances), -direction / chances).max()
