@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Folder:
     """A location on a Hadoop file system. Names are relative to it."""
@@ -34,6 +36,15 @@ class Folder:
         """One entry of a folder that is not hidden, if it has any."""
         return next(self._entries(name), None)
 
+    def empty_files(self) -> Iterator[str]:
+        """The paths of the files without content at any depth, but for hidden ones."""
+        listing = self._system.listFiles(self._at("."), True)
+        while listing.hasNext():
+            if (entry := listing.next()).getLen() == 0:
+                path = entry.getPath().toString()
+                if not any(part.startswith(_HIDDEN) for part in path[len(self.path) :].split("/")):
+                    yield path
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))
@@ -43,7 +54,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if it exists."""
+        """Create a small file that appears whole or not at all. Fails if it exists.
+
+        Not every file system makes that check atomic, so a folder must have one writer at a time.
+        """
         draft, target = self._at(f"{name}/../_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._system.create(draft, False)
         try:
@@ -56,7 +70,7 @@ class Folder:
     def _entries(self, name: str) -> Iterator[str]:
         listed = self._system.listStatus(self._at(name)) if self.is_folder(name) else ()
         names = (entry.getPath().getName() for entry in listed)
-        return (each for each in names if not each.startswith((".", "_")))
+        return (each for each in names if not each.startswith(_HIDDEN))
 
     def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

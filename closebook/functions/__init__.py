@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def evaluated_once(value: Column) -> Column:
     the filter names it. It stops at a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Unlike ``xxhash64`` alone, it sees which of them is null."""
+    return F.expr(f"xxhash64({', '.join(f'{c}, {c} IS NULL' for c in map(quoted, columns))})")

@@ -6,7 +6,7 @@ row per day of history, however many source rows the key has.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -38,6 +38,11 @@ class Calendar:
         """The days that are also in ``days``; all of them for ``None``."""
         return self if days is None else Calendar(tuple(sorted(set(self.days) & set(days))))
 
+    def in_force_on(self, dates: Iterable[date]) -> Calendar:
+        """The last of the days up to each of some dates."""
+        counts = {bisect_right(self.days, each) for each in dates}
+        return Calendar(tuple(self.days[count - 1] for count in sorted(counts - {0})))
+
     def as_array(self) -> Column:
         """The days as a constant array."""
         return _literal_array(self.days, "date")
@@ -85,9 +90,11 @@ class Calendar:
         """For one of the days, its entry in ``labels``: a text without commas or quotes."""
         return F.get(_literal_array(labels, "string"), self.count_before(day))
 
-    def latest_by(self, day: ColumnOrName, max_days_back: int) -> Column:
-        """The last of the days from ``max_days_back`` before a date through it; null if none."""
+    def latest_by(self, day: ColumnOrName, max_days_back: int | None = None) -> Column:
+        """The last of the days up to a date, and at most ``max_days_back`` before it; else null."""
         latest = F.get(self.as_array(), self.count_before(F.date_add(day, 1)) - 1)
+        if max_days_back is None:
+            return latest
         return F.when(F.datediff(day, latest) <= max_days_back, latest)
 
 

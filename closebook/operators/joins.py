@@ -11,6 +11,10 @@ from closebook.functions import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+MAX_NAMES_IN_FILTER = 1_000
+MAX_BROADCAST_KEYS = 1_000_000
+
+Names = DataFrame | Sequence[str]
 
 
 def lookup(
@@ -56,6 +60,25 @@ def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, listed.select(*keys).distinct(), keys, "left_semi")
 
 
+def keep_named(rows: DataFrame, column: str, names: Names | None) -> DataFrame:
+    """The rows whose ``column`` is in a list or a one-column frame of any length; all for ``None``.
+
+    A short list becomes a filter that reaches the scan, and a long one a join.
+    """
+    if names is None:
+        return rows
+    if not isinstance(names, DataFrame):
+        if len(names) <= MAX_NAMES_IN_FILTER:
+            return rows.where(F.col(column).isin(list(names)))
+        names = rows.sparkSession.createDataFrame([(name,) for name in names], "name string")
+    return keep_listed(rows, names.toDF(column), [column])
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored frame of narrow keys, marked for broadcast if a count shows that they are few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def drop_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``listed``."""
     return lookup(rows, listed.select(*keys).distinct(), keys, "left_anti")

@@ -20,12 +20,12 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 
 def missing_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` to insert because ``table`` lacks their key, repeats included."""
-    return drop_listed(batch, _within_range_of(batch, table, keys[0]), keys)
+    return drop_listed(batch, within_range_of(batch, table, keys[0]), keys)
 
 
 def matching_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``."""
-    return keep_listed(_within_range_of(batch, table, keys[0]), batch, keys)
+    return keep_listed(within_range_of(batch, table, keys[0]), batch, keys)
 
 
 def delete_by_key(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +94,7 @@ def apply_changes(
     ).select(*table.columns)
 
 
-def _within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` from the batch's lowest key through its highest.
 
     The bounds are fetched first, since only literals reach the scan. With ids given out in order, a

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from closebook.functions import ColumnOrName, quoted
 from closebook.functions.amounts import or_zero
 from closebook.functions.text import value_under
-from closebook.operators.picks import top_per_key
+
+_LONGEST_RUN = 10_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -38,18 +39,19 @@ def roll_up(rows: DataFrame, where: Column, amounts: Sequence[str]) -> DataFrame
     return rows.where(~where.eqNullSafe(True)).unionByName(summed)
 
 
-def names_per_day(rows: DataFrame, day: str, names: str) -> dict[date, tuple[str, ...]]:
-    """The sorted distinct elements of an array column on each day, to be used as headings.
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its ``count`` says, in runs so that no count makes a large array."""
+    runs = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-_LONGEST_RUN)))
+    copies = F.explode(F.array_repeat(F.lit(0), F.least("_left", F.lit(_LONGEST_RUN)).cast("int")))
+    repeated = rows.where(F.col(count) > 0).withColumn("_left", runs).withColumn("_copy", copies)
+    return repeated.drop(count, "_left", "_copy")
 
-    Like a pivot, this fails if a day has more than ``spark.sql.pivotMaxValues`` of them.
-    """
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    distinct = rows.select(day, F.explode(names).alias("name")).distinct()
-    found = top_per_key(distinct, [day], ["name"], most + 1, "place").groupBy(day)
-    per_day = dict(found.agg(F.sort_array(F.collect_list("name"))).collect())
-    if any(len(headings) > most for headings in per_day.values()):
-        raise ValueError(f"{names} has over {most} distinct values; see spark.sql.pivotMaxValues")
-    return {each: tuple(headings) for each, headings in sorted(per_day.items())}
+
+def names_per_day(rows: DataFrame, day: str, names: str) -> dict[date, tuple[str, ...]]:
+    """The sorted distinct elements of an array column on each day, to be used as headings."""
+    found = rows.select(day, F.explode(names).alias("name")).groupBy(day)
+    per_day = found.agg(F.sort_array(F.collect_set("name"))).collect()
+    return {each: tuple(headings) for each, headings in sorted(per_day)}
 
 
 def widen(

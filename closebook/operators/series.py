@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import ColumnOrName
-from closebook.functions.times import MICROSECOND, shift
+from closebook.functions.times import MICROSECOND, shift, time_at_micros
 
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -76,3 +77,31 @@ def near_grid(
     if len(candidates) > 1:
         paired = paired.withColumn(to, F.explode(F.array(*candidates)))
     return paired.where(F.col(to) <= shift(time, before))
+
+
+@dataclass(frozen=True)
+class Grid:
+    """All instants at a regular interval."""
+
+    every: timedelta
+
+    def near(self, rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
+        """Pair rows with each ``instant`` from ``before`` which through ``after`` which they lie."""
+        return near_grid(rows, time, self.every, before, after, "instant")
+
+
+@dataclass(frozen=True)
+class Instants:
+    """A few chosen instants, in microseconds since 1970, that can stand in for a grid."""
+
+    micros: tuple[int, ...]
+
+    def near(self, rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
+        """Pair rows like :meth:`Grid.near`. The span of the instants reaches the scan."""
+
+        def within(first: Column, last: Column) -> Column:
+            return F.col(time).between(shift(first, -before), shift(last, after))
+
+        instants = [time_at_micros(F.lit(each)) for each in sorted(self.micros)]
+        served = F.filter(F.array(*instants), lambda instant: within(instant, instant))
+        return rows.where(within(instants[0], instants[-1])).withColumn("instant", F.explode(served))

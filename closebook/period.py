@@ -9,6 +9,7 @@ from datetime import date, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions import ColumnOrName, as_column
 from closebook.functions.times import midnight
 
 DEFAULT_CUT = time(16)
@@ -36,16 +37,17 @@ class Period:
 
     def with_days_before(self, count: int = 1) -> Period:
         """This period plus the days before each day, for steps that compare or fall back."""
-        if self.days is None:
-            return self
-        steps = [timedelta(days=back) for back in range(count + 1)]
-        return Period.of((day - step for day in self.days for step in steps), self.cut)
+        return self._with_offsets(range(-count, 1))
+
+    def widened(self, count: int) -> Period:
+        """This period plus so many days on either side of each day."""
+        return self._with_offsets(range(-count, count + 1))
 
-    def includes(self, date_column: str) -> Column:
+    def includes(self, day: ColumnOrName) -> Column:
         """Whether a date is one of the days."""
         if self.days is None:
             return F.lit(True)
-        return F.col(date_column).isin(*self.days)
+        return as_column(day).isin(*self.days)
 
     def reaches(self, date_column: str) -> Column:
         """Whether a date is no later than the last day, for inputs that are carried forward."""
@@ -66,5 +68,10 @@ class Period:
             return before_end
         return before_end & (instant >= midnight(F.date_sub(first, days_before)))
 
+    def _with_offsets(self, offsets: range) -> Period:
+        if self.days is None:
+            return self
+        return Period.of((day + timedelta(days=n) for day in self.days for n in offsets), self.cut)
+
 
 ALL_DAYS = Period()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+LOCAL_DIR_VARIABLE = "CLOSEBOOK_LOCAL_DIR"
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these: they only make the jobs faster and tidier.
@@ -45,7 +46,8 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session falls back to a temporary folder.
+    A cluster must name one. A single-machine session without it takes the folder in the variable
+    ``CLOSEBOOK_LOCAL_DIR``, or else its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
@@ -53,8 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -74,6 +75,17 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, day: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into Parquet in the shared folder, laid out by ``day`` if given.
+
+    Unlike a checkpoint, the copy has a known size, and readers skip the days they don't need.
+    """
+    spark = frame.sparkSession
+    path = new_run_dir(spark, "staged")
+    (frame.hint("rebalance", day).write.partitionBy(day) if day else frame.write).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     inherit_job_group = inheritable_thread_target(spark)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from closebook.files import Folder
-from closebook.sources.schemas import SCHEMAS
+from closebook.period import Period
+from closebook.sources.schemas import SCHEMAS, TIME_COLUMNS
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
@@ -76,6 +77,7 @@ class Books:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.data_dir = data_dir
+        self._given = set(tables)
         vars(self).update(tables)
 
     def __getattr__(self, table: str) -> DataFrame:
@@ -84,6 +86,18 @@ class Books:
         setattr(self, table, read_table(self.spark, self.data_dir, table))
         return getattr(self, table)
 
+    def is_stored(self, table: str) -> bool:
+        """Whether a table is read from the data folder."""
+        return self.data_dir is not None and table not in self._given
+
+    def during(self, period: Period, table: str) -> DataFrame:
+        """A table without the rows that its scan can skip for a period; all of an undated one."""
+        rows, column = getattr(self, table), TIME_COLUMNS.get(table)
+        if column is None:
+            return rows
+        is_date = dict(rows.dtypes)[column] == "date"
+        return rows.where(period.includes(column) if is_date else period.spans(column))
+
 
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:
     """Undo what a layout by day does to the columns: it moves one to the end, or adds one."""

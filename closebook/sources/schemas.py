@@ -74,3 +74,35 @@ SCHEMAS = {
         kind string, name string, target string, amount double, start_date date, end_date date
     """,
 }
+
+# The column that says which day a row belongs to, for the tables that grow day by day.
+TIME_COLUMNS = {
+    "fills": "trade_date",
+    "trading_eod": "trade_date",
+    "eod_balances": "date_utc",
+    "balance_feeds": "as_of",
+    "position_snapshots": "snapshot_time",
+    "price_ticks": "tick_time",
+    "daily_marks": "mark_date",
+}
+
+# What should identify a row. The sources don't enforce it, so no report relies on it.
+PRIMARY_KEYS = {
+    "fills": ("feed", "tid"),
+    "trading_eod": (
+        "trade_date",
+        "trader",
+        "client",
+        "endpoint",
+        "account",
+        "symbol",
+        "product",
+        "entry_type",
+    ),
+    "eod_balances": ("date_utc", "account", "currency", "balance_type"),
+    "balance_feeds": ("account", "endpoint", "shape", "currency", "sub_key", "as_of"),
+    "position_snapshots": ("account", "snapshot_time"),
+    "price_ticks": ("feed", "endpoint", "symbol", "tick_time"),
+    "bank_balances": ("id",),
+    "instruments": ("id",),
+}

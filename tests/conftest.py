@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from closebook import cli
+from closebook.queries import all_queries
 from closebook.session import build_session
-from tests.made_up import write_odd_copy
+from tests.made_up import data_folder, write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,16 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """Run a report by name on a data folder that holds just the given rows."""
+
+    def on_rows(name, **tables):
+        return all_queries()[name](spark, data_folder(tmp_path_factory.mktemp("rows"), **tables))
+
+    return on_rows
+
+
 @pytest.fixture
 def run(spark, small_dir, tmp_path, monkeypatch, capsys):
     """Run a command line in the tests' session and return what it printed."""

@@ -7,10 +7,13 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from closebook.sources.books import Books, table_path
 from closebook.sources.schemas import SCHEMAS
@@ -43,9 +46,9 @@ def at(day: int, clock: str) -> datetime:
     return datetime.fromisoformat(f"{march(day)} {clock}")
 
 
-def records(columns: str, *rows: tuple) -> list[dict]:
-    """Rows as dicts by the space-separated ``columns``; a short row leaves the rest unset."""
-    return [dict(zip(columns.split(), row)) for row in rows]
+def records(columns: str, *rows: tuple, **common: object) -> list[dict]:
+    """Rows as dicts by the space-separated ``columns``; the rest is ``common`` or unset."""
+    return [common | dict(zip(columns.split(), row)) for row in rows]
 
 
 def frame(spark: SparkSession, schema: str, *rows: dict | tuple) -> DataFrame:
@@ -76,6 +79,17 @@ def inbox(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return frame(spark, SCHEMAS["inbox_files"], *rows)
 
 
+def data_folder(path: Path, **tables: list[dict]) -> str:
+    """A data folder with the given rows; all other tables are empty."""
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        rows = tables.pop(name, [])
+        assert all(set(row) <= set(schema.names) for row in rows)
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(path, name))
+    assert not tables
+    return str(path)
+
+
 def write_odd_copy(source_dir: str, target_dir: Path) -> None:
     """Copy a data folder in shuffled order, with repeats and nulls wherever they are allowed."""
     random = np.random.default_rng(7)

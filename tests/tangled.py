@@ -74,7 +74,7 @@ def write_tangled_firm(sample_dir: str, target_dir: Path, seed: int = 0) -> None
         last_fill_price=PRICES,
         fill_time=chicago,
         trade_date=DAYS[1:],
-        insert_time=chicago[:3],
+        insert_time=[*chicago[:3], datetime(2024, 3, 10), datetime(2024, 3, 12, 23, 59)],
         liquidity_flag=["T"],
     )
     write(

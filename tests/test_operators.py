@@ -227,8 +227,12 @@ def test_widening_keeps_clashing_names_apart(spark, configure):
     assert_rows(wide, [(march(1), 0.0, 1.0, 0.0, 2.0), (march(1), 3.0, 0.0, 4.0, 0.0)])
 
     configure({"spark.sql.pivotMaxValues": "3"})
-    with pytest.raises(ValueError, match="over 3 distinct"):
-        reshape.names_per_day(long, "d", "names")
+    assert reshape.names_per_day(long, "d", "names") == found
+
+
+def test_rows_are_repeated_by_their_count(spark):
+    rows = frame(spark, "k int, n bigint", (1, 0), (2, 1), (3, 20_001), (4, None))
+    assert_rows(reshape.repeat_rows(rows, "n").groupBy("k").count(), [(2, 1), (3, 20_001)])
 
 
 def test_rolling_up_leaves_other_rows_alone(readings):
