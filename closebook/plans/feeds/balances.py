@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import time, timedelta
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +12,14 @@ from pyspark.sql import functions as F
 from closebook.functions import ColumnOrName, evaluated_once
 from closebook.functions.times import at_time, day_end, day_of, from_utc, shift
 from closebook.operators.days import Calendar, carry_forward
-from closebook.operators.picks import keep_latest, last_per_key
+from closebook.operators.picks import last_per_key
 from closebook.operators.reshape import stack
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.feeds.layouts import (
     READING_KEY,
     FeedLayout,
     configured_layouts,
-    feed_readings,
+    has_layout,
     reading_parts,
 )
 from closebook.sources.books import read_table
@@ -66,7 +64,8 @@ def balances_at(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFra
     """The latest reading of every balance within each day's span; a silent account has none.
 
     Null and zero balances are dropped last, so that an older reading never stands in for an
-    emptied balance. Of two readings at one instant the larger wins.
+    emptied balance. Of two readings at one instant the larger wins. The feeds are scanned twice:
+    near the days for most layouts, and over the whole history for those that never go stale.
     """
     days = Period(calendar.days or None)
     polls = feeds.where(days.spans("as_of", None, 1)).withColumn(
@@ -77,25 +76,23 @@ def balances_at(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFra
         & (F.col("as_of") >= span.opens("report_day"))
         & calendar.contains("report_day")
     )
-    key, newest = ["report_day", *READING_KEY], ["as_of", "balance"]
-
-    def candidates(alike: list[FeedLayout]) -> DataFrame:
-        """The readings that may stand for each day, of layouts that are all handled alike."""
-        layout = alike[0]
-        read = feed_readings if layout.summed else reading_parts
-        rows = read(polls if layout.never_stale else in_span, alike)
-        rows = rows.select(*key, "balance", "as_of")
-        if layout.never_stale:
-            daily = last_per_key(rows, key, newest).withColumnRenamed("report_day", "polled_for")
-            rows = carry_forward(daily, READING_KEY, "polled_for", calendar).drop("polled_for")
-        if layout.whole_snapshot:
-            rows = keep_latest(last_per_key(rows, key, newest), ["report_day", "account"], "as_of")
-        return rows
-
-    handling = attrgetter("summed", "whole_snapshot", "never_stale")
-    layouts = sorted(configured_layouts(feeds.sparkSession), key=handling)
-    groups = [list(alike) for _, alike in groupby(layouts, handling)]
-    return last_per_key(stack(*map(candidates, groups)), key, newest).where(F.col("balance") != 0)
+    layouts = configured_layouts(feeds.sparkSession)
+    fresh = _last_readings(in_span, [layout for layout in layouts if not layout.never_stale])
+    lasting = _last_readings(polls, [layout for layout in layouts if layout.never_stale])
+    lasting = lasting.withColumnRenamed("report_day", "polled_for")
+    carried = carry_forward(lasting, READING_KEY, "polled_for", calendar).drop("polled_for")
+
+    # An account's window holds its readings of one day, already reduced to the last of each.
+    as_of, is_whole = F.col("as_of"), F.col("whole_snapshot")
+    last_snapshot = F.max(F.when(is_whole, as_of)).over(Window.partitionBy("report_day", "account"))
+    return (
+        stack(fresh, carried)
+        .withColumn("is_current", ~is_whole | (as_of == last_snapshot))
+        .where("is_current")
+        .select("report_day", *READING_KEY, "balance", "as_of")
+        .transform(last_per_key, ["report_day", *READING_KEY], ["as_of", "balance"])
+        .where(F.col("balance") != 0)
+    )
 
 
 def silent_feeds(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFrame:
@@ -120,6 +117,21 @@ def silent_feeds(feeds: DataFrame, calendar: Calendar, span: PollSpan) -> DataFr
     )
 
 
+def _last_readings(polls: DataFrame, layouts: Sequence[FeedLayout]) -> DataFrame:
+    """Each balance's last reading per report day; for summed layouts, the sum of each instant."""
+    summed_at = F.when(has_layout(layouts, lambda layout: layout.summed), F.col("as_of"))
+    whole_snapshot = has_layout(layouts, lambda layout: layout.whole_snapshot)
+    key, last = ["report_day", *READING_KEY, "whole_snapshot"], F.max(F.struct("as_of", "balance"))
+    parts = F.sum(F.when(F.col("summed_at").isNotNull(), F.col("balance")))
+    return (
+        reading_parts(polls, layouts)
+        .withColumns({"summed_at": summed_at, "whole_snapshot": whole_snapshot})
+        .groupBy(*key, "summed_at")
+        .agg(F.coalesce(parts, last["balance"]).alias("balance"), last["as_of"].alias("as_of"))
+        .drop("summed_at")
+    )
+
+
 def stale_balance_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue accounts that drop out of each day's balances because their feed was silent."""
     feeds = read_table(spark, data_dir, "balance_feeds")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import or_zero
+from closebook.functions.times import compact_day_text, previous_business_day
 from closebook.operators.joins import lookup
+from closebook.plans.inbox.statements import OK, broker_statements
 from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import book_entries, roll_up_vault
 from closebook.plans.valuation.marks import with_mark
@@ -36,6 +38,28 @@ def older_cash(holdings: Holdings) -> DataFrame:
     return banks.distinct().unionByName(brokers).where(F.col("rollback_days") > 0)
 
 
+def overdue_statements(holdings: Holdings) -> DataFrame:
+    """The broker statements to chase on each report day, with the name that each file should have.
+
+    An account owes one for the business day before, once it has sent any. ``status`` is ``missing``,
+    or why the file that came is unusable.
+    """
+    statements = broker_statements(holdings.books.inbox_files).where("account IS NOT NULL")
+    first_due = F.date_add(F.min("statement_date"), 1).alias("first_due")
+    file_name = F.concat("account", F.lit("_"), compact_day_text("statement_date"), F.lit(".CSV"))
+    due = (
+        statements.groupBy("account")
+        .agg(first_due)
+        .withColumn("report_day", holdings.calendar.each_day_in("first_due"))
+        .withColumn("statement_date", previous_business_day("report_day"))
+        .where(F.date_add("statement_date", 1) >= F.col("first_due"))
+        .select("report_day", "account", "statement_date", file_name.alias("expected_file"))
+    )
+    received = statements.select("account", "statement_date", "status")
+    found = lookup(due, received, ["account", "statement_date"]).fillna({"status": "missing"})
+    return found.where(F.col("status") != OK)
+
+
 def set_up_gaps(books: Books) -> DataFrame:
     """Accounts whose money is lost on the way to the statement, and at which step.
 
@@ -86,6 +110,11 @@ def older_cash_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return older_cash(Holdings(Books(spark, data_dir)))
 
 
+def overdue_broker_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every report day, the brokers' statements that are due but missing or unusable."""
+    return overdue_statements(Holdings(Books(spark, data_dir)))
+
+
 def unconfigured_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that are in no book, have no type or have no line in the statement."""
     return set_up_gaps(Books(spark, data_dir))

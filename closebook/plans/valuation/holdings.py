@@ -11,7 +11,7 @@ from closebook.operators.days import Calendar
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.valuation import cash, ledger
 from closebook.plans.valuation.marks import mark_table, value_at_marks
-from closebook.session import materialise, run_together
+from closebook.session import materialise, run_together, stage
 from closebook.sources.books import Books
 
 
@@ -68,14 +68,16 @@ class Holdings:
         )
 
     def computed(self) -> Holdings:
-        """These holdings with books and cash computed once, for jobs that write many reports."""
-        stored = Holdings(self.books, self.period)
-        stored.calendar, stored.marks = self.calendar, self.marks
+        """These holdings with marks, books and cash computed once, for jobs with many reports."""
+        spark, stored = self.books.spark, Holdings(self.books, self.period)
+        stored.calendar, stored.marks = run_together(
+            spark, lambda: self.calendar, lambda: stage(self.marks)
+        )
         stored.entries, stored.bank_cash, stored.broker_cash = run_together(
-            self.books.spark,
-            lambda: materialise(self.entries),
-            lambda: materialise(self.bank_cash),
-            lambda: materialise(self.broker_cash),
+            spark,
+            lambda: materialise(stored.entries),
+            lambda: materialise(stored.bank_cash),
+            lambda: materialise(stored.broker_cash),
         )
         stored.entries_to_sum = stored.entries
         return stored

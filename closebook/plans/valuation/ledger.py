@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from closebook.period import ALL_DAYS, Period
 from closebook.plans.valuation.marks import mark_table, value_at_marks
 from closebook.sources.books import Books, rules_of
 
-ASSET, LOAN = "asset", "loan"
+# The two books, and the ledger itself as a third that takes every row.
+ASSET, LOAN, LEDGER = "asset", "loan", "ledger"
 
 # The label that all custody wallets are reported under.
 VAULT = "VAULT"
@@ -60,37 +63,31 @@ def nonzero_balances(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     return replace_aliases(both, "common_currency", aliases)
 
 
-def whole_ledger(books: Books, period: Period = ALL_DAYS) -> DataFrame:
-    """Every non-zero balance under its raw account, with the labels it could be reported under."""
-    return _with_set_up(books, period).select(
-        "date_utc",
-        "account",
-        F.col("common_currency").alias("currency"),
-        or_blank("balance_type").alias("balance_type"),
-        "source",
-        "as_of_utc",
-        "balance",
-        "asset_label",
-        "loan_label",
-    )
-
-
-def book_entries(books: Books, period: Period = ALL_DAYS, only: str | None = None) -> DataFrame:
+def book_entries(
+    books: Books,
+    period: Period = ALL_DAYS,
+    of: Sequence[str] = (ASSET, LOAN),
+    label_ledger: bool = False,
+) -> DataFrame:
     """The ledger rows that each ``book`` takes, under their reported names, from a single scan.
 
     A margin account holds assets and debts side by side, so its ``split_rule`` says which rows go
-    to which book. Currency aliases apply to assets only.
+    to which book. Currency aliases don't apply to loans. The ledger keeps its raw accounts, unless
+    ``label_ledger`` gives each row the label that its sign suggests.
     """
-    book = F.lit(only) if only else F.explode(F.lit([ASSET, LOAN]))
-    is_asset = f"book = '{ASSET}'"
+    book = F.lit(of[0]) if len(of) == 1 else F.explode(F.lit(list(of)))
+    taken = f"currency NOT LIKE '%SWAP%' AND if(book = '{ASSET}', {_IS_ASSET}, {_IS_LOAN})"
+    by_sign = "if(balance > 0 OR lower(balance_type) = 'unrealized', asset_label, loan_label)"
+    in_ledger = f"coalesce({by_sign}, account)" if label_ledger else "account"
+    labels = f"WHEN '{ASSET}' THEN asset_label WHEN '{LOAN}' THEN loan_label ELSE {in_ledger}"
     return (
         _with_set_up(books, period)
         .withColumn("book", book)
-        .where(f"currency NOT LIKE '%SWAP%' AND if({is_asset}, {_IS_ASSET}, {_IS_LOAN})")
+        .where(f"book = '{LEDGER}' OR {taken}")
         .selectExpr(
             "date_utc",
-            f"if({is_asset}, asset_label, loan_label) AS account",
-            f"if({is_asset}, common_currency, currency) AS currency",
+            f"CASE book {labels} END AS account",
+            f"if(book = '{LOAN}', currency, common_currency) AS currency",
             "coalesce(balance_type, '') AS balance_type",
             "source",
             "as_of_utc",
@@ -147,21 +144,21 @@ def _with_set_up(books: Books, period: Period) -> DataFrame:
 def nav_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset book of every day in USD, with the custody wallets rolled together."""
     books = Books(spark, data_dir)
-    assets = roll_up_vault(book_entries(books, only=ASSET))
+    assets = roll_up_vault(book_entries(books, of=[ASSET]))
     return value_at_marks(assets, mark_table(books), "date_utc").select(*ENTRY_COLUMNS)
 
 
 def nav_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book of every day in USD."""
     books = Books(spark, data_dir)
-    loans = book_entries(books, only=LOAN)
+    loans = book_entries(books, of=[LOAN])
     return value_at_marks(loans, mark_table(books), "date_utc").select(*ENTRY_COLUMNS)
 
 
 def ops_eod_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger in USD, without the books' exclusions, with each row's endpoint."""
     books = Books(spark, data_dir)
-    valued = value_at_marks(whole_ledger(books), mark_table(books), "date_utc")
+    valued = value_at_marks(book_entries(books, of=[LEDGER]), mark_table(books), "date_utc")
     return valued.select(*ENTRY_COLUMNS, endpoint_of("account").alias("endpoint"))
 
 

@@ -23,7 +23,8 @@ def mark_table(books: Books, period: Period = ALL_DAYS) -> DataFrame:
         "source = 'desk' OR (source = 'aggregator' AND name IS NOT NULL)"
     )
     denied = rules_of(books.report_rules, "denied_name")
-    aliases = rules_of(books.report_rules, "mark_alias", "target").toDF("alias", "coin")
+    aliases = rules_of(books.report_rules, "mark_alias", "target")
+    aliases = aliases.selectExpr("upper(name) AS alias", "upper(target) AS coin")
     candidates = (
         broadcast_lookup(closes, denied, ["name"], "left_anti", F.expr("source = 'aggregator'"))
         .withColumn("coin", F.upper("symbol"))

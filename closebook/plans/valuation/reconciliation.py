@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from closebook.functions.accounts import endpoint_of, is_unrealized
 from closebook.functions.amounts import add_money, stable_total, total
 from closebook.functions.text import or_blank
-from closebook.operators.joins import flag_listed, keep_listed
-from closebook.operators.reshape import roll_up, stack
+from closebook.operators.joins import keep_listed
+from closebook.operators.reshape import repeat_rows, stack
 from closebook.plans.feeds.balances import UTC_MIDNIGHT, balances_at
 from closebook.plans.valuation.balances import CASH_ACCOUNTS, cash_entries, with_account_map
 from closebook.plans.valuation.cash import bank_rows
 from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import (
+    ASSET,
     ENTRY_COLUMNS,
     ENTRY_KEY,
+    LEDGER,
+    LOAN,
     VAULT,
     book_entries,
-    roll_up_vault,
-    whole_ledger,
 )
 from closebook.plans.valuation.marks import value_at_marks
 from closebook.sources.books import Books
@@ -30,7 +31,7 @@ from closebook.sources.books import Books
 INCLUDED, IGNORED = "included", "ignored"
 MATCH_WITHIN = Decimal("0.000001")
 
-_COMPARED = (*ENTRY_KEY, "balance")
+_SIDES = (LEDGER, ASSET, LOAN)
 
 
 def classify_ledger(holdings: Holdings) -> DataFrame:
@@ -39,10 +40,8 @@ def classify_ledger(holdings: Holdings) -> DataFrame:
     A row is included if either book holds an equal one. Rows are compared by their exact balance
     and not by notional, so floating point cannot cause a break.
     """
-    ledger, reported = _both_sides(holdings)
-    matched = flag_listed(ledger, reported, _COMPARED, "found", nulls_match=True)
-    status = F.when(F.col("found"), INCLUDED).otherwise(IGNORED)
-    valued = value_at_marks(matched, holdings.marks, "date_utc")
+    status = F.when(F.col(ASSET) + F.col(LOAN) > 0, INCLUDED).otherwise(IGNORED)
+    valued = repeat_rows(_counted_on_all_sides(holdings), LEDGER)
     return valued.select(*ENTRY_COLUMNS, status.alias("status"))
 
 
@@ -52,10 +51,8 @@ def unmatched_entries(holdings: Holdings) -> DataFrame:
     They show where the books' rules and the ledger's disagree, such as a loan in an aliased
     currency or a debt that both books took.
     """
-    ledger, reported = _both_sides(holdings)
-    matched = flag_listed(reported, ledger, _COMPARED, "found", nulls_match=True)
-    valued = value_at_marks(matched.where("NOT found"), holdings.marks, "date_utc")
-    return valued.select(*ENTRY_COLUMNS, "book")
+    unmatched = _counted_on_all_sides(holdings).where(F.col(LEDGER) == 0)
+    return repeat_rows(unmatched.unpivot(ENTRY_COLUMNS, [ASSET, LOAN], "book", "rows"), "rows")
 
 
 def status_totals(classified: DataFrame) -> DataFrame:
@@ -79,20 +76,19 @@ def view_buckets(holdings: Holdings) -> DataFrame:
     cashless = ("ledger", "recomputed", "feeds")
     mapped, derived = F.col("endpoint"), endpoint_of("account")
 
-    entries = with_account_map(holdings.entries, books.account_config)
     cash = with_account_map(cash_entries(holdings), books.account_config)
-    ledger = whole_ledger(books, holdings.period)
+    booked = with_account_map(_summed_by_sign(holdings), books.account_config)
+    booked = _in_views(booked, "date_utc", "book", ledger=derived, report=mapped, recomputed=derived)
     feeds = balances_at(books.balance_feeds, calendar, UTC_MIDNIGHT)
     banks = bank_rows(books.bank_balances).where(calendar.contains("balance_date"))
 
     unpriced = stack(
-        _in_views(ledger, "date_utc", ledger=derived),
+        booked.where((F.col("book") == LEDGER) == (F.col("view_name") == "ledger")),
         _in_views(feeds, "report_day", feeds=mapped),
         _in_views(banks, "balance_date", **dict.fromkeys(cashless, F.lit(CASH_ACCOUNTS["bank"]))),
     )
     rows = stack(
         value_at_marks(unpriced, marks, "report_day"),
-        _in_views(entries, "date_utc", report=mapped, recomputed=derived),
         _in_views(cash, "date_utc", **dict.fromkeys(("report", *cashless), mapped)).where(
             (F.col("view_name") == "report") | (F.col("account") == CASH_ACCOUNTS["broker"])
         ),
@@ -151,25 +147,55 @@ def feed_breaks(holdings: Holdings) -> DataFrame:
     )
 
 
-def _both_sides(holdings: Holdings) -> tuple[DataFrame, DataFrame]:
-    """The ledger, renamed by the sign of each balance and rolled up, and the books; unpriced."""
-    books, period = holdings.books, holdings.period
-    is_asset = (F.col("balance") > 0) | is_unrealized()
-    label = F.when(is_asset, F.col("asset_label")).otherwise(F.col("loan_label"))
-    ledger = whole_ledger(books, period).withColumn("account", F.coalesce(label, "account"))
-    ledger = roll_up(ledger.select(*_COMPARED), F.col("account") == VAULT, ["balance"])
-    return ledger, roll_up_vault(book_entries(books, period))
+def _counted_on_all_sides(holdings: Holdings) -> DataFrame:
+    """Each distinct entry, valued, with how often the ledger and either book hold it; one scan.
+
+    The custody wallets are first summed into one entry, in the ledger and among the assets.
+    """
+    book, balance = F.col("book"), F.col("balance")
+    rolled = (F.col("account") == VAULT) & (book != LOAN)
+    is_rolled = F.col("rolled_book").isNotNull()
+    return (
+        book_entries(holdings.books, holdings.period, _SIDES, label_ledger=True)
+        .withColumns({"rolled_book": F.when(rolled, book), "single": F.when(~rolled, balance)})
+        .groupBy(*ENTRY_KEY, "rolled_book", "single")
+        .agg(
+            F.sum(F.when(rolled, balance)).alias("summed"),
+            *(F.count_if(book == side).alias(side) for side in _SIDES),
+        )
+        .groupBy(*ENTRY_KEY, F.coalesce("single", "summed").alias("balance"))
+        .agg(*(F.sum(_once_if(is_rolled, side)).alias(side) for side in _SIDES))
+        .transform(value_at_marks, holdings.marks, "date_utc")
+    )
+
+
+def _once_if(condition: Column, count: str) -> Column:
+    return F.least(count, F.when(condition, 1))
+
+
+def _summed_by_sign(holdings: Holdings) -> DataFrame:
+    """The ledger and both books from one scan, summed as far as leaves each row in its bucket.
+
+    The custody wallets' assets are netted first, as the report lists them.
+    """
+    netted = (F.col("account") == VAULT) & (F.col("book") == ASSET)
+    apart = [F.when(netted, F.struct("source", "as_of_utc")), F.when(~netted, F.col("balance") > 0)]
+    return (
+        book_entries(holdings.books, holdings.period, _SIDES)
+        .groupBy("date_utc", "book", "account", "currency", "balance_type", *apart)
+        .agg(F.sum("balance").alias("balance"))
+    )
 
 
-def _in_views(rows: DataFrame, day: str, **endpoints: Column) -> DataFrame:
+def _in_views(rows: DataFrame, day: str, *carried: str, **endpoints: Column) -> DataFrame:
     """Repeat rows for some views, each with its own idea of the endpoint."""
     views = [
         F.struct(F.lit(view).alias("view_name"), endpoint.alias("endpoint"))
         for view, endpoint in endpoints.items()
     ]
     amounts = ["notional"] if "notional" in rows.columns else ["currency", "balance"]
-    day_column = F.col(day).alias("report_day")
-    return rows.select(day_column, F.inline(F.array(*views)), "account", "balance_type", *amounts)
+    kept = [F.col(day).alias("report_day"), "account", "balance_type", *amounts, *carried]
+    return rows.select(F.inline(F.array(*views)), *kept)
 
 
 def reconciliation_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from closebook.plans.valuation.strategies import (
     strategy_accounts,
     strategy_values,
 )
+from closebook.session import materialise
 from closebook.sources.books import Books
 
 TOTAL = "total"
@@ -42,7 +43,7 @@ def nav_statement(holdings: Holdings) -> DataFrame:
     and all totals, and nothing is computed twice.
     """
     day = holdings.calendar.to_frame(holdings.books.spark)
-    accounts = account_values(holdings)
+    accounts = materialise(account_values(holdings))
     amounts = stack(
         accounts.where(F.col("nav_section").isin(*ACCOUNT_SECTIONS)).selectExpr(
             "report_day", "nav_section AS section", "account AS label", "line_no", "value"

@@ -18,8 +18,11 @@ from closebook.plans.feeds.balances import PollSpan, balances_at
 from closebook.plans.positions.futures import daily_trading
 from closebook.plans.positions.snapshots import net_open_positions
 from closebook.plans.trading.clients import reportable_positions
+from closebook.plans.valuation import reconciliation
+from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.ledger import book_entries
 from closebook.plans.valuation.marks import mark_table
+from closebook.session import stage
 from closebook.sources.books import Books
 from tests.compare import plan_of
 from tests.made_up import march
@@ -147,3 +150,31 @@ def test_the_days_asked_for_reach_every_scan(spark, small_dir, configure, plan,
     for table, pushed in tables.items():
         scans = [line for line in lines if f"/{table}.parquet" in line]
         assert scans and all(pushed in scan for scan in scans)
+
+
+def scans_of(table, rows):
+    return [line for line in plan_of(rows).splitlines() if f"/{table}.parquet" in line]
+
+
+@pytest.mark.parametrize(
+    "plan, feed_scans",
+    [
+        (reconciliation.classify_ledger, 0),
+        (reconciliation.unmatched_entries, 0),
+        (reconciliation.view_buckets, 2),
+        (reconciliation.feed_breaks, 2),
+    ],
+)
+def test_reconciling_reads_the_ledger_once_and_the_polls_twice(
+    spark, small_dir, configure, plan, feed_scans
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = plan(Holdings(Books(spark, small_dir)))
+    assert len(scans_of("eod_balances", rows)) == 1
+    assert sum("amount" in scan for scan in scans_of("balance_feeds", rows)) == feed_scans
+
+
+def test_a_result_staged_by_day_is_read_by_day(spark, small_dir):
+    staged = stage(Books(spark, small_dir).trading_eod, "trade_date")
+    plan = plan_of(staged.where(Period((march(3), march(4))).includes("trade_date")))
+    assert re.search(r"PartitionFilters: \[trade_date#\d+ IN", plan)
