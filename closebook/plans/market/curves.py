@@ -17,7 +17,7 @@ DAYS_PER_YEAR = 360.0
 DAYS_PER_MONTH = DAYS_PER_YEAR / 12
 COUPON_MONTHS = 6
 MAX_NEWTON_STEPS = 60
-PRICE_TOLERANCE = 1e-13
+PRICE_TOLERANCE = 1e-11
 
 _NODES = "array<struct<t: double, z: double, slope: double>>"
 
@@ -26,7 +26,8 @@ def zero_curves(points: DataFrame, months: int = 360) -> DataFrame:
     """The annually compounded ``zero_rate`` of each curve at every ``tenor_month`` from 0.
 
     Points are taken in order of maturity, and each adds the node at which it is worth exactly par.
-    A curve with a point that no rate can price gives no rows.
+    A curve with a point that no rate can price gives no rows. If a rate exists but is not found,
+    the job fails.
     """
     maturity = _years(F.col("maturity_date"))
     by_maturity = F.sort_array(F.collect_list(F.struct("t", "flows")))
@@ -101,6 +102,7 @@ def _add_node(nodes: Column, point: Column) -> Column:
 
     Flows up to the last node have a known value. The log discount factor of a later flow is linear
     in the new node's ``z``. So the point's value less par is a sum of ``scale * exp(-weight * z)``.
+    In order of weight its terms change sign at most once, so it has a root exactly if they do.
     """
     last = F.try_element_at(nodes, F.lit(-1))
     known_until = F.coalesce(last["t"], F.lit(0.0))
@@ -123,11 +125,18 @@ def _add_node(nodes: Column, point: Column) -> Column:
     open_flows = F.filter(point["flows"], lambda flow: flow["t"] > known_until)
     terms = F.array_append(F.transform(open_flows, open_term), _term(known_less_par, F.lit(0.0)))
     guess = F.coalesce(last["z"], F.lit(0.0))
+
+    def result(search: Column) -> Column:
+        scales = search["terms"]["scale"]
+        has_root = (F.array_min(scales) < 0) & (F.array_max(scales) > 0) & nodes.isNotNull()
+        failure = F.format_string("the zero rate at %.4f years did not converge", point["t"])
+        return F.when(search["solved"], extended(search["z"])).when(has_root, F.raise_error(failure))
+
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(MAX_NEWTON_STEPS)),
         F.struct(terms.alias("terms"), guess.alias("z"), F.lit(False).alias("solved")),
         lambda search, _: F.when(search["solved"], search).otherwise(_newton_step(search)),
-        lambda search: F.when(search["solved"], extended(search["z"])),
+        result,
     )
 
 

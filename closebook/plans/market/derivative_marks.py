@@ -1,4 +1,7 @@
-"""Hourly marks of listed futures and of the venues' derivatives."""
+"""Marks of listed futures and of the venues' derivatives: hourly, or at any instants.
+
+Ticks without a price are ignored, and of two prices at one instant the higher wins.
+"""
 
 from __future__ import annotations
 
@@ -9,73 +12,141 @@ from pyspark.sql import functions as F
 
 from closebook.functions import evaluated_once
 from closebook.functions.instruments import is_derivative
-from closebook.functions.times import at_time, day_of, from_utc, to_utc
+from closebook.functions.times import MICROSECOND, at_time, day_of, from_utc, shift, to_utc
+from closebook.operators.asof import asof_join
+from closebook.operators.joins import flag_listed, lookup
 from closebook.operators.picks import first_per_key, last_per_key
-from closebook.operators.series import HOUR, near_grid
-from closebook.plans.trading.instruments import with_definition
+from closebook.operators.series import HOUR, Grid, Instants
+from closebook.plans.trading.instruments import LISTING_KEY, with_definition
+from closebook.session import materialise
 from closebook.sources.books import Books, read_table
 
-# The Chicago times between which the exchange publishes a day's settlement prices.
+FUTURES_ENDPOINT = "MERF"
+HOURLY = Grid(HOUR)
+
+# The Chicago times between which the exchange publishes a day's settlement prices, and how near
+# to the first of them an instant must be to take those prices.
 SETTLEMENT_OPENS, SETTLEMENT_CLOSES = time(16), time(23)
+SETTLEMENT_REACH = timedelta(minutes=5)
 
-# How long before and after an hour a tick may lie and still be that hour's mark.
+# How long before and after an instant a tick may lie and still be its mark.
 FUTURES_REACH = (timedelta(minutes=65), timedelta(minutes=10))
 VENUE_REACH = (timedelta(minutes=6), timedelta(minutes=2))
 
 
-def hourly_futures_marks(price_ticks: DataFrame) -> DataFrame:
-    """The price of each listed future at every full UTC hour.
+def futures_marks_at(price_ticks: DataFrame, instants: Grid | Instants = HOURLY) -> DataFrame:
+    """The price of each listed future at each UTC ``mark_time``.
 
-    At the 16:00 Chicago cut that is the day's first settlement price, and a future without one is
-    unpriced. At other hours, or if nothing settled at all, it is the latest traded price near the
-    hour. Of two prices at one instant the higher wins.
+    Around the 16:00 Chicago cut that is the day's first settlement price, and a future without one
+    is unpriced. At other times, or if nothing settled at all, it is the latest traded price nearby.
     """
-    key = ["mark_time", "symbol"]
-    ticks = price_ticks.where(F.col("price").isNotNull()).select(
-        F.upper("symbol").alias("symbol"), "price", "tick_time", "feed"
+    settled = instants.near(
+        _settlements(price_ticks), "opens", SETTLEMENT_REACH - MICROSECOND, SETTLEMENT_REACH
     )
+    traded = instants.near(_futures_ticks(price_ticks, "futures"), "tick_time", *FUTURES_REACH)
+    latest = last_per_key(traded, ["instant", "symbol"], ["tick_time", "price"])
 
-    day = day_of("wall_time")
-    opens = at_time(day, SETTLEMENT_OPENS)
-    published = (
-        ticks.where(F.col("feed") == "settlement")
-        .withColumn("wall_time", evaluated_once(from_utc("tick_time")))
-        .where(F.col("wall_time").between(opens, at_time(day, SETTLEMENT_CLOSES)))
-        .select(to_utc(opens).alias("mark_time"), *ticks.columns)
+    # An instant's window holds at most two rows per listed future.
+    is_settlement = F.col("feed") == "settlement"
+    any_settled = F.bool_or(is_settlement).over(Window.partitionBy("instant"))
+    return (
+        latest.unionByName(settled.drop("opens"))
+        .withColumn("counts", is_settlement | ~any_settled)
+        .where("counts")
+        .selectExpr("instant AS mark_time", "symbol", "price", "tick_time", "feed")
     )
-    settled = first_per_key(published, key, ["tick_time", -F.col("price")])
 
-    traded = ticks.where(F.col("feed") == "futures")
-    traded = near_grid(traded, "tick_time", HOUR, *FUTURES_REACH, to="mark_time")
-    latest = last_per_key(traded, key, ["tick_time", "price"])
 
-    # An hour's window holds at most two rows per listed future.
-    is_settlement = F.col("feed") == "settlement"
-    any_settled = F.bool_or(is_settlement).over(Window.partitionBy("mark_time"))
-    both = settled.unionByName(latest).withColumn("counts", is_settlement | ~any_settled)
-    return both.where("counts").drop("counts")
+def venue_marks_at(
+    price_ticks: DataFrame, instruments: DataFrame, instants: Grid | Instants = HOURLY
+) -> DataFrame:
+    """Each venue's latest mark near each UTC ``mark_time``, with the firm's symbol if it has one."""
+    venue_name = ["endpoint", "symbol_exch"]
+    near = instants.near(_venue_ticks(price_ticks), "tick_time", *VENUE_REACH)
+    latest = last_per_key(near, ["instant", *venue_name], ["tick_time", "price"])
+    named = with_definition(latest, instruments.where(is_derivative()), ["symbol"], venue_name)
+    return named.selectExpr("instant AS mark_time", *venue_name, "symbol", "price", "tick_time")
 
 
-def hourly_venue_marks(price_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each venue's latest mark near every full UTC hour, with the firm's symbol if it has one."""
-    venue_name = ["endpoint", "symbol_exch"]
-    ticks = (
-        price_ticks.where(F.col("feed") == "venue")
-        .select("endpoint", F.col("symbol").alias("symbol_exch"), "price", "tick_time")
-        .where(F.col("endpoint").isNotNull() & F.col("price").isNotNull())
+def with_marks(requests: DataFrame, price_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Price each row's ``endpoint`` and ``symbol`` at its own UTC ``instant``, by the same rules.
+
+    This is for tables of any size: it is an as-of join, so no row is paired with several ticks.
+    ``price``, ``tick_time`` and ``feed`` are null without a mark. Only derivatives are kept.
+    """
+    is_listed, instant = F.col("endpoint") == FUTURES_ENDPOINT, F.col("instant")
+    before, after = (F.when(is_listed, f).otherwise(v) for f, v in zip(FUTURES_REACH, VENUE_REACH))
+    opens = to_utc(at_time(day_of(from_utc(instant)), SETTLEMENT_OPENS))
+    at_cut = instant.between(
+        shift(opens, -SETTLEMENT_REACH), shift(opens, SETTLEMENT_REACH - MICROSECOND)
+    )
+    asking = materialise(
+        with_definition(requests, instruments, ["instrument_type", "symbol_exch"], how="inner")
+        .where(is_derivative())
+        .select(
+            *requests.columns,
+            F.when(is_listed, F.upper("symbol")).otherwise(F.col("symbol_exch")).alias("name"),
+            (instant + after).alias("known_until"),
+            F.when(is_listed & at_cut, opens).alias("opens"),
+        )
     )
-    near = near_grid(ticks, "tick_time", HOUR, *VENUE_REACH, to="mark_time")
-    latest = last_per_key(near, ["mark_time", *venue_name], ["tick_time", "price"])
-    named = with_definition(latest, instruments.where(is_derivative()), ["symbol"], venue_name)
-    return named.select("mark_time", *venue_name, "symbol", "price", "tick_time")
+
+    listed = _futures_ticks(price_ticks, "futures").drop("feed")
+    quotes = _venue_ticks(price_ticks).where(~is_listed).withColumnRenamed("symbol_exch", "name")
+    quotes = quotes.union(listed.select(F.lit(FUTURES_ENDPOINT), "*"))
+    quoted = asof_join(asking, quotes, ["endpoint", "name"], "known_until", "tick_time", "price")
+    feed = F.when(is_listed, "futures").otherwise("venue").alias("feed")
+    traded = F.when(F.col("tick_time") >= instant - before, F.struct("price", "tick_time", feed))
+
+    settled = _settlements(price_ticks).selectExpr(
+        "opens", "symbol AS name", "struct(price, tick_time, feed) AS settlement"
+    )
+    return (
+        flag_listed(quoted, settled, ["opens"], "any_settled")
+        .transform(lookup, settled, ["opens", "name"])
+        .withColumn("mark", F.when(F.col("any_settled"), F.col("settlement")).otherwise(traded))
+        .select(*requests.columns, "mark.*")
+    )
+
+
+def _futures_ticks(price_ticks: DataFrame, feed: str) -> DataFrame:
+    ticks = price_ticks.where((F.col("feed") == feed) & F.col("price").isNotNull())
+    return ticks.select(F.upper("symbol").alias("symbol"), "price", "tick_time", "feed")
+
+
+def _venue_ticks(price_ticks: DataFrame) -> DataFrame:
+    ticks = price_ticks.where("feed = 'venue' AND endpoint IS NOT NULL AND price IS NOT NULL")
+    return ticks.selectExpr("endpoint", "symbol AS symbol_exch", "price", "tick_time")
+
+
+def _settlements(price_ticks: DataFrame) -> DataFrame:
+    """Each future's first settlement tick of a day, with the UTC time at which publishing ``opens``."""
+    day = day_of("wall_time")
+    opens = at_time(day, SETTLEMENT_OPENS)
+    published = (
+        _futures_ticks(price_ticks, "settlement")
+        .withColumn("wall_time", evaluated_once(from_utc("tick_time")))
+        .where(F.col("wall_time").between(opens, at_time(day, SETTLEMENT_CLOSES)))
+        .withColumn("opens", to_utc(opens))
+        .drop("wall_time")
+    )
+    return first_per_key(published, ["opens", "symbol"], ["tick_time", -F.col("price")])
 
 
 def futures_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed futures priced at every full hour, from settlements at the daily cut."""
-    return hourly_futures_marks(read_table(spark, data_dir, "price_ticks"))
+    return futures_marks_at(read_table(spark, data_dir, "price_ticks"))
 
 
 def venue_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues' derivative marks at every full hour."""
     books = Books(spark, data_dir)
-    return hourly_venue_marks(books.price_ticks, books.instruments)
+    return venue_marks_at(books.price_ticks, books.instruments)
+
+
+def marks_at_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every derivative's mark at each moment at which it traded."""
+    books = Books(spark, data_dir)
+    traded = books.fills.select("fill_time", *LISTING_KEY).distinct()
+    requests = traded.withColumn("instant", to_utc("fill_time"))
+    return with_marks(requests, books.price_ticks, books.instruments)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from closebook.functions.times import day_of
 from closebook.operators.joins import lookup
 from closebook.operators.picks import keep_latest
-from closebook.operators.series import MINUTE, QUARTER_HOUR, near_grid
+from closebook.operators.series import MINUTE, QUARTER_HOUR, Grid, Instants
 from closebook.sources.books import read_table
 
+QUARTER_HOURLY = Grid(QUARTER_HOUR)
+
 # Options about to expire or far out of the money are quoted too thinly to be trusted.
 MIN_DAYS_TO_EXPIRY = 3
 MIN_DELTA, MAX_DELTA = 0.04, 0.96
@@ -25,17 +27,18 @@ SMILE_WINGS = (0.4, 0.6)
 
 def vol_surface(
     price_ticks: DataFrame,
-    every: timedelta = QUARTER_HOUR,
+    instants: Grid | Instants = QUARTER_HOURLY,
     lookback: timedelta = MINUTE,
     max_strike: float = MAX_STRIKE,
 ) -> DataFrame:
-    """At every step, each option's latest trusted quotes within ``lookback``, ties included."""
+    """At every instant, each option's latest trusted quotes within ``lookback``, ties included."""
     quotes = price_ticks.where(
         (F.col("feed") == "option")
         & (F.col("delta") >= MIN_DELTA)
         & (F.col("strike") <= max_strike)
     )
-    recent = near_grid(quotes, "tick_time", every, lookback, timedelta(0), to="surface_time")
+    recent = instants.near(quotes, "tick_time", lookback, timedelta(0))
+    recent = recent.withColumnRenamed("instant", "surface_time")
     days_left = _days_to_expiry("surface_time").alias("days_to_expiry")
     trusted = recent.select(
         "surface_time", "symbol", "tick_time", "strike", "delta", days_left, "mark_iv"

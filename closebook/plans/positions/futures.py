@@ -14,25 +14,31 @@ from closebook.operators.days import Calendar, holds_on, running_totals
 from closebook.operators.joins import broadcast_lookup, lookup
 from closebook.operators.picks import first_per_key
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
-from closebook.plans.market.derivative_marks import hourly_futures_marks
+from closebook.plans.market.derivative_marks import futures_marks_at
 from closebook.plans.trading.fills import FUTURES, PRICE, QUANTITY
 from closebook.plans.trading.instruments import with_definition
 from closebook.sources.books import Books, rules_of
 
 
+def futures_fills(fills: DataFrame) -> DataFrame:
+    """The fills of listed futures, whose quantities are whole contracts."""
+    return fills.where(F.col("market") == FUTURES)
+
+
 def daily_trading(
     fills: DataFrame, cut: time = DEFAULT_CUT, per_trade_date: bool = False
 ) -> DataFrame:
     """Futures ``bought`` and ``sold`` per account, symbol and ``cut_day``, and what they cost."""
     key = ["account", "symbol", "trade_date"] if per_trade_date else ["account", "symbol"]
     return (
-        fills.where(F.col("market") == FUTURES)
+        futures_fills(fills)
         .groupBy(*key, cut_day("fill_time", cut).alias("cut_day"))
         .agg(
             exact_sum(QUANTITY, ~is_sell()).alias("bought"),
             exact_sum(QUANTITY, is_sell()).alias("sold"),
             total(signed_cost(QUANTITY, PRICE)).alias("cost"),
             F.max("fill_time").alias("as_of"),
+            F.count("*").alias("fill_count"),
         )
     )
 
@@ -97,7 +103,7 @@ def positions_at_cut(fills: DataFrame, price_ticks: DataFrame, calendar: Calenda
     history = position_history(daily_trading(fills.withColumn("symbol", F.upper("symbol"))))
     held = history.withColumn("report_day", calendar.each_day_in("valid_from", "valid_until"))
     marks = (
-        hourly_futures_marks(price_ticks)
+        futures_marks_at(price_ticks)
         .withColumn("report_day", day_of(from_utc("mark_time")))
         .where(from_utc("mark_time") == at_time("report_day", DEFAULT_CUT))
         .select("report_day", "symbol", F.col("price").alias("mark_price"))

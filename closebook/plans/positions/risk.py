@@ -14,7 +14,7 @@ from closebook.functions.instruments import DERIVATIVE_TYPES, LISTED_FUTURE
 from closebook.functions.text import blank_to_null
 from closebook.functions.times import at_time, day_of, to_utc
 from closebook.operators.days import Calendar
-from closebook.operators.joins import broadcast_lookup, keep_listed
+from closebook.operators.joins import keep_listed, lookup
 from closebook.operators.series import QUARTER_HOUR, bucket_start
 from closebook.period import DEFAULT_CUT
 from closebook.plans.market.rates import index_ticks
@@ -65,7 +65,7 @@ def scenario_pnl(positions: DataFrame, marks: DataFrame, lookback_days: int = 36
         .agg(F.sum("notional").alias("exposure"))
         .withColumn("count", scenarios.count_between(first_day, "report_day"))
         .where(count > 0)
-        .transform(broadcast_lookup, _daily_returns(marks, scenarios), ["underlying"])
+        .transform(lookup, _daily_returns(marks, scenarios), ["underlying"])
         .groupBy(*key, "count")
         .agg(F.collect_list(priced_exposure).alias("exposures"))
     )

@@ -13,7 +13,7 @@ import pytest
 from closebook.plans.inbox.curve_points import curve_points_load
 from closebook.plans.market import options, rates
 from closebook.plans.market.curves import zero_curve_bootstrap, zero_curves
-from closebook.plans.market.derivative_marks import hourly_futures_marks
+from closebook.plans.market.derivative_marks import futures_marks_at
 from tests.compare import assert_rows, duckdb_over, rows_of
 from tests.made_up import at, frame, march, records, table
 
@@ -137,7 +137,7 @@ def test_any_settlement_displaces_all_traded_prices_at_the_cut(spark):
         ("futures", "B", at(11, "20:30"), 0),
     )
     assert_rows(
-        hourly_futures_marks(table(spark, "price_ticks", *ticks)).drop("tick_time", "feed"),
+        futures_marks_at(table(spark, "price_ticks", *ticks)).drop("tick_time", "feed"),
         [(at(1, "22:00"), "A", 2.0), (at(1, "23:00"), "B", 3.0), (at(11, "21:00"), "B", 0.0)],
     )
 
