@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import exact_sum, from_nano
 from closebook.functions.instruments import instrument_kind, is_alive_on, position_currency
-from closebook.operators.joins import broadcast_lookup, keep_listed
+from closebook.operators.joins import Names, broadcast_lookup, keep_named
 from closebook.operators.reshape import sort_evenly
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.trading.instruments import LISTING_KEY, with_definition
@@ -35,6 +35,13 @@ def net_balances(trading_eod: DataFrame, keys: Sequence[str] = POSITION_KEY) ->
     )
 
 
+def coin_entries(trading_eod: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The balance entries that are counted in their instrument's own coin, not in its cash leg."""
+    balances = trading_eod.where(F.col("entry_type") == BALANCE)
+    defined = with_definition(balances, instruments, ["symbol_root"], how="inner")
+    return defined.where(F.col("product") == F.col("symbol_root"))
+
+
 def in_units(positions: DataFrame) -> DataFrame:
     """Replace ``nano`` by ``position`` in whole units; done last, so that all sums are exact."""
     return positions.withColumn("position", from_nano("nano")).drop("nano")
@@ -78,13 +85,18 @@ def open_instruments(trading_eod: DataFrame, instruments: DataFrame) -> DataFram
     return defined.withColumnRenamed("id", "instrument_id")
 
 
+def instrument_closes(daily_marks: DataFrame, start: date) -> DataFrame:
+    """The closing prices of instruments from ``start`` on."""
+    closes = F.col("source").isin(*INSTRUMENT_SOURCES) & (F.col("mark_date") >= start)
+    return daily_marks.where(closes).select(*LISTING_KEY, "mark_id", "mark_date", "price")
+
+
 def price_history(
-    universe: DataFrame, daily_marks: DataFrame, start: date = BACKTEST_START
+    books: Books, period: Period = ALL_DAYS, start: date = BACKTEST_START
 ) -> DataFrame:
     """For each typed row of :func:`open_instruments`, its closes from ``start`` to its day."""
-    closes = daily_marks.where(
-        F.col("source").isin(*INSTRUMENT_SOURCES) & (F.col("mark_date") >= start)
-    ).select(*LISTING_KEY, "mark_id", "mark_date", "price")
+    universe = open_instruments(books.during(period, "trading_eod"), books.instruments)
+    closes = instrument_closes(books.daily_marks.where(period.reaches("mark_date")), start)
     typed = universe.where(F.col("instrument_type").isNotNull())
     known_by_then = F.col("mark_date") <= F.col("trade_date")
     return broadcast_lookup(typed, closes, LISTING_KEY, "inner", known_by_then).select(
@@ -98,21 +110,11 @@ def price_history(
 
 
 def extract_balances(
-    trading_eod: DataFrame,
-    clients: DataFrame | Sequence[str],
-    accounts: DataFrame | Sequence[str],
-    period: Period = ALL_DAYS,
+    trading_eod: DataFrame, clients: Names, accounts: Names, period: Period = ALL_DAYS
 ) -> DataFrame:
-    """The raw balance entries of some clients in some accounts, newest day first.
-
-    A short list of names becomes a filter on the scan. Pass a long one as a one-column DataFrame.
-    """
+    """The raw balance entries of some clients in some accounts, newest day first."""
     rows = trading_eod.where((F.col("entry_type") == BALANCE) & period.includes("trade_date"))
-    for column, names in (("client", clients), ("account", accounts)):
-        if isinstance(names, DataFrame):
-            rows = keep_listed(rows, names.toDF(column), [column])
-        else:
-            rows = rows.where(F.col(column).isin(list(names)))
+    rows = keep_named(keep_named(rows, "client", clients), "account", accounts)
     order = [F.col("trade_date").desc(), "client", "symbol", "product"]
     return sort_evenly(rows.drop("entry_type"), *order)
 
@@ -136,8 +138,7 @@ def backtest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing prices up to each day of every instrument open on it."""
-    books = Books(spark, data_dir)
-    return price_history(open_instruments(books.trading_eod, books.instruments), books.daily_marks)
+    return price_history(Books(spark, data_dir))
 
 
 def client_eod_extract(spark: SparkSession, data_dir: str) -> DataFrame:

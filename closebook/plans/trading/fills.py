@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions import times
+from closebook.functions import ColumnOrName, as_column, times
 from closebook.functions.amounts import exact_sum, from_nano, is_sell, or_zero, signed_cost, total
 from closebook.operators.asof import asof_join
+from closebook.operators.joins import Names, keep_named
 from closebook.period import DEFAULT_CUT
 from closebook.plans.market.rates import index_ticks
 from closebook.plans.trading.instruments import with_definition
@@ -19,6 +20,7 @@ from closebook.sources.books import Books, read_table
 LIVE, BACKFILL = "live", "backfill"
 CRYPTO, FUTURES = "crypto", "futures"
 QUANTITY, PRICE = "last_fill_quantity", "last_fill_price"
+POSITION_KEY = ("market", "account", "symbol")
 
 MAX_RATE_AGE = timedelta(minutes=65)
 
@@ -34,6 +36,18 @@ def crypto_fills(fills: DataFrame) -> DataFrame:
     return fills.where(F.col("market") == CRYPTO)
 
 
+def in_market_units(quantity: ColumnOrName) -> Column:
+    """A quantity as stored, in coins if the row's ``market`` is crypto and else in contracts."""
+    whole = as_column(quantity).cast("double")
+    return F.when(F.col("market") == CRYPTO, from_nano(quantity)).otherwise(whole)
+
+
+def version_order() -> list[ColumnOrName]:
+    """The order of a trade's rows, the current one last. On a tie the backfill corrects the feed."""
+    newest = ["insert_time", F.col("feed") == BACKFILL, QUANTITY, PRICE]
+    return [*newest, "side", "account", "symbol", "trade_date", "fill_time", "market"]
+
+
 def fill_summary(fills: DataFrame, owner: str) -> DataFrame:
     """Crypto trading per ``owner`` (client or account), day and symbol.
 
@@ -61,6 +75,18 @@ def fill_summary(fills: DataFrame, owner: str) -> DataFrame:
     )
 
 
+def client_trading(fills: DataFrame, clients: Names | None = None) -> DataFrame:
+    """The net quantity, net cost and average price of some or all clients per day and symbol."""
+    summary = fill_summary(keep_named(fills, "client", clients), "client")
+    return summary.drop("long_quantity", "short_quantity")
+
+
+def account_trading(fills: DataFrame, accounts: Names | None = None) -> DataFrame:
+    """Where the positions of some or all accounts moved, with the amounts bought and sold."""
+    summary = fill_summary(keep_named(fills, "account", accounts), "account")
+    return summary.where(F.col("quantity") != 0)
+
+
 def fill_times(fills: DataFrame, cut: time = DEFAULT_CUT) -> DataFrame:
     """Each fill's Chicago wall time in the forms that other systems want, and its daily cut."""
     placed = fills.select(
@@ -140,14 +166,12 @@ def booking_delays(fills: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
 
 def client_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's net quantity, net cost and average price per day and symbol."""
-    summary = fill_summary(read_table(spark, data_dir, "fills"), "client")
-    return summary.drop("long_quantity", "short_quantity")
+    return client_trading(read_table(spark, data_dir, "fills"))
 
 
 def account_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each account's position moved per day and symbol, with amounts bought and sold."""
-    summary = fill_summary(read_table(spark, data_dir, "fills"), "account")
-    return summary.where(F.col("quantity") != 0)
+    return account_trading(read_table(spark, data_dir, "fills"))
 
 
 def fill_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from closebook.functions.instruments import (
     risk_currency,
 )
 from closebook.functions.times import midnight
-from closebook.operators.joins import broadcast_lookup, keep_listed
+from closebook.operators.joins import Names, broadcast_lookup, keep_named
 from closebook.operators.picks import last_per_key
 from closebook.sources.books import Books
 
@@ -34,13 +34,19 @@ def with_definition(
     return broadcast_lookup(rows, current, keys, how)
 
 
-def contracts_since(instruments: DataFrame, first_day: Column) -> DataFrame:
-    """All spot instruments, and the derivatives not yet expired when ``first_day`` began."""
+def contracts_since(
+    instruments: DataFrame, first_day: Column, per: Sequence[str] = ()
+) -> DataFrame:
+    """All spot instruments, and the derivatives not yet expired when ``first_day`` began.
+
+    With ``per``, there is one such catalog for each value of those columns.
+    """
     listed = instruments.where(
         F.col("symbol").isNotNull()
         & (~is_derivative() | (is_derivative() & (F.col("expiration_time") >= midnight(first_day))))
     )
     described = listed.select(
+        *per,
         "id",
         "endpoint",
         F.upper("symbol").alias("symbol"),
@@ -54,26 +60,35 @@ def contracts_since(instruments: DataFrame, first_day: Column) -> DataFrame:
         "qty_multiplier",
         risk_currency().alias("underlying"),
     )
-    return last_per_key(described, LISTING_KEY, ["id"]).drop("id")
+    return last_per_key(described, [*per, *LISTING_KEY], ["id"]).drop("id")
 
 
-def contract_details(instruments: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The terms of every active listing of the symbols in a one-column frame ``symbol``."""
-    return keep_listed(instruments.where(F.col("is_active") == 1), symbols, ["symbol"]).select(
-        F.col("id").alias("instrument_id"),
-        "symbol",
-        "symbol_exch",
-        "symbol_root",
-        F.upper("exchange").alias("exchange"),
-        "endpoint",
-        "instrument_type",
-        "expiration_time",
-        "is_linear",
-        "contract_size",
-        "qty_multiplier",
-        "currency_position",
-        "currency_settlement",
-        risk_currency().alias("underlying"),
+def contract_usage(
+    fills: DataFrame, instruments: DataFrame, symbols: Names | None = None
+) -> DataFrame:
+    """How each listing of some or all symbols has been traded, and whether it should have been.
+
+    ``standing`` is that of its current definition: ``undefined``, ``traded_after_expiry``,
+    ``inactive`` or ``ok``, the first that applies. Expiry times are compared as they are written.
+    """
+    usage = (
+        keep_named(fills, "symbol", symbols)
+        .groupBy(*LISTING_KEY)
+        .agg(
+            F.count("*").alias("fill_count"),
+            F.min("fill_time").alias("first_fill"),
+            F.max("fill_time").alias("last_fill"),
+        )
+    )
+    standing = (
+        F.when(F.col("id").isNull(), "undefined")
+        .when(F.col("last_fill") > F.col("expiration_time"), "traded_after_expiry")
+        .when(F.col("is_active").eqNullSafe(1), "ok")
+        .otherwise("inactive")
+    )
+    terms = ["instrument_type", "contract_size", "expiration_time"]
+    return with_definition(usage, instruments, ["id", "is_active", *terms]).select(
+        *usage.columns, F.col("id").alias("instrument_id"), *terms, standing.alias("standing")
     )
 
 
@@ -101,9 +116,9 @@ def contract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_contract_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms of the active listings of every symbol that has ever been filled."""
+    """Every listing that has been filled, with its span of trading and its definition's standing."""
     books = Books(spark, data_dir)
-    return contract_details(books.instruments, books.fills.select("symbol"))
+    return contract_usage(books.fills, books.instruments)
 
 
 def traded_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

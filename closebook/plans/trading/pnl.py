@@ -20,7 +20,8 @@ from closebook.functions.instruments import is_alive_on, is_derivative
 from closebook.functions.text import or_blank
 from closebook.operators.days import day_before_value
 from closebook.operators.joins import broadcast_lookup, flag_listed
-from closebook.plans.trading.eod import BALANCE, BOOK_KEY, INSTRUMENT_SOURCES
+from closebook.period import ALL_DAYS, Period
+from closebook.plans.trading.eod import BALANCE, BOOK_KEY, INSTRUMENT_SOURCES, coin_entries
 from closebook.plans.trading.fills import BACKFILL, FUTURES, QUANTITY, crypto_fills
 from closebook.plans.trading.instruments import with_definition
 from closebook.sources.books import Books
@@ -64,14 +65,14 @@ def pnl_by_type(trading_eod: DataFrame, eod_balances: DataFrame) -> DataFrame:
     )
 
 
-def pnl_attribution(books: Books) -> DataFrame:
+def pnl_attribution(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     """The open books with contract terms, the day's backfilled trading, close and notional.
 
     Entries, fills and closes are each reduced to one row per key before they meet. A position
     without a closing price is cash, and so its own notional.
     """
     trading = (
-        crypto_fills(books.fills)
+        crypto_fills(books.during(period, "fills"))
         .where(F.col("feed") == BACKFILL)
         .groupBy(*BOOK_KEY)
         .agg(
@@ -81,13 +82,14 @@ def pnl_attribution(books: Books) -> DataFrame:
         )
     )
     closes = (
-        books.daily_marks.where(F.col("source").isin(*INSTRUMENT_SOURCES))
+        books.during(period, "daily_marks")
+        .where(F.col("source").isin(*INSTRUMENT_SOURCES))
         .groupBy(F.col("mark_date").alias("trade_date"), "symbol")
         .agg(F.avg("price").alias("closing_price"))
     )
     contracts = books.instruments.where(is_derivative() & (F.col("is_active") == 1))
     return (
-        open_books(books.trading_eod)
+        open_books(books.during(period, "trading_eod"))
         .join(trading, list(BOOK_KEY), "left")
         .transform(with_definition, contracts, ["instrument_type", "expiration_time"])
         .where(is_alive_on("trade_date"))
@@ -109,24 +111,23 @@ def pnl_attribution(books: Books) -> DataFrame:
     )
 
 
-def unexplained_moves(books: Books) -> DataFrame:
+def unexplained_moves(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     """The books whose coin position changed overnight by something else than the day's fills.
 
     A trade that stands in both feeds, or twice in one, counts once. The comparison is exact.
     """
     book = [name for name in BOOK_KEY if name != "trade_date"]
-    balances = books.trading_eod.where(F.col("entry_type") == BALANCE)
     moves = (
-        with_definition(balances, books.instruments, ["symbol_root"], how="inner")
-        .where(F.col("product") == F.col("symbol_root"))
+        coin_entries(books.during(period.with_days_before(), "trading_eod"), books.instruments)
         .groupBy(*BOOK_KEY)
         .agg(exact_sum("amount").alias("nano"))
         .withColumn("moved", F.col("nano") - day_before_value("nano", book, "trade_date"))
-        .where(F.col("moved").isNotNull())
+        .where(F.col("moved").isNotNull() & period.includes("trade_date"))
     )
     to_nano = F.when(F.col("market") == FUTURES, NANO_PER_UNIT).otherwise(1)
     trades = (
-        books.fills.select(*BOOK_KEY, "tid", "market", "side", QUANTITY)
+        books.during(period, "fills")
+        .select(*BOOK_KEY, "tid", "market", "side", QUANTITY)
         .distinct()
         .groupBy(*BOOK_KEY)
         .agg(F.sum(signed(QUANTITY) * to_nano).alias("traded"))
