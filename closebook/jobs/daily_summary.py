@@ -47,7 +47,7 @@ class DailySummary:
     Running any of them again replaces the period's days and leaves all others alone.
 
     Futures positions depend on all fills ever. With ``incremental`` their daily sums are kept under
-    ``out_dir``, and a run reads only the fills booked since the start of its period.
+    ``out_dir``, and a run sums again only the trade dates that have got new fills.
     """
 
     def __init__(
@@ -62,11 +62,10 @@ class DailySummary:
 
     def run(self) -> DataFrame:
         """Write all reports and notices, and return control totals counted from the files."""
-        valued, counted, _ = run_together(
+        valued, counted = run_together(
             self.books.spark,
             self._write_positions_and_balances,
             TradingReports(self.books, self.folder, self.holdings.period).write_all,
-            lambda: self.folder.write(OLDER_CASH, older_cash(self.holdings)),
         )
         return self._control_totals(valued, counted)
 
@@ -98,7 +97,7 @@ class DailySummary:
         trading = None
         if self.incremental:
             path = f"{self.folder.path}/futures_trading"
-            trading = refresh_futures_trading(self.books.fills, path, self.holdings.period)
+            trading = refresh_futures_trading(self.books.fills, path, self.holdings.period.cut)
         found = open_positions(self.holdings, trading)
         # One row per report day at most.
         for row in found.futures_days.where("rollback_days IS DISTINCT FROM 0").collect():
@@ -109,11 +108,10 @@ class DailySummary:
     def _write_positions_and_balances(self) -> dict[str, DataFrame]:
         """Compute the two halves of the position file once, and write them apart and together."""
         spark, folder, rules = self.books.spark, self.folder, self.books.report_rules
-        derivatives, summary = run_together(
-            spark,
-            lambda: materialise(self._open_positions.rows),
-            lambda: materialise(balance_summary(self.holdings)),
+        derivatives, holdings = run_together(
+            spark, lambda: materialise(self._open_positions.rows), self.holdings.computed
         )
+        summary = materialise(balance_summary(holdings))
         written = run_together(
             spark,
             lambda: folder.publish(OPEN_POSITIONS, derivatives),
@@ -121,6 +119,7 @@ class DailySummary:
             lambda: folder.publish(POSITION_FILE, position_file(derivatives, summary, rules)),
             lambda: folder.write(FUTURES_DAYS, self._open_positions.futures_days),
             lambda: folder.write(UNMAPPED_ACCOUNTS, unmapped_accounts(summary)),
+            lambda: folder.write(OLDER_CASH, older_cash(holdings)),
         )
         return dict(zip([OPEN_POSITIONS.name, BALANCE_SUMMARY.name, POSITION_FILE.name], written))
 

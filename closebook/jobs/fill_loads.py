@@ -1,16 +1,22 @@
-"""Three ways to bring the live feed and its later backfill into one stored fills table."""
+"""Three ways to bring the live feed and its later backfill into one stored fills table.
+
+All know a delivery by its content: sent again under any name it changes nothing, and other rows
+under a used name are refused.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import exact_sum
 from closebook.operators.keyed import missing_rows
 from closebook.operators.picks import last_per_key
-from closebook.plans.trading.fills import BACKFILL, LIVE, PRICE, QUANTITY
+from closebook.plans.trading.fills import BACKFILL, LIVE, PRICE, QUANTITY, version_order
 from closebook.session import new_run_dir
-from closebook.sinks.tables import AppendTable, Load, VersionedTable
+from closebook.sinks.tables import AppendTable, VersionedTable
 from closebook.sources.books import read_table
 from closebook.sources.schemas import SCHEMAS
 
@@ -27,19 +33,18 @@ def trades_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def insert_missing_fills(table: AppendTable, load: str, batch: DataFrame) -> None:
     """Add the rows of ``batch`` whose trade no other load has stored; stored rows never change."""
-    table.append(load, missing_rows(table.read(without_load=load), batch, ["tid"]))
+    table.append(load, batch, choose=partial(missing_rows, keys=["tid"]))
 
 
 def upsert_fills(table: VersionedTable, load: str, batch: DataFrame) -> None:
     """Merge ``batch`` once, rewriting only the days that hold or receive one of its trades."""
-    table.merge(batch.withColumn("versions", F.lit(1)), ["tid"], latest_versions, Load(load))
+    counted = batch.withColumn("versions", F.lit(1))
+    table.merge(counted, ["tid"], latest_versions, table.load_of(load, counted))
 
 
 def latest_versions(fills: DataFrame) -> DataFrame:
-    """Each trade's last row to arrive. On a tie the backfill, being the correction, wins."""
-    newest = ["insert_time", F.col("feed") == BACKFILL, QUANTITY, PRICE]
-    order = [*newest, "side", "account", "symbol", "trade_date"]
-    return last_per_key(fills, ["tid"], order, totals={"versions": F.sum("versions")})
+    """Each trade's current version, with the number of all that were delivered."""
+    return last_per_key(fills, ["tid"], version_order(), totals={"versions": F.sum("versions")})
 
 
 def control_totals(fills: DataFrame) -> DataFrame:

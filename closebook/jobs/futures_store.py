@@ -1,27 +1,33 @@
-"""Stored daily sums of the futures fills, so that a close need not read all fills ever."""
+"""Stored daily sums of the futures fills, so that a close need not sum all fills ever again."""
 
 from __future__ import annotations
 
+from datetime import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebook.operators.days import Calendar
 from closebook.period import Period
-from closebook.plans.positions.futures import daily_trading
+from closebook.plans.positions.futures import daily_trading, futures_fills
 from closebook.sinks.tables import VersionedTable
 
 
-def refresh_futures_trading(fills: DataFrame, path: str, period: Period) -> DataFrame:
+def refresh_futures_trading(fills: DataFrame, path: str, cut: time) -> DataFrame:
     """Bring the stored sums up to date and return all of them, as ``daily_trading`` would.
 
-    Fills are read again from the period's first trade date, or from the last one stored if runs
-    were missed. A fill booked later under an earlier date is missed until a run covers that date,
-    so choose the period to cover the backfill's delay. Each cut time has sums of its own.
+    Fills are only ever added, so a trade date has changed exactly if its number of fills has.
+    Counting reads just the market and the date of the history. Only the changed dates are read in
+    full and summed again, however late their new fills came. Each cut time has sums of its own.
     """
-    trading = daily_trading(fills, period.cut, per_trade_date=True)
-    path = f"{path}/cut={period.cut:%H%M%S}"
+    trading = daily_trading(fills, cut, per_trade_date=True)
+    path = f"{path}/cut={cut:%H%M%S}"
     table = VersionedTable(fills.sparkSession, path, trading.schema, "trade_date")
-    stored_days = table.calendar().days
-    if stored_days and period.days:
-        table.replace_since(min(stored_days[-1], *period.days), trading)
-    else:
-        table.replace(trading)
+
+    arrived = futures_fills(fills).select("trade_date", F.lit(1).alias("unsummed"))
+    summed = table.read().select("trade_date", -F.col("fill_count"))
+    counts = arrived.union(summed).groupBy("trade_date").agg(F.sum("unsummed").alias("unsummed"))
+    changed = Calendar.of(counts.where("unsummed != 0"), "trade_date")
+    if changed.days:
+        table.replace_days(changed, trading.where(Period(changed.days).includes("trade_date")))
     return table.read()

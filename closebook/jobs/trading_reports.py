@@ -14,7 +14,7 @@ from closebook.operators.reshape import names_per_day, stack, widen
 from closebook.period import ALL_DAYS, Period
 from closebook.plans.trading.clients import client_summary, product_summary, reportable_positions
 from closebook.plans.trading.eod import in_units
-from closebook.session import materialise, new_run_dir, run_together
+from closebook.session import materialise, new_run_dir, run_together, stage
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sources.books import Books
 
@@ -36,7 +36,7 @@ class TradingReports:
         written = run_together(
             self.folder.spark,
             lambda: self.folder.publish(CLIENT_DETAIL, in_units(positions)),
-            lambda: self._write_wide(materialise(client_summary(positions))),
+            lambda: self._write_wide(stage(client_summary(positions), "trade_date")),
             lambda: self.folder.publish(PRODUCT_SUMMARY, product_summary(positions)),
         )
         return dict(zip([CLIENT_DETAIL.name, CLIENT_SUMMARY.name, PRODUCT_SUMMARY.name], written))
@@ -47,7 +47,7 @@ class TradingReports:
 
     def write_client_summary(self) -> DataFrame:
         """Write the clients' totals with a column per product; returns them with arrays instead."""
-        summary = materialise(client_summary(self.positions))
+        summary = stage(client_summary(self.positions), "trade_date")
         self._write_wide(summary)
         return summary
 
@@ -58,7 +58,8 @@ class TradingReports:
     def _write_wide(self, summary: DataFrame) -> DataFrame:
         """Give each day the columns of its own products, whichever days are run with it.
 
-        Returns the written rows with the columns that all days have.
+        Days with the same products are one write, which reads only their part of the staged
+        summary. Returns the written rows with the columns that all days have.
         """
         products = names_per_day(summary, "trade_date", "products")
         days_with = defaultdict(list)
@@ -66,7 +67,8 @@ class TradingReports:
             days_with[products.get(day, ())].append(day)
 
         def write(wanted: tuple[str, ...], days: list[date]) -> DataFrame:
-            wide = widen(summary, "products", "positions", wanted, [CLIENT_SUMMARY.folder_column])
+            rows = summary.where(Period.of(days).includes("trade_date"))
+            wide = widen(rows, "products", "positions", wanted, [CLIENT_SUMMARY.folder_column])
             folder = replace(self.folder, calendar=Calendar(tuple(days)))
             return folder.publish(CLIENT_SUMMARY, wide).select(*common.columns)
 

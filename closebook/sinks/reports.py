@@ -128,8 +128,10 @@ class ReportFolder:
         """
         if not self.calendar.days:
             return empty_frame(self.spark, schema)
+        width = len(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         rows = (
             self.spark.read.schema(schema)
+            .option("maxColumns", 2 * width)
             .options(basePath=f"{self.path}/{report.name}", **_CSV_READ)
             .csv([self.day_path(report, day) for day in self.calendar.days])
         )

@@ -17,8 +17,15 @@ from pyspark.sql.types import StructType
 
 from closebook.files import Folder
 from closebook.operators.days import Calendar
-from closebook.operators.keyed import matching_rows
+from closebook.operators.joins import broadcast_if_few, lookup
+from closebook.operators.keyed import within_range_of
 from closebook.operators.reshape import empty_frame
+from closebook.session import materialise, run_together
+from closebook.sinks.deliveries import DeliveryLog
+
+Combine = Callable[[DataFrame], DataFrame]
+
+FOLDERS_PER_FOLD = 8
 
 
 class AppendTable:
@@ -32,8 +39,25 @@ class AppendTable:
         self._spark, self._folder, self._day_column = spark, Folder(spark, path), day_column
         self._empty = empty_frame(spark, schema)
 
-    def append(self, load: str, rows: DataFrame) -> None:
-        """Store an input. Columns match by name, and those that it lacks are null."""
+    def append(
+        self,
+        load: str,
+        rows: DataFrame,
+        choose: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Store a delivery once, under whatever name it comes. Columns that it lacks are null.
+
+        Other rows under a used name are refused. ``choose`` gets the table as the load found it and
+        the delivery, and picks the rows to add.
+        """
+        rows, log = _in_shape_of(self._empty, rows), DeliveryLog(self._folder)
+        load = log.first_name(load, rows)
+        if not log.is_loaded(load):
+            self.write_load(load, choose(self.read(without_load=load), rows) if choose else rows)
+            log.mark_loaded(load)
+
+    def write_load(self, load: str, rows: DataFrame) -> None:
+        """Write a load's folders, for a stream, whose batch has the same rows at every attempt."""
         (
             _in_shape_of(self._empty, rows)
             .withColumn("load", F.lit(load))
@@ -122,36 +146,71 @@ class VersionedTable:
         """The current rows, or only those of some days."""
         return self._read(self._newest().folders_of(days))
 
+    def load_of(self, name: str, rows: DataFrame) -> Load:
+        """The load of a delivery: the same for the same rows, under whatever name they come.
+
+        Other rows under a used name are refused.
+        """
+        return Load(DeliveryLog(self._folder).first_name(name, _in_shape_of(self._empty, rows)))
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Put ``rows`` in the place of the whole table, once per ``load``."""
         base = self._newest()
         if not (load and base.includes(load)):
-            self._commit(base, rows, load, days=None)
+            self._commit(base, base.folders, self._filed(rows), [load] if load else [])
 
-    def replace_since(self, first_day: date, rows: DataFrame) -> None:
-        """Take all days from ``first_day`` on from ``rows``, and keep the earlier ones."""
-        later = Calendar(tuple(day for day in self.calendar().days if day >= first_day))
-        self._commit(self._newest(), rows.where(F.col(self._day_column) >= first_day), None, later)
+    def replace_days(self, days: Calendar, rows: DataFrame, loads: Sequence[Load] = ()) -> None:
+        """Put ``rows`` in the place of some days, and record the loads that led to them."""
+        base = self._newest()
+        self._commit(base, base.folders_of(days), self._filed(rows), loads)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        load: Load,
-    ) -> None:
-        """Fold ``rows`` in, once per load. ``combine`` reduces old and new rows to one per key."""
-        base, days = self._newest(), None
+    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Combine, load: Load) -> None:
+        """Fold ``rows`` in, once per load. ``combine`` reduces the old and new rows of each key.
+
+        It sees only the keys that ``rows`` hold. The other stored rows are copied as they are, and
+        are not even shuffled unless the batch has very many keys.
+        """
+        base = self._newest()
         if base.includes(load):
             return
         rows = _in_shape_of(self._empty, rows)
-        if self._day_column and base.folders:
-            # Unless the day is part of the key, a key's stored row may lie under another day.
-            touched = rows
-            if self._day_column not in keys:
-                touched = rows.unionByName(matching_rows(self._read(base.folders), rows, keys))
-            days = Calendar.of(touched, self._day_column)
-        self._commit(base, combine(self._read(base.folders_of(days)).unionByName(rows)), load, days)
+        if not base.folders:
+            self._commit(base, [], self._filed(combine(rows)), [load])
+            return
+
+        rows = materialise(rows)
+        named, nearby = run_together(
+            self._spark,
+            lambda: broadcast_if_few(rows.select(*keys).distinct()),
+            lambda: self._rows_that_may_move(base, rows, keys),
+        )
+
+        def stored(table: DataFrame, how: str) -> DataFrame:
+            return lookup(table, named, keys, how, nulls_match=True)
+
+        touched = base.folders
+        if self._day_column:
+            days = Calendar.of(rows.unionByName(stored(nearby, "left_semi")), self._day_column)
+            touched = base.folders_of(days)
+        old = self._read(touched)
+        changed = self._filed(combine(stored(old, "left_semi").unionByName(rows)))
+        self._commit(base, touched, stored(old, "left_anti").unionByName(changed), [load])
+
+    def accumulate(self, rows: DataFrame, combine: Combine, load: Load) -> None:
+        """Add the combined ``rows`` without looking any up; readers ``combine`` once more.
+
+        Every 8th load folds in the 7 folders before it, every 64th also 7 such folds, and so on.
+        So there are few folders, and a row is rewritten once for each eightfold growth.
+        """
+        base = self._newest()
+        if base.includes(load):
+            return
+        kept, number = len(base.folders), base.number + 1
+        while number % FOLDERS_PER_FOLD == 0:
+            kept, number = max(kept - (FOLDERS_PER_FOLD - 1), 0), number // FOLDERS_PER_FOLD
+        folded = base.folders[kept:]
+        rows = self._read(folded).unionByName(_in_shape_of(self._empty, rows))
+        self._commit(base, folded, self._filed(combine(rows)), [load])
 
     def unused_folders(self) -> list[str]:
         """The data that only earlier versions need, for the site's retention job to clear."""
@@ -179,27 +238,33 @@ class VersionedTable:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in folders)).select(*self._empty.columns)
 
+    def _rows_that_may_move(self, base: _Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Unless the day is part of the key, a key's stored row may lie under any other day."""
+        if self._day_column in (None, *keys):
+            return self._empty
+        return within_range_of(rows, self._read(base.folders), keys[0])
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """New rows in the table's shape, and in as few files per day as their size allows."""
+        rows, day = _in_shape_of(self._empty, rows), self._day_column
+        if day is None:
+            return rows
+        dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
+        return dated.hint("rebalance", day)
+
     def _commit(
-        self, base: _Version, rows: DataFrame, load: Load | None, days: Calendar | None
+        self, base: _Version, replaced: Sequence[str], rows: DataFrame, loads: Sequence[Load]
     ) -> None:
+        name = f"write={base.number + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/data/{name}", partitionBy=self._day_column)
+        gone = set(replaced)
         version = _Version(
             base.number + 1,
-            sorted(set(base.folders) - set(base.folders_of(days))) + self._write(base, rows),
-            base.loads | ({load.name: load.number} if load else {}),
+            [folder for folder in base.folders if folder not in gone] + self._folders_in(name),
+            base.loads | {load.name: load.number for load in loads},
         )
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
-        name, day = f"write={base.number + 1}-{uuid.uuid4().hex}", self._day_column
-        path = f"{self._folder.path}/data/{name}"
-        rows = _in_shape_of(self._empty, rows)
-        if day:
-            dated = rows.withColumn(day, F.coalesce(day, F.raise_error(f"{day} must not be null")))
-            dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
-        else:
-            rows.write.parquet(path)
-        return self._folders_in(name)
-
     def _folders_in(self, write: str) -> list[str]:
         if not self._day_column:
             return [write]

@@ -21,7 +21,7 @@ from closebook.plans.inbox.bank_changes import CHANGE_RULES
 from closebook.sinks.reports import ReportFolder
 from closebook.sources.books import Books
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
-from tests.made_up import at, books, inbox, march, table
+from tests.made_up import at, books, inbox, march, records, table
 from tests.outputs import STOPPED, all_reports, csv_rows, stopped_before_commit
 
 SOME_DAYS = Period((march(3), march(11)))
@@ -103,20 +103,22 @@ def test_rolled_back_futures_and_unclosed_days_are_reported(firm, tmp_path, capl
     assert "2024-03-30 is skipped" in caplog.text
 
 
-def test_stored_futures_sums_catch_up_and_read_only_recent_fills(spark, firm, tmp_path):
-    def open_positions_from(fills, *days):
-        given = Books(spark, firm.data_dir, fills=fills)
-        close = DailySummary(given, str(tmp_path), Period(days), incremental=True)
-        return close.write_open_positions()
+def test_an_incremental_close_takes_in_a_fill_booked_two_weeks_late(spark, firm, tmp_path):
+    def close(fills, name, incremental):
+        given, out_dir = Books(spark, firm.data_dir, fills=fills), tmp_path / name
+        DailySummary(given, str(out_dir), Period((march(15),)), incremental).write_open_positions()
+        [day] = out_dir.glob("open_positions_with_futures/cut_utc=*")
+        return sorted(tuple(row.items()) for row in csv_rows(day))
 
-    booked = F.col("trade_date")
-    so_far = firm.fills.where(booked <= march(1))
-    later_withdrawn = firm.fills.where(booked > march(1)).withColumn("trade_date", F.lit(march(1)))
-    open_positions_from(so_far.union(later_withdrawn), march(1))
+    late = firm.fills.where("market = 'futures'").drop_duplicates(["symbol"]).checkpoint()
+    booked = {"trade_date": "DATE '2024-03-01'", "insert_time": "TIMESTAMP_NTZ '2024-03-15'"}
+    booked |= {"fill_time": "TIMESTAMP_NTZ '2024-03-01 09:00'", "last_fill_quantity": "1000L"}
+    with_late = firm.fills.union(late.withColumns({c: F.expr(v) for c, v in booked.items()}))
 
-    caught_up = open_positions_from(firm.fills.where(booked >= march(1)), *SOME_DAYS.days)
-    assert not caught_up.where("exchange = 'BROKER'").isEmpty()
-    assert_matches_sql(caught_up, on_some_days("open_positions_with_futures"), firm.data_dir)
+    before = close(firm.fills, "incremental", True)
+    assert before != close(with_late, "incremental", True) == close(with_late, "full", False)
+    summed_again = tmp_path.glob("incremental/futures_trading/*/data/write=2-*/trade_date=*")
+    assert [folder.name for folder in summed_again] == ["trade_date=2024-03-01"]
 
 
 def test_position_files_are_summarised_without_the_books(spark, whole_close, small_dir, tmp_path):
@@ -235,3 +237,36 @@ def test_upserts_give_one_table_in_any_order_and_on_repeats(spark, firm, tmp_pat
         return stored.read()
 
     assert_rows(upserted("backfill", "live", "backfill"), rows_of(upserted("live", "backfill")))
+
+
+def load_fills(spark, path, mode, name, rows):
+    if mode == "upsert":
+        stored = fill_loads.trades_table(spark, str(path))
+        fill_loads.upsert_fills(stored, name, rows)
+    elif mode == "insert-missing":
+        stored = fill_loads.fills_table(spark, str(path))
+        fill_loads.insert_missing_fills(stored, name, rows)
+    else:
+        stored = fill_loads.fills_table(spark, str(path))
+        stored.append(name, rows)
+    return rows_of(stored.read())
+
+
+@pytest.mark.parametrize("mode", ["append", "insert-missing", "upsert"])
+def test_a_delivery_is_known_by_its_content_and_not_by_its_name(spark, tmp_path, mode):
+    trades = records("tid trade_date", (1, march(1)), (1, march(1)), (2, march(2)))
+    first = load_fills(spark, tmp_path, mode, "monday", table(spark, "fills", *trades))
+
+    with pytest.raises(ValueError, match="'monday' was already used"):
+        load_fills(spark, tmp_path, mode, "monday", table(spark, "fills", *trades[1:]))
+    resent = table(spark, "fills", *reversed(trades)).drop("liquidity_flag").repartition(2)
+    assert_rows(load_fills(spark, tmp_path, mode, "monday, again", resent), first)
+
+
+def test_rerunning_an_insert_removes_nothing_that_later_loads_also_hold(spark, tmp_path):
+    trades = records("tid trade_date", (1, march(1)), (2, march(1)))
+    load_fills(spark, tmp_path, "insert-missing", "backfill", table(spark, "fills", *trades))
+    both = load_fills(spark, tmp_path, "append", "live", table(spark, "fills", trades[0]))
+    rerun = load_fills(spark, tmp_path, "insert-missing", "backfill", table(spark, "fills", *trades))
+    assert len(both) == 3
+    assert_rows(rerun, both)

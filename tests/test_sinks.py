@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.days import Calendar
 from closebook.period import ALL_DAYS, Period
+from closebook.sinks import tables
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sinks.tables import AppendTable, Load, VersionedTable
 from tests.compare import assert_rows, rows_of
@@ -121,6 +122,29 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     assert [name[-10:] for name in table.unused_folders()] == ["2024-03-01", "2024-03-03"]
 
 
+@pytest.mark.parametrize("day_column", ["d", None])
+def test_merging_ten_rows_into_a_large_table_combines_only_their_keys(spark, tmp_path, day_column):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, day_column)
+    large = spark.range(100_000).selectExpr("DATE '2024-03-01' AS d", "int(id) AS k", "1L AS v")
+    table.replace(large)
+
+    def summed_and_marked(both):
+        return summed(both).withColumn("v", -F.col("v"))
+
+    table.merge(large.limit(10), ["k"], summed_and_marked, Load("ten"))
+    assert_rows(table.read().groupBy("v").count(), [(1, 99_990), (-2, 10)])
+
+
+def test_accumulated_loads_are_folded_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 2)
+    table, files = VersionedTable(spark, str(tmp_path), SCHEMA), []
+    for number in (1, 2, 3, 3, 4, 5):
+        table.accumulate(rows(spark, (1, 1, number)), summed, Load("feed", number))
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 1, 2, 2, 1, 2]
+    assert_rows(summed(table.read()), [(1, march(1), 15)])
+
+
 @pytest.mark.parametrize("day_column", ["d", None])
 def test_a_stopped_merge_shows_the_old_table_and_applies_once(spark, tmp_path, day_column):
     def reopened():
