@@ -1,8 +1,13 @@
-"""Read a folder of dropped files in the shape of the ``inbox_files`` table."""
+"""Read a folder of dropped files in the shape of the ``inbox_files`` table.
+
+Spark's scan passes over empty files. They are added by name, without an arrival time, so that
+loads can report them as broken.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
+import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,34 +19,70 @@ from closebook.sources.books import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 
 
 def read_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """One row per file under ``folder``, named ``prefix`` plus its path inside the folder.
 
-    Pass ``prefix="broker/"`` for a folder that holds nothing but statements, and so on. Spark's
-    scan skips empty files; they are added from its listing, without an arrival time, so that loads
-    can report them as broken.
+    Pass ``prefix="broker/"`` for a folder that holds nothing but statements, and so on.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    root = Folder(spark, folder).path
-    inside = len(urlparse(root).path) + 1
-    names = [(prefix + unquote(urlparse(uri).path)[inside:],) for uri in files.inputFiles()]
-    scanned = _as_inbox(files, root, prefix)
-    skipped = spark.createDataFrame(names, "file_name string").join(scanned, "file_name", "anti")
-    return stack(scanned, skipped.withColumn("content", F.lit("")))
+    root = Folder(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
+    if empty := [(path,) for path in root.empty_files()]:
+        files = stack(files, spark.createDataFrame(empty, "path string"))
+    return _as_inbox(files, root.path, prefix)
+
+
+@dataclass(frozen=True)
+class InboxStream:
+    """A folder as a stream that takes each new file once: ``rows`` has those with content."""
+
+    rows: DataFrame
+    root: str
+    prefix: str
+
+    def with_empty_files(self, batch: DataFrame, checkpoint: str, number: int) -> DataFrame:
+        """A batch of ``rows``, plus the files that the stream took for it but found nothing in.
 
+        The stream's own log says which files belong to a batch, so a repeat sees the same ones.
+        """
+        spark = batch.sparkSession
+        log = Folder(spark, checkpoint)
+        entries = range(_log_offset(log, number - 1) + 1, _log_offset(log, number) + 1)
+        files = [f"{log.path}/sources/0/{{{entry},{entry}.compact}}" for entry in entries]
+        taken = spark.read.schema("path string, batchId long").json(files)
+        # The log holds URIs, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")
+        taken = taken.where(F.col("batchId").isin(*entries)).select(path)
+        as_if_empty = _as_inbox(_as_files(taken), self.root, self.prefix)
+        return stack(batch, as_if_empty.join(batch, "file_name", "left_anti"))
 
-def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """:func:`read_inbox` as a stream that picks up each new non-empty file once."""
+
+def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> InboxStream:
+    """:func:`read_inbox` as a stream for a live table to follow."""
     reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.option("recursiveFileLookup", True).load(str(folder))
-    return _as_inbox(files, Folder(spark, folder).path, prefix)
+    root = Folder(spark, folder).path
+    files = reader.option("recursiveFileLookup", True).load(root)
+    return InboxStream(_as_inbox(files, root, prefix), root, prefix)
+
+
+def _log_offset(checkpoint: Folder, batch: int) -> int:
+    """The last entry of the file log that a batch covers."""
+    if batch < 0:
+        return -1
+    return json.loads(checkpoint.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"]
+
+
+def _as_files(paths: DataFrame) -> DataFrame:
+    return paths.selectExpr("path", "timestamp(NULL) AS modificationTime", "NULL AS content")
 
 
 def _as_inbox(files: DataFrame, root: str, prefix: str) -> DataFrame:
+    path, root_path = (F.regexp_replace(p, _SCHEME_AND_HOST, "") for p in ("path", F.lit(root)))
+    content = F.coalesce(F.col("content").cast("string"), F.lit(""))
     return files.select(
-        F.concat(F.lit(prefix), F.substr("path", F.lit(len(root) + 2))).alias("file_name"),
+        F.concat(F.lit(prefix), F.substr(path, F.length(root_path) + 2)).alias("file_name"),
         time_at_micros(F.unix_micros("modificationTime")).alias("arrived_at"),
-        F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "").alias("content"),
+        F.regexp_replace(content, _BYTE_ORDER_MARK, "").alias("content"),
     )

@@ -47,7 +47,7 @@ class HourlyBars(LiveTable):
         days, name = Calendar.of(batch, "day"), f"{load.name}-{load.number}"
         earlier = self._ticks.read(days, without_load=name)
         repeats = matching_rows(earlier, batch, ["tick_time", "symbol", "price"])
-        self._ticks.append(name, batch.subtract(repeats))
+        self._ticks.write_load(name, batch.subtract(repeats))
 
         tick = F.struct("tick_time", "price")
         one_tick_bars = self._ticks.read_load(name, days).select(

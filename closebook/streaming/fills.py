@@ -7,8 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import NANO_PER_UNIT, signed, signed_cost, total
-from closebook.plans.trading.fills import BACKFILL, CRYPTO, LIVE, PRICE, QUANTITY
+from closebook.functions.amounts import signed, signed_cost, total
+from closebook.plans.trading.fills import (
+    BACKFILL,
+    LIVE,
+    POSITION_KEY,
+    PRICE,
+    QUANTITY,
+    in_market_units,
+)
 from closebook.sinks.tables import Load, VersionedTable
 from closebook.streaming.live_table import LiveTable
 
@@ -20,7 +27,7 @@ class NetPositions(LiveTable):
     """
 
     source = "fills"
-    key = ("market", "account", "symbol")
+    key = POSITION_KEY
 
     @cached_property
     def _positions(self) -> VersionedTable:
@@ -41,11 +48,10 @@ class NetPositions(LiveTable):
         self._positions.merge(batch, self.key, self._combine, load)
 
     def read(self) -> DataFrame:
-        per_unit = F.when(F.col("market") == CRYPTO, float(NANO_PER_UNIT)).otherwise(1.0)
         return self._positions.read().select(
             *self.key,
-            (F.col("quantity") / per_unit).alias("position"),
-            (F.col("cost") / per_unit).alias("entry_cost"),
+            in_market_units("quantity").alias("position"),
+            in_market_units("cost").alias("entry_cost"),
             "fill_count",
             "last_fill_time",
         )
@@ -60,8 +66,8 @@ class NetPositions(LiveTable):
 class BackfillMatches(LiveTable):
     """Each trade once, with the newest row of either feed, however far apart the two arrive.
 
-    A trade is filed under its earliest trade date, so a batch rewrites only the few recent days
-    that its trades belong to.
+    A batch is reduced to one row per trade and added without reading what is stored. The two halves
+    of a trade meet when the table is read, and for good when their folders are folded together.
     """
 
     source = "fills"
@@ -70,24 +76,24 @@ class BackfillMatches(LiveTable):
     @cached_property
     def _trades(self) -> VersionedTable:
         version = "struct<insert_time: timestamp_ntz, price: double, quantity: bigint>"
-        schema = f"tid bigint, trade_date date, {LIVE} {version}, {BACKFILL} {version}"
-        return VersionedTable(self.spark, f"{self.path}/trades", schema, "trade_date")
+        schema = f"tid bigint, {LIVE} {version}, {BACKFILL} {version}"
+        return VersionedTable(self.spark, f"{self.path}/trades", schema)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         price, quantity = F.col(PRICE).alias("price"), F.col(QUANTITY).alias("quantity")
         version = F.struct("insert_time", price, quantity)
         per_feed = [F.when(F.col("feed") == feed, version).alias(feed) for feed in self.feeds]
-        return rows.where(F.col("feed").isin(*self.feeds)).select("tid", "trade_date", *per_feed)
+        return rows.where(F.col("feed").isin(*self.feeds)).select("tid", *per_feed)
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        self._trades.merge(batch, ["tid"], self._combine, load)
+        self._trades.accumulate(batch, self._combine, load)
 
     def read(self) -> DataFrame:
         """The trades that both feeds have; ``corrected`` if they disagree on price or quantity."""
         live, backfill, compared = F.col(LIVE), F.col(BACKFILL), ("price", "quantity")
         same_price, same_quantity = (live[name].eqNullSafe(backfill[name]) for name in compared)
         return (
-            self._trades.read()
+            self._combine(self._trades.read())
             .where(live.isNotNull() & backfill.isNotNull())
             .select(
                 "tid",
@@ -97,8 +103,7 @@ class BackfillMatches(LiveTable):
         )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        newest = [F.max(feed).alias(feed) for feed in self.feeds]
-        return rows.groupBy("tid").agg(F.min("trade_date").alias("trade_date"), *newest)
+        return rows.groupBy("tid").agg(*(F.max(feed).alias(feed) for feed in self.feeds))
 
 
 def stream_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:

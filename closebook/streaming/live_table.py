@@ -4,8 +4,8 @@ The books must take a row however late it comes, so no watermark could ever clea
 The state is therefore the stored table itself: each batch is condensed and merged into it, and the
 batch's number is committed with the rows. A batch that Spark repeats after a stop changes nothing.
 
-Tables that grow with the history are laid out by day, and a batch rewrites only the days that it
-touches. Tables of current values have one row per open key and are rewritten whole.
+A batch combines only the keys that it holds. Tables of current values copy their other rows, and
+tables that grow with the history rewrite only the touched days, or merely add the batch.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from closebook.files import Folder
 from closebook.session import new_run_dir
 from closebook.sinks.tables import Load
 from closebook.sources.books import stream_table
+from closebook.sources.inbox import InboxStream
+
+Source = DataFrame | InboxStream
 
 
 class LiveTable(ABC):
@@ -46,21 +49,25 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last batch."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, stream: Source, every: timedelta | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval, or without one until it has nothing new."""
         contents = Folder(self.spark, self.path).names_in(".")
         if contents and "checkpoint" not in contents:
             raise ValueError(f"{self.path} has lost its checkpoint; rebuild it in a new folder")
-        writer = (
-            self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, n: self.absorb(batch, Load("stream", n)))
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-        )
+        checkpoint = f"{self.path}/checkpoint"
+
+        def take(batch: DataFrame, number: int) -> None:
+            if isinstance(stream, InboxStream):
+                batch = self.prepare(stream.with_empty_files(batch, checkpoint, number))
+            self.absorb(batch, Load("stream", number))
+
+        rows = stream.rows if isinstance(stream, InboxStream) else self.prepare(stream)
+        writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: Source) -> DataFrame:
         """Take in all that has arrived since the last run, and return the table."""
         self.start(stream).awaitTermination()
         return self.read()

@@ -7,50 +7,55 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import row_hash
 from closebook.functions.amounts import is_material
 from closebook.operators.picks import keep_latest
+from closebook.operators.reshape import stack
 from closebook.plans.positions.snapshots import SMALLEST_POSITION, net_of_sides, position_entries
+from closebook.session import materialise
 from closebook.sinks.tables import Load, VersionedTable
-from closebook.sources.schemas import SCHEMAS
 from closebook.streaming.live_table import LiveTable
 
 
 class CurrentPositions(LiveTable):
     """Each account's net positions according to its newest snapshot, which replaces all before it.
 
-    The newest snapshots are stored beside the positions. An empty one leaves no position behind,
-    yet must still keep a late, older snapshot from reopening any.
+    A snapshot is parsed once, when it arrives, and stored as its entries. It also leaves a row
+    without a symbol: an empty snapshot must still keep a late, older one from reopening positions.
     """
 
     source = "position_snapshots"
+    snapshot = ("snapshot_time", "content_hash")
 
     @cached_property
-    def _snapshots(self) -> VersionedTable:
-        schema = f"{SCHEMAS[self.source]}, owner string"
-        return VersionedTable(self.spark, f"{self.path}/snapshots", schema)
-
-    @cached_property
-    def _positions(self) -> VersionedTable:
-        schema = "account string, instrument string, snapshot_time timestamp_ntz, position double"
+    def _entries(self) -> VersionedTable:
+        schema = """account string, snapshot_time timestamp_ntz, content_hash bigint, side string,
+                    symbol string, quantity double"""
         return VersionedTable(self.spark, f"{self.path}/positions", schema)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("owner", F.upper("account"))
+        content_hash = row_hash(rows.columns)
+        return rows.withColumns({"content_hash": content_hash, "account": F.upper("account")})
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        self._snapshots.merge(batch, ["owner"], self._combine, load)
-        positions = (
-            position_entries(self._snapshots.read(), "snapshot_time")
-            .groupBy("account", F.col("symbol").alias("instrument"), "snapshot_time")
-            .agg(net_of_sides("quantity").alias("position"))
+        newest = materialise(keep_latest(batch, ["account"], "snapshot_time"))
+        entries = position_entries(newest, *self.snapshot)
+        rows = stack(
+            entries.select("account", *self.snapshot, "side", "symbol", "quantity"),
+            newest.select("account", *self.snapshot),
         )
-        self._positions.replace(positions.where(is_material("position", SMALLEST_POSITION)), load)
+        self._entries.merge(rows, ["account"], self._combine, load)
 
     def read(self) -> DataFrame:
-        return self._positions.read()
+        return (
+            self._entries.read()
+            .groupBy("account", F.col("symbol").alias("instrument"), "snapshot_time")
+            .agg(net_of_sides("quantity").alias("position"))
+            .where(is_material("position", SMALLEST_POSITION))
+        )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["owner"], "snapshot_time").distinct()
+        return keep_latest(rows, ["account"], "snapshot_time").distinct()
 
 
 def stream_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:

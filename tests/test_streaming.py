@@ -97,3 +97,39 @@ def test_a_running_stream_picks_up_dropped_statements(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(reader.read(), [("A", march(4), 4.0, 3, 1)])
+
+
+def test_an_empty_statement_counts_once_across_stops_and_restarts(spark, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    folder = tmp_path / "drop box"
+    folder.mkdir()
+
+    def restart():
+        stream = stream_inbox(spark, folder, prefix="broker/")
+        return BrokerCash(spark, str(tmp_path / "cash")).catch_up(stream)
+
+    (folder / "A+é 1%_20240301.CSV").write_text("RECORD,TOTAL EQUITY\nM,7\n")
+    (folder / "A+é 1%_20240304.CSV").touch()
+    assert_rows(restart(), [("A+é 1%", march(1), 7.0, 2, 1)])
+    (folder / "A+é 1%_20240305.CSV").touch()
+    with stopped_before_commit("accounts"):
+        restart()
+    for _ in range(2):
+        assert_rows(restart(), [("A+é 1%", march(1), 7.0, 3, 2)])
+
+
+def test_matching_a_backfill_leaves_the_stored_trades_unread(spark, tmp_path):
+    matches = BackfillMatches(spark, str(tmp_path))
+
+    def absorb(number, feed, price):
+        fill = table(spark, "fills", {"tid": 1, "feed": feed, "last_fill_price": price})
+        matches.absorb(matches.prepare(fill), Load("stream", number))
+
+    absorb(0, "live", 1.0)
+    [stored] = tmp_path.rglob("*.parquet")
+    content = stored.read_bytes()
+    # The file is deliberately corrupted for the length of one batch.
+    stored.write_bytes(bytes(len(content)))
+    absorb(1, "backfill", 2.0)
+    stored.write_bytes(content)
+    assert_rows(matches.read(), [(1, 1.0, 2.0, None, None, True)])
