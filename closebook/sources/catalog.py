@@ -9,36 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from closebook.files import Folder
 from closebook.functions import quoted
 from closebook.functions.times import day_of
 from closebook.operators.reshape import stack
 from closebook.session import run_together
 from closebook.sources.books import Books, table_path
+from closebook.sources.schemas import SCHEMAS, TIME_COLUMNS
 
-# The column that tells how far each store has been loaded.
-TIME_COLUMNS = {
-    "trading_eod": "trade_date",
-    "eod_balances": "date_utc",
-    "position_snapshots": "snapshot_time",
-    "fills": "trade_date",
-    "balance_feeds": "as_of",
-    "price_ticks": "tick_time",
-}
+# The stores that must be loaded before a close, with the column that tells how far they are.
+STORES = {table: column for table, column in TIME_COLUMNS.items() if table != "daily_marks"}
 
 # The tables that loads write to, and that therefore need validation rules.
 LOADED_TABLES = ("fills", "trading_eod", "eod_balances", "bank_balances", "position_snapshots")
 
 
-def freshness(books: Books, time_columns: Mapping[str, str] = TIME_COLUMNS) -> DataFrame:
+def freshness(books: Books, time_columns: Mapping[str, str] = STORES) -> DataFrame:
     """Each store's last date as written, and how many days that is behind the most recent store."""
-    last_dates = stack(
-        *(
-            getattr(books, table).agg(
-                F.lit(table).alias("table_name"), day_of(F.max(column)).alias("last_date")
-            )
-            for table, column in time_columns.items()
-        )
-    )
+
+    def last_date(table: str, column: str) -> DataFrame:
+        newest = day_of(F.max(column)).alias("last_date")
+        return _newest_rows(books, table, column).agg(F.lit(table).alias("table_name"), newest)
+
+    probes = [partial(last_date, *store) for store in time_columns.items()]
+    last_dates = stack(*run_together(books.spark, *probes))
     together = last_dates.agg(
         F.collect_list(F.struct("*")).alias("stores"), F.max("last_date").alias("newest")
     )
@@ -58,6 +52,24 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {name: spark.table(f"{database}.`{name}`") for name in stored}
 
 
+def _newest_rows(books: Books, table: str, column: str) -> DataFrame:
+    """The rows of a table that can hold its latest time.
+
+    The last folder or file that has any time gives a lower bound. As a literal it lets the scan
+    skip the older days of a table laid out by day, and the result is right for any layout.
+    """
+    rows = getattr(books, table)
+    if not books.is_stored(table):
+        return rows
+    folder = Folder(books.spark, table_path(books.data_dir, table))
+    reader = books.spark.read.schema(SCHEMAS[table]).option("basePath", folder.path)
+    for name in reversed(folder.names_in(".")):
+        latest = reader.parquet(f"{folder.path}/{name}").agg(F.max(column).cast("string")).first()[0]
+        if latest is not None:
+            return rows.where(F.col(column) >= F.lit(latest).cast(rows.schema[column].dataType))
+    return rows
+
+
 def _describe(table: str, rows: DataFrame) -> DataFrame:
     def measures(field: T.StructField) -> str:
         values = quoted(field.name)

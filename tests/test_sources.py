@@ -14,6 +14,7 @@ from closebook.period import Period
 from closebook.session import new_run_dir, shared_dir
 from closebook.sources import adhoc, catalog
 from closebook.sources.books import Books, table_path
+from closebook.sources.keys import TableRegistry
 from closebook.sources.stores import Store
 from tests.compare import assert_rows, rows_of
 from tests.made_up import at, books, frame, march, records, table
@@ -110,6 +111,45 @@ def test_freshness_with_an_empty_store(spark):
     assert_rows(catalog.freshness(given, stores), expected)
 
 
+def test_freshness_opens_only_the_newest_day_that_has_rows(spark, tmp_path):
+    fills = table(spark, "fills", *records("tid trade_date", (1, march(1)), (2, march(2))))
+    fills.write.partitionBy("trade_date").parquet(table_path(tmp_path, "fills"))
+    (tmp_path / "fills.parquet/trade_date=2024-03-03").mkdir()
+    # The older day is deliberately corrupted, so that reading it would fail.
+    for path in tmp_path.glob("fills.parquet/*03-01/*.parquet"):
+        path.write_text("not Parquet")
+    found = catalog.freshness(Books(spark, str(tmp_path)), {"fills": "trade_date"})
+    assert_rows(found, [("fills", march(2), 0)])
+
+
+def test_keyed_writes_use_the_declared_key_unless_given_another(spark):
+    def rows(*values):
+        return frame(spark, "a int, b int, v int", *values)
+
+    registry = TableRegistry()
+    registry.register("t", rows((1, 1, 10), (1, 2, 20)), ["a", "b"])
+    stored, changes = registry["t"], rows((1, 2, 21), (1, 3, 30))
+
+    assert stored.primary_key == ("a", "b")
+    assert_rows(stored.insert_missing(changes), [(1, 1, 10), (1, 2, 20), (1, 3, 30)])
+    assert_rows(stored.update(changes), [(1, 1, 10, False), (1, 2, 21, True)])
+    assert_rows(stored.delete(changes), [(1, 1, 10)])
+    assert_rows(stored.count(changes), [(1, 2, 1, 1), (1, 3, 1, 0)])
+    assert_rows(stored.count(changes, keys=["a"]), [(1, 2, 2)])
+    with pytest.raises(KeyError, match="no table 'other'"):
+        registry["other"]
+    with pytest.raises(ValueError, match="must be some of its columns"):
+        registry.register("t", rows(), ["c"])
+
+
+def test_the_key_audit_tells_null_from_empty_and_copies_from_conflicts(spark):
+    values = [("a", "x", None), ("a", None, "x"), (None, "y"), (None, "y"), ("",), ("A",), ("a ",)]
+    registry = TableRegistry()
+    registry.register("t", frame(spark, "k string, v string, w string", *values), ["k"])
+    registry.register("empty", frame(spark, "k int"), ["k"])
+    assert_rows(registry.audit(), [("t", ["k"], 7, 2, 5, 2, 1), ("empty", ["k"], 0, 0, 0, 0, 0)])
+
+
 def test_the_tables_of_a_catalog_database_are_described(spark):
     spark.sql("CREATE DATABASE described")
     notes = frame(spark, "note string, n int", ("é😀", 1), ("", None), (None, None))
@@ -156,3 +196,11 @@ def test_runs_write_under_the_folder_that_the_session_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(session_on("yarn", {}))
+
+
+def test_a_single_machine_falls_back_to_a_named_folder_or_its_warehouse(monkeypatch):
+    local = session_on("local[2]", {"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.delenv("CLOSEBOOK_LOCAL_DIR", raising=False)
+    assert shared_dir(local) == "file:/warehouse"
+    monkeypatch.setenv("CLOSEBOOK_LOCAL_DIR", "/scratch")
+    assert shared_dir(local) == "/scratch"
