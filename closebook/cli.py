@@ -11,20 +11,33 @@ from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.functions.times import BOOK_ZONE
+from closebook.functions.times import BOOK_ZONE, zoned_time_text
 from closebook.jobs import fill_loads
 from closebook.jobs.bank_loads import BankBalanceStore
+from closebook.jobs.daily_positions import DailyPositions
 from closebook.jobs.daily_summary import DailySummary, write_position_summaries
+from closebook.jobs.dated_reports import (
+    DAILY_PACK,
+    DATED_REPORTS,
+    write_dated_reports,
+    written_totals,
+)
 from closebook.jobs.extract import Extract, run_extracts
 from closebook.jobs.ledger_check import write_ledger_check
 from closebook.jobs.nav_report import write_nav_report, write_strategy_report
 from closebook.jobs.venue_balances import write_venue_balances
+from closebook.operators.reshape import stack
 from closebook.period import DEFAULT_CUT, Period
 from closebook.plans.inbox.curve_points import read_curve_folder
 from closebook.plans.inbox.statements import read_statement_folder
 from closebook.plans.market.curves import zero_curves
+from closebook.plans.market.derivative_marks import futures_marks_at, venue_marks_at
+from closebook.plans.market.instants import read_instants
+from closebook.plans.market.options import vol_surface
 from closebook.plans.trading.eod import extract_balances
+from closebook.plans.trading.instruments import contract_usage, contracts_since
 from closebook.plans.valuation.reconciliation import status_totals
 from closebook.plans.valuation.statement import TOTAL
 from closebook.queries import all_queries
@@ -33,6 +46,7 @@ from closebook.sources.adhoc import run_sql
 from closebook.sources.books import Books, stream_table
 from closebook.sources.catalog import freshness
 from closebook.sources.inbox import read_inbox, stream_inbox
+from closebook.sources.schemas import SCHEMAS
 from closebook.sources.stores import Store
 from closebook.streaming.balances import BrokerCash, LatestBalances
 from closebook.streaming.bars import HourlyBars
@@ -41,6 +55,8 @@ from closebook.streaming.positions import CurrentPositions
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
+PREVIEW_ROWS = 200
+
 LIVE_TABLES = {
     "balances": LatestBalances,
     "broker-cash": BrokerCash,
@@ -52,7 +68,10 @@ LIVE_TABLES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, then print its result or save it."""
+    """Run one command, then save its result or print a preview of it.
+
+    A command that stores nothing itself must be told which, so that no result is cut unasked.
+    """
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     settings = dict(setting.split("=", 1) for setting in args.conf)
@@ -60,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.show, truncate=False)
+        result.show(args.show or PREVIEW_ROWS, truncate=False)
 
 
 def _daily_summary(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,8 +139,50 @@ def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run any report by name over the whole data folder."""
-    return all_queries()[args.name](spark, args.data)
+    """Run any report by name; a dated one also for some days, clients or accounts."""
+    period = _period(args)
+    if not (period.days or args.clients or args.accounts):
+        return all_queries()[args.name](spark, args.data)
+    if args.name not in DATED_REPORTS:
+        raise SystemExit(f"only these take days and names: {', '.join(sorted(DATED_REPORTS))}")
+    return DATED_REPORTS[args.name].rows(_books(spark, args), period, args.clients, args.accounts)
+
+
+def _dated_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write profit, fill, break, name, price and contract reports per day."""
+    books, period = _books(spark, args), _period(args)
+    written = write_dated_reports(books, args.out, args.reports, period, args.clients, args.accounts)
+    return written_totals(books, args.out, written, period).orderBy("report_day", "report")
+
+
+def _marks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up all futures and venue marks at some instants."""
+    books, instants = _books(spark, args), read_instants(spark, args.instants)
+    venues = venue_marks_at(books.price_ticks, books.instruments, instants)
+    marks = stack(
+        venues.withColumn("feed", F.lit("venue")), futures_marks_at(books.price_ticks, instants)
+    )
+    return marks.withColumn("chicago_time", zoned_time_text("mark_time"))
+
+
+def _vol_surface(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up the implied-volatility surface at some instants."""
+    return vol_surface(_books(spark, args).price_ticks, read_instants(spark, args.instants))
+
+
+def _contracts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the contracts alive since a day, or how the listings of some symbols were traded."""
+    books = _books(spark, args)
+    if args.symbols:
+        return contract_usage(books.fills, books.instruments, args.symbols)
+    return contracts_since(books.instruments, F.lit(args.since))
+
+
+def _daily_positions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the stored daily positions by deliveries of fills, and list what has been restated."""
+    store = DailyPositions(spark, args.out)
+    store.take_in(spark.read.schema(SCHEMAS["fills"]).parquet(args.delivery))
+    return store.restatements().orderBy(F.desc("arrival_day"), "report_day")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,7 +198,7 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_fills(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load a delivery of fills into a stored table; a repeated --name loads nothing twice."""
+    """Load a delivery of fills into a stored table; one that is sent again changes nothing."""
     delivery = spark.read.parquet(args.delivery)
     if args.mode == "upsert":
         table = fill_loads.trades_table(spark, args.out)
@@ -197,10 +258,7 @@ def _seconds(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    common, data, inbox, out, days, cut = (ArgumentParser(add_help=False) for _ in range(6))
-    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-    common.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows to print")
-    common.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead")
+    data, inbox, out, days, cut, names, instants = (ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="the folder with the source tables")
     inbox.add_argument("--inbox", help="a folder of dropped files to read in place of inbox_files")
     out.add_argument("--out", required=True, help="the folder to write to")
@@ -208,20 +266,26 @@ def _parser() -> ArgumentParser:
     which.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all days")
     which.add_argument("--last", type=int, metavar="N", help="the N days before today in Chicago")
     cut.add_argument("--cut", type=time.fromisoformat, default=DEFAULT_CUT, help="Chicago time")
+    names.add_argument("--clients", nargs="+", help="names, or @FILE with one per line")
+    names.add_argument("--accounts", nargs="+", help="names, or @FILE with one per line")
+    instants.add_argument("instants", nargs="+", help="Chicago time, ISO UTC or epoch microseconds")
 
-    parser = ArgumentParser("closebook", description="The daily close of a trading firm, on Spark.")
+    about = "The daily close of a trading firm, on Spark."
+    parser = ArgumentParser("closebook", description=about, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run: Command, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(
-            name, parents=[*options, common], help=run.__doc__, description=run.__doc__
-        )
+        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        added.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+        result = added.add_mutually_exclusive_group(required=out not in options and run != _freshness)
+        result.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
+        result.add_argument("--show", type=int, metavar="ROWS", help="print only so many rows")
         added.set_defaults(run=run, inbox=None)
         return added
 
     command(_daily_summary, data, inbox, out, days, cut).add_argument(
-        "--incremental", action="store_true", help="keep futures sums; read only recent fills"
+        "--incremental", action="store_true", help="keep futures sums; redo only changed days"
     )
     command(_nav, data, inbox, out, days)
     command(_strategies, data, out, days)
@@ -232,7 +296,19 @@ def _parser() -> ArgumentParser:
     command(_load_bank_changes, data, inbox, out)
     command(_broker_statements).add_argument("folder")
     command(_zero_curves).add_argument("folder")
-    command(_report, data).add_argument("name", choices=sorted(all_queries()), metavar="name")
+    command(_marks, data, instants)
+    command(_vol_surface, data, instants)
+    command(_daily_positions, out).add_argument("delivery", help="Parquet files with the fills")
+    command(_report, data, days, names).add_argument(
+        "name", choices=sorted(all_queries()), metavar="name"
+    )
+    command(_dated_reports, data, out, days, names).add_argument(
+        "--reports", nargs="+", choices=DATED_REPORTS, default=list(DAILY_PACK), metavar="NAME"
+    )
+
+    contracts = command(_contracts, data).add_mutually_exclusive_group(required=True)
+    contracts.add_argument("--since", type=date.fromisoformat)
+    contracts.add_argument("--symbols", nargs="+")
 
     client_balances = command(_client_balances, data, days)
     client_balances.add_argument("--clients", nargs="+", required=True)

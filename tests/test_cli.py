@@ -13,8 +13,15 @@ import pytest
         ("strategies --data {data} --out {out} --days 2024-03-04", "2024-03-04"),
         ("venue-balances --data {data} --out {out} --days 2024-03-04 --cut 17:30", "2024-03-04"),
         ("reconcile --data {data} --out {out} --last 3", "ignored_notional"),
-        ("client-balances --data {data} --clients nobody --accounts A B", "trader"),
-        ("report range_volatility --data {data}", "BTC"),
+        ("client-balances --data {data} --clients nobody --accounts A B --show 1", "trader"),
+        ("report range_volatility --data {data} --show 200", "BTC"),
+        ("report ohlc_daily_bars --data {data} --days 2024-03-04 --show 1", "2024-03-04"),
+        ("dated-reports --data {data} --out {out} --reports venue_marks", "venue_marks"),
+        ("marks 2024-03-11T21:00:00Z --data {data} --show 5", "2024-03-11 16:00:00-05:00"),
+        ("vol-surface 1709330400000000 --data {data} --show 5", "mark_iv"),
+        ("contracts --data {data} --since 2024-03-01 --show 400", "derivative"),
+        ("contracts --data {data} --symbols NONE --show 5", "standing"),
+        ("daily-positions {data}/fills.parquet --out {out}", "crypto"),
         ("load-bank-changes --data {data} --out {out}", "changes/"),
         ("load-fills append {data}/fills.parquet --name all --out {out}", "backfill"),
         ("load-fills insert-missing {data}/fills.parquet --name all --out {out}", "backfill"),
@@ -42,13 +49,28 @@ def test_sql_takes_typed_parameters_and_saves_its_result(run, spark, tmp_path):
 
 def test_an_inbox_folder_takes_the_place_of_the_table(run, tmp_path):
     (tmp_path / "note.txt").write_text("dropped by hand")
-    assert "dropped by hand" in run("sql --data {data} --inbox {out}", "FROM inbox_files")
+    assert "dropped by hand" in run("sql --data {data} --inbox {out} --show 1", "FROM inbox_files")
 
 
-def test_folders_of_statements_and_yields_are_read_directly(run, tmp_path):
+def test_folders_of_statements_and_yields_are_read_directly(run, spark, tmp_path):
     (tmp_path / "A_20240301.CSV").write_text("RECORD,TOTAL EQUITY\nM,12.5\n")
     yields = "Type,Maturity Date,Adjusted YTM\nDeposit,2025-02-24,0.25\n"
     (tmp_path / "US_2024-03-01.csv").write_text(yields)
-    statements = run("broker-statements {out}")
+    statements = run("broker-statements {out} --show 5")
     assert "12.5" in statements and "bad_name" in statements
     assert "0.25" in run("zero-curves {out} --show 1")
+    run("zero-curves {out} --save {out}/_curves")
+    assert spark.read.parquet(f"{tmp_path}/_curves/*.parquet").count() == 361
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "zero-curves {out}",
+        "report range_volatility --data {data}",
+        "report range_volatility --data {data} --days 2024-03-04 --show 1",
+    ],
+)
+def test_no_result_is_cut_and_no_option_ignored_silently(run, line):
+    with pytest.raises(SystemExit):
+        run(line)
