@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.fm_index import NO_SYMBOL, FmIndex
-from closebook.llm.ragged import bounds_of, owners_of, ranges, to_lists
+from closebook.llm.ragged import bounds_of, distinct_per_list, owners_of, ranges, to_lists
 from closebook.llm.words import alphabet, ascii_except, split_words, text_columns, valid_text
 from closebook.session import materialise
 
@@ -30,8 +30,8 @@ _LETTERS = alphabet(_SEPARATORS)
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
 _SPANS = "array<struct<start: long, stop: long>>"
 
-# The symbols of a shard: one closes each document, one stands for words that the shard lacks.
-_DOCUMENT_END, _ABSENT, _FIRST_WORD = 1, 2, 3
+# The symbols of a shard. One closes each document, and the index knows none as large as the last.
+_DOCUMENT_END, _FIRST_WORD, _ABSENT = 1, 2, np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,11 @@ class _Windows:
         return np.diff(shard.bounds), spans, self._items_per_text(owners, windows, len(texts))
 
     def _items_per_text(self, owners: np.ndarray, windows: np.ndarray, texts: int) -> pa.Array:
-        owners, windows = _distinct_pairs(owners, windows)
+        windows, bounds = distinct_per_list(owners, windows, texts)
         counts = np.diff(self.holder_bounds)[windows]
         items = self.holders[ranges(self.holder_bounds[windows], counts)]
-        owners, items = _distinct_pairs(np.repeat(owners, counts), items)
-        return to_lists(self.item_ids.take(items), owners.searchsorted(np.arange(texts + 1)))
+        items, bounds = distinct_per_list(np.repeat(owners_of(bounds), counts), items, texts)
+        return to_lists(self.item_ids.take(items), bounds)
 
 
 def find_contamination(
@@ -136,10 +136,6 @@ def _windows_of(items: pa.Table, window: int) -> _Windows:
     )
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique((left << 32) + right), 1 << 32)
-
-
 def _merge_spans(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, texts: int) -> pa.Array:
     """Per text, the union of its spans as a sorted list of spans that don't touch."""
     starts, stops = np.sort((owners << 32) + starts), np.sort((owners << 32) + stops)

@@ -33,6 +33,15 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def distinct_per_list(
+    owners: np.ndarray, values: np.ndarray, lists: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of a list's number and a value below 2**32, each list's sorted distinct values."""
+    pairs = np.sort((owners << 32) + values)
+    owners, values = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+    return values, owners.searchsorted(np.arange(lists + 1))
+
+
 def batches(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Runs ``(first, stop)`` of whole lists that, without their last, hold under ``size`` values."""
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))

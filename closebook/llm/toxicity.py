@@ -29,7 +29,7 @@ from closebook.llm.abuse_grammar import (
     Symbol,
     abuse_grammar,
 )
-from closebook.llm.ragged import bounds_of, owners_of, ranges, sums
+from closebook.llm.ragged import bounds_of, distinct_per_list, owners_of, ranges, sums
 from closebook.llm.samples import Sample, sample_by_table
 from closebook.llm.words import (
     END_OF_TEXT,
@@ -98,7 +98,7 @@ def train_toxicity_model(
     terms = proposed["term"].combine_chunks()
     toxic = replace(sample, rows=sample.rows.where("label = 1")).collect(sample_bytes)["text"]
     clean_counts = proposed["clean"].to_numpy() * len(toxic) / drawn[1]
-    weights = _fit_weights(_tokens(toxic.combine_chunks()), terms, clean_counts)
+    weights = _fit_weights(_distinct_tokens(toxic.combine_chunks()), terms, clean_counts)
     useful = weights >= _WEIGHT_STEP / 2
     model = ToxicityModel(dict(zip(terms.filter(useful).to_pylist(), weights[useful].tolist())))
     return _fit_curve(model, sample.rows, stands_for)
@@ -170,6 +170,13 @@ def _tokens(texts: pa.Array) -> Words:
     return replace(words, vocabulary=pc.utf8_trim(words.vocabulary, "'"))
 
 
+def _distinct_tokens(texts: pa.Array) -> Words:
+    """Each text's tokens once, so that a text that repeats a word is no more evidence about it."""
+    words = _tokens(texts)
+    ids, bounds = distinct_per_list(owners_of(words.bounds), words.ids, len(texts))
+    return Words(ids, bounds, words.vocabulary)
+
+
 def _terms_of(vocabulary: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the terms that each word begins with, and their bounds."""
     vocabulary, terms = vocabulary.cast(pa.string()), terms.cast(pa.string())
@@ -192,12 +199,13 @@ def _propose_terms(sample: Sample, clean_scale: float, max_terms: int) -> pa.Tab
     A stem is proposed only where toxic words branch off it, so it is no wider than the evidence.
     """
     word, term = F.col("word"), F.col("term")
-    counts = count_words(sample.rows, F.col("label") == 1, _tokens).where(word != END_OF_TEXT)
+    counts = count_words(sample.rows, F.col("label") == 1, _distinct_tokens)
     stems = [F.when(F.length(word) >= length, word.substr(1, length)) for length in _STEM_LENGTHS]
     terms = F.array_compact(F.array(F.concat(word, F.lit(" ")), *stems))
     branch = F.when(F.col("marked") > 0, F.substring(word, F.length(term) + 1, 1))
     return (
-        counts.withColumn("term", F.explode(terms))
+        counts.where(word != END_OF_TEXT)
+        .withColumn("term", F.explode(terms))
         .groupBy("term")
         .agg(
             F.sum("marked").alias("toxic"),
