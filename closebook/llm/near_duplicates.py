@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from closebook.llm.components import connected_components, spanning_stars, with_roots
 from closebook.llm.ragged import batches, bounds_of, from_lists, owners_of, to_lists
 from closebook.llm.words import scramble, split_words, text_columns
-from closebook.operators.joins import lookup
+from closebook.operators.joins import broadcast_if_few, lookup
 from closebook.session import materialise
 
 PERMUTATIONS_PER_BAND = 3
-MAX_BROADCAST_IDS = 2_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_SHINGLES = 1 << 16
@@ -66,11 +65,12 @@ def near_duplicate_groups(
     sketches = materialise(docs.withColumns(sketches).select("doc_id", *sketches))
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
 
-    share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / block_texts))
+    by_size = F.least(F.col("n_shingles") / block_shingles, F.lit(1.0))
+    share_of_block = F.greatest(by_size, F.lit(1 / block_texts))
     texts = materialise(
         sketches.where(can_link)
         .groupBy("digest", "buckets")
-        .agg(F.min("doc_id").cast("long").alias("id"), F.max(share).alias("share"))
+        .agg(F.min("doc_id").cast("long").alias("id"), F.max(share_of_block).alias("share"))
     )
     copies = lookup(sketches.where(can_link), texts.select("digest", "id"), ["digest"], "inner")
     members = _shared_buckets(texts)
@@ -98,8 +98,8 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     ids = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
     ids = materialise(ids.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"))
-    single = docs.join(_broadcast_if_few(ids.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(_broadcast_if_few(ids.where("kept").select("doc_id")), "doc_id", "semi")
+    single = docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_few(ids.where("kept").select("doc_id")), "doc_id", "semi")
     return single.unionByName(repeated.dropDuplicates(["doc_id"])).to(docs.schema)
 
 
@@ -182,20 +182,14 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 def _shingle_sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     """The full sets of just those texts that have to be compared."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = texts.join(_broadcast_if_few(materialise(ids)), "id", "semi")
-    sets = text_columns(
-        lambda chunk: [to_lists(*_signed(*shingle_sets(chunk, shingle_words)))],
-        "shingles array<long>",
-    )
-    return materialise(texts.withColumns(sets).drop("text"))
-
+    texts = texts.join(broadcast_if_few(materialise(ids)), "id", "semi")
 
-def _signed(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return shingles.view(np.int64), bounds
+    def sets_of(chunk: pa.Array) -> list[pa.Array]:
+        shingles, bounds = shingle_sets(chunk, shingle_words)
+        return [to_lists(shingles.view(np.int64), bounds)]
 
-
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    sets = text_columns(sets_of, "shingles array<long>")
+    return materialise(texts.withColumns(sets).drop("text"))
 
 
 def _block_of(blocks: str) -> Column:

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm import near_duplicates
 from closebook.llm.boilerplate import boilerplate_lines, remove_lines
 from closebook.llm.multi_index import MultiIndex
 from closebook.llm.near_duplicates import (
@@ -19,6 +18,7 @@ from closebook.llm.near_duplicates import (
     shingle_sets,
 )
 from closebook.llm.similar_vectors import measure_recall, similar_vector_groups
+from closebook.operators import joins
 from tests.compare import plan_of
 from tests.llm.made_up import VECTOR, by_id, edited, frame, prose, smallest_reachable
 
@@ -62,7 +62,7 @@ def test_groups_follow_the_threshold_exactly_and_along_chains(spark):
 
 @pytest.mark.parametrize(("block_texts", "most_broadcast"), [(512, 1_000), (16, 0)])
 def test_a_crowd_with_strays_loses_no_link(spark, monkeypatch, block_texts, most_broadcast):
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", most_broadcast)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_broadcast)
     original = prose(0, 150)
     texts = [edited(original, n, n % 5) for n in range(100)]
     texts += [edited(texts[n], 1_000 + n, 1) for n in range(4, 100, 10)]
