@@ -17,6 +17,7 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.tangled import write_tangled_firm
 
 QUERIES = all_queries()
+ABOUT_THE_TABLES = ("data_freshness", "primary_key_audit", "table_catalog")
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def check(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_report(checks, name):
     folder, running = checks
-    has_rows = folder != "empty_dir" or name in ("data_freshness", "table_catalog")
+    has_rows = folder != "empty_dir" or name in ABOUT_THE_TABLES
     assert bool(running[name].result()) == has_rows
 
 
