@@ -140,7 +140,7 @@ class Trainer:
         """Learn from one batch of windows."""
         rows, gradient = self.network.gradients(inputs, targets, counts)
         self._squares[rows] += _row_sums(gradient * gradient) / gradient.shape[1]
-        self.network.weights[rows] -= gradient * (self._rate / np.sqrt(self._squares[rows]))[:, None]
+        self.network.weights[rows] -= gradient * (self._rate / np.sqrt(self._squares[rows, None]))
 
 
 def _causal_mask(context: int) -> np.ndarray:

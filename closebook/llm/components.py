@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``id``, which is the id itself if nothing smaller is linked."""
+    """Add the ``root`` of each row's ``id``: the id itself if nothing smaller is linked."""
     return lookup(rows, components, ["id"]).withColumn("root", F.coalesce("root", "id"))
 
 

@@ -43,7 +43,7 @@ class LanguageDictionaries:
     def classify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's best language, and the share of bytes that it saves over the runner-up.
 
-        Encoding without a dictionary also counts as a runner-up, so an unknown script has no margin.
+        Encoding without a dictionary is a runner-up too, so an unknown script has no margin.
         """
         if not self.contents:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))

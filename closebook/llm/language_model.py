@@ -137,7 +137,8 @@ def _learn(
         tokens += len(ids)
     change = trainer.network.weights - model.network.weights
     rows = np.flatnonzero(change.any(axis=1))
-    yield pa.record_batch([rows, np.full(len(rows), tokens), *change[rows].T], ["row", "tokens", *names])
+    columns = [rows, np.full(len(rows), tokens), *change[rows].T]
+    yield pa.record_batch(columns, ["row", "tokens", *names])
 
 
 def _log2_probabilities(model: LanguageModel, overlap: int, packed: pa.Array) -> np.ndarray:

@@ -59,7 +59,7 @@ def take_census(docs: DataFrame) -> Census:
 
 
 def repeating_weights(census: Census, pattern: Sequence[float]) -> dict[str | None, float]:
-    """Deal the weights of ``pattern`` out to the sources, in order of code points with null last."""
+    """Deal the weights of ``pattern`` out to the sources, by code point with null last."""
     sources = sorted(census.words, key=lambda source: (source is None, source))
     return dict(zip(sources, cycle(pattern)))
 

@@ -66,7 +66,7 @@ class MultiIndex:
         limits = rows[:, 0] + columns[:, 0] + self.slack
         columns = np.pad(columns, ((0, 0), (0, 1)), constant_values=np.inf)
 
-        staircase = np.zeros(rows.shape, np.intp)
+        staircase, width = np.zeros(rows.shape, np.intp), column_codes.shape[1]
         active, visitors, cells = np.arange(len(vectors)), [], []
         while len(active):
             height = len(cells) + 1
@@ -76,7 +76,7 @@ class MultiIndex:
             column = staircase[active, row]
             staircase[active, row] += 1
             visitors.append(active)
-            cells.append(row_codes[active, row] * column_codes.shape[1] + column_codes[active, column])
+            cells.append(row_codes[active, row] * width + column_codes[active, column])
         visitors = np.concatenate(visitors)
         return np.concatenate(cells)[np.argsort(visitors, kind="stable")], np.bincount(visitors)
 

@@ -94,7 +94,7 @@ def _probabilities(log_odds: np.ndarray, bias: float, texts: pa.Array) -> list[n
 
 
 def _spelling_rows(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vocabulary entry and a table row: one for the word and one per character n-gram."""
+    """Pairs of a vocabulary entry and a table row: one for the word, one per character n-gram."""
     padded = "".join(f" {word} " for word in words.vocabulary.to_numpy(zero_copy_only=False))
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
     word_at = owners_of(bounds_of(pc.utf8_length(words.vocabulary).to_numpy() + 2))

@@ -45,14 +45,14 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, with the compression margin as its score."""
-    docs = _documents_with_fold(spark, data_dir, folds=4, held_out=2)
+    docs = _folded_documents(spark, data_dir, folds=4, held_out=2)
     found = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
     return found.selectExpr("doc_id", "held_out", "lang_pred", "margin AS score", "rejected")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the attention model, beside a unigram model's."""
-    docs = _documents_with_fold(spark, data_dir, folds=10, held_out=0)
+    docs = _folded_documents(spark, data_dir, folds=10, held_out=0)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "held_out", "text")
     unigrams = count_unigrams(docs, ~F.col("held_out"))
     baseline = score_unigrams(docs, unigrams)
@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
-    docs = _documents_with_fold(spark, data_dir, folds=3, held_out=1)
+    docs = _folded_documents(spark, data_dir, folds=3, held_out=1)
     labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(folds=3, number=1))
     return _decisions(score_quality(docs, train_quality_model(docs, labels)), "quality_score", 0.5)
 
@@ -117,7 +117,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and how many of its clauses are hostile."""
-    docs = _documents_with_fold(spark, data_dir, folds=4, held_out=2)
+    docs = _folded_documents(spark, data_dir, folds=4, held_out=2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(folds=4, number=2))
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     return _decisions(scored, "toxicity", 0.3, F.size("clauses").alias("n_clauses"))
@@ -147,7 +147,7 @@ def _in_fold(folds: int, number: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(number)
 
 
-def _documents_with_fold(spark: SparkSession, data_dir: str, folds: int, held_out: int) -> DataFrame:
+def _folded_documents(spark: SparkSession, data_dir: str, folds: int, held_out: int) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     return docs.withColumn("held_out", _in_fold(folds, held_out))
 

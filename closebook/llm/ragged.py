@@ -1,4 +1,4 @@
-"""Lists of lists as one flat array plus bounds: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+"""Lists as one flat array plus bounds: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def distinct_per_list(
 
 
 def batches(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Runs ``(first, stop)`` of whole lists that, without their last, hold under ``size`` values."""
+    """Runs ``(first, stop)`` of lists that, without their last, hold under ``size`` values."""
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
     return pairwise([*firsts.tolist(), len(bounds) - 1])
 

@@ -20,12 +20,13 @@ from closebook.llm.ordering import Ranges, count_up_to
 from closebook.session import materialise, run_together
 
 ROW_OVERHEAD_BYTES = 16
+DIMENSIONS = ("lang", "source", "size")
 
 
 def assign_shards(
     docs: DataFrame,
     shards: int,
-    dimensions: Sequence[str] = ("lang", "source", "size"),
+    dimensions: Sequence[str] = DIMENSIONS,
     law: Literal["rows", "bytes"] = "rows",
     bits: int = 8,
     keep_text: bool = True,
@@ -84,12 +85,16 @@ def shard_manifest(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(*totals, *bounds)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet table with a folder per shard, each file in the order of its slots.
+def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIMENSIONS) -> None:
+    """Write two new Parquet tables under ``path``: the ``shards``, and their ``manifest``.
 
-    The rows are written from where they are, so a shard may be larger than any task.
+    A shard is a folder of files in the order of their slots. The rows are written from where they
+    are, so a shard may be larger than any task.
     """
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(f"{path}/shards")
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(f"{path}/shards")
+    shard_manifest(written, dimensions).write.parquet(f"{path}/manifest")
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Matcher:
-    """A model's lexicon and the arcs of its grammar. Symbol ``n`` is abuse of ``n`` weight steps."""
+    """A model's lexicon and its grammar's arcs. Symbol ``n`` is abuse of ``n`` weight steps."""
 
     def __init__(self, model: ToxicityModel):
         grades = np.arange(_WEIGHT_STEP, _MAX_WEIGHT + _WEIGHT_STEP, _WEIGHT_STEP).tolist()

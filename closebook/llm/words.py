@@ -92,7 +92,7 @@ def valid_text() -> Column:
 def text_columns(
     compute: Callable[[pa.Array], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> dict[str, Column]:
-    """Columns for ``withColumns``, for which ``compute`` gives one array each per chunk of texts."""
+    """Columns for ``withColumns``; ``compute`` turns a chunk of texts into an array for each."""
     fields = StructType.fromDDL(schema)
     names, arrow_type = fields.names, to_arrow_type(fields)
 

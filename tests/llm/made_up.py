@@ -77,7 +77,7 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
 
 
 def odd_tables() -> dict[str, pa.Table]:
-    """Nulls in every column, blank and very long texts, repeated rows and clashing extra columns."""
+    """Nulls in every column, blank and very long texts, repeated rows and clashing columns."""
     langs = list(SYLLABLES)
     docs = [(n, prose(n, 60, langs[n % 3]), langs[n % 3], f"site{n % 9}", 1) for n in range(36)]
     docs += [

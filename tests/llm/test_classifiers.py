@@ -99,7 +99,8 @@ def test_quality_carries_over_to_unseen_words(spark):
     texts.append(prose(203, 1_000) + f" {spoiled(205, 'ka')}" * 500)
     found = by_id(score_quality(frame(spark, enumerate(texts)), model))
 
-    good, symbols, stutter, null, empty, blank, bad_tail = (found[n].quality_score for n in range(7))
+    scores = [found[n].quality_score for n in range(7)]
+    good, symbols, stutter, null, empty, blank, bad_tail = scores
     assert good > 0.9 and max(symbols, stutter, bad_tail) < 0.3
     assert 0 < null == empty == blank < 1
 
@@ -111,7 +112,7 @@ def test_without_labels_quality_is_even_and_toxicity_untrained(spark):
 
 
 def test_composed_transducers_add_their_weights():
-    running_sum = Transducer(0, lambda total, digit: ((total + digit) % 3, (total + digit) % 3, 1.0))
+    running_sum = Transducer(0, lambda total, n: ((total + n) % 3, (total + n) % 3, 1.0))
     repeats = Transducer(None, lambda last, symbol: (symbol, symbol, 10.0 * (symbol == last)))
     assert running_sum.then(repeats).tabulate([0, 1, 2]).weights([1, 0, 2, 0]) == [1, 11, 1, 11]
 
@@ -133,7 +134,8 @@ def test_stems_of_abuse_are_learned_but_not_the_words_of_a_copied_text(spark):
     toxic = [f"grzz{endings[n % 6]} {prose(n, 80)} grzz{endings[n % 5]}" for n in range(150, 180)]
     toxic += [f"grzza {edited(copied, n, 1)} grzzo" for n in range(20)]
     labels = [(n, None, int(n >= len(clean))) for n in range(200)]
-    model = train_toxicity_model(frame(spark, enumerate(clean + toxic)), frame(spark, labels, LABEL))
+    docs = frame(spark, enumerate(clean + toxic))
+    model = train_toxicity_model(docs, frame(spark, labels, LABEL))
 
     texts = [f"Grzzux {prose(500, 80)} grzzim!", copied, prose(501, 5_000)]
     found = by_id(score_toxicity(frame(spark, enumerate(texts)), model))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,7 @@ def test_cells_are_visited_nearest_first_up_to_the_slack():
     index = MultiIndex.fit(vectors, codes=9, min_cosine=0.9, recall=0.99)
     cells, bounds = index.cells(vectors)
 
-    grid = np.array([[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]])
+    grid = np.array([[*row, *column] for row, column in product(*index.codebooks)])
     for vector, visited in zip(vectors, np.split(cells, bounds[1:-1])):
         distances = ((grid - vector) ** 2).sum(axis=1)
         in_reach = (distances <= distances.min() + index.slack).sum()
@@ -100,7 +100,7 @@ def test_vector_links_match_brute_force(spark, block_size):
     centres = unit_vectors(150)
     crowd = centres[0] + 0.16 * unit_vectors(90, seed=1)
     pairs = centres[:60] + 0.15 * unit_vectors(60, seed=2)
-    vectors = np.concatenate([centres, crowd, pairs, 3 * centres[:6], centres[:6]]).astype(np.float32)
+    vectors = np.concatenate([centres, crowd, pairs, 3 * centres[:6], centres[:6]], dtype="f4")
     labels = np.arange(len(vectors)) % 2
     rows = frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), VECTOR)
 
@@ -161,5 +161,6 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     docs = frame(spark, [(n, text, None, f"site{n}") for n, text in enumerate(texts)])
     found = boilerplate_lines(docs, min_sites=1_000, lg_registers=8).orderBy("sites").collect()
 
-    assert [(row.sites, row.exact) for row in found[:-1]] == [(s, True) for s in range(1_000, 1_010)]
+    assert [row.sites for row in found if row.exact] == list(range(1_000, 1_010))
+    assert len(found) == 11
     assert not found[-1].exact and found[-1].sites == pytest.approx(3_000, rel=0.2)

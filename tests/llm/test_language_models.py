@@ -77,7 +77,8 @@ def test_each_token_counts_in_one_window_of_its_own_text(stride):
 def test_subwords_spell_the_words_again(subwords):
     texts = ["Hello  wörld\n😀 x <|endoftext|>", None, "", "z" * 1_000]
     ids, bounds = subwords.unpack(subwords.pack(pa.array(texts)))
-    spelled = [b"".join(subwords.pieces[i] for i in each[:-1]) for each in np.split(ids, bounds[1:-1])]
+    per_text = np.split(ids, bounds[1:-1])
+    spelled = [b"".join(subwords.pieces[i] for i in each[:-1]) for each in per_text]
     assert spelled == [b" ".join([b"", *(text or "").encode().lower().split()]) for text in texts]
     assert (ids[bounds[1:] - 1] == subwords.end_id).all()
 

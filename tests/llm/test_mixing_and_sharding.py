@@ -19,7 +19,7 @@ from closebook.llm.mixing import (
     source_targets,
     take_census,
 )
-from closebook.llm.sharding import assign_shards, hilbert_index, shard_manifest, write_shards
+from closebook.llm.sharding import assign_shards, hilbert_index, write_shards
 from tests.llm.made_up import frame
 
 
@@ -110,8 +110,8 @@ def test_equal_rows_are_spread_and_few_rows_leave_shards_empty(spark):
 
 
 def test_written_shards_can_be_skipped_on_either_dimension(spark, docs, tmp_path):
-    write_shards(assign_shards(docs, 16, ["lang", "size"]), str(tmp_path / "shards"))
-    manifest = shard_manifest(spark.read.parquet(str(tmp_path / "shards")), ["lang", "size"])
+    write_shards(assign_shards(docs, 16, ["lang", "size"]), str(tmp_path), ["lang", "size"])
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
 
     assert manifest.agg(F.sum("rows")).first()[0] == 1_202
     assert manifest.where("'l2' BETWEEN min_lang AND max_lang").count() <= 8

@@ -21,8 +21,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         (201, edited(clean[1][1], 0, 2), "ol", "site2"),
         (300, f"{prose(300, 100)} {passage}", None, "site0"),
     ]
-    tables = {"documents": table(clean + planted, DOCUMENT), "benchmark": table([(1, passage)], ITEM)}
-    folder = write_tables(tables, tmp_path)
+    documents, benchmark = table(clean + planted, DOCUMENT), table([(1, passage)], ITEM)
+    folder = write_tables({"documents": documents, "benchmark": benchmark}, tmp_path)
 
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in STAGES[:-1]:

@@ -8,11 +8,13 @@ import duckdb
 import pytest
 
 from closebook.expected_sql import expected_sql
+from closebook.llm import __main__ as command_line
 from closebook.llm import queries
 from tests.compare import assert_rows, plan_of
 from tests.llm.made_up import odd_tables, write_tables
 
 CLASSIFIED = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
+GROUPED = "component_id:bigint,kept:boolean"
 LEADING_COLUMNS = {
     queries.language_id: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.language_model_scores: "doc_id:bigint,held_out:boolean,n_tokens:bigint,"
@@ -21,10 +23,10 @@ LEADING_COLUMNS = {
     queries.hilbert_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,"
     "slot:bigint,grown_shard:int",
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
-    queries.near_duplicate_texts: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
+    queries.near_duplicate_texts: f"doc_id:bigint,n_shingles:bigint,{GROUPED}",
     queries.boilerplate_removal: "doc_id:bigint,source:string,text:string,n_lines:bigint",
     queries.toxicity_scores: CLASSIFIED,
-    queries.near_duplicate_vectors: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
+    queries.near_duplicate_vectors: f"vec_id:bigint,n_links:bigint,{GROUPED}",
     queries.benchmark_contamination: "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,"
     "items_sha256:string,contaminated:boolean",
 }
@@ -75,3 +77,12 @@ def test_scoring_reads_each_text_once_and_shuffles_nothing(spark, small_dir, que
     plan = plan_of(query(spark, small_dir))
     assert "Exchange" not in plan
     assert plan.count("by_chunk(") == plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "row"), [("decontaminated_texts", "n_hit > 0"), ("vector_recall", "recall = 1")]
+)
+def test_the_command_line_writes_a_jobs_result(spark, small_dir, tmp_path, monkeypatch, job, row):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main([job, "--data", small_dir, "--out", f"{tmp_path}/out"])
+    assert not spark.read.parquet(f"{tmp_path}/out").where(row).isEmpty()
