@@ -75,6 +75,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out", help="a new folder for the shards")
+    parser.add_argument("out", help="a new folder for the shards and their manifest")
     arguments = parser.parse_args()
     write_shards(run(build_session("corpus-pipeline"), arguments.data), arguments.out)
