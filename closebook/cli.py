@@ -150,8 +150,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dated_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write profit, fill, break, name, price and contract reports per day."""
-    books, period = _books(spark, args), _period(args)
-    written = write_dated_reports(books, args.out, args.reports, period, args.clients, args.accounts)
+    books, period, names = _books(spark, args), _period(args), (args.clients, args.accounts)
+    written = write_dated_reports(books, args.out, args.reports, period, *names)
     return written_totals(books, args.out, written, period).orderBy("report_day", "report")
 
 
@@ -258,7 +258,8 @@ def _seconds(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    data, inbox, out, days, cut, names, instants = (ArgumentParser(add_help=False) for _ in range(7))
+    shared_options = (ArgumentParser(add_help=False) for _ in range(7))
+    data, inbox, out, days, cut, names, instants = shared_options
     data.add_argument("--data", required=True, help="the folder with the source tables")
     inbox.add_argument("--inbox", help="a folder of dropped files to read in place of inbox_files")
     out.add_argument("--out", required=True, help="the folder to write to")
@@ -276,9 +277,12 @@ def _parser() -> ArgumentParser:
 
     def command(run: Command, *options: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            name, parents=options, help=run.__doc__, description=run.__doc__
+        )
         added.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-        result = added.add_mutually_exclusive_group(required=out not in options and run != _freshness)
+        may_be_cut = out not in options and run != _freshness
+        result = added.add_mutually_exclusive_group(required=may_be_cut)
         result.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         result.add_argument("--show", type=int, metavar="ROWS", help="print only so many rows")
         added.set_defaults(run=run, inbox=None)

@@ -37,7 +37,7 @@ Plan = Callable[[Books, Period], DataFrame]
 
 @dataclass(frozen=True)
 class DatedReport:
-    """A report's plan, the date or time that says which ``day`` a row is of, and its ``control``."""
+    """A report's plan, and the columns that give a row's ``day`` and the ``control`` total."""
 
     plan: Plan
     day: str
@@ -115,7 +115,9 @@ DATED_REPORTS = DAILY_PACK | {
         _day_by_day(names.active_names, "fills", "eod_balances"), "report_day", "in_ledger"
     ),
     "eod_instrument_positions": DatedReport(
-        _day_by_day(eod.instrument_positions, "trading_eod", "instruments"), "trade_date", "position"
+        _day_by_day(eod.instrument_positions, "trading_eod", "instruments"),
+        "trade_date",
+        "position",
     ),
     "traded_instruments": DatedReport(
         _day_by_day(instruments.listings_in_use, "trading_eod", "instruments"),
@@ -123,7 +125,9 @@ DATED_REPORTS = DAILY_PACK | {
         "qty_multiplier",
     ),
     "backtest_symbols": DatedReport(
-        _day_by_day(eod.open_instruments, "trading_eod", "instruments"), "trade_date", "contract_size"
+        _day_by_day(eod.open_instruments, "trading_eod", "instruments"),
+        "trade_date",
+        "contract_size",
     ),
     "backtest_price_history": DatedReport(eod.price_history, "trade_date", "closing_price"),
     "backtest_client_pnl": DatedReport(backtest, "trade_date", "total_pnl"),
@@ -137,7 +141,9 @@ DATED_REPORTS = DAILY_PACK | {
         _day_by_day(rates.largest_coins, "daily_marks"), "mark_date", "volume"
     ),
     "futures_marks": DatedReport(
-        _day_by_day(derivative_marks.futures_marks_at, "price_ticks", margin=1), "mark_time", "price"
+        _day_by_day(derivative_marks.futures_marks_at, "price_ticks", margin=1),
+        "mark_time",
+        "price",
     ),
     "venue_marks": DatedReport(
         _day_by_day(derivative_marks.venue_marks_at, "price_ticks", "instruments", margin=1),
@@ -158,7 +164,7 @@ def write_dated_reports(
     clients: Names | None = None,
     accounts: Names | None = None,
 ) -> dict[str, StructType]:
-    """Replace the period's days of some reports, by default all report days; returns the schemas."""
+    """Replace some days of some reports, by default all report days; returns the schemas."""
     folder = ReportFolder(books.spark, out_dir, _days_of(books, period))
 
     def write(name: str) -> StructType:

@@ -86,7 +86,7 @@ class Grid:
     every: timedelta
 
     def near(self, rows: DataFrame, time: str, before: timedelta, after: timedelta) -> DataFrame:
-        """Pair rows with each ``instant`` from ``before`` which through ``after`` which they lie."""
+        """Pair rows with each ``instant`` that they can stand for; see :func:`near_grid`."""
         return near_grid(rows, time, self.every, before, after, "instant")
 
 
@@ -104,4 +104,5 @@ class Instants:
 
         instants = [time_at_micros(F.lit(each)) for each in sorted(self.micros)]
         served = F.filter(F.array(*instants), lambda instant: within(instant, instant))
-        return rows.where(within(instants[0], instants[-1])).withColumn("instant", F.explode(served))
+        in_span = rows.where(within(instants[0], instants[-1]))
+        return in_span.withColumn("instant", F.explode(served))

@@ -130,7 +130,8 @@ def _add_node(nodes: Column, point: Column) -> Column:
         scales = search["terms"]["scale"]
         has_root = (F.array_min(scales) < 0) & (F.array_max(scales) > 0) & nodes.isNotNull()
         failure = F.format_string("the zero rate at %.4f years did not converge", point["t"])
-        return F.when(search["solved"], extended(search["z"])).when(has_root, F.raise_error(failure))
+        found = F.when(search["solved"], extended(search["z"]))
+        return found.when(has_root, F.raise_error(failure))
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(MAX_NEWTON_STEPS)),

@@ -60,7 +60,7 @@ def futures_marks_at(price_ticks: DataFrame, instants: Grid | Instants = HOURLY)
 def venue_marks_at(
     price_ticks: DataFrame, instruments: DataFrame, instants: Grid | Instants = HOURLY
 ) -> DataFrame:
-    """Each venue's latest mark near each UTC ``mark_time``, with the firm's symbol if it has one."""
+    """Each venue's latest mark near each UTC ``mark_time``, with the firm's symbol, if any."""
     venue_name = ["endpoint", "symbol_exch"]
     near = instants.near(_venue_ticks(price_ticks), "tick_time", *VENUE_REACH)
     latest = last_per_key(near, ["instant", *venue_name], ["tick_time", "price"])
@@ -120,7 +120,7 @@ def _venue_ticks(price_ticks: DataFrame) -> DataFrame:
 
 
 def _settlements(price_ticks: DataFrame) -> DataFrame:
-    """Each future's first settlement tick of a day, with the UTC time at which publishing ``opens``."""
+    """Each future's first settlement tick of a day, and when in UTC publishing ``opens``."""
     day = day_of("wall_time")
     opens = at_time(day, SETTLEMENT_OPENS)
     published = (

@@ -43,7 +43,7 @@ def in_market_units(quantity: ColumnOrName) -> Column:
 
 
 def version_order() -> list[ColumnOrName]:
-    """The order of a trade's rows, the current one last. On a tie the backfill corrects the feed."""
+    """The order of a trade's rows, the current one last. On a tie the backfill wins."""
     newest = ["insert_time", F.col("feed") == BACKFILL, QUANTITY, PRICE]
     return [*newest, "side", "account", "symbol", "trade_date", "fill_time", "market"]
 

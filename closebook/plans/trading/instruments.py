@@ -116,7 +116,7 @@ def contract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_contract_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing that has been filled, with its span of trading and its definition's standing."""
+    """Every filled listing, with its span of trading and its definition's standing."""
     books = Books(spark, data_dir)
     return contract_usage(books.fills, books.instruments)
 

@@ -41,8 +41,8 @@ def older_cash(holdings: Holdings) -> DataFrame:
 def overdue_statements(holdings: Holdings) -> DataFrame:
     """The broker statements to chase on each report day, with the name that each file should have.
 
-    An account owes one for the business day before, once it has sent any. ``status`` is ``missing``,
-    or why the file that came is unusable.
+    An account owes one for the business day before, once it has sent any. ``status`` is
+    ``missing``, or why the file that came is unusable.
     """
     statements = broker_statements(holdings.books.inbox_files).where("account IS NOT NULL")
     first_due = F.date_add(F.min("statement_date"), 1).alias("first_due")

@@ -78,7 +78,9 @@ def view_buckets(holdings: Holdings) -> DataFrame:
 
     cash = with_account_map(cash_entries(holdings), books.account_config)
     booked = with_account_map(_summed_by_sign(holdings), books.account_config)
-    booked = _in_views(booked, "date_utc", "book", ledger=derived, report=mapped, recomputed=derived)
+    booked = _in_views(
+        booked, "date_utc", "book", ledger=derived, report=mapped, recomputed=derived
+    )
     feeds = balances_at(books.balance_feeds, calendar, UTC_MIDNIGHT)
     banks = bank_rows(books.bank_balances).where(calendar.contains("balance_date"))
 

@@ -182,7 +182,7 @@ class VersionedTable:
         named, nearby = run_together(
             self._spark,
             lambda: broadcast_if_few(rows.select(*keys).distinct()),
-            lambda: self._rows_that_may_move(base, rows, keys),
+            lambda: self._may_match(base, rows, keys),
         )
 
         def stored(table: DataFrame, how: str) -> DataFrame:
@@ -238,7 +238,7 @@ class VersionedTable:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in folders)).select(*self._empty.columns)
 
-    def _rows_that_may_move(self, base: _Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _may_match(self, base: _Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Unless the day is part of the key, a key's stored row may lie under any other day."""
         if self._day_column in (None, *keys):
             return self._empty

@@ -64,7 +64,8 @@ def _newest_rows(books: Books, table: str, column: str) -> DataFrame:
     folder = Folder(books.spark, table_path(books.data_dir, table))
     reader = books.spark.read.schema(SCHEMAS[table]).option("basePath", folder.path)
     for name in reversed(folder.names_in(".")):
-        latest = reader.parquet(f"{folder.path}/{name}").agg(F.max(column).cast("string")).first()[0]
+        last_part = reader.parquet(f"{folder.path}/{name}")
+        latest = last_part.agg(F.max(column).cast("string")).first()[0]
         if latest is not None:
             return rows.where(F.col(column) >= F.lit(latest).cast(rows.schema[column].dataType))
     return rows

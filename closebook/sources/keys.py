@@ -35,7 +35,7 @@ class KeyedTable:
         Without an ``order``, the change with the greatest values is the last.
         """
         keys = keys or self.primary_key
-        values = [name for name in self.rows.columns if name in changes.columns and name not in keys]
+        values = [c for c in self.rows.columns if c in changes.columns and c not in keys]
         return keyed.update_by_key(self.rows, changes, keys, values, order or values)
 
     def delete(self, requests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -95,7 +95,7 @@ def test_late_fills_restate_every_day_since_their_trade_date(spark, tmp_path):
 
     restated = store.restatements().drop("arrival_day", "market", "account", "symbol")
     assert_rows(restated, [(march(1), 0, 2, 2), (march(2), 5, 7, 2), (march(5), 0, 1, 4)])
-    positions = store.positions([march(day) for day in range(1, 8)]).select("report_day", "position")
+    positions = store.positions([*map(march, range(1, 8))]).select("report_day", "position")
     held = {1: 2, 2: 7, 3: 5, 5: 1, 6: 10, 7: 10}
     assert_rows(positions, [(march(day), position) for day, position in held.items()])
 
@@ -108,4 +108,5 @@ def test_positions_kept_over_several_runs_equal_a_full_rebuild(spark, small_dir,
     run_together(spark, lambda: kept.take_in(fills), lambda: rebuilt.take_in(fills))
 
     assert_rows(kept.positions(), rows_of(rebuilt.positions()))
-    assert assert_matches_sql(kept.restatements(), expected_sql("late_fill_restatements"), small_dir)
+    expected = expected_sql("late_fill_restatements")
+    assert assert_matches_sql(kept.restatements(), expected, small_dir)

@@ -265,8 +265,9 @@ def test_a_delivery_is_known_by_its_content_and_not_by_its_name(spark, tmp_path,
 
 def test_rerunning_an_insert_removes_nothing_that_later_loads_also_hold(spark, tmp_path):
     trades = records("tid trade_date", (1, march(1)), (2, march(1)))
-    load_fills(spark, tmp_path, "insert-missing", "backfill", table(spark, "fills", *trades))
+    backfill = table(spark, "fills", *trades)
+    load_fills(spark, tmp_path, "insert-missing", "backfill", backfill)
     both = load_fills(spark, tmp_path, "append", "live", table(spark, "fills", trades[0]))
-    rerun = load_fills(spark, tmp_path, "insert-missing", "backfill", table(spark, "fills", *trades))
+    rerun = load_fills(spark, tmp_path, "insert-missing", "backfill", backfill)
     assert len(both) == 3
     assert_rows(rerun, both)

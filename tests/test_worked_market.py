@@ -63,8 +63,9 @@ QUOTES = records(
 
 
 def test_the_surface_keeps_its_bounds_ties_and_repeats(report):
+    found = report("option_vol_surface", price_ticks=QUOTES)
     assert_rows(
-        report("option_vol_surface", price_ticks=QUOTES).select("symbol", "days_to_expiry", "mark_iv"),
+        found.select("symbol", "days_to_expiry", "mark_iv"),
         [("edge", 3, None), ("tied", 26, 50.0), ("tied", 26, 50.0)],
     )
 
@@ -108,13 +109,15 @@ def test_all_marks_and_the_surface_at_chosen_instants(spark):
 
 
 def test_an_instant_is_the_same_in_all_its_forms(spark):
-    forms = ["2024-03-01 16:00:00", "2024-03-01T22:00:00.000Z", 1709330400000000, "1709330400000000"]
+    micros = 1709330400000000
+    forms = ["2024-03-01 16:00:00", "2024-03-01T22:00:00.000Z", micros, str(micros)]
     bounds = [1230768000000000, 4102444800000000]
-    assert read_instants(spark, forms + bounds).micros == (bounds[0], 1709330400000000, bounds[1])
+    assert read_instants(spark, forms + bounds).micros == (bounds[0], micros, bounds[1])
 
 
 @pytest.mark.parametrize(
-    "value", ["2024-03-01", "2024-02-30 16:00:00", "2024-03-01T22:00:00", "", 1709330400, 4102444800000001]
+    "value",
+    ["2024-03-01", "2024-02-30 16:00:00", "2024-03-01T22:00:00", "", 1709330400, 4102444800000001],
 )
 def test_malformed_and_implausible_instants_are_refused(spark, value):
     with pytest.raises(ValueError, match="not an instant"):
@@ -136,11 +139,11 @@ def test_hours_are_aligned_on_first_ticks_and_never_filled(report):
 
 
 def test_coverage_counts_held_days_without_a_usable_tick(report):
-    held = [("wbtc", 1, march(4)), ("BTC", 1, march(4)), ("BTC", -1, march(5)), ("DOG", 1, march(4))]
+    held = [("wbtc", 1), ("BTC", 1), ("BTC", -1, march(5)), ("DOG", 1), ("ETH", 0)]
     ticks = [("btc", at(4, "23:59"), 1), ("BTC", at(5, "00:00"), 0), ("ETH", at(1, "00:00"), 1)]
     found = report(
         "price_coverage",
-        eod_balances=records("currency balance date_utc", *held, ("ETH", 0, march(4))),
+        eod_balances=records("currency balance date_utc", *held, date_utc=march(4)),
         price_ticks=records("symbol tick_time price", *ticks, feed="index"),
         report_rules=records("kind name target", ("currency_alias", "WBTC", "BTC")),
     )

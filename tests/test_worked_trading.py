@@ -49,8 +49,9 @@ def test_profit_by_type_needs_more_than_dust_and_a_funded_account(report):
         ),
         eod_balances=records("account balance", ("A", -1), ("dust", 1), ("zero", 0), date_utc=DAY),
     )
+    currencies = ["position_currency", "pnl_currency"]
     assert_rows(
-        found.selectExpr("account", "position_currency", "pnl_currency", "eod_position * 1e9", "pnl", "fee"),
+        found.selectExpr("account", *currencies, "eod_position * 1e9", "pnl", "fee"),
         [("A", "USD", "USDT", 11.0, 4.0, 0.0), ("absent", "BTC", "", 1e9, 0.0, 0.0)],
     )
 
@@ -214,8 +215,9 @@ def test_the_oldest_lots_are_closed_first_and_a_trade_can_turn_the_position(repo
         *((tid, march(d), at(d, clock), side, q * N, p) for tid, d, clock, side, q, p in trades),
     )
     cancelled = rows[-1] | {"insert_time": at(10, "00:00"), "last_fill_quantity": 0}
+    found = report("realized_pnl_by_day", fills=[*rows, rows[0], cancelled])
     assert_rows(
-        report("realized_pnl_by_day", fills=[*rows, rows[0], cancelled]).drop("market", "account", "symbol"),
+        found.drop("market", "account", "symbol"),
         [
             (march(1), 1.0, 5.0, 4.0, 60.0),
             (march(2), 4.0, 60.0, -2.0, -60.0),
@@ -254,11 +256,15 @@ def test_filled_contracts_show_their_span_and_standing(report):
         "filled_contract_details",
         fills=fills("symbol fill_time", ("X", late), ("X", early), *((s, late) for s in "YZU")),
         instruments=listings(
-            "id symbol expiration_time is_active", (1, "X", early), (2, "X", late), (3, "Y", early, 0), (4, "Z", None, None)
+            "id symbol expiration_time is_active",
+            (1, "X", early),
+            (2, "X", late),
+            (3, "Y", early, 0),
+            (4, "Z", None, None),
         ),
     )
     assert_rows(
-        found.select("symbol", "fill_count", "first_fill", "last_fill", "instrument_id", "standing"),
+        found.drop("endpoint", "instrument_type", "contract_size", "expiration_time"),
         [
             ("X", 2, early, late, 2, "ok"),
             ("Y", 1, late, late, 3, "traded_after_expiry"),
@@ -288,7 +294,12 @@ def test_traded_instruments_are_the_distinct_live_listings_on_every_venue(report
 def test_active_names_say_which_sources_know_them(report):
     found = report(
         "daily_active_names",
-        fills=fills("client account feed market", ("A", "A", "live"), (None, "B"), ("F", "F", "live", "futures")),
+        fills=fills(
+            "client account feed market",
+            ("A", "A", "live"),
+            (None, "B"),
+            ("F", "F", "live", "futures"),
+        ),
         eod_balances=records("account balance", ("A", None), ("L", 0), date_utc=DAY),
     )
     assert_rows(
@@ -314,7 +325,12 @@ def test_idle_names_count_their_open_positions(report):
             ("flat", "A", -1),
             ("null", "A", None),
         ),
-        fills=fills("client market trade_date", ("other",), ("idle", "futures"), ("idle", "crypto", march(3))),
+        fills=fills(
+            "client market trade_date",
+            ("other",),
+            ("idle", "futures"),
+            ("idle", "crypto", march(3)),
+        ),
     )
     assert_rows(found, [(DAY, "client", "idle", 3), (DAY, "account", "a", 2)])
 
@@ -332,7 +348,11 @@ def test_backfilled_positions_stay_when_flat_and_take_the_first_close(report):
             (march(4), "S", None),
         ),
         daily_marks=closes(
-            "mark_id mark_date price", (2, march(2), 7), (1, march(2), 5), (3, DAY, None), (4, DAY, 9)
+            "mark_id mark_date price",
+            (2, march(2), 7),
+            (1, march(2), 5),
+            (3, DAY, None),
+            (4, DAY, 9),
         ),
     )
     assert_rows(
@@ -352,7 +372,9 @@ def test_net_futures_include_a_fill_at_the_very_cut(report):
             ("FLAT", at(4, "10:00"), "S", 1, march(5)),
             market="futures",
         ),
-        price_ticks=records("symbol feed tick_time price", ("BTCH4", "settlement", at(4, "22:30"), 10)),
+        price_ticks=records(
+            "symbol feed tick_time price", ("BTCH4", "settlement", at(4, "22:30"), 10)
+        ),
     )
     assert_rows(
         found.drop("account"),
@@ -365,7 +387,9 @@ def test_the_analysts_query_counts_only_derivatives_and_prices_at_the_first_clos
         "adhoc_sql_query",
         instruments=listings("id symbol instrument_type", (1, "X"), (2, "S"), (3, "S", "SPOT")),
         fills=fills("symbol last_fill_quantity", ("X", 2 * N), ("X", None), ("S", N)),
-        trading_eod=entries("amount trade_date", (1,), (0,), (1, march(5)), (1, date(2019, 12, 31))),
+        trading_eod=entries(
+            "amount trade_date", (1,), (0,), (1, march(5)), (1, date(2019, 12, 31))
+        ),
         daily_marks=closes("mark_id price", (2, 99), (1, 10)),
         eod_balances=records("account", ("V-1",), ("V-2",), ("W-1",), date_utc=DAY),
     )

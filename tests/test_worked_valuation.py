@@ -32,10 +32,17 @@ FIRM = {
         seconds_from_00utc=0,
     ),
     "daily_marks": records(
-        "mark_id symbol price", (1, "BTC", 10), (2, "USDT", 1), (3, "EUR", 2), source="desk", mark_date=DAY
+        "mark_id symbol price",
+        (1, "BTC", 10),
+        (2, "USDT", 1),
+        (3, "EUR", 2),
+        source="desk",
+        mark_date=DAY,
     ),
     "report_rules": records(
-        "kind name target", ("endpoint_exchange", "MAPPED", "VENUE"), ("currency_alias", "WBTC", "BTC")
+        "kind name target",
+        ("endpoint_exchange", "MAPPED", "VENUE"),
+        ("currency_alias", "WBTC", "BTC"),
     ),
     "position_snapshots": [
         {
@@ -171,7 +178,10 @@ def test_a_mark_alias_works_in_any_case(report):
 
 def test_an_exchange_totals_its_balances_loans_and_derivatives(report):
     found = report("nav_by_exchange", **FIRM).where("notional != 0")
-    assert_rows(found.selectExpr("exchange = 'VENUE'", "notional", "row_count"), [(True, -1.0, 5), (False, 40.0, 1)])
+    assert_rows(
+        found.selectExpr("exchange = 'VENUE'", "notional", "row_count"),
+        [(True, -1.0, 5), (False, 40.0, 1)],
+    )
 
 
 def test_exposure_nets_an_account_with_its_margin_loan_first(report):
