@@ -38,7 +38,7 @@ class Ranges:
     def measure(cls, rows: DataFrame, key: str, weights: Sequence[str]) -> Ranges:
         """Cut at keys picked by hash, a few per shuffle partition. No result depends on which."""
         ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        picked = rows.select(key).dropna().orderBy(F.xxhash64(key)).limit(ranges)
+        picked = rows.where(F.pmod(F.xxhash64(key), F.lit(rows.count() + 1)) < ranges)
         fences = picked.agg(F.sort_array(F.collect_set(key))).first()[0]
         totals = rows.groupBy(count_up_to(F.col(key), fences).alias("range"))
         totals = totals.agg(*(F.sum(name).alias(name) for name in weights)).collect()
