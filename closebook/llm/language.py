@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from closebook.llm.ragged import bounds_of, sums
 from closebook.llm.samples import sample_by_column
-from closebook.llm.words import alphabet, as_bytes, ascii_except, text_columns, valid_text
+from closebook.llm.words import alphabet, as_bytes, ascii_except, valid_text, with_text_columns
 
 UNDETERMINED = "und"
 
@@ -88,11 +88,11 @@ def identify_languages(
     letter is ``und``, has margin 0 and is rejected. If no language was learned, all texts are
     ``und``, and only those without a letter are rejected.
     """
-    best = text_columns(dictionaries.classify, "language string, margin double")
+    best = with_text_columns(docs, dictionaries.classify, "lang_pred string, margin double")
     narrow = (best["margin"] < min_margin) & F.lit(bool(dictionaries.contents))
-    return docs.withColumns(
+    return best.withColumns(
         {
-            "lang_pred": F.when(_has_letter(), best["language"]).otherwise(UNDETERMINED),
+            "lang_pred": F.when(_has_letter(), best["lang_pred"]).otherwise(UNDETERMINED),
             "margin": F.when(_has_letter(), best["margin"]).otherwise(0.0),
             "rejected": ~_has_letter() | narrow,
         }

@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from closebook.llm.components import connected_components, spanning_stars, with_roots
 from closebook.llm.ragged import batches, bounds_of, from_lists, owners_of, to_lists
-from closebook.llm.words import scramble, split_words, text_columns
+from closebook.llm.words import scramble, split_words, with_text_columns
 from closebook.operators.joins import broadcast_if_few, lookup
 from closebook.session import materialise
 
 PERMUTATIONS_PER_BAND = 3
 
+_SKETCH = "n_shingles long, digest binary, buckets array<long>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_SHINGLES = 1 << 16
 _MATRIX_CELLS = 1 << 22
@@ -61,8 +62,8 @@ def near_duplicate_groups(
     """
     bands = bands_needed(threshold, miss_rate)
     sketch = partial(_sketch, shingle_words, bands)
-    sketches = text_columns(sketch, "n_shingles long, digest binary, buckets array<long>")
-    sketches = materialise(docs.withColumns(sketches).select("doc_id", *sketches))
+    sketches = with_text_columns(docs.select("doc_id", "text"), sketch, _SKETCH)
+    sketches = materialise(sketches.drop("text"))
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
 
     by_size = F.least(F.col("n_shingles") / block_shingles, F.lit(1.0))
@@ -188,8 +189,7 @@ def _shingle_sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> Dat
         shingles, bounds = shingle_sets(chunk, shingle_words)
         return [to_lists(shingles.view(np.int64), bounds)]
 
-    sets = text_columns(sets_of, "shingles array<long>")
-    return materialise(texts.withColumns(sets).drop("text"))
+    return materialise(with_text_columns(texts, sets_of, "shingles array<long>").drop("text"))
 
 
 def _block_of(blocks: str) -> Column:

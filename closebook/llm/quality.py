@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from closebook.llm.ragged import bounds_of, owners_of, sums
 from closebook.llm.samples import sample_by_table
-from closebook.llm.words import Words, alphabet, scramble, split_words, text_columns
+from closebook.llm.words import Words, alphabet, scramble, split_words, with_text_columns
 
 _LONGEST_GRAM = 4
 _MIN_STEPS = 5_000
@@ -81,7 +81,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     # Averaging and the output layer are both linear, so tasks need only one number per row.
     log_odds = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
     score = partial(_probabilities, log_odds, float(model.bias[1] - model.bias[0]))
-    return docs.withColumns(text_columns(score, "quality_score double"))
+    return with_text_columns(docs, score, "quality_score double")
 
 
 def _probabilities(log_odds: np.ndarray, bias: float, texts: pa.Array) -> list[np.ndarray]:

@@ -38,7 +38,7 @@ from closebook.llm.words import (
     ascii_except,
     count_words,
     split_words,
-    text_columns,
+    with_text_columns,
 )
 from closebook.session import materialise
 
@@ -111,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     have no clauses and the lowest probability.
     """
     schema = "clauses array<struct<text: string, weight: double>>, clause_weight double"
-    docs = docs.withColumns(text_columns(_Matcher(model).match, schema))
+    docs = with_text_columns(docs, _Matcher(model).match, schema)
     log_odds = model.intercept + model.slope * F.col("clause_weight")
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
 

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.ragged import bounds_of, sums, to_lists
-from closebook.llm.words import END_OF_TEXT, count_words, split_words, text_columns
+from closebook.llm.words import END_OF_TEXT, count_words, split_words, with_text_columns
 from closebook.operators.joins import lookup
 from closebook.session import materialise
 
+_PARTS = "n_tokens long, n_known long, gain double, rare string"
+
 
 @dataclass(frozen=True)
 class Unigrams:
@@ -50,10 +52,9 @@ def score_unigrams(
     by_use = [F.col("word") != END_OF_TEXT, F.desc(F.col("marked") + F.col("other")), "word"]
     frequent = model.counts.orderBy(by_use).limit(frequent_words + 1).select("word", "marked")
     score_frequent = partial(_score_frequent, frequent.toArrow().combine_chunks(), smoothing)
-    parts = text_columns(score_frequent, "n_tokens long, n_known long, gain double, rare string")
     others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
-    rows = docs.select(others.alias("doc"), *(part.alias(name) for name, part in parts.items()))
-    rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = with_text_columns(docs.select(others.alias("doc"), "text"), score_frequent, _PARTS)
+    rows = materialise(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = rows.where("rare != ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
     known = model.counts.where("marked > 0").select("word", "marked")

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from closebook.functions import evaluated_once
 from closebook.llm.ragged import batches, bounds_of
 
+Compute = Callable[[pa.Array], Sequence]
+
 CHUNK_BYTES = 2 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 END_OF_TEXT = ""
@@ -89,10 +92,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def text_columns(
-    compute: Callable[[pa.Array], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
-) -> dict[str, Column]:
-    """Columns for ``withColumns``; ``compute`` turns a chunk of texts into an array for each."""
+def text_result(compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+    """A struct per row, for which ``compute`` turns a chunk of texts into one array per field.
+
+    It is computed once, even if the caller then both filters on it and selects it.
+    """
     fields = StructType.fromDDL(schema)
     names, arrow_type = fields.names, to_arrow_type(fields)
 
@@ -102,8 +106,14 @@ def text_columns(
         parts = [pa.StructArray.from_arrays(each, names).cast(arrow_type) for each in results]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    result = by_chunk(valid_text())
-    return {name: result[name] for name in names}
+    return evaluated_once(by_chunk(valid_text()))
+
+
+def with_text_columns(docs: DataFrame, compute: Compute, schema: str) -> DataFrame:
+    """Add the fields of a ``text_result`` as columns."""
+    first, *others = StructType.fromDDL(schema).names
+    docs = docs.withColumn(first, text_result(compute, schema))
+    return docs.withColumns({name: F.col(first)[name] for name in (first, *others)})
 
 
 def count_words(

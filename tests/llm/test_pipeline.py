@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from tests.compare import plan_of
 from tests.llm.made_up import DOCUMENT, ITEM, edited, odd_tables, prose, table, write_tables
 
 
@@ -50,4 +51,5 @@ def test_a_stage_takes_odd_and_empty_tables(spark, tmp_path, name, stage, is_emp
 
     added = ["size", "curve", "shard", "slot"] if name == "sharding" else []
     assert result.columns == DOCUMENT_COLUMNS + added
+    assert plan_of(result).count("ArrowEvalPython") <= 1
     assert (result.collect() == []) == is_empty
