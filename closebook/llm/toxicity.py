@@ -43,7 +43,6 @@ from closebook.llm.words import (
 from closebook.session import materialise
 
 _STEM_LENGTHS = range(4, 11)
-_MIN_PRECISION = 0.8
 _SPARSITY = 2.0
 _FITTING_STEPS = 200
 _WEIGHT_STEP, _MAX_WEIGHT = 0.25, 4.0
@@ -83,7 +82,7 @@ def train_toxicity_model(
     """Learn from ``labels``, which give a ``doc_id`` and whether it is ``toxic``, 0 or 1.
 
     The sample is bounded. Up to ``sample_texts`` whole texts per label propose up to ``max_terms``
-    terms and fit the curve, and about ``sample_bytes`` of the toxic ones fit the terms' weights.
+    terms and fit the curve, and about ``sample_bytes`` of the toxic ones choose among the terms.
     Null labels and those of absent documents are ignored, and copies count once. Unless both labels
     occur, the result is the untrained model.
     """
@@ -98,9 +97,10 @@ def train_toxicity_model(
     terms = proposed["term"].combine_chunks()
     toxic = replace(sample, rows=sample.rows.where("label = 1")).collect(sample_bytes)["text"]
     clean_counts = proposed["clean"].to_numpy() * len(toxic) / drawn[1]
-    weights = _fit_weights(_distinct_tokens(toxic.combine_chunks()), terms, clean_counts)
-    useful = weights >= _WEIGHT_STEP / 2
-    model = ToxicityModel(dict(zip(terms.filter(useful).to_pylist(), weights[useful].tolist())))
+    needed = _needed_terms(_distinct_tokens(toxic.combine_chunks()), terms, clean_counts)
+    chosen = proposed.filter(needed)
+    weights = np.log1p(chosen["toxic"].to_numpy() / (chosen["clean"].to_numpy() + _SPARSITY))
+    model = ToxicityModel(dict(zip(chosen["term"].to_pylist(), weights.tolist())))
     return _fit_curve(model, sample.rows, stands_for)
 
 
@@ -213,15 +213,15 @@ def _propose_terms(sample: Sample, clean_scale: float, max_terms: int) -> pa.Tab
             (F.min(F.ascii(branch)) != F.max(F.ascii(branch))).alias("branches"),
         )
         .where(term.endswith(" ") | F.col("branches"))
-        .where(f"toxic > 1 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        .where("toxic > 1 AND toxic >= clean")
         .orderBy(F.desc("toxic"), "term")
         .limit(max_terms)
         .toArrow()
     )
 
 
-def _fit_weights(toxic: Words, terms: pa.Array, clean_counts: np.ndarray) -> np.ndarray:
-    """Sparse weights under which a text is toxic with probability ``1 - exp(-sum of weights)``.
+def _needed_terms(toxic: Words, terms: pa.Array, clean_counts: np.ndarray) -> np.ndarray:
+    """The terms that keep a weight in a sparse fit of the probability ``1 - exp(-sum of weights)``.
 
     A text that one term explains lends no weight to its other words. That keeps out the harmless
     words of a toxic text that was copied many times.
@@ -235,7 +235,7 @@ def _fit_weights(toxic: Words, terms: pa.Array, clean_counts: np.ndarray) -> np.
         totals = np.bincount(texts, weights[occurring]).clip(1e-6, 20)
         support = np.bincount(occurring, (1 / np.expm1(totals))[texts], len(terms))
         weights *= (support / (clean_counts + _SPARSITY)).clip(0.1, 10) ** 0.2
-    return weights
+    return weights >= _WEIGHT_STEP / 2
 
 
 def _fit_curve(model: ToxicityModel, rows: DataFrame, stands_for: Mapping) -> ToxicityModel:
