@@ -30,13 +30,14 @@ _PIECE_BYTES = 2048
 # short text. A run of zeros before it makes compressing always worthwhile.
 _RUN_UP = bytes(64)
 _SNIPPET_BYTES = 128
-_COMPRESSION_LEVEL = 6
+# A short piece has few matches to offer, and can afford a harder search for them.
+_SHORT_PIECE_BYTES = 128
 _LETTERS = alphabet(ascii_except(string.ascii_letters))
 
 
 @dataclass(frozen=True)
 class LanguageDictionaries:
-    """The raw content of one dictionary per language."""
+    """The raw content of one dictionary per language, the most frequent language first."""
 
     contents: dict[str, bytes]
 
@@ -71,7 +72,7 @@ def learn_languages(
     sample = sample_by_column(docs.where(_has_letter()), "lang", sample_texts)
     rows = sample.collect(sample_bytes)
     contents = {}
-    for language in sorted(sample.population):
+    for language in sorted(sample.population, key=lambda name: (-sample.population[name], name)):
         texts = rows["text"].filter(pc.equal(rows["label"], language)).combine_chunks()
         snippets = {each for text in _letters_only(texts) for each in _cut(text, _SNIPPET_BYTES)}
         contents[language] = b" ".join(sorted(snippets, key=xxh3_64_intdigest))[:dictionary_bytes]
@@ -84,7 +85,7 @@ def identify_languages(
     """Add ``lang_pred``, its ``margin`` from 0 to 1, and whether the text is ``rejected``.
 
     Every row is judged alone, on its whole text. A margin below ``min_margin`` rejects it but
-    still names the best language, on a tie the first by code point. A null text or one without a
+    still names the best language, on a tie the more frequent one. A null text or one without a
     letter is ``und``, has margin 0 and is rejected. If no language was learned, all texts are
     ``und``, and only those without a letter are rejected.
     """
@@ -114,16 +115,23 @@ def _cut(text: bytes, size: int) -> list[bytes]:
 
 
 def _encoded_sizes(pieces: list[bytes], content: bytes) -> np.ndarray:
+    quick, thorough = _compressor(content, 6, min_match=5), _compressor(content, 11, min_match=4)
+    sizes = [
+        len((thorough if len(piece) < _SHORT_PIECE_BYTES else quick).compress(_RUN_UP + piece))
+        for piece in pieces
+    ]
+    return np.maximum(np.array(sizes) - len(quick.compress(_RUN_UP)), 1)
+
+
+def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _COMPRESSION_LEVEL,
+        level,
         source_size=_PIECE_BYTES,
         dict_size=len(content),
-        min_match=5,
+        min_match=min_match,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-    sizes = np.array([len(compressor.compress(_RUN_UP + piece)) for piece in pieces])
-    return np.maximum(sizes - len(compressor.compress(_RUN_UP)), 1)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

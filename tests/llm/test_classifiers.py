@@ -74,10 +74,10 @@ def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     assert {(found[n].lang_pred, found[n].margin) for n in (5, 6, 7)} == {("und", 0.0)}
 
 
-def test_a_tie_names_the_first_language_and_rejects(spark):
-    twins = frame(spark, [(1, prose(1, 500), "b"), (2, prose(1, 500), "a")])
+def test_a_tie_names_the_more_frequent_language_and_rejects(spark):
+    twins = frame(spark, [(n, prose(1, 500), lang) for n, lang in enumerate("abb")])
     found = identify_languages(frame(spark, [(3, prose(3, 50))]), learn_languages(twins)).first()
-    assert (found.lang_pred, found.margin, found.rejected) == ("a", 0.0, True)
+    assert (found.lang_pred, found.margin, found.rejected) == ("b", 0.0, True)
 
 
 def test_without_known_languages_only_letterless_texts_are_rejected(spark):
