@@ -12,13 +12,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.components import connected_components, spanning_stars, with_roots
 from closebook.llm.multi_index import MultiIndex
 from closebook.llm.ragged import from_lists, owners_of, ranges, to_lists
-from closebook.operators.joins import lookup
+from closebook.operators.joins import broadcast_if_few, lookup
 from closebook.session import materialise
 
 _SAMPLE_PER_CODE = 16
@@ -36,7 +36,7 @@ def similar_vector_groups(
 
     Rows whose ``label`` is equal and whose ``embedding`` has a cosine of at least ``min_cosine``
     are linked. No other pair ever is, and a pair at the threshold is found with probability
-    ``recall`` or more. ``component_id`` is the smallest id reachable by links, and that row is kept.
+    ``recall`` or more. ``component_id`` is the smallest id reachable by links; that row is kept.
 
     The index is fitted on up to ``sample_size`` vectors and holds all of them, about ``cell_size``
     per cell for the largest label. A tile compares about ``block_size`` vectors with as many.
@@ -63,7 +63,7 @@ def similar_vector_groups(
     visits = materialise(vectors.withColumn("cells", cells("embedding")))
     found = materialise(
         _tiles(visits, block_size)
-        .groupBy("space", "cell", "visitor_block", "resident_block")
+        .groupBy("space", "cell", "tile")
         .applyInArrow(link, "digest binary, id long, root long, links long")
     )
     degrees = found.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -153,24 +153,30 @@ def _unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
-    """Every block of a cell's visitors, together with every block of its residents."""
-    visitors = visits.withColumn("cell", F.explode("cells")).withColumn("resident", F.lit(False))
-    residents = visits.withColumns({"cell": F.col("cells")[0], "resident": F.lit(True)})
-    rows, resident = visitors.unionByName(residents), F.col("resident")
-    sizes = rows.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(~resident) / block_size).alias("visitor_blocks"),
-        F.ceil(F.count_if(resident) / block_size).alias("resident_blocks"),
-    )
-
-    def blocks(count: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("digest"), F.col(count)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+    """Every block of a cell's visitors, together with every block of its residents.
 
-    return (
-        lookup(rows, materialise(sizes.where("resident_blocks > 0")), ["space", "cell"], "inner")
-        .withColumn("visitor_block", blocks("visitor_blocks", ~resident))
-        .withColumn("resident_block", blocks("resident_blocks", resident))
+    Residents visit their own cell too. Only the few crowded cells have more than one tile.
+    """
+    cell, at_home = ["space", "cell"], F.col("cell") == F.col("cells")[0]
+    rows = visits.withColumn("cell", F.explode("cells"))
+    sizes = rows.groupBy(cell).agg(
+        F.ceil(F.count("*") / block_size).alias("height"),
+        F.ceil(F.count_if(at_home) / block_size).alias("width"),
     )
+    crowded = broadcast_if_few(materialise(sizes.where("height > 1")))
+    rows = lookup(rows, crowded, cell).fillna(1, ["height", "width"]).where("width > 0")
+
+    height, width, tile = map(F.col, ("height", "width", "tile"))
+    own_row, own_column = (F.pmod(F.xxhash64("digest"), blocks) for blocks in (height, width))
+    visited = F.sequence(own_row * width, own_row * width + width - 1)
+    inhabited = F.when(at_home, F.sequence(own_column, height * width - 1, width))
+    rows = rows.withColumn("tile", F.explode(F.array_union(visited, F.nvl(inhabited, visited))))
+    return rows.withColumns(
+        {
+            "visitor": F.floor(tile / width) == own_row,
+            "resident": at_home & (tile % width == own_column),
+        }
+    ).drop("height", "width")
 
 
 def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -180,7 +186,7 @@ def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
 
 def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """The tile's linked vectors, each with its number of ``links`` here and its local ``root``."""
-    visitors, residents = tile.filter(pc.invert(tile["resident"])), tile.filter(tile["resident"])
+    visitors, residents = tile.filter(tile["visitor"]), tile.filter(tile["resident"])
     tile = pa.concat_tables([visitors, residents])
     linked = np.zeros((len(visitors), len(residents)), bool)
     if linked.size:
