@@ -32,6 +32,8 @@ from closebook.session import materialise
 MAX_SOURCES = 100_000
 LANDING_UNITS = 10
 
+# A block passes on enough units to settle a large one that it could not decide itself.
+_PASSED_ON = 2 * LANDING_UNITS
 _UNIT = ["source", "doc_id"]
 # Two constraints can pin two units, so a push on three always leaves a way to move.
 _PUSH = (1.0, 0.01, 0.0001)
@@ -99,8 +101,8 @@ def balanced_mix(
     like others, unless their whole source has none. Rows with the same source and id, null
     included, are drawn together. A source without a target gives nothing.
     """
-    if block_size < 2 * LANDING_UNITS:
-        raise ValueError(f"blocks must hold at least {2 * LANDING_UNITS} documents")
+    if block_size < 2 * _PASSED_ON:
+        raise ValueError(f"blocks must hold at least {2 * _PASSED_ON} documents")
     sources = _source_table(census, targets, block_size)
     pending = (
         census.rows.groupBy(_UNIT)
@@ -113,7 +115,7 @@ def balanced_mix(
         return _balance_block(block, seed)
 
     decided, most_blocks = [], math.ceil(max(census.documents.values(), default=1) / block_size)
-    merged = block_size // LANDING_UNITS
+    merged = block_size // _PASSED_ON
     while most_blocks:
         blocks = pending.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         flown = materialise(blocks.groupBy("source", "block").applyInArrow(balance, blocks.schema))
@@ -139,15 +141,17 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
-def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Drive all but ``LANDING_UNITS`` chances to 0 or 1, keeping ``totals @ chances`` as it is.
+def fly(
+    chances: np.ndarray, totals: np.ndarray, random: np.random.Generator, leave: int = LANDING_UNITS
+) -> np.ndarray:
+    """Drive all but ``leave`` chances to 0 or 1, keeping ``totals @ chances`` as it is.
 
     Each step projects a push onto the null space of ``totals`` and follows it until one more unit
     is decided, forward or back with odds that leave every expectation as it was. Units come largest
-    first and the push goes to the first ones, so that no large unit is left for landing.
+    first and the push goes to the first ones, so that those left are nearly always small.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_UNITS:
+    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > leave:
         open_chances = chances[undecided]
         direction = _balanced_push(open_chances, totals[:, undecided])
         forward, back = _room(open_chances, direction), _room(open_chances, -direction)
@@ -187,9 +191,9 @@ def _balance_block(block: pa.Table, seed: int) -> pa.Table:
     identity = [block[name][0].as_py() for name in ("source", "blocks", "block")]
     random = np.random.default_rng(xxhash.xxh3_64_intdigest(repr([seed, *identity]).encode()))
     totals = np.array([block["words"].to_numpy(), block["documents"].to_numpy()], np.float64)
-    chances = fly(block["chance"].to_numpy(), totals, random)
+    chances = fly(block["chance"].to_numpy(), totals, random, _PASSED_ON)
     if block["blocks"][0].as_py() == 1:
-        chances = land(chances, totals, random)
+        chances = land(fly(chances, totals, random), totals, random)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
 
