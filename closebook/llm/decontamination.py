@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.fm_index import NO_SYMBOL, FmIndex
 from closebook.llm.ragged import bounds_of, distinct_per_list, owners_of, ranges, to_lists
-from closebook.llm.words import alphabet, ascii_except, split_words, text_result, valid_text
+from closebook.llm.words import alphabet, ascii_except, split_words, valid_text, with_text_result
 from closebook.session import materialise
 
 _SEPARATORS = ascii_except(string.ascii_letters + string.digits)
@@ -94,14 +94,14 @@ def find_contamination(
     schema, found = f"n_words long, spans {_SPANS}, item_ids array<string>", F.col("n_words")
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        search = text_result(_windows_of(chosen.toArrow(), window).search, schema, shard_bytes)
+        search = _windows_of(chosen.toArrow(), window).search
         spans, item_ids = found["spans"], found["item_ids"]
         if block:
             docs = materialise(docs)
             spans = F.arrow_udf(_merge_lists, _SPANS)(F.concat("spans", spans))
             item_ids = F.concat("item_ids", item_ids)
         so_far = {"n_words": found["n_words"], "spans": spans, "item_ids": item_ids}
-        docs = docs.withColumn("n_words", search).withColumns(so_far)
+        docs = with_text_result(docs, "n_words", search, schema, shard_bytes).withColumns(so_far)
 
     hits = _covered_words(F.col("spans"))
     return docs.withColumns(

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -24,6 +24,8 @@ CHUNK_BYTES = 2 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 END_OF_TEXT = ""
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CHUNKS_PER_BATCH = 4
 _SPACE = ord(" ")
 
 
@@ -92,11 +94,14 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def text_result(compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """A struct per row, for which ``compute`` turns a chunk of texts into one array per field.
+def with_text_result(
+    docs: DataFrame, name: str, compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Add a struct, for which ``compute`` turns a chunk of texts into one array per field.
 
     It is computed once, even if the caller then both filters on it and selects it.
     """
+    _limit_batches(docs.sparkSession, chunk_bytes)
     fields = StructType.fromDDL(schema)
     names, arrow_type = fields.names, to_arrow_type(fields)
 
@@ -106,13 +111,13 @@ def text_result(compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES) -
         parts = [pa.StructArray.from_arrays(each, names).cast(arrow_type) for each in results]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return evaluated_once(by_chunk(valid_text()))
+    return docs.withColumn(name, evaluated_once(by_chunk(valid_text())))
 
 
 def with_text_columns(docs: DataFrame, compute: Compute, schema: str) -> DataFrame:
     """Add the fields of a ``text_result`` as columns."""
     first, *others = StructType.fromDDL(schema).names
-    docs = docs.withColumn(first, text_result(compute, schema))
+    docs = with_text_result(docs, first, compute, schema)
     return docs.withColumns({name: F.col(first)[name] for name in (first, *others)})
 
 
@@ -123,6 +128,7 @@ def count_words(
 
     ``END_OF_TEXT`` occurs once per text. Each chunk is counted before anything is shuffled.
     """
+    _limit_batches(docs.sparkSession, CHUNK_BYTES)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -140,3 +146,12 @@ def count_words(
         .groupBy("word")
         .agg(F.sum("marked").alias("marked"), F.sum("other").alias("other"))
     )
+
+
+def _limit_batches(spark: SparkSession, chunk_bytes: int) -> None:
+    """Send Python a few chunks at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, of which a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _CHUNKS_PER_BATCH * chunk_bytes)
