@@ -9,6 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_RANGES_PER_PARTITION = 8
+
 
 def count_up_to(value: Column, ascending: Sequence) -> Column:
     """How many of the sorted constants are at most ``value``, by binary search; 0 for null."""
@@ -36,9 +38,13 @@ class Ranges:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, weights: Sequence[str]) -> Ranges:
-        """Cut at keys picked by hash, a few per shuffle partition. No result depends on which."""
-        ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        picked = rows.where(F.pmod(F.xxhash64(key), F.lit(rows.count() + 1)) < ranges)
+        """Cut at keys picked by hash, heavy ones more often. No result depends on which."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        measures = [F.lit(1), *map(F.col, weights)]
+        wholes = rows.agg(*map(F.sum, measures)).first()
+        share = F.greatest(*(part / (whole or 1) for part, whole in zip(measures, wholes)))
+        draw = F.xxhash64(key) / 2.0**64 + 0.5
+        picked = rows.where(draw < share * _RANGES_PER_PARTITION * partitions)
         fences = picked.agg(F.sort_array(F.collect_set(key))).first()[0]
         totals = rows.groupBy(count_up_to(F.col(key), fences).alias("range"))
         totals = totals.agg(*(F.sum(name).alias(name) for name in weights)).collect()
