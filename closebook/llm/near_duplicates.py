@@ -82,7 +82,7 @@ def near_duplicate_groups(
     with_hub = blocks.select("tile", F.explode(F.array("id", "hub")).alias("id")).distinct()
     groups = connected_components(link(with_hub))
     links = groups.union(link(_tiles_of_open_buckets(members, blocks, groups)))
-    groups = connected_components(links.union(copies.select("doc_id", "id")))
+    groups = connected_components(links.union(materialise(copies.select("doc_id", "id"))))
 
     return with_roots(sketches.withColumn("id", F.col("doc_id").cast("long")), groups).select(
         "doc_id",
@@ -206,7 +206,7 @@ def _blocks_around_hubs(members: DataFrame) -> DataFrame:
 
 def _tiles_of_open_buckets(members: DataFrame, blocks: DataFrame, groups: DataFrame) -> DataFrame:
     """Tiles in which each text outside its bucket's main group meets all others of the bucket."""
-    places = with_roots(blocks.select("id", "tile"), groups)
+    places = materialise(with_roots(blocks.select("id", "tile"), groups))
     main_groups = places.select(F.col("id").alias("hub"), F.col("root").alias("main"))
     members = lookup(members.join(places, "id"), main_groups, ["hub"], "inner")
     members = materialise(members.withColumn("stray", F.col("root") != F.col("main")))
