@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from closebook.llm.words import END_OF_TEXT, count_words, split_words, with_text
 from closebook.operators.joins import lookup
 from closebook.session import materialise
 
+_LEVELS_PER_DOUBLING = 8
 _PARTS = "n_tokens long, n_known long, gain double, rare string"
 
 
@@ -49,9 +51,7 @@ def score_unigrams(
     among ``N`` training tokens of ``V`` kinds, and is known if ``c > 0``. A null text has only its
     end. ``frequent_words`` bounds what tasks hold and changes no result.
     """
-    by_use = [F.col("word") != END_OF_TEXT, F.desc(F.col("marked") + F.col("other")), "word"]
-    frequent = model.counts.orderBy(by_use).limit(frequent_words + 1).select("word", "marked")
-    score_frequent = partial(_score_frequent, frequent.toArrow().combine_chunks(), smoothing)
+    score_frequent = partial(_score_frequent, _most_used(model.counts, frequent_words), smoothing)
     others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
     rows = with_text_columns(docs.select(others.alias("doc"), "text"), score_frequent, _PARTS)
     rows = materialise(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -73,6 +73,16 @@ def score_unigrams(
     return rows.select(scored.alias("doc")).select("doc.*")
 
 
+def _most_used(counts: DataFrame, limit: int) -> pa.Table:
+    """The end of text and up to ``limit`` words, cut off by a histogram instead of by sorting."""
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("marked") + F.col("other")))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    fitting = [row[0] for row, total in zip(histogram, totals) if total <= limit]
+    chosen = counts.where(level.isin(fitting) | (F.col("word") == END_OF_TEXT))
+    return chosen.select("word", "marked").toArrow().combine_chunks()
+
+
 def _score_frequent(frequent: pa.Table, smoothing: float, texts: pa.Array) -> tuple:
     """Per text its tokens, its frequent ones' count and gain over unseen ones, and the others."""
     words = split_words(texts)
