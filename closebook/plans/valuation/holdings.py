@@ -67,15 +67,15 @@ class Holdings:
             .union(lines(fixed.withColumn("label", F.lit("FIXED")), "fixed", "label", "amount"))
         )
 
-    def computed(self) -> Holdings:
-        """These holdings with marks, books and cash computed once, for jobs with many reports."""
+    def computed(self, with_entries: bool = True) -> Holdings:
+        """These holdings with marks, cash and books computed once, for jobs with many reports."""
         spark, stored = self.books.spark, Holdings(self.books, self.period)
         stored.calendar, stored.marks = run_together(
             spark, lambda: self.calendar, lambda: stage(self.marks)
         )
         stored.entries, stored.bank_cash, stored.broker_cash = run_together(
             spark,
-            lambda: materialise(stored.entries),
+            lambda: materialise(stored.entries) if with_entries else stored.entries,
             lambda: materialise(stored.bank_cash),
             lambda: materialise(stored.broker_cash),
         )
