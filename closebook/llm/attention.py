@@ -77,7 +77,7 @@ class Network:
 
     def log2_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """For every place of every window, the log2 probability of its target class."""
-        logits = self._forward(inputs).hidden @ _transposed(self._projections()[2])
+        logits = _project(self._forward(inputs).hidden, self._projections()[2].T)
         picked = logits.take(_flat_places(targets, self.classes))
         return picked - np.log2(_row_sums(np.exp2(logits, out=logits)))
 
@@ -88,21 +88,21 @@ class Network:
         query, value, output = self._projections()
         embedded, keys, queries, attention, attended, hidden = self._forward(inputs)
 
-        d_logits = hidden @ _transposed(output)
+        d_logits = _project(hidden, output.T)
         totals = _row_sums(np.exp2(d_logits, out=d_logits))
         d_logits.reshape(-1)[_flat_places(targets, self.classes)] -= totals
         # The softmax's divisor is applied to the narrow factors instead of to all logits.
         scale = np.repeat(counts / totals, hidden.shape[2]).reshape(hidden.shape)
         scaled = hidden * scale
         d_output = _outer_sum(d_logits, scaled)
-        d_sum = (d_logits @ output) * (scale - scaled * hidden)
+        d_sum = _project(d_logits, output) * (scale - scaled * hidden)
 
-        d_attended = d_sum @ _transposed(value)
+        d_attended = _project(d_sum, value.T)
         d_scores = d_attended @ keys
         d_scores -= _row_sums(d_attended * attended)[..., None]
         d_scores *= attention
         d_queries = (d_scores @ embedded) * _LN_2
-        d_embedded = d_queries @ _transposed(query) + d_sum
+        d_embedded = _project(d_queries, query.T) + d_sum
         d_embedded += attention.mT @ d_attended
         d_embedded += d_scores.mT @ (queries * _LN_2)
 
@@ -118,13 +118,13 @@ class Network:
     def _forward(self, inputs: np.ndarray) -> _Activations:
         query, value, _ = self._projections()
         embedded = self.weights.take(inputs, axis=0)
-        keys, queries = _transposed(embedded), embedded @ query
+        keys, queries = _transposed(embedded), _project(embedded, query)
         attention = queries @ keys
         np.exp2(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= _causal_mask(inputs.shape[1])
         attention /= _row_sums(attention)[..., None]
         attended = attention @ embedded
-        hidden = np.tanh(attended @ value + embedded)
+        hidden = np.tanh(_project(attended, value) + embedded)
         return _Activations(embedded, keys, queries, attention, attended, hidden)
 
 
@@ -163,11 +163,18 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(shape)
 
 
+def _slabs(windows: np.ndarray) -> np.ndarray:
+    """Windows joined into matrices that are worth a call, yet stay in the processor's cache."""
+    return windows.reshape(len(windows) // math.gcd(len(windows), 16), -1, windows.shape[2])
+
+
+def _project(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_slabs(windows) @ np.ascontiguousarray(matrix)).reshape(*windows.shape[:2], -1)
+
+
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of the outer products at all places, in slabs that stay in the processor's cache."""
-    slabs = len(left) // math.gcd(len(left), 16)
-    left, right = (each.reshape(slabs, -1, each.shape[2]) for each in (left, right))
-    return (left.mT @ right).sum(axis=0)
+    """The sum of the outer products at all places."""
+    return (_slabs(left).mT @ _slabs(right)).sum(axis=0)
 
 
 def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from closebook.llm.ragged import bounds_of, ranges
-from closebook.llm.words import as_bytes, split_words, with_text_columns
+from closebook.llm.words import BATCH_BYTES, as_bytes, split_words, with_text_columns
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -92,5 +92,6 @@ def with_subwords(docs: DataFrame, subwords: Subwords) -> DataFrame:
 
     A null text is empty. Store the result, so that training and scoring share one tokenisation.
     """
-    packed = with_text_columns(docs, lambda texts: [subwords.pack(texts)], "subwords binary")
-    return packed.drop("text")
+    return with_text_columns(
+        docs, lambda texts: [subwords.pack(texts)], "subwords binary", BATCH_BYTES
+    ).drop("text")

@@ -21,11 +21,12 @@ from closebook.llm.ragged import batches, bounds_of
 Compute = Callable[[pa.Array], Sequence]
 
 CHUNK_BYTES = 2 << 20
+# Work that is done once per distinct word takes a whole batch as one chunk.
+BATCH_BYTES = 8 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 END_OF_TEXT = ""
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_CHUNKS_PER_BATCH = 4
 _SPACE = ord(" ")
 
 
@@ -114,10 +115,12 @@ def with_text_result(
     return docs.withColumn(name, evaluated_once(by_chunk(valid_text())))
 
 
-def with_text_columns(docs: DataFrame, compute: Compute, schema: str) -> DataFrame:
-    """Add the fields of a ``text_result`` as columns."""
+def with_text_columns(
+    docs: DataFrame, compute: Compute, schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Like ``with_text_result``, but with a column for each field."""
     first, *others = StructType.fromDDL(schema).names
-    docs = with_text_result(docs, first, compute, schema)
+    docs = with_text_result(docs, first, compute, schema, chunk_bytes)
     return docs.withColumns({name: F.col(first)[name] for name in (first, *others)})
 
 
@@ -128,12 +131,13 @@ def count_words(
 
     ``END_OF_TEXT`` occurs once per text. Each chunk is counted before anything is shuffled.
     """
-    _limit_batches(docs.sparkSession, CHUNK_BYTES)
+    _limit_batches(docs.sparkSession, BATCH_BYTES)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for flag in (True, False):
-                for texts in chunks(batch["text"].filter(pc.equal(batch["marked"], flag))):
+                side = batch["text"].filter(pc.equal(batch["marked"], flag))
+                for texts in chunks(side, BATCH_BYTES):
                     words = split(texts)
                     names = [words.vocabulary.cast(pa.string()), pa.array([END_OF_TEXT])]
                     counts = np.append(np.bincount(words.ids), len(texts))
@@ -154,4 +158,4 @@ def _limit_batches(spark: SparkSession, chunk_bytes: int) -> None:
     Spark's default is 64 MB, of which a task holds several copies outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _CHUNKS_PER_BATCH * chunk_bytes)
+        spark.conf.set(_BATCH_BYTES_SETTING, max(BATCH_BYTES, chunk_bytes))
