@@ -1,13 +1,16 @@
 """Groups of near-duplicate embeddings, found through an inverted multi-index.
 
-Equal vectors become one. Each then visits the cells near it and is compared, in double precision,
-with the vectors of its label that live there. A crowded cell is cut into tiles of bounded size,
-and a tile reports one row per vector, never the pairs.
+Equal vectors become one. Each then sends a sketch of one byte per component to the cells near it,
+where the sketches of its label's residents rule out most visits, but never one that has a link.
+Only the remaining visits are made with the full vector, and verified in double precision.
+
+A crowded cell is cut into tiles of bounded size, which report one row per vector, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from closebook.operators.joins import broadcast_if_few, lookup
 from closebook.session import materialise
 
 _SAMPLE_PER_CODE = 16
+_TILE = ["space", "cell", "tile"]
 
 
 def similar_vector_groups(
@@ -45,31 +49,25 @@ def similar_vector_groups(
     has a null or non-finite component. Vectors of different lengths are not compared. A repeated
     row is one more linked vector, and rows that repeat an id share a component.
     """
-    rows = _keyed(embeddings)
-    vectors = materialise(
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest", "space", "embedding")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-    index = _fit_index(vectors, min_cosine, recall, sample_size, cell_size)
-
-    @F.arrow_udf("array<long>")
-    def cells(batch: pa.Array) -> pa.Array:
-        return to_lists(*index.cells(_unit_rows(batch, index.dimensions)))
+    keyed = _keyed(embeddings)
+    keys, usable = materialise(keyed.drop("embedding")), keyed.dropna(subset="digest")
+    index = _fit_index(keys.dropna(), usable, min_cosine, recall, sample_size, cell_size)
+    vectors = materialise(_distinct_sketches(usable, index))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_cosine)
 
-    visits = materialise(vectors.withColumn("cells", cells("embedding")))
+    in_full = usable.select("digest", "embedding").dropDuplicates(["digest"])
+    visits = materialise(_promising_visits(vectors, min_cosine, block_size).join(in_full, "digest"))
     found = materialise(
         _tiles(visits, block_size)
-        .groupBy("space", "cell", "tile")
+        .groupBy(_TILE)
         .applyInArrow(link, "digest binary, id long, root long, links long")
     )
     degrees = found.groupBy("digest").agg(F.sum("links").alias("links"))
     firsts = vectors.select("digest", F.col("id").alias("first"), "copies")
-    rows = lookup(rows.select("id", "digest"), firsts.join(degrees, "digest", "left"), ["digest"])
-    rows = materialise(rows)
+    firsts = firsts.join(degrees, "digest", "left")
+    rows = materialise(lookup(keys.drop("space"), firsts, ["digest"]))
     groups = connected_components(found.select("id", "root").union(rows.select("id", "first")))
     return with_roots(rows.fillna({"links": 0, "copies": 1}), groups).select(
         F.col("id").alias("vec_id"),
@@ -120,12 +118,20 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
 
 
 def _fit_index(
-    vectors: DataFrame, min_cosine: float, recall: float, sample_size: int, cell_size: int
+    keys: DataFrame,
+    rows: DataFrame,
+    min_cosine: float,
+    recall: float,
+    sample_size: int,
+    cell_size: int,
 ) -> MultiIndex:
-    sizes = vectors.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
-    total, largest = (size or 1 for size in sizes)
-    drawn = vectors.where(F.pmod(F.xxhash64("digest"), F.lit(total)) < 2 * sample_size)
-    drawn = drawn.orderBy("digest").limit(sample_size).select("embedding").toArrow()["embedding"]
+    """Fit on distinct vectors of ``rows``, drawn from their narrow ``keys``."""
+    sizes = keys.groupBy("space").agg(F.approx_count_distinct("digest").alias("count"))
+    total, largest = (size or 1 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    digests = keys.select("digest").where(F.pmod(F.xxhash64("digest"), total) < 2 * sample_size)
+    digests = digests.distinct().orderBy("digest").limit(sample_size)
+    drawn = rows.select("digest", "embedding").join(F.broadcast(digests), "digest", "semi")
+    drawn = drawn.dropDuplicates(["digest"]).toArrow().sort_by("digest")["embedding"]
     if len(drawn):
         usual_length = pc.mode(pc.list_value_length(drawn))[0]["mode"].as_py()
         sample = _unit_rows(drawn, max(usual_length, 2))
@@ -152,6 +158,67 @@ def _unit_rows(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return rows / np.sqrt(np.add.reduceat(values**2, bounds[:-1]))[:, None]
 
 
+def _sketches(vectors: pa.Array) -> pa.Array:
+    """Each vector as bytes: stretched until its largest component is 127, and rounded."""
+    values, bounds = _scaled(vectors)
+    largest = np.maximum.reduceat(np.abs(values), bounds[:-1])
+    rounded = np.rint(values * np.repeat(127 / largest, np.diff(bounds))).astype(np.int8).tobytes()
+    return pa.array([rounded[start:stop] for start, stop in pairwise(bounds)])
+
+
+def _distinct_sketches(rows: DataFrame, index: MultiIndex) -> DataFrame:
+    """Per distinct vector its smallest ``id``, ``copies``, ``sketch`` and ``cells`` to visit."""
+
+    @F.arrow_udf("array<long>")
+    def cells(batch: pa.Array) -> pa.Array:
+        return to_lists(*index.cells(_unit_rows(batch, index.dimensions)))
+
+    sketch = F.arrow_udf(_sketches, "binary")
+    first = F.min(F.struct("id", "space", "sketch", "cells"))
+    return (
+        rows.withColumns({"sketch": sketch("embedding"), "cells": cells("embedding")})
+        .groupBy("digest")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("digest", "first.*", "copies")
+    )
+
+
+def _promising_visits(vectors: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """The vectors that may have a link, with just their own cell and those where it may lie."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, min_cosine)
+
+    promising = (
+        _tiles(vectors.drop("id", "copies"), block_size)
+        .drop("cells")
+        .groupBy(_TILE)
+        .applyInArrow(screen, "digest binary, cell long")
+        .groupBy("digest")
+        .agg(F.collect_set("cell").alias("promising"))
+    )
+    cells = F.array_union(F.slice("cells", 1, 1), "promising").alias("cells")
+    return vectors.join(promising, "digest").select("digest", "id", "space", "copies", cells)
+
+
+def _screen_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """The tile's vectors whose sketch is close enough to another's that they could be linked.
+
+    Rounding moves a component by a half at most, which bounds the angle by which it turns a vector.
+    """
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1)
+    lengths = np.linalg.norm(sketches, axis=1, keepdims=True)
+    turn = math.asin(min(math.sqrt(sketches.shape[1]) / 2 / lengths.min(), 1))
+    widest = math.acos(min_cosine) + 2 * turn
+    lowest = math.cos(widest) if widest < math.pi else -math.inf
+
+    visitors, residents = (np.flatnonzero(tile[role]) for role in ("visitor", "resident"))
+    units = sketches / lengths
+    close = (units[visitors] @ units[residents].T >= lowest) & (visitors[:, None] != residents)
+    kept = np.union1d(visitors[close.any(axis=1)], residents[close.any(axis=0)])
+    return tile.select(["digest", "cell"]).take(kept)
+
+
 def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
     """Every block of a cell's visitors, together with every block of its residents.
 

@@ -124,6 +124,19 @@ def test_recall_at_the_threshold_follows_the_target(spark):
     assert measure_recall(rows, similar_vector_groups(rows)) >= 0.98
 
 
+def test_sketches_lose_no_link_just_above_the_threshold_and_add_none_below(spark):
+    centres, sideways = unit_vectors(300), unit_vectors(300, seed=1)
+    sideways -= centres * (sideways * centres).sum(axis=1, keepdims=True)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    above = np.arange(300) % 2
+    cosines = np.where(above, 0.98 + 1e-6, 0.98 - 1e-6)[:, None]
+    vectors = np.concatenate([centres, cosines * centres + np.sqrt(1 - cosines**2) * sideways])
+    rows = frame(spark, [(n, vector, n % 300) for n, vector in enumerate(vectors.tolist())], VECTOR)
+
+    found = by_id(similar_vector_groups(rows))
+    assert [found[n].n_links for n in range(600)] == [*above, *above]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
