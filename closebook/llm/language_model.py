@@ -8,7 +8,7 @@ all tasks learn from their part of the round's texts, and Spark averages their c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from closebook.llm.attention import Network, Trainer, windows_over
 from closebook.llm.ragged import sums
+from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
 from closebook.llm.subwords import Subwords
 from closebook.llm.words import chunks
 
 _BATCH_WINDOWS = 256
 _CHUNK_BYTES = 512 << 10
 _SMOOTHING = 0.1
+# The most rows and columns in the table of neighbouring subwords, whatever the corpus.
+_FOLLOWER_RUNS, _CONTEXT_RUNS = 8_192, 256
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,8 @@ def train_language_model(
     that the tasks agree on what each dimension means before they work alone for long. The weights
     depend a little on how the table is partitioned. Without rows, the model is nearly uniform.
     """
-    counts = _count_subwords(encoded, subwords) + _SMOOTHING
-    class_of = _classes_by_spelling(subwords, counts, classes)
+    counts = _count(encoded, subwords, lambda ids: ids, subwords.end_id + 1) + _SMOOTHING
+    class_of = _learn_classes(encoded, subwords, counts, classes)
     masses = np.bincount(class_of, counts)
     network = Network.initial(len(counts), len(masses), width, seed)
     model = LanguageModel(subwords, network, context, class_of, np.log2(counts / masses[class_of]))
@@ -87,25 +90,33 @@ def score_subwords(encoded: DataFrame, model: LanguageModel, overlap: int = 4) -
     return encoded.withColumns(scores).drop("subwords")
 
 
-def _count_subwords(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(subwords.end_id + 1, np.int64)
-        for chunk in _packed_chunks(batches):
-            counts += np.bincount(subwords.unpack(chunk)[0], minlength=len(counts))
-        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _learn_classes(
+    encoded: DataFrame, subwords: Subwords, counts: np.ndarray, classes: int
+) -> np.ndarray:
+    """Each subword's class, from what precedes it anywhere in the corpus."""
+    follower_of = runs_by_spelling(subwords, counts, _FOLLOWER_RUNS)
+    context_of = runs_by_spelling(subwords, counts, _CONTEXT_RUNS)
+    height, breadth = int(follower_of.max()) + 1, int(context_of.max()) + 1
+
+    def neighbours(ids: np.ndarray) -> np.ndarray:
+        return follower_of.take(ids) * breadth + context_of.take(np.roll(ids, 1))
+
+    follows = _count(encoded, subwords, neighbours, height * breadth).reshape(height, breadth)
+    return classes_by_context(follows, classes).astype(np.int16)[follower_of]
 
-    totals = encoded.select("subwords").mapInArrow(count, "id long, count long")
-    ids, totals = totals.groupBy("id").sum("count").toArrow().columns
-    return np.bincount(ids.to_numpy(), totals.to_numpy(), subwords.end_id + 1)
 
+def _count(encoded: DataFrame, subwords: Subwords, bins_of: Callable, bins: int) -> np.ndarray:
+    """How many of all tokens fall into each bin. Every task sends one histogram."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(bins, np.int64)
+        for chunk in _packed_chunks(batches):
+            counts += np.bincount(bins_of(subwords.unpack(chunk)[0]), minlength=bins)
+        yield pa.record_batch({"bin": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-def _classes_by_spelling(subwords: Subwords, counts: np.ndarray, classes: int) -> np.ndarray:
-    """Cut the sorted subwords into runs of equal frequency, so a class shares its first letters."""
-    order = [*sorted(range(subwords.end_id), key=subwords.pieces.__getitem__), subwords.end_id]
-    middles = (np.cumsum(counts[order]) - counts[order] / 2) / counts.sum()
-    class_of = np.empty(len(counts), np.int16)
-    class_of[order] = np.unique(np.floor(middles * classes), return_inverse=True)[1]
-    return class_of
+    totals = encoded.select("subwords").mapInArrow(count, "bin long, count long")
+    filled, totals = totals.groupBy("bin").sum("count").toArrow().columns
+    return np.bincount(filled.to_numpy(), totals.to_numpy(), bins)
 
 
 def _averaged_round(texts: DataFrame, model: LanguageModel, learning_rate: float) -> Network:

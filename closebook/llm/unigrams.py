@@ -23,6 +23,7 @@ from closebook.operators.joins import lookup
 from closebook.session import materialise
 
 _LEVELS_PER_DOUBLING = 8
+_MAX_CARRIED_WORD_BYTES = 64
 _PARTS = "n_tokens long, n_known long, gain double, rare string"
 
 
@@ -74,7 +75,8 @@ def score_unigrams(
 
 
 def _most_used(counts: DataFrame, limit: int) -> pa.Table:
-    """The end of text and up to ``limit`` words, cut off by a histogram instead of by sorting."""
+    """The end of text and up to ``limit`` short words, cut off by a histogram, not by sorting."""
+    counts = counts.where(F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES)
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("marked") + F.col("other")))
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(words for _, words in histogram)

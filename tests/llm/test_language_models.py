@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closebook.llm.attention import Network, windows_over
 from closebook.llm.language_model import score_subwords, train_language_model
 from closebook.llm.ragged import bounds_of, owners_of
+from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
 from closebook.llm.subwords import Subwords, with_subwords
 from closebook.llm.unigrams import count_unigrams, score_unigrams
 from closebook.session import materialise
@@ -83,6 +84,31 @@ def test_subwords_spell_the_words_again(subwords):
     assert (ids[bounds[1:] - 1] == subwords.end_id).all()
 
 
+def test_frequent_subwords_have_a_run_of_their_own_and_rare_ones_share():
+    vocabulary = Subwords((b"za", b"the", b"ab", b"zb", b"aa"))
+    runs = runs_by_spelling(vocabulary, np.array([1, 500, 1, 1, 1, 450]), runs=10)
+    assert runs.tolist() == [2, 1, 0, 2, 0, 3]
+
+
+def test_classes_gather_the_subwords_that_follow_the_same_contexts():
+    kinds = np.arange(60) % 3
+    habits = np.array([[0.8, 0.2, 0, 0], [0.2, 0.8, 0, 0], [0, 0, 0.5, 0.5]])
+    follows = np.random.default_rng(0).multinomial(50 * np.arange(1, 61), habits[kinds])
+    found = classes_by_context(follows, classes=3)
+
+    assert sorted(found[:3]) == [0, 1, 2]
+    assert found.tolist() == found[kinds].tolist()
+    assert classes_by_context(np.zeros((4, 2)), classes=3).tolist() == [0, 0, 0, 0]
+
+
+def test_the_probabilities_of_all_next_subwords_sum_to_one(subwords, model):
+    history = subwords.unpack(subwords.pack(pa.array(["old ships"])))[0][:-1]
+    inputs = np.tile(history, (model.network.classes, 1))
+    targets = np.repeat(np.arange(model.network.classes), len(history)).reshape(inputs.shape)
+    of_classes = model.network.log2_probabilities(inputs, targets)[:, -1]
+    assert np.exp2(of_classes[model.class_of] + model.log2_shares).sum() == pytest.approx(1, 1e-5)
+
+
 def test_the_trained_model_knows_word_order(spark, subwords, model):
     text = phrases(1_000, 100)
     shuffled = " ".join(random.Random(0).sample(text.split(), len(text.split())))
@@ -112,6 +138,7 @@ def test_batched_windows_score_like_one_token_at_a_time(spark, subwords, model):
 @pytest.mark.parametrize("frequent_words", [0, 5, 10_000])
 def test_unigram_scores_match_plain_counting(spark, frequent_words):
     texts = [*(prose(n, 50) for n in range(12)), None, "", "KA ka\tKä unseen", prose(0, 50)]
+    texts.append(f"{'long' * 50} " * 30)
     docs = frame(spark, enumerate(texts))
     unigrams = count_unigrams(docs, F.col("doc_id") % 7 != 0)
     found = by_id(score_unigrams(docs, unigrams, frequent_words=frequent_words))
