@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,9 @@ _MAX_SCORE = 30.0
 
 
 class Windows(NamedTuple):
-    """Per window and place, the ``position`` of the token to predict and whether it ``counts``."""
+    """Where each window ``starts``, and for each of its places whether the token ``counts``."""
 
-    positions: np.ndarray
+    starts: np.ndarray
     counts: np.ndarray
 
 
@@ -31,17 +32,17 @@ def windows_over(bounds: np.ndarray, context: int, stride: int) -> Windows:
     """Windows of ``context`` tokens, ``stride`` apart, in which each token counts exactly once.
 
     Every text starts a window of its own. Where windows overlap, tokens count in the earlier one
-    and are only context in the later one.
+    and are only context in the later one. Places past a text's end don't count, and no earlier
+    place can see them.
     """
     overlap = context - stride
     per_text = bounds_of(np.maximum(-((overlap - np.diff(bounds)) // stride), 1))
     texts = owners_of(per_text)
     numbers = np.arange(per_text[-1]) - per_text[texts]
-    places = np.arange(context)
-    positions = (bounds[texts] + numbers * stride)[:, None] + places
-    is_new = (numbers == 0)[:, None] | (places >= overlap)
-    lasts = (bounds[texts + 1] - 1)[:, None]
-    return Windows(np.minimum(positions, lasts), is_new & (positions <= lasts))
+    starts = bounds[texts] + numbers * stride
+    leading = np.tri(context + 1, context, -1, dtype=bool)
+    in_text = leading.take(bounds[texts + 1] - starts, axis=0, mode="clip")
+    return Windows(starts, in_text & ~leading.take((numbers > 0) * overlap, axis=0))
 
 
 class _Activations(NamedTuple):
@@ -49,6 +50,7 @@ class _Activations(NamedTuple):
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    divisors: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
 
@@ -86,7 +88,7 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that a batch touches, and their gradient of its loss in bits."""
         query, value, output = self._projections()
-        embedded, keys, queries, attention, attended, hidden = self._forward(inputs)
+        embedded, keys, queries, attention, divisors, attended, hidden = self._forward(inputs)
 
         d_logits = _project(hidden, output.T)
         totals = _row_sums(np.exp2(d_logits, out=d_logits))
@@ -98,13 +100,16 @@ class Network:
         d_sum = _project(d_logits, output) * (scale - scaled * hidden)
 
         d_attended = _project(d_sum, value.T)
+        d_attended /= divisors
+        d_embedded = attention.mT @ d_attended
+        d_attended *= _LN_2
         d_scores = d_attended @ keys
-        d_scores -= _row_sums(d_attended * attended)[..., None]
+        d_scores -= _spread_sums(d_attended * attended, inputs.shape[1])
         d_scores *= attention
-        d_queries = (d_scores @ embedded) * _LN_2
-        d_embedded = _project(d_queries, query.T) + d_sum
-        d_embedded += attention.mT @ d_attended
-        d_embedded += d_scores.mT @ (queries * _LN_2)
+        d_queries = d_scores @ embedded
+        d_embedded += d_scores.mT @ queries
+        d_embedded += _project(d_queries, query.T)
+        d_embedded += d_sum
 
         subwords, d_subwords = _sum_by_id(inputs, d_embedded, self.subwords)
         rows = np.concatenate([subwords, np.arange(self.subwords, len(self.weights))])
@@ -122,10 +127,13 @@ class Network:
         attention = queries @ keys
         np.exp2(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= _causal_mask(inputs.shape[1])
-        attention /= _row_sums(attention)[..., None]
+        divisors = _spread_sums(attention, embedded.shape[2])
         attended = attention @ embedded
-        hidden = np.tanh(_project(attended, value) + embedded)
-        return _Activations(embedded, keys, queries, attention, attended, hidden)
+        attended /= divisors
+        hidden = _project(attended, value)
+        hidden += embedded
+        np.tanh(hidden, out=hidden)
+        return _Activations(embedded, keys, queries, attention, divisors, attended, hidden)
 
 
 class Trainer:
@@ -139,10 +147,13 @@ class Trainer:
     def step(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
         """Learn from one batch of windows."""
         rows, gradient = self.network.gradients(inputs, targets, counts)
-        self._squares[rows] += _row_sums(gradient * gradient) / gradient.shape[1]
-        self.network.weights[rows] -= gradient * (self._rate / np.sqrt(self._squares[rows, None]))
+        squares = self._squares.take(rows) + _row_sums(gradient * gradient) / gradient.shape[1]
+        gradient *= (self._rate / np.sqrt(squares))[:, None]
+        self._squares.put(rows, squares)
+        _put_rows(self.network.weights, rows, self.network.weights.take(rows, axis=0) - gradient)
 
 
+@cache
 def _causal_mask(context: int) -> np.ndarray:
     """Factors on the attention weights: 0 for the future, and less the further back."""
     distances = np.subtract.outer(*[np.arange(context, dtype=np.float32)] * 2)
@@ -163,6 +174,17 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(shape)
 
 
+def _spread_sums(windows: np.ndarray, width: int) -> np.ndarray:
+    """Sums over the last axis, each ``width`` times, as broadcasting along a short axis is slow."""
+    return _project(windows, np.ones((windows.shape[2], width), windows.dtype))
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, moving each row as one item."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(rows, values.view(whole_row))
+
+
 def _slabs(windows: np.ndarray) -> np.ndarray:
     """Windows joined into matrices that are worth a call, yet stay in the processor's cache."""
     return windows.reshape(len(windows) // math.gcd(len(windows), 16), -1, windows.shape[2])
@@ -179,11 +201,12 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, all below ``size``, and the sum of each one's vectors."""
+    ids = ids.ravel().astype(np.intp)
     occurs, numbers = np.zeros(size, bool), np.empty(size, np.intp)
     occurs[ids] = True
-    distinct, width = np.flatnonzero(occurs), vectors.shape[2]
+    distinct = np.flatnonzero(occurs)
     numbers[distinct] = np.arange(len(distinct))
-    totals = np.zeros((len(distinct), width), vectors.dtype)
-    cells = np.arange(totals.size).reshape(totals.shape).take(numbers.take(ids), axis=0)
-    np.add.at(totals.reshape(-1), cells.reshape(-1), vectors.reshape(-1))
+    numbers, totals = numbers.take(ids), np.zeros((len(distinct), vectors.shape[2]), vectors.dtype)
+    for total, column in zip(totals.T, vectors.reshape(len(ids), -1).T):
+        np.add.at(total, numbers, column)
     return distinct, totals

@@ -15,10 +15,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.attention import Network, Trainer, windows_over
+from closebook.llm.attention import Network, Trainer, Windows, windows_over
 from closebook.llm.ragged import sums
 from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
 from closebook.llm.subwords import Subwords
@@ -141,9 +142,9 @@ def _learn(
     trainer, random, tokens = Trainer(model.network, rate), np.random.default_rng(0), 0
     for chunk in _packed_chunks(batches):
         ids, bounds = model.subwords.unpack(chunk)
-        windows = _windows(model, ids, bounds, model.context)
-        order = random.permutation(len(windows[0]))
-        for batch in _in_batches([part[order] for part in windows]):
+        starts, counts = windows_over(bounds, model.context, model.context)
+        order = random.permutation(len(starts))
+        for batch in _batches(model, ids, Windows(starts[order], counts.take(order, axis=0))):
             trainer.step(*batch)
         tokens += len(ids)
     change = trainer.network.weights - model.network.weights
@@ -154,7 +155,7 @@ def _learn(
 
 def _log2_probabilities(model: LanguageModel, overlap: int, packed: pa.Array) -> np.ndarray:
     ids, bounds = model.subwords.unpack(packed)
-    batches = _in_batches(_windows(model, ids, bounds, model.context - overlap))
+    batches = _batches(model, ids, windows_over(bounds, model.context, model.context - overlap))
     of_classes = [
         model.network.log2_probabilities(inputs, targets)[counts]
         for inputs, targets, counts in batches
@@ -162,15 +163,14 @@ def _log2_probabilities(model: LanguageModel, overlap: int, packed: pa.Array) ->
     return sums(np.concatenate(of_classes) + model.log2_shares.take(ids), bounds)
 
 
-def _windows(model: LanguageModel, ids: np.ndarray, bounds: np.ndarray, stride: int) -> list:
+def _batches(model: LanguageModel, ids: np.ndarray, windows: Windows) -> Iterator[tuple]:
     """Inputs, target classes and which count. The input for a text's first subword is an end."""
-    positions, counts = windows_over(bounds, model.context, stride)
-    return [np.roll(ids, 1).take(positions), model.class_of.take(ids).take(positions), counts]
-
-
-def _in_batches(windows: Sequence[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    for start in range(0, len(windows[0]), _BATCH_WINDOWS):
-        yield [part[start : start + _BATCH_WINDOWS] for part in windows]
+    padded = np.pad(ids, (1, model.context), constant_values=model.subwords.end_id)
+    inputs = sliding_window_view(padded, model.context)
+    targets = sliding_window_view(model.class_of.take(padded[1:]), model.context)
+    for first in range(0, len(windows.starts), _BATCH_WINDOWS):
+        starts, counts = (part[first : first + _BATCH_WINDOWS] for part in windows)
+        yield inputs[starts], targets[starts], counts
 
 
 def _packed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:

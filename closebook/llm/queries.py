@@ -18,11 +18,9 @@ from closebook.llm.near_duplicates import near_duplicate_groups
 from closebook.llm.quality import score_quality, train_quality_model
 from closebook.llm.sharding import assign_shards
 from closebook.llm.similar_vectors import similar_vector_groups
-from closebook.llm.subwords import Subwords, with_subwords
+from closebook.llm.subwords import Subwords
 from closebook.llm.toxicity import score_toxicity, train_toxicity_model
-from closebook.llm.unigrams import count_unigrams, score_unigrams
-from closebook.operators.joins import lookup
-from closebook.session import materialise
+from closebook.llm.unigrams import count_unigrams, score_tokenised, tokenise
 from closebook.sources.books import table_path
 
 SHARDS = 40
@@ -53,16 +51,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the attention model, beside a unigram model's."""
     docs = _folded_documents(spark, data_dir, folds=10, held_out=0)
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "held_out", "text")
-    unigrams = count_unigrams(docs, ~F.col("held_out"))
-    baseline = score_unigrams(docs, unigrams)
-
-    subwords = Subwords.read()
-    encoded = materialise(with_subwords(docs, subwords))
-    model = train_language_model(encoded.where("NOT held_out"), subwords)
-    identity = ["doc_id", "text_hash"]
-    scores = score_subwords(encoded.drop("held_out"), model).dropDuplicates(identity)
-    return lookup(baseline, scores, identity, nulls_match=True).select(
+    unigrams, subwords = count_unigrams(docs, ~F.col("held_out")), Subwords.read()
+    rows = tokenise(docs.select("doc_id", "held_out", "text"), unigrams, subwords)
+    model = train_language_model(rows.where("NOT held_out"), subwords)
+    return score_tokenised(score_subwords(rows, model), unigrams).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from closebook.llm.ragged import bounds_of, ranges
-from closebook.llm.words import BATCH_BYTES, as_bytes, split_words, with_text_columns
+from closebook.llm.words import BATCH_BYTES, Words, as_bytes, split_words, with_text_columns
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,8 +53,11 @@ class Subwords:
         return np.min_scalar_type(self.end_id)
 
     def pack(self, texts: pa.Array) -> pa.Array:
-        """Per text, as bytes, the ids of its words and its end. Each word is encoded only once."""
-        words = split_words(texts)
+        """Per text, as bytes, the ids of its words and its end."""
+        return self.pack_words(split_words(texts))
+
+    def pack_words(self, words: Words) -> pa.Array:
+        """The same for texts that are already split. Each distinct word is encoded only once."""
         spellings, bounds = self._spell(words.vocabulary)
         lengths = np.diff(bounds).take(words.ids)
         ids = spellings.take(ranges(bounds.take(words.ids), lengths))
@@ -62,7 +65,7 @@ class Subwords:
         ids = np.insert(ids, ends[1:], self.end_id)
         offsets = (ends + np.arange(len(ends))) * ids.itemsize
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
 
     def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of packed texts, and their bounds."""

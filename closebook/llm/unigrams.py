@@ -7,8 +7,8 @@ of any text. The remaining words of each text are looked up by a join.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -18,10 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.ragged import bounds_of, sums, to_lists
-from closebook.llm.words import END_OF_TEXT, count_words, split_words, with_text_columns
+from closebook.llm.subwords import Subwords
+from closebook.llm.words import (
+    BATCH_BYTES,
+    END_OF_TEXT,
+    Words,
+    count_words,
+    split_words,
+    with_text_result,
+)
 from closebook.operators.joins import lookup
 from closebook.session import materialise
 
+FREQUENT_WORDS = 200_000
+
 _LEVELS_PER_DOUBLING = 8
 _MAX_CARRIED_WORD_BYTES = 64
 _PARTS = "n_tokens long, n_known long, gain double, rare string"
@@ -34,17 +44,18 @@ class Unigrams:
     counts: DataFrame
     tokens: int
     distinct: int
+    smoothing: float
 
 
-def count_unigrams(docs: DataFrame, is_training: Column) -> Unigrams:
+def count_unigrams(docs: DataFrame, is_training: Column, smoothing: float = 0.1) -> Unigrams:
     """Count every token of the training texts exactly. A null text is empty, and repeats count."""
     counts = materialise(count_words(docs, is_training))
     tokens, distinct = counts.agg(F.sum("marked"), F.count_if(F.col("marked") > 0)).first()
-    return Unigrams(counts, tokens or 0, distinct)
+    return Unigrams(counts, tokens or 0, distinct, smoothing)
 
 
 def score_unigrams(
-    docs: DataFrame, model: Unigrams, smoothing: float = 0.1, frequent_words: int = 200_000
+    docs: DataFrame, model: Unigrams, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
     """In place of each row's ``text``, its ``n_tokens``, ``n_known`` and ``unigram_log10``.
 
@@ -52,25 +63,51 @@ def score_unigrams(
     among ``N`` training tokens of ``V`` kinds, and is known if ``c > 0``. A null text has only its
     end. ``frequent_words`` bounds what tasks hold and changes no result.
     """
-    score_frequent = partial(_score_frequent, _most_used(model.counts, frequent_words), smoothing)
-    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
-    rows = with_text_columns(docs.select(others.alias("doc"), "text"), score_frequent, _PARTS)
-    rows = materialise(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    return score_tokenised(tokenise(docs, model, frequent_words=frequent_words), model)
+
+
+def tokenise(
+    docs: DataFrame,
+    model: Unigrams,
+    subwords: Subwords | None = None,
+    frequent_words: int = FREQUENT_WORDS,
+) -> DataFrame:
+    """Store the rows with each ``text`` reduced to its frequent words' score and its rare words.
+
+    Given ``subwords``, they are packed as by ``with_subwords``, without splitting the texts again.
+    """
+    frequent, smoothing = _most_used(model.counts, frequent_words), model.smoothing
+
+    def reduce(texts: pa.Array) -> list:
+        words = split_words(texts)
+        packed = subwords.pack_words(words) if subwords else pa.nulls(len(texts))
+        return [*_score_frequent(frequent, smoothing, words), packed]
+
+    rows = with_text_result(docs, "text", reduce, f"{_PARTS}, subwords binary", BATCH_BYTES)
+    if subwords:
+        rows = rows.withColumn("subwords", F.col("text.subwords"))
+    numbered = F.col("text").withField("row", F.monotonically_increasing_id())
+    return materialise(rows.withColumn("text", numbered.dropFields("subwords")))
+
 
-    rare = rows.where("rare != ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
+def score_tokenised(rows: DataFrame, model: Unigrams) -> DataFrame:
+    """Look up the rare words of rows from ``tokenise``, to give what ``score_unigrams`` does."""
+    words = F.explode(F.split("text.rare", " ")).alias("word")
+    rare = rows.where("text.rare != ''").select("text.row", words)
     known = model.counts.where("marked > 0").select("word", "marked")
-    gain = F.log10(1 + F.col("marked") / smoothing)
+    gain = F.log10(1 + F.col("marked") / model.smoothing)
     rare = lookup(rare, known, ["word"], "inner").groupBy("row")
     rare = rare.agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
 
-    unseen = np.log10(smoothing / (model.tokens + smoothing * (model.distinct + 1))).item()
+    unseen = -math.log10(model.tokens / model.smoothing + model.distinct + 1)
     scored = (
         F.col("doc")
-        .withField("n_tokens", F.col("n_tokens"))
         .withField("n_known", F.col("n_known") + F.col("rare_known"))
         .withField("unigram_log10", F.col("n_tokens") * unseen + F.col("gain") + F.col("rare_gain"))
     )
-    rows = rows.drop("rare").join(rare, "row", "left").fillna(0, ["rare_known", "rare_gain"])
+    others = F.struct("*").withField("n_tokens", F.col("text.n_tokens")).dropFields("text")
+    rows = rows.select(others.alias("doc"), "text.*").drop("rare")
+    rows = rows.join(rare, "row", "left").fillna(0, ["rare_known", "rare_gain"])
     return rows.select(scored.alias("doc")).select("doc.*")
 
 
@@ -85,9 +122,8 @@ def _most_used(counts: DataFrame, limit: int) -> pa.Table:
     return chosen.select("word", "marked").toArrow().combine_chunks()
 
 
-def _score_frequent(frequent: pa.Table, smoothing: float, texts: pa.Array) -> tuple:
+def _score_frequent(frequent: pa.Table, smoothing: float, words: Words) -> tuple:
     """Per text its tokens, its frequent ones' count and gain over unseen ones, and the others."""
-    words = split_words(texts)
     names, counts = frequent["word"], np.append(frequent["marked"].to_numpy(), 0)
     places = pc.index_in(names, words.vocabulary.cast(pa.string())).fill_null(-1).to_numpy()
     entries = np.full(len(words.vocabulary) + 1, -1)

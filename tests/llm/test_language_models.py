@@ -16,7 +16,7 @@ from closebook.llm.language_model import score_subwords, train_language_model
 from closebook.llm.ragged import bounds_of, owners_of
 from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
 from closebook.llm.subwords import Subwords, with_subwords
-from closebook.llm.unigrams import count_unigrams, score_unigrams
+from closebook.llm.unigrams import count_unigrams, score_tokenised, score_unigrams, tokenise
 from closebook.session import materialise
 from tests.llm.made_up import by_id, frame, prose
 
@@ -70,9 +70,10 @@ def test_predictions_sum_to_one_and_depend_only_on_the_past(network):
 @pytest.mark.parametrize("stride", [1, 5, 8])
 def test_each_token_counts_in_one_window_of_its_own_text(stride):
     bounds = bounds_of([1, 7, 8, 9, 13, 14, 100])
-    positions, counts = windows_over(bounds, 8, stride)
-    assert positions[counts].tolist() == list(range(bounds[-1]))
-    assert (np.ptp(owners_of(bounds)[positions], axis=1) == 0).all()
+    starts, counts = windows_over(bounds, 8, stride)
+    windows, places = np.nonzero(counts)
+    assert (starts[windows] + places).tolist() == list(range(bounds[-1]))
+    assert (owners_of(bounds)[starts[windows]] == owners_of(bounds)).all()
 
 
 def test_subwords_spell_the_words_again(subwords):
@@ -151,3 +152,16 @@ def test_unigram_scores_match_plain_counting(spark, frequent_words):
         assert (found[n].n_tokens, found[n].n_known) == (len(each), sum(t in counts for t in each))
         expected = sum(math.log10((counts[token] + 0.1) / divisor) for token in each)
         assert found[n].unigram_log10 == pytest.approx(expected, rel=1e-12)
+
+
+def test_one_pass_over_the_texts_serves_both_models(spark, subwords, model):
+    docs = frame(spark, enumerate([phrases(1, 30), None, "", prose(2, 80)]))
+    docs = docs.withColumns({name: F.lit("own") for name in ("row", "rare", "gain", "doc")})
+    unigrams = count_unigrams(docs, F.lit(True))
+    rows = tokenise(docs, unigrams, subwords, frequent_words=5)
+    together = by_id(score_tokenised(score_subwords(rows, model), unigrams))
+
+    alone = score_unigrams(docs, unigrams), score_subwords(with_subwords(docs, subwords), model)
+    for row in (row for scored in alone for row in scored.collect()):
+        expected = row.asDict()
+        assert {name: together[row.doc_id][name] for name in expected} == pytest.approx(expected)
