@@ -15,6 +15,7 @@ from closebook.llm.ragged import bounds_of
 _LLOYD_STEPS = 10
 _CALIBRATION_PAIRS = 20_000
 _MATRIX_CELLS = 1 << 20
+_PARALLEL = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,19 +31,25 @@ class MultiIndex:
     ) -> MultiIndex:
         """Learn up to ``codes`` centroids per half, and the slack that reaches ``recall``.
 
-        The slack is measured on the hardest neighbours there are: the sampled vectors, turned in a
-        random direction until their cosine is just ``min_cosine``.
+        The slack is measured on sampled vectors, turned until their cosine is just ``min_cosine``:
+        once in a random direction, and once toward another sampled vector. The larger one holds.
+        Centroids differ along the data's main directions, which a random turn of a wide vector all
+        but misses, so neighbours that differ as the data does change cells far more often.
         """
         random = np.random.default_rng(seed)
         halves = np.array_split(sample, 2, axis=1)
         index = cls(tuple(_codebook(half, codes, 1 - min_cosine, random) for half in halves))
 
         vectors = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
-        needed = [
-            index._slack_to_reach(part, _turned(part, min_cosine, random))
-            for part in index._parts(vectors)
-        ]
-        return cls(index.codebooks, float(np.quantile(np.concatenate(needed), recall)))
+        needed = []
+        for part in _parts(vectors, max(codes, index.dimensions)):
+            noise = _sideways(part, random.normal(size=part.shape))
+            toward = _sideways(part, sample[random.integers(len(sample), size=len(part))])
+            # A vector on the same line, such as the vector itself, gives no direction to turn in.
+            toward = np.where(np.linalg.norm(toward, axis=1)[:, None] > _PARALLEL, toward, noise)
+            turned = (_turned(part, way, min_cosine) for way in (noise, toward))
+            needed.append([index._slack_to_reach(part, neighbours) for neighbours in turned])
+        return cls(index.codebooks, float(np.quantile(np.hstack(needed), recall, axis=1).max()))
 
     @property
     def dimensions(self) -> int:
@@ -110,10 +117,12 @@ def _codebook(
     return centroids[~crowded]
 
 
-def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    sideways = random.normal(size=vectors.shape)
-    sideways -= vectors * np.sum(sideways * vectors, axis=1, keepdims=True)
-    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+def _sideways(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return directions - vectors * np.sum(directions * vectors, axis=1, keepdims=True)
+
+
+def _turned(vectors: np.ndarray, sideways: np.ndarray, cosine: float) -> np.ndarray:
+    sideways = sideways / np.linalg.norm(sideways, axis=1, keepdims=True)
     return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
 
 

@@ -124,6 +124,29 @@ def test_recall_at_the_threshold_follows_the_target(spark):
     assert measure_recall(rows, similar_vector_groups(rows)) >= 0.98
 
 
+def test_recall_holds_on_wide_vectors_that_differ_along_their_main_directions(spark):
+    centres, sideways = np.random.default_rng(0).normal(size=(2, 2_000, 384)) / np.arange(1, 385)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    sideways -= centres * (sideways * centres).sum(axis=1, keepdims=True)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    vectors = np.concatenate([centres, 0.9801 * centres + math.sqrt(1 - 0.9801**2) * sideways])
+    vectors = vectors.astype("f4").astype(float)
+    rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], VECTOR)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    found = np.array([row.n_links for row in sorted(similar_vector_groups(rows).collect())])
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.99
+
+
+@pytest.mark.parametrize("sample", [[[1, 0]], [[1, 0], [-1, 0]], [[0.6, 0.8], [0.6, 0.8], [0, 0]]])
+def test_a_sample_on_one_line_still_gives_a_slack(sample):
+    with np.errstate(invalid="raise", divide="raise"):
+        index = MultiIndex.fit(np.array(sample, float), codes=2, min_cosine=0.98, recall=0.99)
+    assert 0 <= index.slack < math.inf
+
+
 def test_sketches_lose_no_link_just_above_the_threshold_and_add_none_below(spark):
     centres, sideways = unit_vectors(300), unit_vectors(300, seed=1)
     sideways -= centres * (sideways * centres).sum(axis=1, keepdims=True)
