@@ -18,7 +18,11 @@ _DOUBTFUL_ERRORS = 6
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 8, lg_registers: int = 10
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 8,
+    lg_registers: int = 10,
+    min_texts: int | None = None,
 ) -> DataFrame:
     """The ``line_hash`` and ``sites`` of every line that is on at least ``min_sites`` sites.
 
@@ -26,22 +30,33 @@ def boilerplate_lines(
     so even a line on all sites moves as one small row per task. Lines whose estimate is within six
     standard errors of the threshold are counted again, and marked as ``exact``.
 
+    With ``min_texts``, two sites are enough for a line that stands in so many different texts,
+    counted exactly. That finds the boilerplate of few sites, but not a text that they mirror.
+
     Lines end at line feeds and compare by a 64-bit hash, without the white space around them. Blank
     lines are never boilerplate. A null ``site`` counts as no site, and repeated rows add nothing.
     """
     lines = docs.where(F.col(site).isNotNull()).select(F.xxhash64(site).alias("site"), "text")
+    if min_texts is not None:
+        lines = lines.withColumn("text_hash", F.xxhash64("text"))
     lines = materialise(_lines(lines).drop("position"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_registers))
     doubt = max(1, min_sites * _DOUBTFUL_ERRORS * _HLL_ERROR / 2 ** (lg_registers / 2))
+    sites = F.count_distinct("site")
+    fewest_sites, is_spread = min_sites - doubt, sites >= min_sites
+    if min_texts is not None:
+        fewest_sites = min(fewest_sites, 2)
+        is_spread |= (sites >= 2) & (F.count_distinct("text_hash") >= min_texts)
     spread = lines.groupBy("line_hash").agg(estimate.alias("sites"))
-    spread = materialise(spread.where(F.col("sites") >= min_sites - doubt))
+    spread = materialise(spread.where(F.col("sites") >= fewest_sites))
 
     is_certain = F.col("sites") > min_sites + doubt
     recounted = (
         keep_listed(lines, spread.where(~is_certain), ["line_hash"])
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(sites.alias("sites"), is_spread.alias("is_spread"))
+        .where("is_spread")
+        .drop("is_spread")
     )
     certain = spread.where(is_certain).withColumn("exact", F.lit(False))
     return certain.unionByName(recounted.withColumn("exact", F.lit(True)))

@@ -102,9 +102,9 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that eight or more sources share."""
+    """Each document without the lines that four sources share, or four different texts of two."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return remove_lines(docs, boilerplate_lines(docs))
+    return remove_lines(docs, boilerplate_lines(docs, min_sites=4, min_texts=4))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
-        SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-        FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+        SELECT doc_id, source, digest, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, source, md5(text) AS digest, string_split(text, chr(10)) AS parts FROM documents)
     )
+), spread AS (
+    SELECT content, count(DISTINCT source) AS sites, count(DISTINCT digest) FILTER (source IS NOT NULL) AS texts
+    FROM lines GROUP BY content
 ), judged AS (
-    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 8 AS removed FROM lines
+    SELECT *, content <> '' AND (sites >= 4 OR sites >= 2 AND texts >= 4) AS removed
+    FROM lines JOIN spread USING (content)
 ), cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') AS text,
            count(*) AS n_lines, count(*) FILTER (removed) AS n_removed

@@ -11,7 +11,7 @@ from closebook.expected_sql import expected_sql
 from closebook.llm import __main__ as command_line
 from closebook.llm import queries
 from tests.compare import assert_rows, plan_of
-from tests.llm.made_up import odd_tables, write_tables
+from tests.llm.made_up import DOCUMENT, by_id, odd_tables, table, write_tables
 
 CLASSIFIED = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 GROUPED = "component_id:bigint,kept:boolean"
@@ -64,6 +64,21 @@ def test_the_sample_matches_sql(spark, small_dir, query):
     assert_rows(query(spark, small_dir), expected)
 
 
+def test_boilerplate_goes_from_a_corpus_of_few_sources(spark, tmp_path):
+    # Notices and articles made up for the test.
+    going = [(f"own {n % 3}\nAll rights reserved.", f"site{n}") for n in range(4)]
+    going += [(f"own {n}\nCookie notice", f"site{n % 2}") for n in range(10, 14)]
+    staying = [(f"own {n}\nhouse slogan", "site0") for n in range(20, 30)]
+    staying += [(f"own {n}\na quotation", f"site{n % 3}") for n in range(30, 33)]
+    staying += [("a mirrored article", f"site{n % 3}") for n in range(9)]
+    rows = [(n, text, None, site) for n, (text, site) in enumerate(going + staying)]
+    folder = write_tables({"documents": table(rows, DOCUMENT)}, tmp_path)
+    found = by_id(queries.boilerplate_removal(spark, folder))
+
+    expected = [text.split("\n")[0] for text, _ in going] + [text for text, _ in staying]
+    assert [found[n].text for n in range(len(rows))] == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [
