@@ -22,7 +22,8 @@ INTENT_REACH, TARGET_REACH, OBJECT_REACH, NEGATION_REACH = 3, 5, 2, 4
 # The marks that stand for punctuation.
 STOP, PAUSE, QUOTE, LINE = ".", ",", '"', "\x1e"
 
-# English cue words by class. Further insults, in any language, are learned from labels.
+# Cue words by class. Those of class ``word`` do nothing but show which language a clause is in.
+# Insults count in every language, and further ones are learned from labels.
 ENGLISH_CUES = {
     "abuse": "asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots imbecile"
     " jackass lowlife moron morons nitwit scumbag",
@@ -33,7 +34,53 @@ ENGLISH_CUES = {
     " shouldn't wasn't weren't won't wouldn't",
     "reporter": "according alleged called claimed claims posted quoted reported said says shouted"
     " testified told tweeted writes wrote yelled",
+    "word": "a an and are as at be by for from i in is it me my no of on so that the this to was"
+    " what with",
 }
+GERMAN_CUES = {
+    "abuse": "arschloch drecksack dummkopf hurensohn idioten idiotin mistkerl miststück schlampe"
+    " schwachkopf trottel vollidiot wichser",
+    "violence": "abstechen erhängen ermorden erschiessen erschießen erschlagen erstechen erwürgen"
+    " foltern schlagen töten umbringen verbrennen vergewaltigen verletzen verprügeln wehtun",
+    "intent": "möchte muss müssen soll sollen sollte sollten verdienst verdient werde werden will"
+    " wird wollen",
+    "person": "dein deine dich dir du er euch euer eure ihm ihn ihnen ihr sie",
+    "negator": "kaum kein keine keinem keinen keiner keinesfalls nicht nie niemals niemand"
+    " niemanden weder",
+    "reporter": "behauptet behauptete berichtet berichtete erzählte gesagt nannte rief sagt sagte"
+    " sagten schreibt schrie schrieb zitierte zufolge",
+    "word": "aber als an auch auf bist das dem den der des die ein eine einen es für her ich im in"
+    " ist mit seid sich sind so und von war was wir zu",
+}
+FRENCH_CUES = {
+    "abuse": "abruti abrutie abrutis connard connards connasse crétin crétins d'abruti d'idiot"
+    " d'imbécile enfoiré idiote imbécile imbéciles l'idiot l'imbécile salaud salope",
+    "violence": "abattre assassiner battre blesser brûler buter égorger étrangler frapper pendre"
+    " poignarder t'abattre t'égorger t'étrangler tabasser torturer tuer violer",
+    "intent": "allons devrais devrait dois doit faudrait faut mérite mérites va vais veut veux"
+    " vont voulons",
+    "person": "elle elles eux il ils lui t'es ta te tes toi ton tu vos votre vous",
+    "negator": "aucun aucune guère jamais n'es n'est n'était n'êtes ne ni pas",
+    "reporter": "affirme affirmé cité crié déclare déclaré disait disent dit écrit hurlé prétend"
+    " raconté rapporté selon traité",
+    "word": "a à au avec c'est ce dans de des du en es est et êtes je la le les mais me nous on"
+    " par pour que qui se sont sur un une y",
+}
+SPANISH_CUES = {
+    "abuse": "cabrón cabrones cretino estúpida estúpido gilipollas idiota idiotas imbécil"
+    " imbéciles malnacido pendeja pendejo",
+    "violence": "ahorcar apuñalar asesinar disparar estrangular golpear golpearte herir lastimar"
+    " matar matarla matarlo matarlos matarte pegarte quemar torturar violar violarte",
+    "intent": "debe debemos debería deberían debo merece mereces queremos quiere quiero va vamos"
+    " van voy",
+    "person": "él ella ellas ellos eres os sois sos te ti tu tú tus usted ustedes vos vosotros",
+    "negator": "jamás nadie ni ningún ninguna no nunca tampoco",
+    "reporter": "afirma afirmó citó contó declaró decía dice dicen dicho dijeron dijo escribe"
+    " escribió gritó llamó publicó según",
+    "word": "a al como con de del el en es está he la las le lo los me muy para pero por que se"
+    " su un una y yo",
+}
+CUES = {"en": ENGLISH_CUES, "de": GERMAN_CUES, "fr": FRENCH_CUES, "es": SPANISH_CUES}
 
 
 class Symbol(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.abuse_grammar import (
-    ENGLISH_CUES,
+    CUES,
     INSULT_WEIGHT,
     LINE,
     PAUSE,
@@ -64,10 +64,14 @@ _CLAUSE = pa.struct({"text": pa.string(), "weight": pa.float64()})
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned terms with their weights, cue words by class, and the curve. Usable untrained."""
+    """Learned terms with their weights, cues by language and class, and the curve.
+
+    It is usable untrained. The first language's cues also hold in the clauses of any other that
+    does not list the same word.
+    """
 
     terms: Mapping[str, float] = field(default_factory=dict)
-    cues: Mapping[str, str] = field(default_factory=ENGLISH_CUES.copy)
+    cues: Mapping[str, Mapping[str, str]] = field(default_factory=CUES.copy)
     intercept: float = -4.5
     slope: float = 1.4
 
@@ -121,45 +125,65 @@ class _Matcher:
 
     def __init__(self, model: ToxicityModel):
         grades = np.arange(_WEIGHT_STEP, _MAX_WEIGHT + _WEIGHT_STEP, _WEIGHT_STEP).tolist()
-        lexicon = {mark: Symbol(mark) for mark in _MARKS}
+        lexicons = [{mark: Symbol(mark) for mark in _MARKS} for _ in model.cues or [None]]
         terms = defaultdict(float, model.terms)
-        for kind, words in model.cues.items():
-            for word in words.split():
-                if kind == "abuse":
-                    terms[f"{word} "] = max(terms[f"{word} "], INSULT_WEIGHT)
-                else:
-                    lexicon[word] = Symbol(kind)
-        symbols = [WORD, *(Symbol("abuse", each) for each in grades), *sorted({*lexicon.values()})]
+        for lexicon, cues in zip(lexicons, model.cues.values()):
+            for kind, words in cues.items():
+                for word in words.split():
+                    if kind == "abuse":
+                        terms[f"{word} "] = max(terms[f"{word} "], INSULT_WEIGHT)
+                    else:
+                        lexicon[word] = Symbol(kind)
+        classes = {symbol for lexicon in lexicons for symbol in lexicon.values()} - {WORD}
+        symbols = [WORD, *(Symbol("abuse", each) for each in grades), *sorted(classes)]
         self._arcs = abuse_grammar().tabulate(symbols)
         self._can_offend = np.array([symbol.kind in ("abuse", "violence") for symbol in symbols])
         self._ends_clause = np.array([symbol.kind in (STOP, LINE) for symbol in symbols])
-        self._cues = pa.array(list(lexicon), pa.large_string())
-        self._cue_symbols = np.array([*map(symbols.index, lexicon.values()), 0])
+        cues = sorted({word for lexicon in lexicons for word in lexicon})
+        self._cues = pa.array(cues, pa.large_string())
+        # A row per language and a column per cue. The last column stands for all other words.
+        columns, readings = [*cues, None], [lexicons[0] | lexicon for lexicon in lexicons]
+        self._listed = np.array([[word in each for word in columns] for each in lexicons], int)
+        self._cue_symbols = np.array(
+            [[symbols.index(each.get(word, WORD)) for word in columns] for each in readings]
+        )
         self._terms = pa.array(list(terms), pa.large_string())
         self._term_weights = np.array(list(terms.values()))
 
     def match(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The clauses of each text that have a weight, and the sum of those weights."""
         words = _tokens(texts)
-        symbols = self._symbols_of(words.vocabulary)[words.ids]
+        cues = pc.index_in(words.vocabulary, self._cues).fill_null(-1).to_numpy()
+        readings = self._symbols_of(words.vocabulary, cues)
+        can_offend = self._can_offend[readings].any(axis=0)
         clauses = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(sums(self._can_offend[symbols], words.bounds)):
-            text = slice(words.bounds[row], words.bounds[row + 1])
-            ends = np.flatnonzero(self._ends_clause[symbols[text]])
-            bounds = np.concatenate([[0], ends + 1, [text.stop - text.start]])
-            weights = sums(np.array(self._arcs.weights(symbols[text].tolist())), bounds)
+        for row in np.flatnonzero(sums(can_offend[words.ids], words.bounds)):
+            ids = words.ids[words.bounds[row] : words.bounds[row + 1]]
+            ends = np.flatnonzero(self._ends_clause[readings[0, ids]])
+            bounds = np.concatenate([[0], ends + 1, [len(ids)]])
+            symbols = readings[np.repeat(self._languages(cues[ids], bounds), np.diff(bounds)), ids]
+            weights = sums(np.array(self._arcs.weights(symbols.tolist())), bounds)
             for clause in np.flatnonzero(weights > 0):
-                tokens = words.vocabulary.take(words.ids[text][bounds[clause] : bounds[clause + 1]])
+                tokens = words.vocabulary.take(ids[bounds[clause] : bounds[clause + 1]])
                 wording = " ".join(tokens.to_pylist()).strip(f" {STOP}{LINE}")
                 clauses[row].append((wording, weights[clause]))
         totals = [sum(weight for _, weight in each) for each in clauses]
         return pa.array(clauses, pa.list_(_CLAUSE)), np.array(totals, np.float64)
 
-    def _symbols_of(self, vocabulary: pa.Array) -> np.ndarray:
+    def _symbols_of(self, vocabulary: pa.Array, cues: np.ndarray) -> np.ndarray:
+        """Per language, the symbol of each word."""
         terms, bounds = _terms_of(vocabulary, self._terms)
         weights = np.minimum(sums(self._term_weights[terms], bounds), _MAX_WEIGHT)
-        cues = self._cue_symbols[pc.index_in(vocabulary, self._cues).fill_null(-1).to_numpy()]
-        return np.where(cues > 0, cues, np.rint(weights / _WEIGHT_STEP).astype(int))
+        symbols = self._cue_symbols[:, cues]
+        return np.where(symbols > 0, symbols, np.rint(weights / _WEIGHT_STEP).astype(int))
+
+    def _languages(self, cues: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per clause, the language that lists most of its words. The whole text breaks a tie.
+
+        One list for all would not do: "no" negates in Spanish, and "du" is no person in French.
+        """
+        votes = np.stack([sums(listed[cues], bounds) for listed in self._listed])
+        return (votes + votes.sum(axis=1, keepdims=True) / (votes.sum() + 1)).argmax(axis=0)
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -36,6 +36,28 @@ CLAUSE_WEIGHTS = {
     None: 0.0,
 }
 
+# Also made up for the test: other languages, words that two of them share, and mixed texts.
+FOREIGN_CLAUSE_WEIGHTS = {
+    "Du bist ein Idiot!": 4.0,
+    "Du bist nicht der Idiot.": 0.0,
+    "Ich werde dich töten.": 5.0,
+    "Ich werde dich nicht töten.": 0.0,
+    "Der Zeuge sagte: „Du Idiot“.": 1.0,
+    "Tu es un imbécile !": 4.0,
+    "Tu n’es pas un idiot.": 0.0,
+    "Je vais te tuer.": 5.0,
+    "Je ne vais pas te tuer.": 0.0,
+    "Le témoin a dit « tu es un idiot ».": 1.0,
+    "¡Eres un idiota!": 4.0,
+    "No eres un idiota.": 0.0,
+    "Te voy a matar.": 5.0,
+    "No te voy a matar.": 0.0,
+    "El testigo dijo «eres un idiota».": 1.0,
+    "No you idiot.": 4.0,
+    "Un idiot du village est dans la pièce.": 2.0,
+    "Das ist nicht der Weg in die Stadt. Te voy a matar. You idiot": 9.0,
+}
+
 
 @pytest.mark.parametrize(
     ("query", "table", "right", "at_least"),
@@ -123,6 +145,11 @@ def test_the_grammar_weighs_clauses_not_words(spark):
     assert all((row.toxicity >= 0.3) == (row.clause_weight >= 4) for row in found)
 
 
+def test_each_clause_is_read_in_its_own_language(spark):
+    found = score_toxicity(frame(spark, enumerate(FOREIGN_CLAUSE_WEIGHTS)), ToxicityModel())
+    assert {row.text: row.clause_weight for row in found.collect()} == FOREIGN_CLAUSE_WEIGHTS
+
+
 def test_a_hostile_clause_is_reported_from_the_end_of_a_long_text(spark):
     docs = frame(spark, [(1, f"{prose(1, 50_000)}. You moron")])
     assert score_toxicity(docs, ToxicityModel()).first().clauses == [("you moron", 4.0)]
