@@ -199,16 +199,12 @@ class VersionedTable:
     def accumulate(self, rows: DataFrame, combine: Combine, load: Load) -> None:
         """Add the combined ``rows`` without looking any up; readers ``combine`` once more.
 
-        Every 8th load folds in the 7 folders before it, every 64th also 7 such folds, and so on.
-        So there are few folders, and a row is rewritten once for each eightfold growth.
+        Every 8th load rewrites the whole table, combined, so that there are never many folders.
         """
         base = self._newest()
         if base.includes(load):
             return
-        kept, number = len(base.folders), base.number + 1
-        while number % FOLDERS_PER_FOLD == 0:
-            kept, number = max(kept - (FOLDERS_PER_FOLD - 1), 0), number // FOLDERS_PER_FOLD
-        folded = base.folders[kept:]
+        folded = base.folders if (base.number + 1) % FOLDERS_PER_FOLD == 0 else []
         rows = self._read(folded).unionByName(_in_shape_of(self._empty, rows))
         self._commit(base, folded, self._filed(combine(rows)), [load])
 

@@ -145,6 +145,14 @@ def test_accumulated_loads_are_folded_now_and_then(spark, tmp_path, monkeypatch)
     assert_rows(summed(table.read()), [(1, march(1), 15)])
 
 
+def test_every_fold_leaves_each_key_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for number in range(1, 7):
+        table.accumulate(rows(spark, (1, 1, number)), summed, Load("feed", number))
+    assert_rows(table.read(), [(march(1), 1, 21)])
+
+
 @pytest.mark.parametrize("day_column", ["d", None])
 def test_a_stopped_merge_shows_the_old_table_and_applies_once(spark, tmp_path, day_column):
     def reopened():
