@@ -19,6 +19,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def runs_of(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs in which none of some equally long arrays changes."""
+    changes = np.ones(len(columns[0]) + 1, bool)
+    changes[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(changes)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, one after the other."""
     bounds = bounds_of(lengths)

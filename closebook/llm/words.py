@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from closebook.functions import evaluated_once
@@ -27,6 +27,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 END_OF_TEXT = ""
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BUCKETS_PER_PARTITION = 4
 _SPACE = ord(" ")
 
 
@@ -42,6 +43,7 @@ def ascii_except(kept: str) -> str:
 
 
 BETWEEN_SPACES = alphabet(string.whitespace)
+AS_WRITTEN = alphabet(string.whitespace, fold_case=False)
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,34 @@ def with_text_columns(
     return docs.withColumns({name: F.col(first)[name] for name in (first, *others)})
 
 
+def map_chunks(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, chunk_bytes: int
+) -> DataFrame:
+    """New rows, for which ``compute`` turns a chunk of rows with a ``text`` into columns."""
+    _limit_batches(rows.sparkSession, chunk_bytes)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def by_chunk(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in given:
+            bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+            for first, stop in batches(bounds, chunk_bytes):
+                columns = list(compute(batch[first:stop]))
+                yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+
+    return rows.withColumn("text", valid_text()).mapInArrow(by_chunk, schema)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts in UTF-8."""
+    return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+
+
+def bucket_count(spark: SparkSession, size: int, bucket_size: int) -> int:
+    """Enough buckets to keep each within ``bucket_size``, and to give every task a few."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // bucket_size + 1, _BUCKETS_PER_PARTITION * partitions)
+
+
 def count_words(
     docs: DataFrame, marked: Column, split: Callable[[pa.Array], Words] = split_words
 ) -> DataFrame:
