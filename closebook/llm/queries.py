@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.text import or_blank
 from closebook.llm.boilerplate import boilerplate_lines, remove_lines
+from closebook.llm.collocations import top_collocations
 from closebook.llm.decontamination import find_contamination
 from closebook.llm.language import identify_languages, learn_languages
 from closebook.llm.language_model import score_subwords, train_language_model
@@ -18,9 +20,11 @@ from closebook.llm.near_duplicates import near_duplicate_groups
 from closebook.llm.quality import score_quality, train_quality_model
 from closebook.llm.sharding import assign_shards
 from closebook.llm.similar_vectors import similar_vector_groups
+from closebook.llm.substrings import remove_repeats
 from closebook.llm.subwords import Subwords
 from closebook.llm.toxicity import score_toxicity, train_toxicity_model
 from closebook.llm.unigrams import count_unigrams, score_tokenised, tokenise
+from closebook.llm.words import WORD_PATTERN
 from closebook.sources.books import table_path
 
 SHARDS = 40
@@ -134,6 +138,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 closest-knit phrases of two to four words that occur 30 times."""
+    best = top_collocations(read_corpus_table(spark, data_dir, "documents"))
+    counts = "count AS a", "left AS l", "right AS r", "words AS n"
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word windows that also start earlier."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = F.regexp_extract_all(or_blank("text"), F.lit(WORD_PATTERN), 0)
+    cleaned = remove_repeats(docs, window=20).withColumn("kept", kept)
+    return cleaned.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.to_json("spans").alias("spans"),
+    )
+
+
 def _in_fold(folds: int, number: int) -> Column:
     """Whether a row's id hashes to a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(number)

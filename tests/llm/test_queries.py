@@ -29,6 +29,7 @@ LEADING_COLUMNS = {
     queries.near_duplicate_vectors: f"vec_id:bigint,n_links:bigint,{GROUPED}",
     queries.benchmark_contamination: "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,"
     "items_sha256:string,contaminated:boolean",
+    queries.substring_removal: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
 }
 MAY_BE_NULL = {"doc_id", "vec_id", "component_id", "text", "source", "text_crc32", "grown_shard"}
 
@@ -55,7 +56,15 @@ def test_empty_tables_give_the_usual_columns_and_no_rows(spark, tmp_path, query)
     assert result.collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.boilerplate_removal, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.boilerplate_removal,
+        queries.benchmark_contamination,
+        queries.phrase_collocations,
+        queries.substring_removal,
+    ],
+)
 def test_the_sample_matches_sql(spark, small_dir, query):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
