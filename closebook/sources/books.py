@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from closebook.files import Folder
 from closebook.period import Period
+from closebook.session import run_together
 from closebook.sources.schemas import SCHEMAS, TIME_COLUMNS
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -26,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _as_declared(rows, table)
 
 
+def stored_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Some tables by name, with the columns that their files have and not the declared ones."""
+    opening = [partial(spark.read.parquet, table_path(data_dir, name)) for name in names]
+    return dict(zip(names, run_together(spark, *opening)))
+
+
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
     """A reader that takes every new file, in batches of bounded size.
 

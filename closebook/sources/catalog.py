@@ -14,7 +14,7 @@ from closebook.functions import quoted
 from closebook.functions.times import day_of
 from closebook.operators.reshape import stack
 from closebook.session import run_together
-from closebook.sources.books import Books, table_path
+from closebook.sources.books import Books, stored_tables, table_path
 from closebook.sources.schemas import SCHEMAS, TIME_COLUMNS
 
 # The stores that must be loaded before a close, with the column that tells how far they are.
@@ -95,5 +95,4 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded tables column by column, as their files have them and not as declared."""
-    opening = [partial(spark.read.parquet, table_path(data_dir, name)) for name in LOADED_TABLES]
-    return describe_tables(dict(zip(LOADED_TABLES, run_together(spark, *opening))))
+    return describe_tables(stored_tables(spark, data_dir, LOADED_TABLES))

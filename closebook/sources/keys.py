@@ -1,9 +1,10 @@
-"""Tables with their primary keys: the default key of keyed writes, and an audit of the rows."""
+"""Tables with their primary keys, declared or found: the default of keyed writes, and an audit."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from closebook.functions import row_hash
 from closebook.functions.amounts import total
 from closebook.operators import keyed
 from closebook.operators.reshape import stack
-from closebook.sources.books import Books
+from closebook.operators.unique_keys import describe_keys, minimal_keys
+from closebook.session import run_together
+from closebook.sources.books import Books, stored_tables
 from closebook.sources.schemas import PRIMARY_KEYS
 
 
@@ -87,12 +90,48 @@ class TableRegistry(dict[str, KeyedTable]):
             raise ValueError(f"the key of {name} must be some of its columns, not {primary_key}")
         self[name] = KeyedTable(rows, tuple(primary_key))
 
+    def discover(self, name: str, rows: DataFrame, avoid: Sequence[str] = ()) -> tuple[str, ...]:
+        """Register the best key that the rows obey, and return it.
+
+        Keyed writes cannot reach a row with a null in its key, so the fewest such rows win, and
+        then the fewest and earliest columns. Name in ``avoid`` the columns that updates change.
+        """
+        keys = [key for key in minimal_keys(rows) if set(key).isdisjoint(avoid)]
+        if not keys:
+            raise ValueError(f"the rows of {name} have no key without {', '.join(avoid)}")
+        unreachable = {tuple(key): count for key, count in describe_keys(rows, keys).collect()}
+        self.register(name, rows, min(keys, key=unreachable.get))
+        return self[name].primary_key
+
     def audit(self) -> DataFrame:
         """The audit of every table, by ``table_name``. A broken key stops nothing."""
         audits = {name: table.audit() for name, table in self.items()}
         return stack(*(row.select(F.lit(n).alias("table_name"), "*") for n, row in audits.items()))
 
 
+def candidate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every minimal key of each table, with the number of different rows that have a null in it.
+
+    The tables are searched side by side, each with all its rows and columns.
+    """
+
+    def search(name: str, rows: DataFrame) -> DataFrame:
+        return describe_keys(rows, minimal_keys(rows)).select(
+            F.lit(name).alias("table_name"),
+            F.array_join("key", ",").alias("key_columns"),
+            F.size("key").alias("column_count"),
+            "null_key_rows",
+        )
+
+    spark = next(iter(tables.values())).sparkSession
+    return stack(*run_together(spark, *(partial(search, *table) for table in tables.items())))
+
+
+def candidate_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal set of columns that identifies the rows of a table, found from its files."""
+    return candidate_keys(stored_tables(spark, data_dir, list(PRIMARY_KEYS)))
+
+
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table with a declared key, its null, repeated and conflicting keys."""
     return TableRegistry.of(Books(spark, data_dir)).audit()
