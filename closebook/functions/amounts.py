@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,23 @@ def add_money(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.coalesce(exact, (left + right).cast(MONEY))
 
 
+def negate_money(amount: ColumnOrName) -> Column:
+    """A ``decimal(38,9)`` with the other sign. A plain minus rounds it to 34 digits."""
+    amount = as_column(amount)
+    return F.coalesce(0 - amount.try_cast("decimal(37,9)"), -amount)
+
+
+def share_of(amount: ColumnOrName, share: Decimal) -> Column:
+    """A share below 1 of a ``decimal(38,9)`` that is not negative, rounded down to nine decimals.
+
+    A plain product would round off several decimals, so whole and fraction are multiplied apart.
+    """
+    if share != round(share, 6):
+        raise ValueError(f"a share has at most six decimals, unlike {share}")
+    amount, factor = as_column(amount), F.lit(str(share)).cast("decimal(6,6)")
+    return add_money(F.floor(amount) * factor, F.floor(amount % 1 * factor, 9))
+
+
 def from_nano(amount: ColumnOrName) -> Column:
     """Whole units of an amount stored as units times 1e9."""
     return as_column(amount).cast("double") / float(NANO_PER_UNIT)

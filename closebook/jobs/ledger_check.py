@@ -1,11 +1,14 @@
-"""The daily list of which ledger rows the valuation included and which it ignored."""
+"""The daily lists of which ledger rows the valuation ignored, and of the breaks that remain."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.period import ALL_DAYS, Period
+from closebook.plans.valuation import breaks
 from closebook.plans.valuation.holdings import Holdings
 from closebook.plans.valuation.reconciliation import (
     IGNORED,
@@ -20,6 +23,8 @@ from closebook.sources.books import Books
 INCLUDED_ROWS = Report("included_rows", order=lambda: ["account", "currency"])
 IGNORED_ROWS = Report("ignored_rows", order=lambda: ["account", "currency"])
 TOTALS = Report("reconciliation_totals")
+BREAK_PAIRS = Report("break_pairs")
+OPEN_BREAKS = Report("open_breaks")
 
 
 def write_ledger_check(books: Books, out_dir: str, period: Period = ALL_DAYS) -> DataFrame:
@@ -36,6 +41,23 @@ def write_ledger_check(books: Books, out_dir: str, period: Period = ALL_DAYS) ->
     return classified
 
 
+def write_break_pairing(
+    books: Books, out_dir: str, period: Period = ALL_DAYS, tolerance: Decimal = breaks.TOLERANCE
+) -> DataFrame:
+    """Write the pairs of breaks and the breaks left open; returns totals per day and currency."""
+    holdings = Holdings(books, period)
+    paired = materialise(breaks.paired_breaks(holdings, tolerance))
+    ReportFolder(books.spark, out_dir, holdings.calendar).write_all(
+        {BREAK_PAIRS: breaks.explained_breaks(paired), OPEN_BREAKS: breaks.open_breaks(paired)}
+    )
+    return breaks.break_totals(paired)
+
+
+def reconciliation_break_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each day's ledger breaks with the report's; returns how many remain unexplained."""
+    return write_break_pairing(Books(spark, data_dir), new_run_dir(spark, "break-pairing"))
+
+
 def nav_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every day's valuation against the ledger; returns each ledger row with its status."""
     return write_ledger_check(Books(spark, data_dir), new_run_dir(spark, "ledger-check"))

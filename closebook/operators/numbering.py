@@ -1,26 +1,29 @@
-"""Number the rows of each key in order, however many of them one key has."""
+"""Row numbers and running aggregates in each key's order, however many rows one key has.
+
+A window would bring all rows of a key into one task. Here they are sorted across all tasks, and
+only one summary per key and task is accumulated. Null is a key like any other and sorts first.
+Sorting reads the rows twice, so store them if they are costly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.functions import ColumnOrName, as_column
 from closebook.operators.joins import lookup
-from closebook.operators.reshape import sort_evenly
+from closebook.operators.reshape import sort_evenly, stack
 from closebook.session import materialise
 
+# One of F.sum, F.min and F.max, which can be applied to their own results, and what it aggregates.
+Fold = tuple[Callable[[str], Column], ColumnOrName]
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` among those of its key, from 0, and their count as ``width``.
 
-    A window would bring all rows of a key into one task. Here they are sorted across all tasks,
-    which count their own, and only one count per key and task is accumulated. Null is a key like
-    any other and sorts first. Sorting reads ``rows`` twice, so store them if they are costly.
-    """
-    stamps = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    stamped = materialise(sort_evenly(rows, *keys, *order).withColumns(stamps))
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's ``position`` among those of its key, from 0, and their count as ``width``."""
+    stamped = _stamped(rows, keys, order)
     of_key, count = Window.partitionBy(*keys), F.col("_count")
     before = F.sum(count).over(of_key.orderBy("_task")) - count
     shifts = (
@@ -36,5 +39,34 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return (
         lookup(stamped, shifts, [*keys, "_task"], nulls_match=True)
         .withColumns({"position": F.col("_row") + F.col("_shift"), "width": F.col("_width")})
-        .drop(*stamps, "_shift", "_width")
+        .drop("_task", "_row", "_shift", "_width")
     )
+
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold
+) -> DataFrame:
+    """Add each of ``folds`` over the rows before a row in its key's order; null for the first.
+
+    The added ``sequence`` is unique and ascends with the order, but has gaps.
+    """
+
+    def earlier(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({n: fold(n).over(before) for n, (fold, _) in folds.items()})
+
+    values = {name: as_column(value) for name, (_, value) in folds.items()}
+    stamped = _stamped(rows, keys, order).withColumns(values)
+    summaries = (fold(name).alias(name) for name, (fold, _) in folds.items())
+    per_task = stamped.groupBy(*keys, "_task").agg(*summaries)
+    # What the earlier tasks hold of a key goes before a task's own rows, as one more row.
+    carried = earlier(per_task, Window.partitionBy(*keys).orderBy("_task"))
+    both = stack(stamped, carried.dropna(how="all", subset=list(folds)))
+    folded = earlier(both, Window.partitionBy(*keys, "_task").orderBy("_row"))
+    return folded.where("_row IS NOT NULL").drop("_task").withColumnRenamed("_row", "sequence")
+
+
+def _stamped(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The sorted rows with their task and a rising number, stored so that neither can change."""
+    stamps = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialise(sort_evenly(rows, *keys, *order).withColumns(stamps))

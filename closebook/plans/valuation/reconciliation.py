@@ -55,6 +55,13 @@ def unmatched_entries(holdings: Holdings) -> DataFrame:
     return repeat_rows(unmatched.unpivot(ENTRY_COLUMNS, [ASSET, LOAN], "book", "rows"), "rows")
 
 
+def one_sided_entries(holdings: Holdings) -> DataFrame:
+    """The ignored ledger rows and the :func:`unmatched_entries` by ``book``, from one scan."""
+    on_one_side = (F.col(LEDGER) == 0) | (F.col(ASSET) + F.col(LOAN) == 0)
+    one_sided = _counted_on_all_sides(holdings).where(on_one_side)
+    return repeat_rows(one_sided.unpivot(ENTRY_COLUMNS, _SIDES, "book", "rows"), "rows")
+
+
 def status_totals(classified: DataFrame) -> DataFrame:
     """Each day's included and ignored notional, and how many rows were ignored."""
     ignored, notional = F.col("status") == IGNORED, F.col("notional")
