@@ -23,6 +23,7 @@ MAX_STRIKE = 60000
 # A smile needs this many distinct deltas, and one beyond each of these two.
 MIN_SMILE_DELTAS = 5
 SMILE_WINGS = (0.4, 0.6)
+SMILE_KEY = ("quote_date", "expiration")
 
 
 def vol_surface(
@@ -46,28 +47,11 @@ def vol_surface(
     return keep_latest(trusted, ["surface_time", "symbol"], "tick_time")
 
 
-def vol_smiles(price_ticks: DataFrame) -> DataFrame:
+def fit_smiles(price_ticks: DataFrame) -> DataFrame:
     """Per day and expiry, fit ``atm_iv + slope * x + curvature * x^2`` with x = delta - 0.5.
 
-    The least-squares solution needs only means and covariances, which merge across tasks. The
-    error takes a second pass, since deriving it from them loses all digits when the fit is good.
+    The least-squares solution needs only means and covariances, which merge across tasks.
     """
-    key = ["quote_date", "expiration"]
-    x = F.col("delta") - 0.5
-    quotes = price_ticks.where(
-        (F.col("feed") == "option")
-        & F.col("mark_iv").isNotNull()
-        & F.col("delta").between(MIN_DELTA, MAX_DELTA)
-        & (_days_to_expiry("tick_time") >= MIN_DAYS_TO_EXPIRY)
-    ).select(
-        day_of("tick_time").alias("quote_date"),
-        "expiration",
-        "delta",
-        x.alias("x"),
-        (x * x).alias("x2"),
-        F.col("mark_iv").alias("y"),
-    )
-
     cov = F.covar_pop
     spread = cov("x", "x") * cov("x2", "x2") - cov("x", "x2") * cov("x", "x2")
     slope = F.try_divide(cov("x2", "x2") * cov("x", "y") - cov("x", "x2") * cov("x2", "y"), spread)
@@ -77,8 +61,9 @@ def vol_smiles(price_ticks: DataFrame) -> DataFrame:
         & (F.min("delta") < SMILE_WINGS[0])
         & (F.max("delta") > SMILE_WINGS[1])
     )
-    fits = (
-        quotes.groupBy(*key)
+    return (
+        _smile_quotes(price_ticks)
+        .groupBy(*SMILE_KEY)
         .agg(
             F.count("*").alias("quote_count"),
             (F.avg("y") - slope * F.avg("x") - bend * F.avg("x2")).alias("atm_iv"),
@@ -90,9 +75,39 @@ def vol_smiles(price_ticks: DataFrame) -> DataFrame:
         .drop("well_covered")
     )
 
-    fitted = F.col("atm_iv") + F.col("slope") * F.col("x") + F.col("curvature") * F.col("x2")
-    rmse = F.sqrt(F.avg(F.pow(F.col("y") - fitted, 2)))
-    return lookup(quotes, fits, key, "inner").groupBy(*fits.columns).agg(rmse.alias("rmse"))
+
+def smile_at(delta: Column) -> Column:
+    """The volatility that a row of :func:`fit_smiles` gives at a delta."""
+    x = delta - 0.5
+    return F.col("atm_iv") + F.col("slope") * x + F.col("curvature") * (x * x)
+
+
+def vol_smiles(price_ticks: DataFrame) -> DataFrame:
+    """The rows of :func:`fit_smiles` with their root mean squared error.
+
+    That takes a second pass, since deriving it from covariances loses all digits of a good fit.
+    """
+    fits = fit_smiles(price_ticks)
+    rmse = F.sqrt(F.avg(F.pow(F.col("y") - smile_at(F.col("delta")), 2))).alias("rmse")
+    quotes = lookup(_smile_quotes(price_ticks), fits, SMILE_KEY, "inner")
+    return quotes.groupBy(*fits.columns).agg(rmse)
+
+
+def _smile_quotes(price_ticks: DataFrame) -> DataFrame:
+    x = F.col("delta") - 0.5
+    return price_ticks.where(
+        (F.col("feed") == "option")
+        & F.col("mark_iv").isNotNull()
+        & F.col("delta").between(MIN_DELTA, MAX_DELTA)
+        & (_days_to_expiry("tick_time") >= MIN_DAYS_TO_EXPIRY)
+    ).select(
+        day_of("tick_time").alias("quote_date"),
+        "expiration",
+        "delta",
+        x.alias("x"),
+        (x * x).alias("x2"),
+        F.col("mark_iv").alias("y"),
+    )
 
 
 def _days_to_expiry(instant: str) -> Column:
