@@ -18,15 +18,19 @@ from closebook.functions.times import day_of
 from closebook.operators.days import Calendar
 from closebook.operators.joins import Names, keep_named
 from closebook.operators.reshape import stack
-from closebook.period import ALL_DAYS, Period
+from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.market import derivative_marks, options, rates
-from closebook.plans.positions.futures import settled_positions
+from closebook.plans.market.surface_grid import surface_grid
+from closebook.plans.positions.backfill import backfilled_on_trading_days
+from closebook.plans.positions.futures import held_on_trading_days, settled_positions
 from closebook.plans.positions.snapshots import net_open_positions
 from closebook.plans.trading import eod, fills, instruments, names, pnl
 from closebook.plans.trading.backtest import backtest
-from closebook.plans.valuation import reconciliation
+from closebook.plans.valuation import ledger, reconciliation
+from closebook.plans.valuation.cash import valued_bank_rows
+from closebook.plans.valuation.controls import unpriced_holdings
+from closebook.plans.valuation.cross_rates import recovered_values
 from closebook.plans.valuation.holdings import Holdings
-from closebook.plans.valuation.ledger import report_days
 from closebook.plans.valuation.marks import mark_table
 from closebook.session import new_run_dir, run_together
 from closebook.sinks.reports import Report, ReportFolder
@@ -37,11 +41,15 @@ Plan = Callable[[Books, Period], DataFrame]
 
 @dataclass(frozen=True)
 class DatedReport:
-    """A report's plan, and the columns that give a row's ``day`` and the ``control`` total."""
+    """A report's plan, and the columns that give a row's ``day`` and the ``control`` total.
+
+    ``at_cut`` says that it shows positions at the period's cut, and so changes if that is moved.
+    """
 
     plan: Plan
     day: str
     control: str
+    at_cut: bool = False
 
     def rows(
         self,
@@ -83,7 +91,7 @@ def _catalog_per_day(books: Books, period: Period) -> DataFrame:
 
 
 def _days_of(books: Books, period: Period) -> Calendar:
-    return Calendar(tuple(sorted(period.days))) if period.days else report_days(books)
+    return Calendar(tuple(sorted(period.days))) if period.days else ledger.report_days(books)
 
 
 DAILY_PACK = {
@@ -131,8 +139,23 @@ DATED_REPORTS = DAILY_PACK | {
     ),
     "backtest_price_history": DatedReport(eod.price_history, "trade_date", "closing_price"),
     "backtest_client_pnl": DatedReport(backtest, "trade_date", "total_pnl"),
-    "futures_positions": DatedReport(settled_positions, "eod_date", "notional"),
-    "net_open_positions_report": DatedReport(net_open_positions, "report_day", "notional"),
+    "futures_positions": DatedReport(settled_positions, "eod_date", "notional", at_cut=True),
+    "futures_net_positions": DatedReport(
+        held_on_trading_days, "report_day", "notional", at_cut=True
+    ),
+    "net_open_positions_report": DatedReport(
+        net_open_positions, "report_day", "notional", at_cut=True
+    ),
+    "backfill_cash_positions": DatedReport(backfilled_on_trading_days, "report_day", "position"),
+    "nav_assets": DatedReport(ledger.asset_book, "date_utc", "notional"),
+    "nav_loans": DatedReport(ledger.loan_book, "date_utc", "notional"),
+    "ops_eod_balances": DatedReport(ledger.whole_ledger, "date_utc", "notional"),
+    "outstanding_loans": DatedReport(ledger.loans_outstanding, "report_day", "balance"),
+    "bank_positions": DatedReport(valued_bank_rows, "balance_date", "notional"),
+    "unpriced_currencies": DatedReport(_of_holdings(unpriced_holdings), "date_utc", "balance"),
+    "cross_rate_valuation": DatedReport(
+        _of_holdings(recovered_values), "mark_date", "recovered_notional"
+    ),
     "reconciliation_buckets": DatedReport(
         _of_holdings(reconciliation.view_buckets), "report_day", "notional"
     ),
@@ -153,9 +176,29 @@ DATED_REPORTS = DAILY_PACK | {
     "option_vol_surface": DatedReport(
         _day_by_day(options.vol_surface, "price_ticks", margin=1), "surface_time", "mark_iv"
     ),
+    "vol_surface_grid": DatedReport(_day_by_day(surface_grid, "price_ticks"), "quote_date", "iv"),
 }
 
 
+def single_report(
+    books: Books,
+    name: str,
+    period: Period = ALL_DAYS,
+    clients: Names | None = None,
+    accounts: Names | None = None,
+) -> DataFrame:
+    """One dated report. A list or a cut that would have no effect on it is refused."""
+    if name not in DATED_REPORTS:
+        raise ValueError(f"only these take days and names: {', '.join(sorted(DATED_REPORTS))}")
+    if period.cut != DEFAULT_CUT and not DATED_REPORTS[name].at_cut:
+        raise ValueError(f"{name} is not taken at a cut")
+    rows = DATED_REPORTS[name].rows(books, period, clients, accounts)
+    for column, wanted in {"client": clients, "account": accounts}.items():
+        if wanted is not None and column not in rows.columns:
+            raise ValueError(f"{name} has no {column} to choose by")
+    return rows
+
+
 def write_dated_reports(
     books: Books,
     out_dir: str,
@@ -205,7 +248,7 @@ def written_totals(
 def dated_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nine reports for the history and then for the last day; returns the files' totals."""
     books, out_dir, schemas = Books(spark, data_dir), new_run_dir(spark, "dated-reports"), {}
-    days = report_days(books).days
+    days = ledger.report_days(books).days
     for some_days in filter(None, [days[:-1], days[-1:]]):
         schemas = write_dated_reports(books, out_dir, period=Period(some_days))
     return written_totals(books, out_dir, schemas)

@@ -9,6 +9,7 @@ from closebook.functions.amounts import from_nano, signed
 from closebook.operators.days import Calendar, running_totals
 from closebook.operators.joins import broadcast_lookup
 from closebook.operators.picks import first_per_key
+from closebook.period import ALL_DAYS, Period
 from closebook.plans.trading.fills import BACKFILL, QUANTITY, crypto_fills
 from closebook.sources.books import Books
 
@@ -39,8 +40,13 @@ def backfilled_positions(fills: DataFrame, daily_marks: DataFrame, calendar: Cal
     return broadcast_lookup(positions, closes, close_key)
 
 
+def backfilled_on_trading_days(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """The :func:`backfilled_positions` of the days of a period on which the firm traded."""
+    trading_days = Calendar.of(books.during(period, "fills"), "trade_date")
+    history = books.fills.where(period.reaches("trade_date"))
+    return backfilled_positions(history, books.during(period, "daily_marks"), trading_days)
+
+
 def backfill_cash_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions from the cumulative backfilled trades, for every day on which the firm traded."""
-    books = Books(spark, data_dir)
-    trading_days = Calendar.of(books.fills, "trade_date")
-    return backfilled_positions(books.fills, books.daily_marks, trading_days)
+    return backfilled_on_trading_days(Books(spark, data_dir))

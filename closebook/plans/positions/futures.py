@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import exact_sum, is_sell, signed_cost, total
 from closebook.functions.instruments import futures_size
-from closebook.functions.times import at_time, cut_day, day_of, from_utc, midnight
+from closebook.functions.times import at_time, cut_day, day_of, from_utc, midnight, to_utc
 from closebook.operators.days import Calendar, holds_on, running_totals
 from closebook.operators.joins import broadcast_lookup, lookup
 from closebook.operators.picks import first_per_key
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
-from closebook.plans.market.derivative_marks import futures_marks_at
+from closebook.plans.market.derivative_marks import HOURLY, futures_marks_at
+from closebook.plans.market.instants import read_instants
 from closebook.plans.trading.fills import FUTURES, PRICE, QUANTITY
 from closebook.plans.trading.instruments import with_definition
 from closebook.sources.books import Books, rules_of
@@ -43,7 +44,7 @@ def daily_trading(
     )
 
 
-def position_history(trading: DataFrame) -> DataFrame:
+def positions_by_cut(trading: DataFrame) -> DataFrame:
     """Each account's open futures, as one row per span of daily cuts without a change.
 
     Only the sums of :func:`daily_trading` are accumulated, so the fills are read once, whatever the
@@ -78,7 +79,7 @@ def settled_positions(
         .withColumn("name", F.right("symbol", F.lit(2)))
         .transform(broadcast_lookup, overrides, ["name"])
     )
-    history = position_history(trading)
+    history = positions_by_cut(trading)
     held = broadcast_lookup(history, contracts, ["symbol"], "inner", holds_on("eod_date"))
 
     size = futures_size("symbol")
@@ -98,14 +99,19 @@ def settled_positions(
     )
 
 
-def positions_at_cut(fills: DataFrame, price_ticks: DataFrame, calendar: Calendar) -> DataFrame:
-    """Contracts bought, sold and held at each day's 16:00 cut, priced from the intraday feeds."""
-    history = position_history(daily_trading(fills.withColumn("symbol", F.upper("symbol"))))
+def positions_at_cut(
+    fills: DataFrame, price_ticks: DataFrame, calendar: Calendar, cut: time = DEFAULT_CUT
+) -> DataFrame:
+    """Contracts bought, sold and held at each day's cut, priced from the intraday feeds."""
+    history = positions_by_cut(daily_trading(fills.withColumn("symbol", F.upper("symbol")), cut))
     held = history.withColumn("report_day", calendar.each_day_in("valid_from", "valid_until"))
+    instants = HOURLY
+    if calendar.days and cut != time(cut.hour):
+        instants = read_instants(fills.sparkSession, [f"{day} {cut}" for day in calendar.days])
     marks = (
-        futures_marks_at(price_ticks)
+        futures_marks_at(price_ticks, instants)
         .withColumn("report_day", day_of(from_utc("mark_time")))
-        .where(from_utc("mark_time") == at_time("report_day", DEFAULT_CUT))
+        .where(F.col("mark_time") == to_utc(at_time("report_day", cut)))
         .select("report_day", "symbol", F.col("price").alias("mark_price"))
     )
     return lookup(held, marks, ["report_day", "symbol"]).select(
@@ -120,6 +126,14 @@ def positions_at_cut(fills: DataFrame, price_ticks: DataFrame, calendar: Calenda
     )
 
 
+def held_on_trading_days(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """The :func:`positions_at_cut` of the days of a period on which the firm traded."""
+    trading_days = Calendar.of(books.during(period, "fills"), "trade_date")
+    history = books.fills.where(period.spans("fill_time", None))
+    ticks = books.during(period.widened(1), "price_ticks")
+    return positions_at_cut(history, ticks, trading_days, period.cut)
+
+
 def futures_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed futures positions marked to every day's settlement price."""
     return settled_positions(Books(spark, data_dir))
@@ -127,5 +141,4 @@ def futures_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def futures_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought, sold and net futures contracts at the cut of every trading day."""
-    books = Books(spark, data_dir)
-    return positions_at_cut(books.fills, books.price_ticks, Calendar.of(books.fills, "trade_date"))
+    return held_on_trading_days(Books(spark, data_dir))

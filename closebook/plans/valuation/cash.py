@@ -9,6 +9,7 @@ from closebook.functions import evaluated_once
 from closebook.functions.amounts import or_zero, total
 from closebook.functions.times import parse_compact_day
 from closebook.operators.days import Calendar, carry_forward
+from closebook.period import ALL_DAYS, Period
 from closebook.plans.inbox.statements import broker_statements, is_usable
 from closebook.plans.valuation.ledger import report_days
 from closebook.plans.valuation.marks import mark_table, value_at_marks, with_mark
@@ -31,6 +32,16 @@ def bank_rows(bank_balances: DataFrame) -> DataFrame:
     ).where(F.col("balance_date").isNotNull())
 
 
+def valued_bank_rows(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """The :func:`bank_rows` of a period, each with its ``notional`` at the mark of its own day."""
+    stored = books.bank_balances
+    if period.days:
+        stored = stored.where(F.col("trade_date").isin([f"{day:%Y%m%d}" for day in period.days]))
+    valued = value_at_marks(bank_rows(stored), mark_table(books, period), "balance_date")
+    shown = ["id", "balance_date", "account", "balance_type", "currency", "balance"]
+    return valued.select(*shown, "notional", "insert_time")
+
+
 def provider_totals(bank_balances: DataFrame) -> DataFrame:
     """The balances as reported, summed per day, banking provider and currency."""
     per_provider = bank_rows(bank_balances).groupBy("balance_date", "provider", "currency")
@@ -87,10 +98,7 @@ def rollback_days() -> Column:
 
 def bank_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bank balance in the common shape, valued at the mark of its own day."""
-    books = Books(spark, data_dir)
-    valued = value_at_marks(bank_rows(books.bank_balances), mark_table(books), "balance_date")
-    shown = ["id", "balance_date", "account", "balance_type", "currency", "balance"]
-    return valued.select(*shown, "notional", "insert_time")
+    return valued_bank_rows(Books(spark, data_dir))
 
 
 def bank_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,22 @@ def roll_up_vault(entries: DataFrame) -> DataFrame:
     return roll_up(entries, in_vault, ["balance"])
 
 
+def asset_book(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """The asset entries of a period with their ``notional``, the custody wallets as one."""
+    return _valued(roll_up_vault(book_entries(books, period, [ASSET])), books, period)
+
+
+def loan_book(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """The loan entries of a period with their ``notional``."""
+    return _valued(book_entries(books, period, [LOAN]), books, period)
+
+
+def whole_ledger(books: Books, period: Period = ALL_DAYS) -> DataFrame:
+    """All ledger rows of a period that hold something, with their ``notional`` and ``endpoint``."""
+    valued = _valued(book_entries(books, period, [LEDGER]), books, period)
+    return valued.withColumn("endpoint", endpoint_of("account"))
+
+
 def loans_outstanding(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     """What is owed to each lender at the start of each report day.
 
@@ -133,6 +149,10 @@ def loans_outstanding(books: Books, period: Period = ALL_DAYS) -> DataFrame:
     )
 
 
+def _valued(entries: DataFrame, books: Books, period: Period) -> DataFrame:
+    return value_at_marks(entries, mark_table(books, period), "date_utc").select(*ENTRY_COLUMNS)
+
+
 def _with_set_up(books: Books, period: Period) -> DataFrame:
     set_up = books.account_config.select(
         "account", "source_table", "asset_label", "loan_label", "split_rule"
@@ -143,23 +163,17 @@ def _with_set_up(books: Books, period: Period) -> DataFrame:
 
 def nav_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset book of every day in USD, with the custody wallets rolled together."""
-    books = Books(spark, data_dir)
-    assets = roll_up_vault(book_entries(books, of=[ASSET]))
-    return value_at_marks(assets, mark_table(books), "date_utc").select(*ENTRY_COLUMNS)
+    return asset_book(Books(spark, data_dir))
 
 
 def nav_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book of every day in USD."""
-    books = Books(spark, data_dir)
-    loans = book_entries(books, of=[LOAN])
-    return value_at_marks(loans, mark_table(books), "date_utc").select(*ENTRY_COLUMNS)
+    return loan_book(Books(spark, data_dir))
 
 
 def ops_eod_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger in USD, without the books' exclusions, with each row's endpoint."""
-    books = Books(spark, data_dir)
-    valued = value_at_marks(book_entries(books, of=[LEDGER]), mark_table(books), "date_utc")
-    return valued.select(*ENTRY_COLUMNS, endpoint_of("account").alias("endpoint"))
+    return whole_ledger(Books(spark, data_dir))
 
 
 def outstanding_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import time
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.expected_sql import expected_sql
 from closebook.jobs.daily_positions import DailyPositions
-from closebook.jobs.dated_reports import DATED_REPORTS, write_dated_reports
+from closebook.jobs.dated_reports import DATED_REPORTS, single_report, write_dated_reports
 from closebook.period import Period
 from closebook.plans.trading.fills import account_trading, client_trading
 from closebook.session import run_together
@@ -42,6 +43,16 @@ def test_some_days_of_a_report_are_those_days_of_the_whole_and_reach_its_scans(
     run_together(spark, *(partial(check, *each) for each in reports.items()))
 
 
+def test_net_futures_are_counted_and_priced_at_a_moved_cut(spark):
+    bought = records("fill_time last_fill_quantity", (at(1, "09:30"), 2), (at(1, "09:30:01"), 5))
+    ticks = records("tick_time price", (at(1, "15:40"), 10.0), (at(1, "15:41"), 11.0))
+    fills = table(spark, "fills", *bought, market="futures", symbol="F", trade_date=march(1))
+    prices = table(spark, "price_ticks", *ticks, feed="futures", endpoint="MERF", symbol="F")
+    given = books(spark, fills=fills, price_ticks=prices)
+    held = single_report(given, "futures_net_positions", Period((march(1),), time(9, 30)))
+    assert_rows(held.select("position", "mark_price"), [(2, 10.0)])
+
+
 def test_each_days_catalog_starts_on_that_day(spark):
     listings = records(
         "id expiration_time contract_size",
