@@ -6,11 +6,22 @@ import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN = (".", "_")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, empty ones too.
+
+    This is ``inputFiles()`` as a table. The list stays in the JVM instead of being fetched by name.
+    """
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A location on a Hadoop file system. Names are relative to it."""
 
@@ -36,15 +47,6 @@ class Folder:
         """One entry of a folder that is not hidden, if it has any."""
         return next(self._entries(name), None)
 
-    def empty_files(self) -> Iterator[str]:
-        """The paths of the files without content at any depth, but for hidden ones."""
-        listing = self._system.listFiles(self._at("."), True)
-        while listing.hasNext():
-            if (entry := listing.next()).getLen() == 0:
-                path = entry.getPath().toString()
-                if not any(part.startswith(_HIDDEN) for part in path[len(self.path) :].split("/")):
-                    yield path
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))

@@ -25,8 +25,6 @@ from closebook.sinks.deliveries import DeliveryLog
 
 Combine = Callable[[DataFrame], DataFrame]
 
-FOLDERS_PER_FOLD = 8
-
 
 class AppendTable:
     """A table that only grows, laid out as ``<day column>=<day>/load=<name>``.
@@ -196,17 +194,11 @@ class VersionedTable:
         changed = self._filed(combine(stored(old, "left_semi").unionByName(rows)))
         self._commit(base, touched, stored(old, "left_anti").unionByName(changed), [load])
 
-    def accumulate(self, rows: DataFrame, combine: Combine, load: Load) -> None:
-        """Add the combined ``rows`` without looking any up; readers ``combine`` once more.
-
-        Every 8th load rewrites the whole table, combined, so that there are never many folders.
-        """
+    def append(self, rows: DataFrame, load: Load) -> None:
+        """Add ``rows`` once per load, without reading any. :meth:`replace` compacts the table."""
         base = self._newest()
-        if base.includes(load):
-            return
-        folded = base.folders if (base.number + 1) % FOLDERS_PER_FOLD == 0 else []
-        rows = self._read(folded).unionByName(_in_shape_of(self._empty, rows))
-        self._commit(base, folded, self._filed(combine(rows)), [load])
+        if not base.includes(load):
+            self._commit(base, [], self._filed(rows), [load])
 
     def unused_folders(self) -> list[str]:
         """The data that only earlier versions need, for the site's retention job to clear."""

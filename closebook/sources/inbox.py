@@ -6,16 +6,19 @@ loads can report them as broken.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from closebook.files import Folder
+from closebook.files import Folder, listed_files
 from closebook.functions.times import time_at_micros
+from closebook.operators.picks import first_per_key
 from closebook.operators.reshape import stack
+from closebook.sinks.tables import Load, VersionedTable
 from closebook.sources.books import file_stream
+from closebook.sources.schemas import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -27,55 +30,55 @@ def read_inbox(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
     Pass ``prefix="broker/"`` for a folder that holds nothing but statements, and so on.
     """
-    root = Folder(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    if empty := [(path,) for path in root.empty_files()]:
-        files = stack(files, spark.createDataFrame(empty, "path string"))
-    return _as_inbox(files, root.path, prefix)
+    root = Folder(spark, folder).path
+    files = _scan(spark.read, root)
+    return stack(_as_inbox(files, root, prefix), _empty_files(files, root, prefix))
 
 
 @dataclass(frozen=True)
 class InboxStream:
-    """A folder as a stream that takes each new file once: ``rows`` has those with content."""
+    """A folder as a stream that takes each new file once: ``rows`` has those with content.
+
+    Files must appear whole, as by renaming. One that was seen empty is not read again.
+    """
 
     rows: DataFrame
     root: str
     prefix: str
 
-    def with_empty_files(self, batch: DataFrame, checkpoint: str, number: int) -> DataFrame:
-        """A batch of ``rows``, plus the files that the stream took for it but found nothing in.
+    def with_empty_files(self, batch: DataFrame, record_dir: str, load: Load) -> DataFrame:
+        """A batch of ``rows``, plus the folder's empty files that no earlier batch has had.
 
-        The stream's own log says which files belong to a batch, so a repeat sees the same ones.
+        They are first recorded in a table under ``record_dir``, so a repeat sees the same ones.
         """
         spark = batch.sparkSession
-        log = Folder(spark, checkpoint)
-        entries = range(_log_offset(log, number - 1) + 1, _log_offset(log, number) + 1)
-        files = [f"{log.path}/sources/0/{{{entry},{entry}.compact}}" for entry in entries]
-        taken = spark.read.schema("path string, batchId long").json(files)
-        # The log holds URIs, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")
-        taken = taken.where(F.col("batchId").isin(*entries)).select(path)
-        as_if_empty = _as_inbox(_as_files(taken), self.root, self.prefix)
-        return stack(batch, as_if_empty.join(batch, "file_name", "left_anti"))
+        record = VersionedTable(spark, record_dir, f"{SCHEMAS['inbox_files']}, batch bigint")
+        empty = _empty_files(_scan(spark.read, self.root), self.root, self.prefix)
+        sightings = stack(record.read(), empty.withColumn("batch", F.lit(load.number)))
+        record.replace(first_per_key(sightings, ["file_name"], ["batch"]), load)
+
+        recorded = record.read()
+        own = recorded.where(F.col("batch") == load.number).drop("batch")
+        return stack(batch.join(recorded, "file_name", "left_anti"), own)
 
 
 def stream_inbox(spark: SparkSession, folder: str, prefix: str = "") -> InboxStream:
     """:func:`read_inbox` as a stream for a live table to follow."""
-    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
     root = Folder(spark, folder).path
-    files = reader.option("recursiveFileLookup", True).load(root)
-    return InboxStream(_as_inbox(files, root, prefix), root, prefix)
+    return InboxStream(_as_inbox(_scan(file_stream(spark), root), root, prefix), root, prefix)
 
 
-def _log_offset(checkpoint: Folder, batch: int) -> int:
-    """The last entry of the file log that a batch covers."""
-    if batch < 0:
-        return -1
-    return json.loads(checkpoint.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"]
+def _scan(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    return reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
 
 
-def _as_files(paths: DataFrame) -> DataFrame:
-    return paths.selectExpr("path", "timestamp(NULL) AS modificationTime", "NULL AS content")
+def _empty_files(files: DataFrame, root: str, prefix: str) -> DataFrame:
+    """The files that a scan lists but gives no row for. No content is read to find them."""
+    # In a URI, a plus sign stands for itself.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path")
+    listed = listed_files(files).select(path).unionByName(files.limit(0), allowMissingColumns=True)
+    with_content = _as_inbox(files, root, prefix).select("file_name")
+    return _as_inbox(listed, root, prefix).join(with_content, "file_name", "left_anti")
 
 
 def _as_inbox(files: DataFrame, root: str, prefix: str) -> DataFrame:

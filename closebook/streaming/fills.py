@@ -67,7 +67,7 @@ class BackfillMatches(LiveTable):
     """Each trade once, with the newest row of either feed, however far apart the two arrive.
 
     A batch is reduced to one row per trade and added without reading what is stored. The two halves
-    of a trade meet when the table is read, and for good when their folders are folded together.
+    of a trade meet when the table is read, and for good when it is compacted.
     """
 
     source = "fills"
@@ -86,7 +86,11 @@ class BackfillMatches(LiveTable):
         return rows.where(F.col("feed").isin(*self.feeds)).select("tid", *per_feed)
 
     def absorb(self, batch: DataFrame, load: Load) -> None:
-        self._trades.accumulate(batch, self._combine, load)
+        self._trades.append(self._combine(batch), load)
+
+    def compact(self) -> None:
+        """Rewrite the batches' folders as one. Do so now and then, while the stream is stopped."""
+        self._trades.replace(self._combine(self._trades.read()))
 
     def read(self) -> DataFrame:
         """The trades that both feeds have; ``corrected`` if they disagree on price or quantity."""

@@ -57,9 +57,10 @@ class LiveTable(ABC):
         checkpoint = f"{self.path}/checkpoint"
 
         def take(batch: DataFrame, number: int) -> None:
+            load = Load("stream", number)
             if isinstance(stream, InboxStream):
-                batch = self.prepare(stream.with_empty_files(batch, checkpoint, number))
-            self.absorb(batch, Load("stream", number))
+                batch = self.prepare(stream.with_empty_files(batch, f"{self.path}/empty", load))
+            self.absorb(batch, load)
 
         rows = stream.rows if isinstance(stream, InboxStream) else self.prepare(stream)
         writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from closebook.operators.days import Calendar
 from closebook.period import ALL_DAYS, Period
-from closebook.sinks import tables
 from closebook.sinks.reports import Report, ReportFolder
 from closebook.sinks.tables import AppendTable, Load, VersionedTable
 from tests.compare import assert_rows, rows_of
@@ -135,22 +134,15 @@ def test_merging_ten_rows_into_a_large_table_combines_only_their_keys(spark, tmp
     assert_rows(table.read().groupBy("v").count(), [(1, 99_990), (-2, 10)])
 
 
-def test_accumulated_loads_are_folded_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 2)
-    table, files = VersionedTable(spark, str(tmp_path), SCHEMA), []
-    for number in (1, 2, 3, 3, 4, 5):
-        table.accumulate(rows(spark, (1, 1, number)), summed, Load("feed", number))
-        files.append(len(table.read().inputFiles()))
-    assert files == [1, 1, 2, 2, 1, 2]
-    assert_rows(summed(table.read()), [(1, march(1), 15)])
+def test_appended_loads_are_written_once_however_many_there_are(spark, tmp_path):
+    table, row = VersionedTable(spark, str(tmp_path), SCHEMA), rows(spark, (1, 1, 1))
+    for number in (*range(64), 63):
+        table.append(row, Load("feed", number))
+    assert table.read().count() == spark.read.parquet(str(tmp_path / "data")).count() == 64
 
-
-def test_every_fold_leaves_each_key_stored_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA)
-    for number in range(1, 7):
-        table.accumulate(rows(spark, (1, 1, number)), summed, Load("feed", number))
-    assert_rows(table.read(), [(march(1), 1, 21)])
+    table.replace(summed(table.read()))
+    table.append(row, Load("feed", 63))
+    assert_rows(table.read(), [(march(1), 1, 64)])
 
 
 @pytest.mark.parametrize("day_column", ["d", None])

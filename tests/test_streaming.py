@@ -99,8 +99,7 @@ def test_a_running_stream_picks_up_dropped_statements(spark, tmp_path):
     assert_rows(reader.read(), [("A", march(4), 4.0, 3, 1)])
 
 
-def test_an_empty_statement_counts_once_across_stops_and_restarts(spark, tmp_path, configure):
-    configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+def test_an_empty_statement_counts_once_across_stops_and_restarts(spark, tmp_path):
     folder = tmp_path / "drop box"
     folder.mkdir()
 
@@ -133,3 +132,6 @@ def test_matching_a_backfill_leaves_the_stored_trades_unread(spark, tmp_path):
     absorb(1, "backfill", 2.0)
     stored.write_bytes(content)
     assert_rows(matches.read(), [(1, 1.0, 2.0, None, None, True)])
+    matches.compact()
+    assert len(matches.read().inputFiles()) == 1
+    assert_rows(matches.read(), [(1, 1.0, 2.0, None, None, True)])
