@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,36 +17,49 @@ from pyspark.sql import functions as F
 from closebook.functions.times import BOOK_ZONE, zoned_time_text
 from closebook.jobs import fill_loads
 from closebook.jobs.bank_loads import BankBalanceStore
+from closebook.jobs.book_tables import DATABASE, fee_rates, publish_book_tables
 from closebook.jobs.daily_positions import DailyPositions
 from closebook.jobs.daily_summary import DailySummary, write_position_summaries
 from closebook.jobs.dated_reports import (
     DAILY_PACK,
     DATED_REPORTS,
+    single_report,
     write_dated_reports,
     written_totals,
 )
 from closebook.jobs.extract import Extract, run_extracts
-from closebook.jobs.ledger_check import write_ledger_check
+from closebook.jobs.ledger_check import write_break_pairing, write_ledger_check
+from closebook.jobs.market_calendar import calendar_table, write_market_calendar
 from closebook.jobs.nav_report import write_nav_report, write_strategy_report
+from closebook.jobs.position_store import POSITION_REPORTS, PositionStore, report_at
+from closebook.jobs.risk_model import RiskModel
 from closebook.jobs.venue_balances import write_venue_balances
+from closebook.operators.business_days import Roll
 from closebook.operators.reshape import stack
-from closebook.period import DEFAULT_CUT, Period
+from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.inbox.curve_points import read_curve_folder
 from closebook.plans.inbox.statements import read_statement_folder
 from closebook.plans.market.curves import zero_curves
 from closebook.plans.market.derivative_marks import futures_marks_at, venue_marks_at
 from closebook.plans.market.instants import read_instants
 from closebook.plans.market.options import vol_surface
+from closebook.plans.market.outages import LONGEST_SILENCE, feed_outages
+from closebook.plans.market.surface_grid import GRID_DELTAS, GRID_TENORS, surface_grid
+from closebook.plans.positions.value_dates import market_days, value_dates
 from closebook.plans.trading.eod import extract_balances
 from closebook.plans.trading.instruments import contract_usage, contracts_since
+from closebook.plans.valuation.breaks import TOLERANCE
+from closebook.plans.valuation.cross_rates import USD, cross_rates
 from closebook.plans.valuation.reconciliation import status_totals
 from closebook.plans.valuation.statement import TOTAL
 from closebook.queries import all_queries
 from closebook.session import build_session
+from closebook.sinks.published import PublishedTables
 from closebook.sources.adhoc import run_sql
-from closebook.sources.books import Books, stream_table
+from closebook.sources.books import Books, stored_tables, stream_table
 from closebook.sources.catalog import freshness
 from closebook.sources.inbox import read_inbox, stream_inbox
+from closebook.sources.keys import candidate_keys
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.stores import Store
 from closebook.streaming.balances import BrokerCash, LatestBalances
@@ -112,6 +126,76 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return status_totals(classified).orderBy("date_utc")
 
 
+def _pair_breaks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the reconciliation's breaks that explain each other, and those left open."""
+    totals = write_break_pairing(_books(spark, args), args.out, _period(args), args.tolerance)
+    return totals.orderBy("date_utc", "currency")
+
+
+def _cross_rates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Derive every currency's rate in one of them, through the fewest spot pairs."""
+    return cross_rates(_books(spark, args), _period(args), args.into.upper())
+
+
+def _position_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store all venue and futures positions with the spans in which they hold."""
+    store = PositionStore(spark, args.out)
+    store.rebuild(_books(spark, args))
+    return store.history()
+
+
+def _positions_at(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up the open positions of any instant in the stored history."""
+    return PositionStore(spark, args.history).at(args.instant)
+
+
+def _report_at(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Value the venue derivatives or the listed futures as they stood at any instant."""
+    return report_at(_books(spark, args), args.name, args.instant)
+
+
+def _calendar(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the futures market's numbered business days with their holidays."""
+    write_market_calendar(_books(spark, args), args.out)
+    return calendar_table(spark, args.out).read().orderBy("business_day")
+
+
+def _value_dates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the futures fills of some trade dates their value dates and days to expiry."""
+    books = _books(spark, args)
+    fills, market = books.during(_period(args), "fills"), market_days(books.daily_marks)
+    return value_dates(fills, books.instruments, market, args.cut, args.roll)
+
+
+def _risk_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the covariance of all coins' hourly returns, and its principal factors."""
+    factors = RiskModel(spark, args.out).fit(_books(spark, args), _period(args))
+    return factors.orderBy("factor", F.desc("loading"))
+
+
+def _outages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stretches in which a price series was silent."""
+    return feed_outages(_books(spark, args).price_ticks, args.longer_than)
+
+
+def _vol_grid(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read each day's arbitrage-free volatility surface at some deltas and tenors."""
+    ticks = _books(spark, args).during(_period(args), "price_ticks")
+    return surface_grid(ticks, args.deltas, args.tenors)
+
+
+def _keys(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find every minimal set of columns that identifies the rows of some tables."""
+    keys = candidate_keys(stored_tables(spark, args.data, args.tables))
+    return keys.orderBy("table_name", "null_key_rows", "column_count", "key_columns")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish fills and end-of-day entries as catalog tables that join without a shuffle."""
+    published = publish_book_tables(_books(spark, args), args.out, buckets=args.buckets)
+    return fee_rates(published.fills, published.trading_eod)
+
+
 def _position_summaries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise position files written earlier, without reading the books."""
     return write_position_summaries(spark, args.out, _period(args))
@@ -139,13 +223,14 @@ def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run any report by name; a dated one also for some days, clients or accounts."""
+    """Run any report by name; a dated one also for some days, clients, accounts or another cut."""
     period = _period(args)
-    if not (period.days or args.clients or args.accounts):
+    if period == ALL_DAYS and not (args.clients or args.accounts):
         return all_queries()[args.name](spark, args.data)
-    if args.name not in DATED_REPORTS:
-        raise SystemExit(f"only these take days and names: {', '.join(sorted(DATED_REPORTS))}")
-    return DATED_REPORTS[args.name].rows(_books(spark, args), period, args.clients, args.accounts)
+    try:
+        return single_report(_books(spark, args), args.name, period, args.clients, args.accounts)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _dated_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -187,7 +272,8 @@ def _daily_positions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the tables, with :name markers bound to parameters."""
-    return run_sql(_books(spark, args), args.sql, **dict(args.param))
+    published = PublishedTables(spark, args.published, DATABASE).attach() if args.published else {}
+    return run_sql(_books(spark, args, **published), args.sql, **dict(args.param))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -230,10 +316,17 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
-def _books(spark: SparkSession, args: Namespace) -> Books:
+def _compact_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the table of the stopped backfill-corrections stream with one row per trade."""
+    table = BackfillMatches(spark, args.out)
+    table.compact()
+    return table.read()
+
+
+def _books(spark: SparkSession, args: Namespace, **tables: DataFrame) -> Books:
     if args.inbox:
-        return Books(spark, args.data, inbox_files=read_inbox(spark, args.inbox))
-    return Books(spark, args.data)
+        tables["inbox_files"] = read_inbox(spark, args.inbox)
+    return Books(spark, args.data, **tables)
 
 
 def _period(args: Namespace) -> Period:
@@ -253,6 +346,12 @@ def _parameter(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _wall_time(text: str) -> datetime:
+    """A Chicago wall time, or a time with an offset as the clocks in Chicago show it."""
+    given = datetime.fromisoformat(text)
+    return given.astimezone(ZoneInfo(BOOK_ZONE)).replace(tzinfo=None) if given.tzinfo else given
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -295,7 +394,23 @@ def _parser() -> ArgumentParser:
     command(_strategies, data, out, days)
     command(_venue_balances, data, out, days, cut)
     command(_reconcile, data, out, days)
+    command(_pair_breaks, data, out, days).add_argument(
+        "--tolerance", type=Decimal, default=TOLERANCE, help="a share of the larger balance"
+    )
+    command(_cross_rates, data, days).add_argument("--into", default=USD, metavar="CURRENCY")
     command(_position_summaries, out, days, cut)
+    command(_position_history, data, out)
+    command(_calendar, data, out)
+    command(_value_dates, data, days, cut).add_argument(
+        "--roll", type=Roll, choices=list(Roll), default=Roll.FOLLOWING
+    )
+    command(_risk_model, data, out, days)
+    command(_outages, data).add_argument(
+        "--longer-than", type=_seconds, default=LONGEST_SILENCE, metavar="SECONDS"
+    )
+    command(_keys, data).add_argument("tables", nargs="+", help="any tables of the folder")
+    command(_publish, data, out).add_argument("--buckets", type=int, help="default: by size")
+    command(_compact_backfill, out)
     command(_freshness, data)
     command(_load_bank_changes, data, inbox, out)
     command(_broker_statements).add_argument("folder")
@@ -303,13 +418,23 @@ def _parser() -> ArgumentParser:
     command(_marks, data, instants)
     command(_vol_surface, data, instants)
     command(_daily_positions, out).add_argument("delivery", help="Parquet files with the fills")
-    command(_report, data, days, names).add_argument(
+    command(_report, data, days, cut, names).add_argument(
         "name", choices=sorted(all_queries()), metavar="name"
     )
     command(_dated_reports, data, out, days, names).add_argument(
         "--reports", nargs="+", choices=DATED_REPORTS, default=list(DAILY_PACK), metavar="NAME"
     )
 
+    positions_at, valued_at = command(_positions_at), command(_report_at, data)
+    positions_at.add_argument("--history", required=True, help="the folder of position-history")
+    valued_at.add_argument("name", choices=POSITION_REPORTS)
+    for at_instant in (positions_at, valued_at):
+        at_instant.add_argument("instant", type=_wall_time, help="Chicago time, or with an offset")
+
+    vol_grid = command(_vol_grid, data, days)
+    vol_grid.add_argument("--deltas", nargs="+", type=int, default=GRID_DELTAS, metavar="PERCENT")
+    vol_grid.add_argument("--tenors", nargs="+", type=int, default=GRID_TENORS, metavar="DAYS")
+
     contracts = command(_contracts, data).add_mutually_exclusive_group(required=True)
     contracts.add_argument("--since", type=date.fromisoformat)
     contracts.add_argument("--symbols", nargs="+")
@@ -320,6 +445,7 @@ def _parser() -> ArgumentParser:
 
     sql = command(_sql, data, inbox)
     sql.add_argument("sql")
+    sql.add_argument("--published", help="a folder of publish, to read its two tables from")
     sql.add_argument("--param", action="append", type=_parameter, default=[], metavar="NAME=VALUE")
 
     extract = command(_extract, out, days)

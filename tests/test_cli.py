@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from closebook.jobs.book_tables import BOOK_DAY
+
 
 @pytest.mark.parametrize(
     "line, printed",
@@ -27,6 +29,17 @@ import pytest
         ("load-fills insert-missing {data}/fills.parquet --name all --out {out}", "backfill"),
         ("load-fills upsert {data}/fills.parquet --name all --out {out}", "backfill"),
         ("stream net-positions --data {data} --out {out}", "crypto"),
+        ("compact-backfill --out {out}", "corrected"),
+        ("pair-breaks --data {data} --out {out} --days 2024-03-04 --tolerance 0.5", "2024-03-04"),
+        ("cross-rates --data {data} --days 2024-03-04 --into btc --show 200", "[USD, BTC]"),
+        ("calendar --data {data} --out {out}", "holidays"),
+        ("value-dates --data {data} --days 2024-03-04 --roll preceding --show 1", "2024-03-01"),
+        ("risk-model --data {data} --out {out} --days 2024-03-01 2024-03-04", "BTC"),
+        ("outages --data {data} --longer-than 86400 --show 1", "gap_seconds"),
+        ("vol-grid --data {data} --deltas 33 --tenors 45 --show 1", "|45 "),
+        ("keys daily_marks --data {data} --show 1", "mark_id"),
+        ("report-at futures_positions 2024-03-14T17:00Z --data {data} --show 1", "2024-03-14"),
+        ("report futures_net_positions --data {data} --cut 09:30 --show 1", "mark_price"),
     ],
 )
 def test_command(run, line, printed):
@@ -39,6 +52,18 @@ def test_position_files_are_written_and_then_summarised(run):
     assert "2024-03-04" in run("position-summaries " + days)
 
 
+def test_the_position_history_is_stored_and_then_asked(run):
+    run("position-history --data {data} --out {out}")
+    assert "futures" in run("positions-at 2024-03-04T16:00 --history {out} --show 500")
+
+
+def test_sql_reads_the_published_tables(run):
+    assert "fee_rate" in run("publish --data {data} --out {out} --buckets 3")
+    joined = f"fills FULL JOIN books.trading_eod USING ({', '.join(BOOK_DAY)})"
+    plan = run("sql --data {data} --published {out} --show 1", f"EXPLAIN FROM {joined}")
+    assert "SelectedBucketsCount: 3" in plan and "Exchange" not in plan
+
+
 def test_sql_takes_typed_parameters_and_saves_its_result(run, spark, tmp_path):
     parameters = '--param day=2024-03-04 --param feeds=["live"] --param n=20240304 --param word=a'
     sql = """SELECT DISTINCT feed, :n + 1 AS n, :word AS word FROM fills
@@ -69,6 +94,8 @@ def test_folders_of_statements_and_yields_are_read_directly(run, spark, tmp_path
         "zero-curves {out}",
         "report range_volatility --data {data}",
         "report range_volatility --data {data} --days 2024-03-04 --show 1",
+        "report account_fill_summary --data {data} --clients X --show 1",
+        "report bank_positions --data {data} --cut 12:00 --show 1",
     ],
 )
 def test_no_result_is_cut_and_no_option_ignored_silently(run, line):

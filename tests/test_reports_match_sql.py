@@ -17,7 +17,7 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.tangled import write_tangled_firm
 
 QUERIES = all_queries()
-ABOUT_THE_TABLES = ("data_freshness", "primary_key_audit", "table_catalog")
+ABOUT_THE_TABLES = "candidate_key_discovery data_freshness primary_key_audit table_catalog".split()
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +64,13 @@ def test_report(checks, name):
     assert bool(running[name].result()) == has_rows
 
 
-def test_only_fitted_and_estimated_reports_lack_sql():
+def test_only_fitted_searched_and_estimated_reports_lack_sql():
     assert set(QUERIES) - names_with_sql() == {
         "approx_booking_delays",
         "approx_trade_counts",
+        "candidate_key_discovery",
+        "coin_return_factors",
+        "reconciliation_break_pairing",
         "vol_smile_fit",
         "zero_curve_bootstrap",
     }
