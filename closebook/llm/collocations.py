@@ -27,7 +27,8 @@ UNDETERMINED = "und"
 
 # The text behind one task's graph, and behind one bucket.
 _GRAPH_BYTES = 3 << 20
-_SAMPLE_BYTES_PER_BUCKET = 4 << 10
+# The sample that finds crowded words: 4 kB per full bucket, and some more for a small corpus.
+_SAMPLE_SHARE, _EXTRA_SAMPLE_BYTES = (4 << 10) / _GRAPH_BYTES, 256 << 10
 # A word or pair is crowded from this share of a bucket on, but never below that share of the text.
 _CROWDED_IN_BUCKET = 1 / 4
 _CROWDED_IN_CORPUS = 1e-6
@@ -52,7 +53,7 @@ class Dealer:
         """Find the crowded words and pairs, at most a million of each, in a sample."""
         size = text_bytes(texts)
         buckets = bucket_count(texts.sparkSession, size, _GRAPH_BYTES)
-        sample = texts.sample(min(1.0, buckets * _SAMPLE_BYTES_PER_BUCKET / (size + 1)), seed=0)
+        sample = texts.sample(min(1.0, _SAMPLE_SHARE + _EXTRA_SAMPLE_BYTES / (size + 1)), seed=0)
         seen = map_chunks(sample, _words_and_pairs, "key long, count long", _GRAPH_BYTES)
         counts = stage(seen.groupBy("key").agg(F.sum("count").alias("count")))
         places = (counts.agg(F.sum("count")).first()[0] or 0) / 2
