@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from closebook.llm.ragged import bounds_of, sums
 from closebook.llm.samples import sample_by_column
 from closebook.llm.words import alphabet, as_bytes, ascii_except, valid_text, with_text_columns
+from closebook.session import materialise
 
 UNDETERMINED = "und"
 
@@ -29,9 +29,8 @@ _PIECE_BYTES = 2048
 # Zstandard stores a piece as it is if little is gained, which would make all languages tie on a
 # short text. A run of zeros before it makes compressing always worthwhile.
 _RUN_UP = bytes(64)
-_SNIPPET_BYTES = 128
-# A short piece has few matches to offer, and can afford a harder search for them.
-_SHORT_PIECE_BYTES = 128
+_LEVEL, _MIN_MATCH = 6, 4
+_SNIPPET = r"(?s).{1,128}"
 _LETTERS = alphabet(ascii_except(string.ascii_letters))
 
 
@@ -59,23 +58,22 @@ class LanguageDictionaries:
 
 
 def learn_languages(
-    docs: DataFrame,
-    dictionary_bytes: int = 128 << 10,
-    sample_texts: int = 2_000,
-    sample_bytes: int = 1 << 20,
+    docs: DataFrame, sample_size: int = 1_200, max_languages: int = 1_000
 ) -> LanguageDictionaries:
-    """Build a dictionary for each ``lang`` from snippets of a bounded sample of its texts.
+    """Build a dictionary for each ``lang`` from a bounded sample, all of which goes into it.
 
-    Per language, the sample holds up to ``sample_texts`` whole texts and about ``sample_bytes``.
-    Rows without a ``lang`` or without a letter teach nothing, and copies of a text count once.
+    Per language, the sample is ``sample_size`` snippets of 128 characters, drawn from anywhere in
+    as many texts. Rows without a ``lang`` or without a letter teach nothing, and copies count once.
+    Every text is encoded once per language, so more than ``max_languages`` are taken for an error.
     """
-    sample = sample_by_column(docs.where(_has_letter()), "lang", sample_texts)
-    rows = sample.collect(sample_bytes)
-    contents = {}
-    for language in sorted(sample.population, key=lambda name: (-sample.population[name], name)):
-        texts = rows["text"].filter(pc.equal(rows["label"], language)).combine_chunks()
-        snippets = {each for text in _letters_only(texts) for each in _cut(text, _SNIPPET_BYTES)}
-        contents[language] = b" ".join(sorted(snippets, key=xxh3_64_intdigest))[:dictionary_bytes]
+    texts = sample_by_column(docs.where(_has_letter()), "lang", sample_size, max_languages)
+    each_snippet = F.explode(F.regexp_extract_all("text", F.lit(_SNIPPET), 0))
+    snippets = materialise(texts.rows.withColumn("text", each_snippet).where(_has_letter()))
+    drawn = sample_by_column(snippets, "label", sample_size, max_languages).rows
+    rows, contents = drawn.toArrow().sort_by("text"), {}
+    for language in sorted(texts.population, key=lambda name: (-texts.population[name], name)):
+        own = rows["text"].filter(pc.equal(rows["label"], language)).combine_chunks()
+        contents[language] = b"".join(_letters_only(own))
     return LanguageDictionaries(contents)
 
 
@@ -115,20 +113,17 @@ def _cut(text: bytes, size: int) -> list[bytes]:
 
 
 def _encoded_sizes(pieces: list[bytes], content: bytes) -> np.ndarray:
-    quick, thorough = _compressor(content, 6, min_match=5), _compressor(content, 11, min_match=4)
-    sizes = [
-        len((thorough if len(piece) < _SHORT_PIECE_BYTES else quick).compress(_RUN_UP + piece))
-        for piece in pieces
-    ]
-    return np.maximum(np.array(sizes) - len(quick.compress(_RUN_UP)), 1)
+    compress = _compressor(content).compress
+    sizes = [len(compress(_RUN_UP + piece)) for piece in pieces]
+    return np.maximum(np.array(sizes) - len(compress(_RUN_UP)), 1)
 
 
-def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=_PIECE_BYTES,
         dict_size=len(content),
-        min_match=min_match,
+        min_match=_MIN_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

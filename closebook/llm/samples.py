@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from closebook.llm.words import valid_text
 
-MAX_LABELS = 1_000
-
 _DRAWS = 1 << 53
 _OVERSAMPLING = 2
 
@@ -43,10 +41,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def sample_by_column(docs: DataFrame, label: str, per_label: int) -> Sample:
-    """Up to ``per_label`` distinct texts for each value of a column of ``docs``; no nulls."""
+def sample_by_column(docs: DataFrame, label: str, per_label: int, max_labels: int) -> Sample:
+    """Up to ``per_label`` distinct texts for each value of a column of ``docs``; no nulls.
+
+    More than ``max_labels`` values are an error.
+    """
     rows = docs.select(valid_text().alias("text"), F.col(label).alias("label")).dropna()
-    return Sample(*_draw(rows, "text", per_label))
+    return Sample(*_draw(rows, "text", per_label, max_labels))
 
 
 def sample_by_table(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> Sample:
@@ -55,19 +56,19 @@ def sample_by_table(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     The ids are drawn first, so that the corpus is filtered where it lies. A null text is empty.
     """
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    drawn, population = _draw(marks.where(F.col("label").isin(0, 1)), "doc_id", per_label)
+    drawn, population = _draw(marks.where(F.col("label").isin(0, 1)), "doc_id", per_label, 2)
     texts = docs.select("doc_id", F.coalesce(valid_text(), F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(drawn), "doc_id").select("text", "label").distinct()
     return Sample(rows, population)
 
 
-def _draw(rows: DataFrame, key: str, per_label: int) -> tuple[DataFrame, dict]:
+def _draw(rows: DataFrame, key: str, per_label: int, max_labels: int) -> tuple[DataFrame, dict]:
     """The distinct keys of each label with the smallest hashes, and the rows that each label has.
 
     A filter on the hash thins a label out before its rows meet in one task.
     """
     sizes = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct(key))
-    sizes = collect_at_most(sizes, MAX_LABELS, "labels")
+    sizes = collect_at_most(sizes, max_labels, "labels")
     if not sizes:
         return rows.limit(0), {}
     shares = F.map_from_arrays(

@@ -49,13 +49,13 @@ def test_words_and_ends_are_counted_per_side_even_in_broken_text(spark):
 def test_a_sample_is_bounded_distinct_and_independent_of_partitioning(spark):
     rows = [(n, prose(min(n, 300), 10), "ka") for n in range(900)] + [(900, "rare", "ol")]
     docs = frame(spark, rows)
-    sample = sample_by_column(docs, "lang", per_label=20)
+    sample = sample_by_column(docs, "lang", per_label=20, max_labels=2)
 
     texts = sample.collect(10**6)
     assert sample.population == {"ka": 900, "ol": 1}
     assert Counter(texts["label"].to_pylist()) == {"ka": 20, "ol": 1}
     assert len(texts["text"].unique()) == 21
-    assert sample_by_column(docs.repartition(5), "lang", 20).collect(10**6) == texts
+    assert sample_by_column(docs.repartition(5), "lang", 20, 2).collect(10**6) == texts
     assert len(sample.collect(1)) == 2
 
 
