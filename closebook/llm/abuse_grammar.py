@@ -22,49 +22,68 @@ INTENT_REACH, TARGET_REACH, OBJECT_REACH, NEGATION_REACH = 3, 5, 2, 4
 # The marks that stand for punctuation.
 STOP, PAUSE, QUOTE, LINE = ".", ",", '"', "\x1e"
 
-# Cue words by class. Those of class ``word`` do nothing but show which language a clause is in.
+# Cue words by class. A ``filler`` may stand between a subject or a clause's start and its verb. A
+# negated verb of ``opinion`` passes the negation on, unless that is an ``inability``, and a
+# ``denial`` negates only the next word. Class ``word`` merely shows which language a clause is in.
 # Insults count in every language, and further ones are learned from labels.
 ENGLISH_CUES = {
     "abuse": "asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots imbecile"
     " jackass lowlife moron morons nitwit scumbag",
     "violence": "beat burn choke hang hurt kill murder punch rape shoot stab strangle torture",
     "intent": "deserve deserves going gonna i'll let's must shall should wanna want we'll will",
-    "person": "he he's her him she she's them they they're u y'all you you're your yourself",
-    "negator": "ain't aren't can't cannot didn't doesn't don't hardly isn't never nobody nor not"
-    " shouldn't wasn't weren't won't wouldn't",
+    "command": "kys",
+    "person": "he he's her him she she's them they they're u urself y'all you you're yourself"
+    " yourselves",
+    "possessive": "your",
+    "speaker": "i i'd i'm i've we we're we've",
+    "filler": "already also always and even go had have just now often once only please really"
+    " so then",
+    "negator": "ain't aren't didn't doesn't don't hardly isn't never nobody nor not shouldn't"
+    " wasn't weren't won't wouldn't",
+    "inability": "can't cannot couldn't",
+    "denial": "no",
+    "opinion": "believe believes call calling consider make mean say saying think thinks thought",
     "reporter": "according alleged called claimed claims posted quoted reported said says shouted"
     " testified told tweeted writes wrote yelled",
-    "word": "a an and are as at be by for from i in is it me my no of on so that the this to was"
-    " what with",
+    "word": "a an are as at be by for from in is it me my of on that the this to was what with",
 }
 GERMAN_CUES = {
     "abuse": "arschloch drecksack dummkopf hurensohn idioten idiotin mistkerl miststück schlampe"
     " schwachkopf trottel vollidiot wichser",
-    "violence": "abstechen erhängen ermorden erschiessen erschießen erschlagen erstechen erwürgen"
-    " foltern schlagen töten umbringen verbrennen vergewaltigen verletzen verprügeln wehtun",
+    "violence": "abstechen erhäng erhänge erhängen ermorden erschiessen erschieß erschießen"
+    " erschlagen erstechen erwürgen foltern schlagen töte töten tötet umbringen verbrennen"
+    " vergewaltigen verletzen verprügeln wehtun",
+    "command": "verrecke",
     "intent": "möchte muss müssen soll sollen sollte sollten verdienst verdient werde werden will"
     " wird wollen",
-    "person": "dein deine dich dir du er euch euer eure ihm ihn ihnen ihr sie",
+    "person": "dich dir du er euch ihm ihn ihnen ihr sie",
+    "possessive": "dein deine euer eure",
+    "speaker": "ich wir",
+    "filler": "auch bereits bitte doch einfach geh habe haben jetzt schon und",
+    "opinion": "denke finde glaube meine",
     "negator": "kaum kein keine keinem keinen keiner keinesfalls nicht nie niemals niemand"
     " niemanden weder",
     "reporter": "behauptet behauptete berichtet berichtete erzählte gesagt nannte rief sagt sagte"
     " sagten schreibt schrie schrieb zitierte zufolge",
-    "word": "aber als an auch auf bist das dem den der des die ein eine einen es für her ich im in"
-    " ist mit seid sich sind so und von war was wir zu",
+    "word": "aber als an auf bist das dem den der des die ein eine einen es für her im in ist mit"
+    " seid sich sind so von war was zu",
 }
 FRENCH_CUES = {
     "abuse": "abruti abrutie abrutis connard connards connasse crétin crétins d'abruti d'idiot"
     " d'imbécile enfoiré idiote imbécile imbéciles l'idiot l'imbécile salaud salope",
     "violence": "abattre assassiner battre blesser brûler buter égorger étrangler frapper pendre"
-    " poignarder t'abattre t'égorger t'étrangler tabasser torturer tuer violer",
+    " pends poignarder t'abattre t'égorger t'étrangler tabasser torturer tue tuer tuez violer",
     "intent": "allons devrais devrait dois doit faudrait faut mérite mérites va vais veut veux"
     " vont voulons",
-    "person": "elle elles eux il ils lui t'es ta te tes toi ton tu vos votre vous",
+    "person": "elle elles eux il ils lui t'es te toi tu vous",
+    "possessive": "ta tes ton vos votre",
+    "speaker": "j'ai je nous",
+    "filler": "ai allez alors avons bien déjà et t'ai",
     "negator": "aucun aucune guère jamais n'es n'est n'était n'êtes ne ni pas",
     "reporter": "affirme affirmé cité crié déclare déclaré disait disent dit écrit hurlé prétend"
     " raconté rapporté selon traité",
-    "word": "a à au avec c'est ce dans de des du en es est et êtes je la le les mais me nous on"
-    " par pour que qui se sont sur un une y",
+    "word": "a à au avec c'est ce dans de des du en es est êtes la le les mais me on par pour que"
+    " qui se sont sur un une y",
 }
 SPANISH_CUES = {
     "abuse": "cabrón cabrones cretino estúpida estúpido gilipollas idiota idiotas imbécil"
@@ -73,15 +92,22 @@ SPANISH_CUES = {
     " matar matarla matarlo matarlos matarte pegarte quemar torturar violar violarte",
     "intent": "debe debemos debería deberían debo merece mereces queremos quiere quiero va vamos"
     " van voy",
-    "person": "él ella ellas ellos eres os sois sos te ti tu tú tus usted ustedes vos vosotros",
+    "command": "ahórcate mátate muérete suicídate",
+    "person": "él ella ellas ellos eres os sois sos te ti tú usted ustedes vos vosotros",
+    "possessive": "tu tus",
+    "speaker": "he hemos yo",
+    "opinion": "considero creo digo pienso",
     "negator": "jamás nadie ni ningún ninguna no nunca tampoco",
     "reporter": "afirma afirmó citó contó declaró decía dice dicen dicho dijeron dijo escribe"
     " escribió gritó llamó publicó según",
-    "word": "a al como con de del el en es está he la las le lo los me muy para pero por que se"
-    " su un una y yo",
+    "word": "a al como con de del el en es está la las le lo los me muy para pero por que se su un"
+    " una y",
 }
 CUES = {"en": ENGLISH_CUES, "de": GERMAN_CUES, "fr": FRENCH_CUES, "es": SPANISH_CUES}
 
+# A text without a word of these classes has no weight.
+OFFENDING = ("abuse", "violence", "command")
+
 
 class Symbol(NamedTuple):
     """A word class, a punctuation mark, ``word`` for any other word, or ``hostile``."""
@@ -97,8 +123,8 @@ def abuse_grammar() -> Transducer:
     """All five transducers as one."""
     return (
         Transducer(None, _insult)
-        .then(Transducer(0, _threat))
-        .then(Transducer(0, _negation))
+        .then(Transducer((0, "opening"), _threat))
+        .then(Transducer((0, False), _negation))
         .then(Transducer("own", _reported_speech))
         .then(Transducer((0, 0, 0.0), _target))
     )
@@ -111,40 +137,74 @@ def _insult(state: None, symbol: Symbol) -> Arc:
     return state, symbol, 0.0
 
 
-def _threat(reach: int, symbol: Symbol) -> Arc:
-    """A violent verb is hostile only after a word of intent: "I will hurt", not "it can hurt"."""
-    if symbol.kind == "violence" and reach:
-        return 0, Symbol("hostile", THREAT_WEIGHT), THREAT_WEIGHT
-    return INTENT_REACH if symbol.kind == "intent" else _fade(reach, symbol), symbol, 0.0
-
+def _threat(state: tuple[int, str], symbol: Symbol) -> Arc:
+    """A violent verb is hostile after a word of intent: "I will hurt", but not "it can hurt".
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """Abuse shortly after a negation is taken back, unless punctuation comes between them."""
+    Where it opens a clause it is an order, and hostile only if a person follows as its object:
+    "kill yourself", but not "kill the process".
+    """
+    reach, place = state
+    if symbol.kind == "violence" and reach:
+        return (0, "inside"), Symbol("hostile", THREAT_WEIGHT), THREAT_WEIGHT
+    if symbol.kind == "command" or (place, symbol.kind) == ("order", "person"):
+        weight = THREAT_WEIGHT * AIMED_FACTOR
+        return (0, "inside"), Symbol("hostile", weight), weight
+    moves = {("opening", "filler"): "opening", ("opening", "violence"): "order"}
+    opens = symbol.kind in (STOP, PAUSE, QUOTE, LINE)
+    place = "opening" if opens else moves.get((place, symbol.kind), "inside")
+    return (INTENT_REACH if symbol.kind == "intent" else _fade(reach, symbol), place), symbol, 0.0
+
+
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """Abuse shortly after a negation is taken back, unless punctuation comes between them.
+
+    Once the negation has been spent on another word, a new subject ends it: "I don't care you
+    idiot". A verb of opinion or saying passes it on instead: "I don't think you're an idiot".
+    """
+    reach, is_spent = state
     if symbol.kind == "hostile" and reach:
-        return reach, WORD, -symbol.weight
-    if symbol.kind == "negator":
-        return NEGATION_REACH, symbol, 0.0
-    return 0 if symbol.kind == PAUSE else _fade(reach, symbol), symbol, 0.0
+        return state, WORD, -symbol.weight
+    if symbol.kind in ("negator", "inability"):
+        state = NEGATION_REACH, symbol.kind == "inability"
+    elif symbol.kind == "denial":
+        state = 1, True
+    elif symbol.kind in ("opinion", "reporter") and reach and not is_spent:
+        state = NEGATION_REACH, False
+    elif symbol.kind == PAUSE or (symbol.kind in ("person", "speaker") and is_spent):
+        state = 0, False
+    else:
+        reach = _fade(reach, symbol)
+        state = reach, bool(reach) and (is_spent or symbol == WORD)
+    return state, symbol, 0.0
 
 
 def _reported_speech(voice: str, symbol: Symbol) -> Arc:
-    """After a verb of saying, the rest of the clause or a quotation is someone else's speech."""
-    if symbol.kind == "hostile" and voice != "own":
+    """After a verb of saying, the rest of the clause or a quotation is someone else's speech.
+
+    That is not so if the speaker is the verb's subject: "I told you".
+    """
+    if symbol.kind == "hostile" and voice in ("reported", "quoted"):
         weight = symbol.weight * REPORTED_FACTOR
         return voice, Symbol("hostile", weight), weight - symbol.weight
     changes = {
+        ("own", "speaker"): "subject",
+        ("subject", "speaker"): "subject",
+        ("subject", "filler"): "subject",
+        ("subject", "negator"): "subject",
+        ("subject", "person"): "subject",
         ("own", "reporter"): "reported",
         ("reported", STOP): "own",
         ("reported", QUOTE): "quoted",
         ("quoted", QUOTE): "own",
     }
-    return "own" if symbol.kind == LINE else changes.get((voice, symbol.kind), voice), symbol, 0.0
+    otherwise = "own" if voice == "subject" or symbol.kind == LINE else voice
+    return changes.get((voice, symbol.kind), otherwise), symbol, 0.0
 
 
 def _target(state: tuple[int, int, float], symbol: Symbol) -> Arc:
     """Abuse is aimed if a person comes shortly before it, or right after it as its object."""
     person_reach, object_reach, waiting = state
-    if symbol.kind == "person":
+    if symbol.kind in ("person", "possessive"):
         return (TARGET_REACH, 0, 0.0), symbol, waiting * (AIMED_FACTOR - 1)
     if symbol.kind == "hostile" and person_reach:
         return (person_reach, 0, 0.0), symbol, symbol.weight * (AIMED_FACTOR - 1)

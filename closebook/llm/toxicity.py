@@ -22,6 +22,7 @@ from closebook.llm.abuse_grammar import (
     CUES,
     INSULT_WEIGHT,
     LINE,
+    OFFENDING,
     PAUSE,
     QUOTE,
     STOP,
@@ -81,14 +82,13 @@ def train_toxicity_model(
     labels: DataFrame,
     sample_texts: int = 20_000,
     sample_bytes: int = 6 << 20,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give a ``doc_id`` and whether it is ``toxic``, 0 or 1.
 
-    The sample is bounded. Up to ``sample_texts`` whole texts per label propose up to ``max_terms``
-    terms and fit the curve, and about ``sample_bytes`` of the toxic ones choose among the terms.
-    Null labels and those of absent documents are ignored, and copies count once. Unless both labels
-    occur, the result is the untrained model.
+    The sample is bounded. Up to ``sample_texts`` whole texts per label propose terms and fit the
+    curve, and about ``sample_bytes`` of the toxic ones weigh every proposed term. Null labels and
+    those of absent documents are ignored, and copies count once. Unless both labels occur, the
+    result is the untrained model.
     """
     sample = sample_by_table(docs, labels, "toxic", sample_texts)
     sample = replace(sample, rows=materialise(sample.rows))
@@ -97,7 +97,7 @@ def train_toxicity_model(
         return ToxicityModel()
     stands_for = {label: sample.population[label] / drawn[label] for label in drawn}
 
-    proposed = _propose_terms(sample, stands_for[0] / stands_for[1], max_terms)
+    proposed = _propose_terms(sample, stands_for[0] / stands_for[1])
     terms = proposed["term"].combine_chunks()
     toxic = replace(sample, rows=sample.rows.where("label = 1")).collect(sample_bytes)["text"]
     clean_counts = proposed["clean"].to_numpy() * len(toxic) / drawn[1]
@@ -137,7 +137,7 @@ class _Matcher:
         classes = {symbol for lexicon in lexicons for symbol in lexicon.values()} - {WORD}
         symbols = [WORD, *(Symbol("abuse", each) for each in grades), *sorted(classes)]
         self._arcs = abuse_grammar().tabulate(symbols)
-        self._can_offend = np.array([symbol.kind in ("abuse", "violence") for symbol in symbols])
+        self._can_offend = np.array([symbol.kind in OFFENDING for symbol in symbols])
         self._ends_clause = np.array([symbol.kind in (STOP, LINE) for symbol in symbols])
         cues = sorted({word for lexicon in lexicons for word in lexicon})
         self._cues = pa.array(cues, pa.large_string())
@@ -180,7 +180,7 @@ class _Matcher:
     def _languages(self, cues: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per clause, the language that lists most of its words. The whole text breaks a tie.
 
-        One list for all would not do: "no" negates in Spanish, and "du" is no person in French.
+        One list for all would not do: "du" is a person in German, but not in French.
         """
         votes = np.stack([sums(listed[cues], bounds) for listed in self._listed])
         return (votes + votes.sum(axis=1, keepdims=True) / (votes.sum() + 1)).argmax(axis=0)
@@ -217,7 +217,7 @@ def _terms_of(vocabulary: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.nda
     return found[found >= 0], bounds_of((found >= 0).sum(axis=1))
 
 
-def _propose_terms(sample: Sample, clean_scale: float, max_terms: int) -> pa.Table:
+def _propose_terms(sample: Sample, clean_scale: float) -> pa.Table:
     """The terms that occur repeatedly, and mostly in toxic texts, with their ``clean`` counts.
 
     A stem is proposed only where toxic words branch off it, so it is no wider than the evidence.
@@ -238,9 +238,8 @@ def _propose_terms(sample: Sample, clean_scale: float, max_terms: int) -> pa.Tab
         )
         .where(term.endswith(" ") | F.col("branches"))
         .where("toxic > 1 AND toxic >= clean")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
 
 

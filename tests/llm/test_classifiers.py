@@ -32,6 +32,21 @@ CLAUSE_WEIGHTS = {
     "The script will kill the process.": 2.5,
     "Smoking can hurt you.": 0.0,
     "The note said, “we will hurt you”.": 1.25,
+    "I told you I will kill you.": 5.0,
+    "We have already said you are a moron.": 4.0,
+    "She told me she will kill you.": 1.25,
+    "I was told you are an idiot.": 1.0,
+    "Kill yourself.": 5.0,
+    "Well, just go and hang yourself!": 5.0,
+    "Kill the process.": 0.0,
+    "Beat your eggs.": 0.0,
+    "Don't kill yourself.": 0.0,
+    "I can't believe you're an idiot.": 4.0,
+    "I don't care you moron": 4.0,
+    "I am not kidding I will kill you": 5.0,
+    "I don't think you're an idiot.": 0.0,
+    "I never called you an idiot.": 0.0,
+    "You are no idiot.": 0.0,
     "": 0.0,
     None: 0.0,
 }
@@ -53,6 +68,9 @@ FOREIGN_CLAUSE_WEIGHTS = {
     "Te voy a matar.": 5.0,
     "No te voy a matar.": 0.0,
     "El testigo dijo «eres un idiota».": 1.0,
+    "Ich habe dir gesagt, du bist ein Idiot.": 4.0,
+    "Tue-toi.": 5.0,
+    "¡Mátate!": 5.0,
     "No you idiot.": 4.0,
     "Un idiot du village est dans la pièce.": 2.0,
     "Das ist nicht der Weg in die Stadt. Te voy a matar. You idiot": 9.0,
