@@ -12,10 +12,8 @@ blocks, round after round, until a source has a single block, in which it lands.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.samples import collect_at_most
+from closebook.functions.amounts import or_zero, total
 from closebook.llm.words import WORD_PATTERN
 from closebook.operators.joins import lookup
+from closebook.operators.numbering import numbered, with_earlier
 from closebook.operators.reshape import stack
-from closebook.session import materialise
+from closebook.session import materialise, stage
 
-MAX_SOURCES = 100_000
 LANDING_UNITS = 10
 
 # A block passes on enough units to settle a large one that it could not decide itself.
@@ -44,92 +42,96 @@ _COUNT_PRIORITY = 0.05
 
 @dataclass(frozen=True)
 class Census:
-    """The ``doc_id``, ``source`` and ``size`` of all documents, and the totals per source."""
+    """The ``doc_id``, ``source`` and ``size`` of all documents, and a table of their ``sources``.
+
+    That has each ``source`` with its words as ``source_size``, and its ``source_documents``.
+    """
 
     rows: DataFrame
-    words: dict[str | None, int]
-    documents: dict[str | None, int]
+    sources: DataFrame
 
 
 def take_census(docs: DataFrame) -> Census:
     """Count the words of every text, none if it is null. A null source is a source of its own."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     rows = materialise(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
-    totals = rows.groupBy("source").agg(F.sum("size"), F.count("*"))
-    totals = collect_at_most(totals, MAX_SOURCES, "sources")
-    return Census(rows, {row[0]: row[1] for row in totals}, {row[0]: row[2] for row in totals})
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("source_documents")
+    return Census(rows, stage(rows.groupBy("source").agg(*totals)))
 
 
-def repeating_weights(census: Census, pattern: Sequence[float]) -> dict[str | None, float]:
-    """Deal the weights of ``pattern`` out to the sources, by code point with null last."""
-    sources = sorted(census.words, key=lambda source: (source is None, source))
-    return dict(zip(sources, cycle(pattern)))
+def repeating_weights(census: Census, pattern: Sequence[float]) -> DataFrame:
+    """Each ``source`` with a ``weight`` of ``pattern``, dealt out by code point with null last."""
+    sources = census.sources.withColumn("corpus", F.lit(0))
+    ranked = numbered(sources, ["corpus"], [F.asc_nulls_last("source")])
+    weight = F.lit([float(each) for each in pattern])[F.col("position") % len(pattern)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def source_targets(
-    sizes: Mapping[str | None, int],
-    weights: Mapping[str | None, float],
-    budget: float = 1.0,
-    max_repeats: int = 2,
-) -> dict[str | None, Fraction]:
-    """Share ``budget`` times all words among the sources by weight; one without a weight gets 0.
+    census: Census, weights: DataFrame, budget: float = 1.0, max_repeats: int = 2
+) -> DataFrame:
+    """Each ``source`` with its ``target``: a share by ``weight`` of ``budget`` times all words.
 
     No source gives more than ``max_repeats`` times its size. Its excess is shared among the others
-    by weight, and is left unspent if they are all exhausted.
+    by weight, and is left unspent if they are all exhausted. A source without a weight gets 0.
+
+    Sources run out in the order of their size per weight. Each that does raises the words per
+    weight of the others, so the final level is the highest that any cut of that order gives.
     """
-    weights = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words_left, weight_left = Fraction(budget) * sum(sizes.values()), sum(weights.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-        share = words_left * weights[source] / weight_left
-        targets[source] = min(share, Fraction(max_repeats * sizes[source]))
-        words_left -= targets[source]
-        weight_left -= weights[source]
-    return targets
+    size, weight = F.col("source_size"), F.col("weight")
+    positive = weights.where(weight > 0).groupBy("source").agg(F.sum(weight).alias("weight"))
+    sources = stage(lookup(census.sources, positive, ["source"], nulls_match=True))
+    words, weighted_words = sources.agg(total(size), total(size, weight > 0)).first()
+
+    weighted = sources.where(weight > 0).withColumn("corpus", F.lit(0))
+    lasting = {"lasting_size": (F.sum, size), "lasting_weight": (F.sum, weight)}
+    cuts = with_earlier(weighted, ["corpus"], [F.desc(size / weight), "source"], **lasting)
+    spent = max_repeats * (weighted_words - or_zero("lasting_size") - size)
+    level = F.max((budget * words - spent) / (or_zero("lasting_weight") + weight))
+    target = F.least(or_zero(weight) * (cuts.agg(level).first()[0] or 0.0), max_repeats * size)
+    return sources.select("source", target.alias("target"))
 
 
 def balanced_mix(
-    census: Census,
-    targets: Mapping[str | None, Fraction | float],
-    seed: int = 0,
-    block_size: int = 1_024,
+    census: Census, targets: DataFrame, seed: int = 0, block_size: int = 1_024
 ) -> DataFrame:
     """The census rows with ``source_size``, ``target`` and the number of ``copies`` to take.
 
-    Every document of a source is taken its target's share of times, rounded down or up. The same
-    rows and ``seed`` give the same mix, however they are partitioned. Texts without words are drawn
-    like others, unless their whole source has none. Rows with the same source and id, null
-    included, are drawn together. A source without a target gives nothing.
+    Every document of a source is taken its target's share of times, rounded down or up, so a text
+    that dwarfs its source can make it miss the target. The same rows and ``seed`` give the same
+    mix, however they are partitioned. Texts without words are drawn like others, unless their whole
+    source has none. Rows with the same source and id, null included, are drawn together. A source
+    without a row in ``targets`` gives nothing, and no rows give no rows.
     """
     if block_size < 2 * _PASSED_ON:
         raise ValueError(f"blocks must hold at least {2 * _PASSED_ON} documents")
-    sources = _source_table(census, targets, block_size)
+    sources = stage(_with_chances(census.sources, targets, block_size))
     pending = (
         census.rows.groupBy(_UNIT)
         .agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
-        .transform(lookup, sources, ["source"], "inner", nulls_match=True)
+        .transform(lookup, sources.where("chance > 0"), ["source"], "inner", nulls_match=True)
         .select(*_UNIT, "words", "documents", "chance", "blocks")
     )
 
     def balance(block: pa.Table) -> pa.Table:
         return _balance_block(block, seed)
 
-    decided, most_blocks = [], math.ceil(max(census.documents.values(), default=1) / block_size)
+    drawn, most_blocks = [], sources.agg(F.max("blocks")).first()[0] or 1
     merged = block_size // _PASSED_ON
     while most_blocks:
         blocks = pending.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         flown = materialise(blocks.groupBy("source", "block").applyInArrow(balance, blocks.schema))
-        is_decided = F.col("chance").isin(0.0, 1.0)
-        decided.append(flown.where(is_decided).select(*_UNIT, F.col("chance").alias("drawn")))
-        pending = flown.where(~is_decided).withColumn("blocks", F.ceil(F.col("blocks") / merged))
+        drawn.append(flown.where("chance = 1").select(*_UNIT, F.lit(1).alias("drawn")))
+        undecided = flown.where("chance > 0 AND chance < 1")
+        pending = undecided.withColumn("blocks", F.ceil(F.col("blocks") / merged))
         most_blocks = math.ceil(most_blocks / merged) if most_blocks > 1 else 0
 
-    rows = lookup(census.rows, stack(*decided), _UNIT, "inner", nulls_match=True)
+    rows = lookup(census.rows, stack(*drawn), _UNIT, nulls_match=True)
     return lookup(rows, sources, ["source"], "inner", nulls_match=True).select(
         *census.rows.columns,
         "source_size",
         "target",
-        (F.col("certain") + F.col("drawn")).cast("int").alias("copies"),
+        (F.col("certain") + or_zero("drawn")).cast("int").alias("copies"),
     )
 
 
@@ -172,17 +174,18 @@ def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -
     return landed
 
 
-def _source_table(census: Census, targets: Mapping, block_size: int) -> DataFrame:
+def _with_chances(sources: DataFrame, targets: DataFrame, block_size: int) -> DataFrame:
     """Per source the ``certain`` copies of each document, and its ``chance`` of one more."""
-    rows = []
-    for source, size in census.words.items():
-        target = Fraction(targets.get(source, 0))
-        certain, chance = divmod(target / size if size else 0, 1)
-        blocks = math.ceil(census.documents[source] / block_size)
-        rows.append((source, size, float(target), certain, float(chance), blocks))
-    schema = """source string, source_size long, target double, certain int, chance double,
-                blocks long"""
-    return F.broadcast(census.rows.sparkSession.createDataFrame(rows, schema))
+    target = or_zero("target").cast("double")
+    rate = or_zero(F.try_divide(target, "source_size"))
+    return lookup(sources, targets.select("source", "target"), ["source"], nulls_match=True).select(
+        "source",
+        "source_size",
+        target.alias("target"),
+        F.floor(rate).alias("certain"),
+        (rate % 1).alias("chance"),
+        F.ceil(F.col("source_documents") / block_size).alias("blocks"),
+    )
 
 
 def _balance_block(block: pa.Table, seed: int) -> pa.Table:

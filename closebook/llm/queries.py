@@ -42,7 +42,7 @@ def production_mix(docs: DataFrame) -> DataFrame:
     """One and a half times all words, by weights 3, 1, 2, with no document more than twice."""
     census = take_census(docs)
     weights = repeating_weights(census, SOURCE_WEIGHTS)
-    return balanced_mix(census, source_targets(census.words, weights, WORD_BUDGET, MAX_REPEATS))
+    return balanced_mix(census, source_targets(census, weights, WORD_BUDGET, MAX_REPEATS))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

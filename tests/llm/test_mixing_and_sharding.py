@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,10 +34,19 @@ def docs(spark):
     return frame(spark, [*rows, (1_200, None, None, "empty"), rows[0]])
 
 
-def test_the_excess_of_capped_sources_is_shared_again():
-    sizes, weights = {"a": 10, "b": 60, "c": 230, None: 0}, {"a": 3, "b": 1, "c": 2, None: 3}
-    assert source_targets(sizes, weights, 1.5) == {"a": 20, "b": 120, "c": 310, None: 0}
-    assert source_targets(sizes, {"a": 1, "b": 0}, 1.5) == {"a": 20, "b": 0, "c": 0, None: 0}
+def per_source(spark, name, values):
+    return spark.createDataFrame(pa.table({"source": list(values), name: list(values.values())}))
+
+
+def test_the_excess_of_capped_sources_is_shared_again(spark):
+    sizes = {"a": 10, "b": 60, "c": 230, None: 0}
+    census = take_census(frame(spark, [(1, "w " * n, None, source) for source, n in sizes.items()]))
+
+    def targets(weights):
+        return dict(source_targets(census, per_source(spark, "weight", weights), 1.5).collect())
+
+    assert targets({"a": 3, "b": 1, "c": 2, None: 3}) == {"a": 20, "b": 120, "c": 310, None: 0}
+    assert targets({"a": 1, "b": 0}) == {"a": 20, "b": 0, "c": 0, None: 0}
 
 
 @pytest.mark.parametrize("sizes", [np.arange(60.0, 0, -1) ** 2, np.full(60, 5.0), np.zeros(60)])
@@ -54,22 +64,24 @@ def test_the_flight_keeps_both_totals_and_every_expectation(sizes):
 def test_every_source_meets_its_target_in_words_and_documents(docs, block_size):
     census = take_census(docs)
     weights = repeating_weights(census, [3, 1, 2])
-    targets = source_targets(census.words, weights, budget=1.0)
+    targets = source_targets(census, weights, budget=1.0)
     mix = balanced_mix(census, targets, block_size=block_size).collect()
 
-    assert weights == {"B": 3, "b": 1, "empty": 2, "ä": 3, None: 1}
+    assert dict(weights.collect()) == {"B": 3, "b": 1, "empty": 2, "ä": 3, None: 1}
     assert len(mix) == 1_202
-    for source, target in targets.items():
+    for source, target in targets.collect():
         rows = [row for row in mix if row.source == source]
-        rate = target / (census.words[source] or 1)
+        rate = target / (sum(row.size for row in rows) or 1)
         assert {row.copies for row in rows} <= {int(rate), -int(-rate // 1)}
         assert abs(sum(row.size * row.copies for row in rows) - target) <= 0.004 * target
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) <= LANDING_UNITS / 2
 
 
-def test_a_mix_depends_on_its_seed_but_not_on_partitioning(docs):
+def test_a_mix_depends_on_its_seed_but_not_on_partitioning(spark, docs):
+    targets = per_source(spark, "target", {"b": 9_000, None: 9_000})
+
     def taken(rows, seed):
-        mix = balanced_mix(take_census(rows), {"b": 9_000, None: 9_000}, seed, block_size=200)
+        mix = balanced_mix(take_census(rows), targets, seed, block_size=200)
         planned = Counter(row.doc_id for row in mix.collect() for _ in range(row.copies))
         assert Counter(row.doc_id for row in apply_mix(rows, mix).collect()) == planned
         return planned
