@@ -1,16 +1,17 @@
 """A small causal self-attention network in numpy, with its gradients and its optimiser.
 
 One head attends from each position to itself and those before it, with a bias towards recent ones
-in place of position embeddings (Press et al., 2022). A residual connection and a tanh lead to a
-softmax over classes of the next subword (Goodman, 2001). All windows of a batch move together.
-Scores and logits are in bits, as powers of two are the cheapest to compute.
+in place of position embeddings (Press et al., 2022). A residual connection and a tanh lead to the
+class of the next subword by two small softmaxes: one picks a group of classes, and the group's own
+picks its member (Morin and Bengio, 2005). All windows of a batch move together. Scores and logits
+are in bits.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,49 +56,68 @@ class _Activations(NamedTuple):
     hidden: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """The places that count, in order of their target's group, with both softmaxes' results."""
+
+    places: np.ndarray
+    groups: list[slice]
+    hidden: np.ndarray
+    probabilities: np.ndarray
+    right: np.ndarray
+
+
 @dataclass(frozen=True)
 class Network:
     """All weights as one matrix: embeddings, then the query, value and output projections.
 
-    With a single head, the key projection is part of the query's.
+    With a single head, the key projection is part of the query's. Each softmax has ``branches``
+    outcomes, and class ``c`` is member ``c % branches`` of group ``c // branches``. ``members``
+    says how many classes each group really has; the others get no probability.
     """
 
     weights: np.ndarray
-    classes: int
+    members: tuple[int, ...]
 
     @classmethod
-    def initial(cls, subwords: int, classes: int, width: int, seed: int = 0) -> Network:
+    def initial(cls, subwords: int, members: tuple[int, ...], width: int, seed: int = 0) -> Network:
         """Small random weights."""
-        shape = (subwords + 2 * width + classes, width)
+        shape = (subwords + 2 * width + len(members) * (len(members) + 1), width)
         weights = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        return cls(weights * np.float32(0.1), classes)
+        return cls(weights * np.float32(0.1), members)
+
+    @property
+    def branches(self) -> int:
+        """The most outcomes of one softmax."""
+        return len(self.members)
 
     @property
     def subwords(self) -> int:
         """The number of embeddings."""
-        return len(self.weights) - 2 * self.weights.shape[1] - self.classes
+        return len(self.weights) - 2 * self.weights.shape[1] - self.branches * (self.branches + 1)
 
-    def log2_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For every place of every window, the log2 probability of its target class."""
-        logits = _project(self._forward(inputs).hidden, self._projections()[2].T)
-        picked = logits.take(_flat_places(targets, self.classes))
-        return picked - np.log2(_row_sums(np.exp2(logits, out=logits)))
+    def log2_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """For each place of the windows that counts, the log2 probability of its target class."""
+        chosen = self._choose(self._forward(inputs).hidden, targets, counts)
+        bits = np.empty(counts.shape, self.weights.dtype)
+        bits.put(chosen.places, _row_sums(np.log2(chosen.probabilities.take(chosen.right))))
+        return bits[counts]
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that a batch touches, and their gradient of its loss in bits."""
-        query, value, output = self._projections()
+        (query, value), outputs = self._projections(), self._outputs()
         embedded, keys, queries, attention, divisors, attended, hidden = self._forward(inputs)
+        places, groups, counted, d_logits, right = self._choose(hidden, targets, counts)
 
-        d_logits = _project(hidden, output.T)
-        totals = _row_sums(np.exp2(d_logits, out=d_logits))
-        d_logits.reshape(-1)[_flat_places(targets, self.classes)] -= totals
-        # The softmax's divisor is applied to the narrow factors instead of to all logits.
-        scale = np.repeat(counts / totals, hidden.shape[2]).reshape(hidden.shape)
-        scaled = hidden * scale
-        d_output = _outer_sum(d_logits, scaled)
-        d_sum = _project(d_logits, output) * (scale - scaled * hidden)
+        d_logits.reshape(-1)[right] -= 1
+        d_outputs = np.stack([d_logits[group].T @ counted[group] for group in groups])
+        d_groups, d_members = np.split(d_outputs, 2, axis=1)
+        d_counted = _grouped_product(d_logits, outputs, groups)
+        d_sum = np.zeros_like(hidden)
+        _put_rows(d_sum.reshape(-1, hidden.shape[2]), places, d_counted * (1 - counted * counted))
 
         d_attended = _project(d_sum, value.T)
         d_attended /= divisors
@@ -114,14 +134,36 @@ class Network:
         subwords, d_subwords = _sum_by_id(inputs, d_embedded, self.subwords)
         rows = np.concatenate([subwords, np.arange(self.subwords, len(self.weights))])
         d_query, d_value = _outer_sum(embedded, d_queries), _outer_sum(attended, d_sum)
-        return rows, np.concatenate([d_subwords, d_query, d_value, d_output])
+        return rows, np.concatenate([d_subwords, d_query, d_value, d_groups.sum(0), *d_members])
 
-    def _projections(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _projections(self) -> tuple[np.ndarray, np.ndarray]:
         rest, width = self.weights[self.subwords :], self.weights.shape[1]
-        return rest[:width], rest[width : 2 * width], rest[2 * width :]
+        return rest[:width], rest[width : 2 * width]
+
+    def _outputs(self) -> np.ndarray:
+        """Per group, the rows that give the logits of all groups and then those of its members."""
+        rows = self.weights[self.subwords + 2 * self.weights.shape[1] :]
+        softmaxes = rows.reshape(self.branches + 1, self.branches, -1)
+        return np.concatenate(np.broadcast_arrays(softmaxes[:1], softmaxes[1:]), axis=1)
+
+    def _choose(self, hidden: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> _Choices:
+        places = np.flatnonzero(counts)
+        places = places.take(targets.take(places).argsort(kind="stable"))
+        group, member = np.divmod(targets.take(places), self.branches)
+        groups = [slice(*ends) for ends in pairwise(group.searchsorted(range(self.branches + 1)))]
+        counted = hidden.reshape(-1, hidden.shape[2]).take(places, axis=0)
+
+        odds = _grouped_product(counted, _transposed(self._outputs()) * _LN_2, groups)
+        np.exp(odds, out=odds)[:, np.count_nonzero(self.members) : self.branches] = 0
+        for rows, members in zip(groups, self.members):
+            odds[rows, self.branches + members :] = 0
+        totals = _row_sums(odds.reshape(-1, self.branches))
+        odds *= np.repeat(1 / totals, self.branches).reshape(odds.shape)
+        right = _flat_places(np.stack([group, member], axis=1), self.branches)
+        return _Choices(places, groups, counted, odds, right)
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
-        query, value, _ = self._projections()
+        query, value = self._projections()
         embedded = self.weights.take(inputs, axis=0)
         keys, queries = _transposed(embedded), _project(embedded, query)
         attention = queries @ keys
@@ -140,7 +182,7 @@ class Trainer:
     """Adagrad on a copy of a network, with one step size per row of its weights."""
 
     def __init__(self, network: Network, rate: float):
-        self.network = Network(network.weights.copy(), network.classes)
+        self.network = Network(network.weights.copy(), network.members)
         self._rate = rate
         self._squares = np.ones(len(network.weights), np.float32)
 
@@ -153,7 +195,6 @@ class Trainer:
         _put_rows(self.network.weights, rows, self.network.weights.take(rows, axis=0) - gradient)
 
 
-@cache
 def _causal_mask(context: int) -> np.ndarray:
     """Factors on the attention weights: 0 for the future, and less the further back."""
     distances = np.subtract.outer(*[np.arange(context, dtype=np.float32)] * 2)
@@ -194,6 +235,14 @@ def _project(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (_slabs(windows) @ np.ascontiguousarray(matrix)).reshape(*windows.shape[:2], -1)
 
 
+def _grouped_product(rows: np.ndarray, matrices: np.ndarray, groups: list[slice]) -> np.ndarray:
+    """Each group of rows times its own matrix."""
+    product = np.empty((len(rows), matrices.shape[2]), rows.dtype)
+    for group, matrix in zip(groups, matrices):
+        np.matmul(rows[group], matrix, out=product[group])
+    return product
+
+
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of the outer products at all places."""
     return (_slabs(left).mT @ _slabs(right)).sum(axis=0)

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from closebook.llm.attention import Network, Trainer, Windows, windows_over
 from closebook.llm.ragged import sums
-from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
+from closebook.llm.subword_classes import class_tree, runs_by_spelling
 from closebook.llm.subwords import Subwords
 from closebook.llm.words import chunks
 
-_BATCH_WINDOWS = 256
+_BATCH_WINDOWS = 512
 _CHUNK_BYTES = 512 << 10
 _SMOOTHING = 0.1
 # The most rows and columns in the table of neighbouring subwords, whatever the corpus.
@@ -46,23 +46,25 @@ class LanguageModel:
 def train_language_model(
     encoded: DataFrame,
     subwords: Subwords,
-    width: int = 8,
+    width: int = 16,
     context: int = 16,
-    classes: int = 64,
-    learning_rate: float = 0.3,
+    branches: int = 16,
+    learning_rate: float = 0.2,
     round_ends: Sequence[float] = (0.02, 0.2, 1.0),
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from all rows of a stored table from ``with_subwords``; repeated rows count again.
 
+    The network tells up to ``branches`` groups of as many classes apart, with ``width`` dimensions.
     ``round_ends`` are the shares of the texts read when tasks average. Early rounds are short, so
     that the tasks agree on what each dimension means before they work alone for long. The weights
     depend a little on how the table is partitioned. Without rows, the model is nearly uniform.
     """
     counts = _count(encoded, subwords, lambda ids: ids, subwords.end_id + 1) + _SMOOTHING
-    class_of = _learn_classes(encoded, subwords, counts, classes)
+    class_of = _learn_classes(encoded, subwords, counts, branches)
     masses = np.bincount(class_of, counts)
-    network = Network.initial(len(counts), len(masses), width, seed)
+    members = np.bincount(np.flatnonzero(masses) // branches, minlength=branches)
+    network = Network.initial(len(counts), tuple(members.tolist()), width, seed)
     model = LanguageModel(subwords, network, context, class_of, np.log2(counts / masses[class_of]))
 
     share = F.pmod(F.xxhash64("subwords"), F.lit(1 << 20)) / (1 << 20)
@@ -92,7 +94,7 @@ def score_subwords(encoded: DataFrame, model: LanguageModel, overlap: int = 4) -
 
 
 def _learn_classes(
-    encoded: DataFrame, subwords: Subwords, counts: np.ndarray, classes: int
+    encoded: DataFrame, subwords: Subwords, counts: np.ndarray, branches: int
 ) -> np.ndarray:
     """Each subword's class, from what precedes it anywhere in the corpus."""
     follower_of = runs_by_spelling(subwords, counts, _FOLLOWER_RUNS)
@@ -103,7 +105,7 @@ def _learn_classes(
         return follower_of.take(ids) * breadth + context_of.take(np.roll(ids, 1))
 
     follows = _count(encoded, subwords, neighbours, height * breadth).reshape(height, breadth)
-    return classes_by_context(follows, classes).astype(np.int16)[follower_of]
+    return class_tree(follows, branches)[follower_of]
 
 
 def _count(encoded: DataFrame, subwords: Subwords, bins_of: Callable, bins: int) -> np.ndarray:
@@ -156,10 +158,7 @@ def _learn(
 def _log2_probabilities(model: LanguageModel, overlap: int, packed: pa.Array) -> np.ndarray:
     ids, bounds = model.subwords.unpack(packed)
     batches = _batches(model, ids, windows_over(bounds, model.context, model.context - overlap))
-    of_classes = [
-        model.network.log2_probabilities(inputs, targets)[counts]
-        for inputs, targets, counts in batches
-    ]
+    of_classes = [model.network.log2_probabilities(*batch) for batch in batches]
     return sums(np.concatenate(of_classes) + model.log2_shares.take(ids), bounds)
 
 

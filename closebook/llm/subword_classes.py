@@ -46,6 +46,15 @@ def classes_by_context(follows: np.ndarray, classes: int) -> np.ndarray:
     return class_of
 
 
+def class_tree(follows: np.ndarray, branches: int) -> np.ndarray:
+    """Up to ``branches`` groups of as many classes, numbered ``group * branches + member``."""
+    group_of = classes_by_context(follows, branches)
+    class_of = group_of * branches
+    for group in range(group_of.max() + 1):
+        class_of[group_of == group] += classes_by_context(follows[group_of == group], branches)
+    return class_of.astype(np.min_scalar_type(branches**2))
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     smoothed = counts + _SMOOTHING
     return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))

@@ -35,6 +35,8 @@ class Subwords:
 
         Only the submitting machine needs the file.
         """
+        if not rank_file and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"set TOKENIZER_DIR to the folder with {DEFAULT_RANK_FILE}")
         path = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE))
         ranks = {int(rank): piece for piece, rank in map(str.split, path.read_text().splitlines())}
         return cls(tuple(base64.b64decode(ranks[rank]) for rank in range(len(ranks))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.attention import Network, windows_over
 from closebook.llm.language_model import score_subwords, train_language_model
+from closebook.llm.queries import language_model_scores
 from closebook.llm.ragged import bounds_of, owners_of
 from closebook.llm.subword_classes import classes_by_context, runs_by_spelling
 from closebook.llm.subwords import Subwords, with_subwords
@@ -40,8 +42,13 @@ def model(spark, subwords):
 
 @pytest.fixture
 def network():
-    weights = np.random.default_rng(0).normal(size=(7 + 2 * 4 + 5, 4))
-    return Network(weights, classes=5)
+    weights = np.random.default_rng(0).normal(size=(7 + 2 * 4 + 3 + 3 * 3, 4))
+    return Network(weights, members=(3, 2, 0))
+
+
+def bits_of_all_places(network, inputs, targets):
+    counts = np.ones(inputs.shape, bool)
+    return network.log2_probabilities(inputs, targets, counts).reshape(inputs.shape)
 
 
 def test_gradients_match_finite_differences(network):
@@ -50,7 +57,7 @@ def test_gradients_match_finite_differences(network):
     counts = draw.random((3, 6)) < 0.8
 
     def loss(weights):
-        return -Network(weights, 5).log2_probabilities(inputs, targets)[counts].sum()
+        return -Network(weights, network.members).log2_probabilities(inputs, targets, counts).sum()
 
     nudges = 1e-6 * np.eye(network.weights.size).reshape(-1, *network.weights.shape)
     expected = [(loss(network.weights + h) - loss(network.weights - h)) / 2e-6 for h in nudges]
@@ -62,7 +69,7 @@ def test_gradients_match_finite_differences(network):
 
 def test_predictions_sum_to_one_and_depend_only_on_the_past(network):
     inputs = np.array([[1, 2, 3, 4], [1, 2, 6, 4]])
-    each = np.array([network.log2_probabilities(inputs, np.full((2, 4), c)) for c in range(5)])
+    each = np.array([bits_of_all_places(network, inputs, np.full((2, 4), c)) for c in range(5)])
     assert np.exp2(each).sum(axis=0) == pytest.approx(np.ones((2, 4)))
     assert np.isclose(each[:, 0], each[:, 1]).all(axis=0).tolist() == [True, True, False, False]
 
@@ -104,10 +111,11 @@ def test_classes_gather_the_subwords_that_follow_the_same_contexts():
 
 def test_the_probabilities_of_all_next_subwords_sum_to_one(subwords, model):
     history = subwords.unpack(subwords.pack(pa.array(["old ships"])))[0][:-1]
-    inputs = np.tile(history, (model.network.classes, 1))
-    targets = np.repeat(np.arange(model.network.classes), len(history)).reshape(inputs.shape)
-    of_classes = model.network.log2_probabilities(inputs, targets)[:, -1]
-    assert np.exp2(of_classes[model.class_of] + model.log2_shares).sum() == pytest.approx(1, 1e-5)
+    classes, class_of = np.unique(model.class_of, return_inverse=True)
+    inputs = np.tile(history, (len(classes), 1))
+    targets = np.repeat(classes, len(history)).reshape(inputs.shape)
+    of_classes = bits_of_all_places(model.network, inputs, targets)[:, -1]
+    assert np.exp2(of_classes[class_of] + model.log2_shares).sum() == pytest.approx(1, 1e-5)
 
 
 def test_the_trained_model_knows_word_order(spark, subwords, model):
@@ -121,6 +129,18 @@ def test_the_trained_model_knows_word_order(spark, subwords, model):
     assert found[3].model_log10 == pytest.approx(found[4].model_log10)
 
 
+def test_the_model_beats_word_counts_on_held_out_texts(spark):
+    scored = language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    attention, unigrams = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert unigrams < attention < 0
+
+
+def test_a_missing_tokenizer_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Subwords.read()
+
+
 def test_batched_windows_score_like_one_token_at_a_time(spark, subwords, model):
     texts = [phrases(1, 30), "frogs", phrases(2, 4)]
     scored = score_subwords(with_subwords(frame(spark, enumerate(texts)), subwords), model, 15)
@@ -131,7 +151,7 @@ def test_batched_windows_score_like_one_token_at_a_time(spark, subwords, model):
         for token in ids:
             inputs = np.array([history[-model.context :]])
             targets = np.full(inputs.shape, model.class_of[token])
-            bits += model.network.log2_probabilities(inputs, targets)[0, -1]
+            bits += bits_of_all_places(model.network, inputs, targets)[0, -1]
             history.append(token)
         assert row.model_log10 == pytest.approx(bits * math.log10(2), rel=1e-4)
 
