@@ -12,6 +12,8 @@ No pairs are ever listed. Texts meet in tiles of bounded size, and a tile report
    neighbourhood is cut into blocks that all hold the hub, so a crowd of copies costs linear work.
 3. A bucket is still open if its texts neither met in one block nor ended in one group. Its texts
    outside the hub's group are compared with all its others, block by block.
+4. If those strays fill more than a block, as pages with one template do, that work would be
+   quadratic. Such texts meet by their rarest shingles instead, which loses no link.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from closebook.llm.components import connected_components, spanning_stars, with_roots
 from closebook.llm.ragged import batches, bounds_of, from_lists, owners_of, to_lists
 from closebook.llm.words import scramble, split_words, with_text_columns
-from closebook.operators.joins import broadcast_if_few, lookup
+from closebook.operators.joins import broadcast_if_few, keep_listed, lookup
 from closebook.session import materialise
 
 PERMUTATIONS_PER_BAND = 3
@@ -57,8 +59,9 @@ def near_duplicate_groups(
     ``miss_rate``. ``component_id`` is the smallest id reachable by links, and that row is kept.
 
     A null or blank text has an empty set and, like a row with a null id, links with nothing and is
-    kept. Rows that repeat an id are one document with all their links. Blocks hold about
-    ``block_texts`` texts or ``block_shingles`` shingles, whichever is less.
+    kept. Rows that repeat an id are one document with all their links, and no rows give no rows.
+    Blocks hold about ``block_texts`` texts or ``block_shingles`` shingles, whichever is less, but
+    even the longest text is compared whole.
     """
     bands = bands_needed(threshold, miss_rate)
     sketch = partial(_sketch, shingle_words, bands)
@@ -76,12 +79,14 @@ def near_duplicate_groups(
     copies = lookup(sketches.where(can_link), texts.select("digest", "id"), ["digest"], "inner")
     members = _shared_buckets(texts)
     sets = _shingle_sets_of(docs, members.select("id").distinct(), shingle_words)
-    link = partial(_link_tiles, sets, Fraction(str(threshold)))
+    exact_threshold = Fraction(str(threshold))
+    link = partial(_link_tiles, sets, exact_threshold)
 
     blocks = materialise(_blocks_around_hubs(members))
     with_hub = blocks.select("tile", F.explode(F.array("id", "hub")).alias("id")).distinct()
     groups = connected_components(link(with_hub))
-    links = groups.union(link(_tiles_of_open_buckets(members, blocks, groups)))
+    members = materialise(_with_strays(members, blocks, groups))
+    links = groups.union(link(_tiles_for_strays(members, sets, exact_threshold)))
     groups = connected_components(links.union(materialise(copies.select("doc_id", "id"))))
 
     return with_roots(sketches.withColumn("id", F.col("doc_id").cast("long")), groups).select(
@@ -204,17 +209,64 @@ def _blocks_around_hubs(members: DataFrame) -> DataFrame:
     return lookup(homes, sizes, ["hub"], "inner").select("id", "hub", tile.alias("tile"))
 
 
-def _tiles_of_open_buckets(members: DataFrame, blocks: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tiles in which each text outside its bucket's main group meets all others of the bucket."""
+def _with_strays(members: DataFrame, blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each member's ``tile``, ``root`` and whether it is a ``stray`` from its hub's group."""
     places = materialise(with_roots(blocks.select("id", "tile"), groups))
     main_groups = places.select(F.col("id").alias("hub"), F.col("root").alias("main"))
     members = lookup(members.join(places, "id"), main_groups, ["hub"], "inner")
-    members = materialise(members.withColumn("stray", F.col("root") != F.col("main")))
+    return members.withColumn("stray", F.col("root") != F.col("main"))
+
+
+def _tiles_for_strays(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tiles in which each stray meets all texts of its bucket that it could link with."""
+    buckets = materialise(_open_buckets(members))
+    tiles = _tiles(members, buckets.where("stray_blocks = 1"))
+    crowded = buckets.where("stray_blocks > 1")
+    if crowded.isEmpty():
+        return tiles
+    crowd = keep_listed(members, crowded, ["bucket"]).select("id", "share", "tile", "root")
+    holders = materialise(_by_rare_shingles(materialise(crowd.distinct()), sets, threshold))
+    return tiles.union(_tiles(holders, _open_buckets(holders)))
+
+
+def _by_rare_shingles(crowd: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The texts again, with a ``bucket`` for each shingle that may be the rarest of a linked pair.
+
+    Two texts share at most the shingles that are no rarer than their rarest shared one. That count
+    limits how large a partner may be (the prefix and position filters of Xiao et al., 2008).
+    """
+    over, under, size = threshold.numerator, threshold.denominator, F.col("size")
+    text = F.struct("id", F.xxhash64("shingles"), F.size("shingles").cast("long").alias("size"))
+    each_shingle = F.explode("shingles").alias("bucket")
+    held = keep_listed(sets, crowd, ["id"]).select(text.alias("text"), each_shingle)
+    counts = held.groupBy("bucket").count().where("count > 1")
+    commonest_first = F.sort_array(F.collect_set(F.struct("count", "bucket")), asc=False)["bucket"]
+    largest_partner = F.expr(f"(commoner + 1L) * {over + under} div {over} - size")
+    prefixes = materialise(
+        lookup(held, counts, ["bucket"], "inner")
+        .groupBy("text")
+        .agg(commonest_first.alias("shared"))
+        .select("text.id", "text.size", F.posexplode("shared").alias("commoner", "bucket"))
+        .withColumn("partner", largest_partner)
+        .where(F.col("partner") * under >= size * over)
+    )
+    extremes = F.min("size").alias("least_size"), F.max("partner").alias("most_partner")
+    holders = lookup(prefixes, prefixes.groupBy("bucket").agg(*extremes), ["bucket"], "inner")
+    holders = holders.where("partner >= least_size AND size <= most_partner").select("id", "bucket")
+
+    sized = lookup(crowd, crowd.groupBy("root").count(), ["root"], "inner")
+    holders = materialise(holders.distinct().join(sized, "id"))
+    mains = holders.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    return lookup(holders, mains, ["bucket"], "inner").withColumn("stray", F.expr("root != main"))
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with strays that have not met all others yet, and the blocks that they fill."""
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("share")).otherwise(0)))
 
-    open_buckets = (
+    return (
         members.groupBy("bucket")
         .agg(
             blocks_for(F.col("stray")).alias("stray_blocks"),
@@ -226,6 +278,10 @@ def _tiles_of_open_buckets(members: DataFrame, blocks: DataFrame, groups: DataFr
         .groupBy("membership", "stray_blocks", "main_blocks")
         .agg(F.min("bucket").alias("bucket"))
     )
+
+
+def _tiles(members: DataFrame, open_buckets: DataFrame) -> DataFrame:
+    """A tile for every block of a bucket's strays with each of its other blocks."""
     strays, is_stray = F.col("stray_blocks"), F.col("stray")
     block = F.when(is_stray, _block_of("stray_blocks")).otherwise(strays + _block_of("main_blocks"))
     partners = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays)

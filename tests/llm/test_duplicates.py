@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from closebook.llm import near_duplicates
 from closebook.llm.boilerplate import boilerplate_lines, remove_lines
 from closebook.llm.multi_index import MultiIndex
 from closebook.llm.near_duplicates import (
@@ -73,6 +74,34 @@ def test_a_crowd_with_strays_loses_no_link(spark, monkeypatch, block_texts, most
     assert sorted(found.collect()) == all_pairs_groups(texts, 85)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pages_of_one_template_lose_no_link(spark, percent):
+    template = prose(0, 160)
+    texts = [f"{template} {prose(n, 9 + n % 30)}" for n in range(1, 200)]
+    texts += [edited(texts[n], n, 1) for n in range(0, 199, 7)]
+    texts += [f"{prose(n, 30)} {template[n:]}" for n in range(1, 60)]
+    found = near_duplicate_groups(frame(spark, enumerate(texts)), percent / 100, block_texts=8)
+    assert sorted(found.collect()) == all_pairs_groups(texts, percent)
+
+
+def test_twice_the_pages_of_one_template_take_twice_the_work(spark, monkeypatch):
+    link_tiles, tile_rows = near_duplicates._link_tiles, []
+
+    def counting(sets, threshold, tiles):
+        tile_rows[-1] += tiles.count()
+        return link_tiles(sets, threshold, tiles)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    template = numbered_words(-160, 0)
+    for count in (1_000, 2_000):
+        tile_rows.append(0)
+        pages = [f"{template} {numbered_words(30 * n, 30 * n + 30)}" for n in range(count)]
+        texts = pages + [f"{page} again" for page in pages]
+        found = near_duplicate_groups(frame(spark, enumerate(texts)), block_texts=64)
+        assert all(row.component_id == row.doc_id % count for row in found.collect())
+    assert tile_rows[1] < 2.1 * tile_rows[0]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1, 1)), (7, "twice"), (7, "twice"), (None, text), (8, None)]
