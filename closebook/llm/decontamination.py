@@ -1,8 +1,8 @@
 """Find the passages of a benchmark in a corpus, with an FM-index per shard.
 
-Each task cuts its documents into shards of a few megabytes and indexes their words. All windows
-of the benchmark are searched backward through that index, their occurrences located, and the
-overlapping ones merged into spans to remove. The corpus is never shuffled.
+Each task cuts its documents into shards of a few megabytes and indexes each shard's words once.
+The benchmark's windows are searched backward through that index, block after block, their
+occurrences located, and the overlapping ones merged into spans to remove.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -13,58 +13,98 @@ import math
 import re
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.fm_index import NO_SYMBOL, FmIndex
-from closebook.llm.ragged import bounds_of, distinct_per_list, owners_of, ranges, to_lists
-from closebook.llm.words import alphabet, ascii_except, split_words, valid_text, with_text_result
-from closebook.session import materialise
+from closebook.llm.ragged import (
+    bounds_of,
+    distinct_per_list,
+    from_lists,
+    owners_of,
+    ranges,
+    to_lists,
+)
+from closebook.llm.words import alphabet, ascii_except, split_words, valid_text, with_text_columns
+from closebook.operators.joins import lookup
+from closebook.operators.reshape import stack
+from closebook.session import stage
 
 _SEPARATORS = ascii_except(string.ascii_letters + string.digits)
 _LETTERS = alphabet(_SEPARATORS)
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
 _SPANS = "array<struct<start: long, stop: long>>"
+_FOUND = f"n_words long, spans {_SPANS}, item_ids array<string>"
+_BLOCK = "vocabulary array<string>, words array<int>, lengths array<long>, item_ids array<string>"
 
 # The symbols of a shard. One closes each document, and the index knows none as large as the last.
 _DOCUMENT_END, _FIRST_WORD, _ABSENT = 1, 2, np.iinfo(np.int32).max
 
 
+class _Shard:
+    """The index of some texts' words."""
+
+    def __init__(self, texts: pa.Array):
+        words = split_words(texts, _LETTERS)
+        self.vocabulary, self.lengths = words.vocabulary.cast(pa.string()), np.diff(words.bounds)
+        self.index = FmIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+
+    def find(self, windows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, start and stop of all occurrences, and the distinct pairs of text and item."""
+        windows, numbers = np.unique(windows, axis=0, return_inverse=True)
+        found, positions = self.index.find(windows)
+        text_starts, texts = bounds_of(self.lengths + 1), len(self.lengths)
+        owners = text_starts.searchsorted(positions, side="right") - 1
+        starts = positions - text_starts[owners]
+        occurrences = np.array([owners, starts, starts + (windows != NO_SYMBOL).sum(axis=1)[found]])
+
+        found, bounds = distinct_per_list(owners, found, texts)
+        copies = np.bincount(numbers)
+        items = items[numbers.argsort()][ranges(bounds_of(copies)[found], copies[found])]
+        items, bounds = distinct_per_list(np.repeat(owners_of(bounds), copies[found]), items, texts)
+        return occurrences, owners_of(bounds), items
+
+
 @dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of some benchmark items, and the items that hold each of them."""
+class _Block:
+    """Some benchmark items, whose ``words`` are numbered by a ``vocabulary`` of their own."""
 
     vocabulary: pa.Array
     words: np.ndarray
-    holders: np.ndarray
-    holder_bounds: np.ndarray
+    lengths: np.ndarray
     item_ids: pa.Array
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """Index one shard, and give each text's word count, merged spans and items."""
-        shard = split_words(texts, _LETTERS)
-        index = FmIndex(np.insert(shard.ids + _FIRST_WORD, shard.bounds[1:], _DOCUMENT_END))
-        symbols = pc.add(pc.index_in(self.vocabulary, shard.vocabulary), _FIRST_WORD)
-        symbols = np.append(symbols.fill_null(_ABSENT).to_numpy(), NO_SYMBOL).astype(np.int32)
-        windows, positions = index.find(symbols[self.words])
+    @classmethod
+    def of(cls, row: pa.Table) -> _Block:
+        """The block in a row of ``_encode_block``."""
+        words, lengths = (from_lists(row[name])[0] for name in ("words", "lengths"))
+        return cls(row["vocabulary"][0].values, words, lengths, row["item_ids"][0].values)
 
-        text_starts = shard.bounds + np.arange(len(texts) + 1)
-        owners = text_starts.searchsorted(positions, side="right") - 1
-        starts = positions - text_starts[owners]
-        stops = starts + (self.words != NO_SYMBOL).sum(axis=1)[windows]
-        spans = _merge_spans(owners, starts, stops, len(texts))
-        return np.diff(shard.bounds), spans, self._items_per_text(owners, windows, len(texts))
+    def windows(self, shard: _Shard, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that may occur in a shard, as rows of its symbols, and the item of each.
 
-    def _items_per_text(self, owners: np.ndarray, windows: np.ndarray, texts: int) -> pa.Array:
-        windows, bounds = distinct_per_list(owners, windows, texts)
-        counts = np.diff(self.holder_bounds)[windows]
-        items = self.holders[ranges(self.holder_bounds[windows], counts)]
-        items, bounds = distinct_per_list(np.repeat(owners_of(bounds), counts), items, texts)
-        return to_lists(self.item_ids.take(items), bounds)
+        Cut the words into halves of a window, and each window holds a whole one. Only the windows
+        around the halves that occur have to be searched, and the items shorter than a window.
+        """
+        known = pc.add(pc.index_in(self.vocabulary, shard.vocabulary), _FIRST_WORD)
+        symbols = known.fill_null(_ABSENT).to_numpy().astype(np.int32)[self.words]
+        runs = sliding_window_view(np.pad(symbols, (0, window)), window)
+
+        half, bounds = (window + 1) // 2, bounds_of(self.lengths)
+        occurring = half * shard.index.occurring(runs[: len(self.words) : half, :half])
+        starts = np.maximum(occurring[:, None] - np.arange(half), 0).ravel()
+        starts = starts[starts + window <= bounds[bounds.searchsorted(starts, "right")]]
+        starts = np.append(starts, bounds[:-1][(self.lengths > 0) & (self.lengths < window)])
+        items = bounds.searchsorted(starts, "right") - 1
+        within_item = np.arange(window) < self.lengths[items, None]
+        return np.where(within_item, runs[starts], NO_SYMBOL), items
 
 
 def find_contamination(
@@ -74,6 +114,7 @@ def find_contamination(
     min_percent: int = 5,
     shard_bytes: int = 2 << 20,
     block_bytes: int = 4 << 20,
+    broadcast_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add what each whole text shares with the ``benchmark`` of ``item_id`` and ``text``.
 
@@ -84,24 +125,31 @@ def find_contamination(
     - ``item_ids``, the distinct ids of the items that occur, sorted as strings
     - ``contaminated``, whether some words and at least ``min_percent`` of all are hit
 
-    Every row is judged alone. A null text has no words, in a document as in an item. An item with
-    a null id makes hits but is not listed. Tasks hold about ``block_bytes`` of the benchmark at a
-    time; a larger one takes one pass over the corpus per block, with the same result.
+    Every row is judged alone, a very long text is a shard of its own, and no rows give no rows. A
+    null text has no words, in a document as in an item. An item with a null id makes hits but is
+    not listed.
+
+    A benchmark of up to ``broadcast_bytes`` takes one pass, in which the corpus is neither shuffled
+    nor stored. Each further part of that size takes a pass that stores only what it finds. Larger
+    shards make a large benchmark faster. No size changes a result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), valid_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    schema, found = f"n_words long, spans {_SPANS}, item_ids array<string>", F.col("n_words")
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        search = _windows_of(chosen.toArrow(), window).search
-        spans, item_ids = found["spans"], found["item_ids"]
-        if block:
-            docs = materialise(docs)
-            spans = F.arrow_udf(_merge_lists, _SPANS)(F.concat("spans", spans))
-            item_ids = F.concat("item_ids", item_ids)
-        so_far = {"n_words": found["n_words"], "spans": spans, "item_ids": item_ids}
-        docs = with_text_result(docs, "n_words", search, schema, shard_bytes).withColumns(so_far)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(size / block_bytes)))
+    items, passes = items.withColumn("block", block), math.ceil(size / broadcast_bytes)
+
+    def search(rows: DataFrame, part: int) -> DataFrame:
+        blocks = items.where(F.col("block") % passes == part).groupBy("block")
+        encoded = blocks.applyInArrow(_encode_block, _BLOCK).toArrow()
+        search_shard = partial(_search, docs.sparkSession.sparkContext.broadcast(encoded), window)
+        return with_text_columns(rows, search_shard, _FOUND, shard_bytes)
+
+    texts = docs.select(_digest().alias("digest"), "text")
+    further = [
+        stage(search(texts, part).where(F.size("spans") > 0).drop("text", "n_words"))
+        for part in range(1, passes)
+    ]
+    docs = _with_further_hits(search(docs, 0), stack(*further)) if further else search(docs, 0)
 
     hits = _covered_words(F.col("spans"))
     return docs.withColumns(
@@ -123,19 +171,47 @@ def remove_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", without_spans(valid_text(), "spans"))
 
 
-def _windows_of(items: pa.Table, window: int) -> _Windows:
+def _encode_block(items: pa.Table) -> pa.Table:
     words = split_words(items["text"].combine_chunks(), _LETTERS)
-    lengths = np.diff(words.bounds)
-    counts = np.maximum(lengths - window + 1, lengths > 0)
-    holders = owners_of(bounds_of(counts))
-    places = ranges(words.bounds[:-1], counts)[:, None] + np.arange(window)
-    within_item = places < words.bounds[holders + 1, None]
-    windows = np.where(within_item, words.ids.take(places, mode="clip"), NO_SYMBOL)
-    windows, numbers, copies = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    item_ids = items["item_id"].combine_chunks()
-    return _Windows(
-        words.vocabulary, windows, holders[numbers.argsort()], bounds_of(copies), item_ids
-    )
+    columns = {
+        "vocabulary": words.vocabulary.cast(pa.string()),
+        "words": words.ids,
+        "lengths": np.diff(words.bounds),
+        "item_ids": items["item_id"].combine_chunks(),
+    }
+    return pa.table({name: to_lists(each, [0, len(each)]) for name, each in columns.items()})
+
+
+def _search(blocks: Broadcast[pa.Table], window: int, texts: pa.Array) -> tuple:
+    """Index one shard, and give each text's word count, merged spans and items."""
+    shard, encoded = _Shard(texts), blocks.value
+    spans, holders, names = [np.empty((3, 0), int)], [np.empty(0, int)], [pa.array([], pa.string())]
+    for number in range(len(encoded)):
+        block = _Block.of(encoded.slice(number, 1))
+        occurrences, owners, items = shard.find(*block.windows(shard, window))
+        spans.append(occurrences)
+        holders.append(owners)
+        names.append(block.item_ids.take(items))
+
+    holders = np.concatenate(holders)
+    bounds = bounds_of(np.bincount(holders, minlength=len(texts)))
+    item_ids = to_lists(pa.concat_arrays(names).take(holders.argsort()), bounds)
+    return shard.lengths, _merge_spans(*np.hstack(spans), len(texts)), item_ids
+
+
+def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
+    """Add the spans and items that other passes have stored under the ``digest`` of a text."""
+    lists = ("spans", "item_ids")
+    merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
+    # Key and hits borrow the names of result columns, so that they cannot hide any of the input.
+    further = further.groupBy("digest").agg(merged).toDF("n_hit", "contaminated")
+    found = lookup(found.withColumn("n_hit", _digest()).drop("contaminated"), further, ["n_hit"])
+    both = {name: F.concat(name, F.nvl(F.col("contaminated")[name], F.array())) for name in lists}
+    return found.withColumns(both).withColumn("spans", F.arrow_udf(_merge_lists, _SPANS)("spans"))
+
+
+def _digest() -> Column:
+    return F.sha2(valid_text(), 256)
 
 
 def _merge_spans(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, texts: int) -> pa.Array:

@@ -77,6 +77,10 @@ class FmIndex:
         found, low, high = self._search_backward(patterns)
         return np.repeat(found, high - low), self._locate(ranges(low, high - low))
 
+    def occurring(self, patterns: np.ndarray) -> np.ndarray:
+        """The numbers of the patterns that occur at all, without locating them."""
+        return self._search_backward(patterns)[0]
+
     def _search_backward(self, patterns: np.ndarray) -> tuple[np.ndarray, ...]:
         """The patterns that occur, each with the range of the sorted suffixes that it begins."""
         alive = np.flatnonzero(patterns.max(axis=1) <= self._largest)

@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebook.llm import decontamination
 from closebook.llm.decontamination import find_contamination, remove_spans
 from closebook.llm.fm_index import NO_SYMBOL, FmIndex, suffix_array
-from tests.llm.made_up import ITEM, by_id, frame, prose
+from tests.compare import plan_of
+from tests.llm.made_up import DOCUMENT, ITEM, by_id, frame, prose, table, write_tables
 
 SEQUENCES = st.lists(st.integers(1, 3), max_size=200)
 PATTERNS = st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), min_size=1, max_size=8)
@@ -42,8 +44,16 @@ def test_the_index_locates_every_occurrence(symbols, patterns, sample_every):
     ]
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 200, "block_bytes": 60}])
-def test_hits_and_items_match_a_plain_scan(spark, limits):
+@pytest.mark.parametrize(
+    ("window", "limits"),
+    [
+        (4, {}),
+        (1, {}),
+        (5, {"shard_bytes": 200, "block_bytes": 12}),
+        (4, {"shard_bytes": 200, "block_bytes": 20, "broadcast_bytes": 60}),
+    ],
+)
+def test_hits_and_items_match_a_plain_scan(spark, window, limits):
     draw = random.Random(0)
 
     def text(words: int) -> str:
@@ -53,12 +63,12 @@ def test_hits_and_items_match_a_plain_scan(spark, limits):
     items += [items[0], (20, items[1][1]), (21, None), (22, "..."), (None, "7 7"), (23, "no such")]
     texts = [*(text(draw.randint(1, 80)) for _ in range(40)), None, ""]
     docs, benchmark = frame(spark, enumerate(texts)), frame(spark, items, ITEM)
-    found = by_id(find_contamination(docs, benchmark, window=4, **limits))
+    found = by_id(find_contamination(docs, benchmark, window, **limits))
 
     for number, words in enumerate(map(words_of, texts)):
         hit, names = set(), set()
         for item_id, item in items:
-            item, length = words_of(item), min(len(words_of(item)), 4)
+            item, length = words_of(item), min(len(words_of(item)), window)
             windows = [item[i : i + length] for i in range(len(item) - length + 1) if item]
             for start in (i for i in range(len(words)) if words[i : i + length] in windows):
                 hit.update(range(start, start + length))
@@ -70,6 +80,25 @@ def test_hits_and_items_match_a_plain_scan(spark, limits):
         assert not any(span.stop in hit for span in row.spans)
 
 
+def test_ten_blocks_share_one_index_and_no_text_is_stored(spark, tmp_path, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted_index(symbols):
+        built.add(1)
+        return FmIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FmIndex", counted_index)
+    items = [(n, prose(n, 50)) for n in range(60)]
+    folder = write_tables({"documents": table(items[::3], DOCUMENT)}, tmp_path)
+    block_bytes = sum(len(text) for _, text in items) // 10 + 1
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = find_contamination(docs, frame(spark, items, ITEM), block_bytes=block_bytes)
+
+    assert all(row.item_ids == [str(row.doc_id)] and row.n_hit == 50 for row in found.collect())
+    assert built.value == 1
+    assert found.inputFiles() == docs.inputFiles() and "Exchange" not in plan_of(found)
+
+
 def test_five_percent_contaminate_and_no_window_spans_two_documents(spark):
     item = prose(0, 13, "ol")
     head, tail = item.split(" ", 1)
