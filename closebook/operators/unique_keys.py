@@ -65,6 +65,7 @@ def describe_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     used = [table.columns[names.index(name)] for name in {name for key in keys for name in key}]
     nulls = F.array(*(F.col(name).isNull() for name in table.columns)).alias("nulls")
     incomplete = table.where(" OR ".join(f"{name} IS NULL" for name in sorted(used))).distinct()
+    # One row that counts nothing keeps the keys in the result if no row has a null.
     patterns = stack(incomplete.groupBy(nulls).count(), rows.sparkSession.range(1).drop("id"))
     has_null = F.array_contains(F.zip_with("nulls", "chosen", lambda null, key: null & key), True)
     return (

@@ -19,6 +19,7 @@ from closebook.plans.market.surface_grid import surface_grid
 from closebook.sources.books import Books
 from tests.compare import assert_rows, duckdb_over, rows_of
 from tests.made_up import at, frame, march, records, table
+from tests.workers import tasks_need_no_package
 
 HOUR = timedelta(hours=1)
 
@@ -92,7 +93,8 @@ def test_the_risk_model_equals_numpy_on_the_dense_returns(spark, odd_dir, tmp_pa
     vectors, variances, _ = np.linalg.svd(matrix)
 
     model = RiskModel(spark, str(tmp_path))
-    factors = model.fit(Books(spark, odd_dir))
+    with tasks_need_no_package():
+        factors = model.fit(Books(spark, odd_dir))
     expected = [
         (number, symbol, float(loading * np.sign(max(vector, key=abs))), variance * 1e9, share)
         for number, (vector, variance) in enumerate(zip(vectors.T, variances.tolist()), 1)
