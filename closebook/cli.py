@@ -214,7 +214,8 @@ def _broker_statements(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _zero_curves(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bootstrap a zero-rate curve from each file in a folder of deposit and bond yields."""
-    return zero_curves(read_curve_folder(spark, args.folder))
+    market = market_days(Books(spark, args.holidays).daily_marks) if args.holidays else None
+    return zero_curves(read_curve_folder(spark, args.folder), market=market)
 
 
 def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -414,7 +415,6 @@ def _parser() -> ArgumentParser:
     command(_freshness, data)
     command(_load_bank_changes, data, inbox, out)
     command(_broker_statements).add_argument("folder")
-    command(_zero_curves).add_argument("folder")
     command(_marks, data, instants)
     command(_vol_surface, data, instants)
     command(_daily_positions, out).add_argument("delivery", help="Parquet files with the fills")
@@ -431,6 +431,10 @@ def _parser() -> ArgumentParser:
     for at_instant in (positions_at, valued_at):
         at_instant.add_argument("instant", type=_wall_time, help="Chicago time, or with an offset")
 
+    curves = command(_zero_curves)
+    curves.add_argument("folder")
+    curves.add_argument("--holidays", metavar="DATA", help="pay on a data folder's business days")
+
     vol_grid = command(_vol_grid, data, days)
     vol_grid.add_argument("--deltas", nargs="+", type=int, default=GRID_DELTAS, metavar="PERCENT")
     vol_grid.add_argument("--tenors", nargs="+", type=int, default=GRID_TENORS, metavar="DAYS")

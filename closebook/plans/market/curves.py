@@ -7,9 +7,14 @@ Each curve is one row with the points of one file, so curves are solved side by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import ColumnOrName, as_column
+from closebook.operators.business_days import BusinessDays
+from closebook.operators.picks import last_per_key
 from closebook.plans.inbox.curve_points import DEPOSIT, curve_points
 from closebook.sources.books import read_table
 
@@ -22,17 +27,25 @@ PRICE_TOLERANCE = 1e-11
 _NODES = "array<struct<t: double, z: double, slope: double>>"
 
 
-def zero_curves(points: DataFrame, months: int = 360) -> DataFrame:
+def zero_curves(
+    points: DataFrame, months: int = 360, market: BusinessDays | None = None
+) -> DataFrame:
     """The annually compounded ``zero_rate`` of each curve at every ``tenor_month`` from 0.
 
     Points are taken in order of maturity, and each adds the node at which it is worth exactly par.
     A curve with a point that no rate can price gives no rows. If a rate exists but is not found,
     the job fails.
+
+    With a ``market``, whatever is due on a closed day is paid on the following business day, with
+    interest until then. Of points that thus mature together, the one due last counts.
     """
-    maturity = _years(F.col("maturity_date"))
+    paid_on = market.roll if market else as_column
+    points = points.withColumn("t", _years(paid_on("maturity_date")))
+    if market:
+        points = last_per_key(points, ["curve", "anchor_date", "t"], ["maturity_date"])
     by_maturity = F.sort_array(F.collect_list(F.struct("t", "flows")))
     curves = (
-        points.select("curve", "anchor_date", maturity.alias("t"), _cash_flows().alias("flows"))
+        points.select("curve", "anchor_date", "t", _cash_flows(paid_on).alias("flows"))
         .groupBy("curve", "anchor_date")
         .agg(F.aggregate(by_maturity, F.array().cast(_NODES), _add_node).alias("nodes"))
     )
@@ -62,17 +75,18 @@ def _years(day: Column) -> Column:
     return F.datediff(day, "anchor_date") / DAYS_PER_YEAR
 
 
-def _cash_flows() -> Column:
+def _cash_flows(paid_on: Callable[[ColumnOrName], Column]) -> Column:
     """What a point pays per unit invested, as ``(t, amount)``; a deposit pays only at maturity."""
-    anchor, maturity, rate = F.col("anchor_date"), F.col("maturity_date"), F.col("rate")
+    anchor, maturity, rate = F.col("anchor_date"), paid_on("maturity_date"), F.col("rate")
 
     def flow(start: Column, end: Column) -> Column:
         interest = rate * F.datediff(end, start) / DAYS_PER_YEAR
-        amount = interest + (end == maturity).cast("double")
+        amount = interest + ((start < end) & (end == maturity)).cast("double")
         return F.struct(_years(end).alias("t"), amount.alias("amount"))
 
     def coupon_date(periods_back: Column) -> Column:
-        return F.greatest(F.add_months(maturity, -COUPON_MONTHS * periods_back), anchor)
+        due = F.add_months("maturity_date", -COUPON_MONTHS * periods_back)
+        return F.greatest(paid_on(due), anchor)
 
     enough_periods = (_years(maturity) * 12 / COUPON_MONTHS).cast("int")
     coupons = F.transform(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from closebook.jobs.market_calendar import calendar_table, write_market_calendar
 from closebook.operators.business_days import BusinessDays, Roll
 from closebook.operators.days import Calendar
+from closebook.plans.market.curves import zero_curves
 from closebook.plans.positions.value_dates import value_dates
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.made_up import at, books, march, records, table
+from tests.made_up import at, books, frame, march, records, table
 
 CALENDARS = {
     "only weekends are known": (),
@@ -110,6 +111,21 @@ def test_value_dates_and_the_delivered_calendar_by_hand(spark, futures_books, tm
     assert [row for row in delivered if row[3]] == [(march(12), 1, march(7), [march(8), march(11)])]
 
 
+def test_a_curve_prices_rolled_payments_at_par(spark):
+    # The market opens only 180 and 360 days after the anchor, so all is paid on those two days.
+    market = BusinessDays(Calendar((march(1), date(2024, 8, 28), date(2025, 2, 24))))
+    points = frame(
+        spark,
+        "curve string, anchor_date date, point_type string, maturity_date date, rate double",
+        ("US", march(1), "Deposit", date(2024, 8, 24), 0.04),
+        ("US", march(1), "Deposit", date(2025, 2, 22), 0.5),
+        ("US", march(1), "Bond", date(2025, 2, 23), 0.06),
+    )
+    rates = dict(rows_of(zero_curves(points, 12, market).select("tenor_month", "zero_rate")))
+    half_year, year = (1 + rates[6]) ** -0.5, 1 / (1 + rates[12])
+    assert (1.02 * half_year, 0.03 * half_year + 1.03 * year) == pytest.approx((1, 1), abs=1e-10)
+
+
 def test_dating_rows_needs_no_join_and_no_shuffle(spark):
     market = BusinessDays(Calendar((march(1), march(5))))
     dated = spark.range(9).select(market.roll(F.expr("date_from_unix_date(int(id))")))
