@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import or_zero, total
+from closebook.llm.ragged import runs_of
 from closebook.llm.words import WORD_PATTERN
 from closebook.operators.joins import lookup
 from closebook.operators.numbering import numbered, with_earlier
@@ -113,14 +115,16 @@ def balanced_mix(
         .select(*_UNIT, "words", "documents", "chance", "blocks")
     )
 
-    def balance(block: pa.Table) -> pa.Table:
-        return _balance_block(block, seed)
+    def balance(parcel: pa.Table) -> pa.Table:
+        return _balance_blocks(parcel, seed)
 
-    drawn, most_blocks = [], sources.agg(F.max("blocks")).first()[0] or 1
-    merged = block_size // _PASSED_ON
+    most_blocks, documents = sources.agg(F.max("blocks"), total("source_documents")).first()
+    # The blocks of small sources travel together, so that each is not a call of its own.
+    parcel = F.pmod(F.xxhash64("source", "block"), F.lit(documents // block_size + 1))
+    drawn, most_blocks, merged = [], most_blocks or 1, block_size // _PASSED_ON
     while most_blocks:
         blocks = pending.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        flown = materialise(blocks.groupBy("source", "block").applyInArrow(balance, blocks.schema))
+        flown = materialise(blocks.groupBy(parcel).applyInArrow(balance, blocks.schema))
         drawn.append(flown.where("chance = 1").select(*_UNIT, F.lit(1).alias("drawn")))
         undecided = flown.where("chance > 0 AND chance < 1")
         pending = undecided.withColumn("blocks", F.ceil(F.col("blocks") / merged))
@@ -181,6 +185,7 @@ def _with_chances(sources: DataFrame, targets: DataFrame, block_size: int) -> Da
     return lookup(sources, targets.select("source", "target"), ["source"], nulls_match=True).select(
         "source",
         "source_size",
+        "source_documents",
         target.alias("target"),
         F.floor(rate).alias("certain"),
         (rate % 1).alias("chance"),
@@ -188,16 +193,23 @@ def _with_chances(sources: DataFrame, targets: DataFrame, block_size: int) -> Da
     )
 
 
-def _balance_block(block: pa.Table, seed: int) -> pa.Table:
-    """Fly a block, and land it if it is its source's only one."""
-    block = block.sort_by([("words", "descending"), ("doc_id", "ascending")])
-    identity = [block[name][0].as_py() for name in ("source", "blocks", "block")]
-    random = np.random.default_rng(xxhash.xxh3_64_intdigest(repr([seed, *identity]).encode()))
-    totals = np.array([block["words"].to_numpy(), block["documents"].to_numpy()], np.float64)
-    chances = fly(block["chance"].to_numpy(), totals, random, _PASSED_ON)
-    if block["blocks"][0].as_py() == 1:
-        chances = land(fly(chances, totals, random), totals, random)
-    return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
+def _balance_blocks(units: pa.Table, seed: int) -> pa.Table:
+    """Fly each of some blocks, and land those that are their source's only one."""
+    order = [("source", "ascending"), ("block", "ascending"), ("words", "descending")]
+    units = units.sort_by([*order, ("doc_id", "ascending")]).combine_chunks()
+    identities = [units[name].to_pylist() for name in ("source", "blocks", "block")]
+    all_totals = np.array([units["words"].to_numpy(), units["documents"].to_numpy()], np.float64)
+    chances = units["chance"].to_numpy().copy()
+    for start, stop in pairwise(runs_of(*(np.array(each, object) for each in identities))):
+        source, blocks, block = (each[start] for each in identities)
+        identity = repr([seed, source, blocks, block]).encode()
+        random = np.random.default_rng(xxhash.xxh3_64_intdigest(identity))
+        totals = all_totals[:, start:stop]
+        flown = fly(chances[start:stop], totals, random, _PASSED_ON)
+        if blocks == 1:
+            flown = land(fly(flown, totals, random), totals, random)
+        chances[start:stop] = flown
+    return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
 
 
 def _balanced_push(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
