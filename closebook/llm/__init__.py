@@ -3,6 +3,10 @@
 Every operator takes DataFrames and returns DataFrames. Documents have a ``text`` and, where rows
 must be told apart, an integer ``doc_id``. A result column replaces an input column of the same
 name; no other input column has any effect. ``queries`` applies each operator to a data folder.
+
+Texts are never cut, so a task's memory also follows the longest one. An empty table gives an empty
+result with the usual columns. If the session leaves ``spark.sql.execution.arrow.maxBytesPerBatch``
+unset, the operators set it to 8 MB, as a task holds several copies of a batch outside the heap.
 """
 
 import sys

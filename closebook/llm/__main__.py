@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.llm import queries
 from closebook.llm.decontamination import find_contamination, remove_spans
+from closebook.llm.manifest import Manifest, write_manifest
 from closebook.llm.similar_vectors import measure_recall
+from closebook.llm.substrings import remove_repeats
+from closebook.queries import Query
 from closebook.session import build_session
 
 
@@ -20,6 +24,11 @@ def decontaminated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_spans(found).select("doc_id", "text", "n_hit", "contaminated")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of 20 words or more that also stand earlier."""
+    return remove_repeats(queries.read_corpus_table(spark, data_dir, "documents"))
+
+
 def vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true links that the vector index finds, by brute force on a sample."""
     embeddings = queries.read_corpus_table(spark, data_dir, "embeddings")
@@ -38,22 +47,59 @@ JOBS = (
     queries.boilerplate_removal,
     queries.benchmark_contamination,
     decontaminated_texts,
+    queries.substring_removal,
+    texts_without_repeats,
+    queries.phrase_collocations,
     queries.source_mix,
     queries.hilbert_shards,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Write the whole result of one job as Parquet."""
+    """Write the whole result of one job as Parquet, or write or verify a manifest."""
+    args = _parser().parse_args(arguments)
+    args.run(build_session(args.job), args)
+
+
+def _write_result(job: Query, spark: SparkSession, args: Namespace) -> None:
+    job(spark, args.data).write.parquet(args.out)
+
+
+def _write_manifest(spark: SparkSession, args: Namespace) -> None:
+    """Store a Merkle manifest of the documents, and print the root to keep."""
+    print(write_manifest(queries.read_corpus_table(spark, args.data, "documents"), args.out).root)
+
+
+def _verify_manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the documents that a copy has changed, added or lost; fail if there are any."""
+    manifest = Manifest(spark, args.manifest)
+    if manifest.root != args.root:
+        raise SystemExit(f"the manifest has another root: {manifest.root}")
+    copy = queries.read_corpus_table(spark, args.data, "documents")
+    manifest.differences(copy).write.parquet(args.out)
+    if count := spark.read.parquet(args.out).count():
+        raise SystemExit(f"{count} documents differ; they are listed in {args.out}")
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser("closebook.llm", description="Prepare a text corpus for training.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+
+    def command(described: Callable, run: Callable) -> ArgumentParser:
+        name, about = described.__name__.lstrip("_"), described.__doc__.replace("%", "%%")
+        added = jobs.add_parser(name, help=about)
+        added.add_argument("--data", required=True, help="the folder with the corpus tables")
+        added.add_argument("--out", required=True, help="a new folder for the result")
+        added.set_defaults(run=run)
+        return added
+
     for job in JOBS:
-        command = jobs.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
-        command.add_argument("--data", required=True, help="the folder with the corpus tables")
-        command.add_argument("--out", required=True, help="a new folder for the result")
-        command.set_defaults(run=job)
-    args = parser.parse_args(arguments)
-    args.run(build_session(args.job), args.data).write.parquet(args.out)
+        command(job, partial(_write_result, job))
+    command(_write_manifest, _write_manifest)
+    verify = command(_verify_manifest, _verify_manifest)
+    verify.add_argument("--manifest", required=True, help="the folder of write_manifest")
+    verify.add_argument("--root", required=True, help="the root that it printed")
+    return parser
 
 
 if __name__ == "__main__":

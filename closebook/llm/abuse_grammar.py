@@ -7,6 +7,7 @@ symbol carries its weight so far, and each arc adds the change that it makes to
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from closebook.llm.transducers import Arc, Transducer
@@ -119,15 +120,20 @@ class Symbol(NamedTuple):
 WORD = Symbol("word")
 
 
+def transducers() -> list[Transducer]:
+    """The five parts of the grammar. Each reads what the one before it writes."""
+    return [
+        Transducer(None, _insult),
+        Transducer((0, "opening"), _threat),
+        Transducer((0, False), _negation),
+        Transducer("own", _reported_speech),
+        Transducer((0, 0, 0.0), _target),
+    ]
+
+
 def abuse_grammar() -> Transducer:
     """All five transducers as one."""
-    return (
-        Transducer(None, _insult)
-        .then(Transducer((0, "opening"), _threat))
-        .then(Transducer((0, False), _negation))
-        .then(Transducer("own", _reported_speech))
-        .then(Transducer((0, 0, 0.0), _target))
-    )
+    return reduce(Transducer.then, transducers())
 
 
 def _insult(state: None, symbol: Symbol) -> Arc:

@@ -35,6 +35,7 @@ def boilerplate_lines(
 
     Lines end at line feeds and compare by a 64-bit hash, without the white space around them. Blank
     lines are never boilerplate. A null ``site`` counts as no site, and repeated rows add nothing.
+    Texts and lines of any length are read whole, and no rows give no rows.
     """
     lines = docs.where(F.col(site).isNotNull()).select(F.xxhash64(site).alias("site"), "text")
     if min_texts is not None:

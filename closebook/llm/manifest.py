@@ -112,6 +112,12 @@ class Manifest:
         """The ``doc_id`` and ``leaf`` of the rows whose id a copy has lost."""
         return _by_id(self._leaves(), docs, "left_anti").select("doc_id", "leaf")
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` of each row whose ``problem`` in a copy is changed, added or lost."""
+        problem = F.when(F.col("leaf").isNull(), "added").otherwise("changed").alias("problem")
+        failed = self.verify(docs).where("NOT verified").select("doc_id", problem)
+        return failed.union(self.missing_from(docs).select("doc_id", F.lit("lost")))
+
     def _leaves(self) -> DataFrame:
         return self._trees.nodes(0).selectExpr("doc_id", "tree", "position", "digest AS leaf")
 

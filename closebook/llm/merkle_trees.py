@@ -41,7 +41,7 @@ class Forest:
     height: int = 0
 
     def grow(self, leaves: DataFrame) -> Forest:
-        """Store the leaves and the levels above them. Each is computed from the stored one below."""
+        """Store the leaves and the levels above, each computed from the stored one below."""
         leaves.write.parquet(self._folder(0))
         widest, height = self.nodes(0).agg(F.max("width")).first()[0] or 0, 0
         while self.arity**height < widest:

@@ -40,8 +40,8 @@ def assign_shards(
 
     Ties on the curve are ordered by hashes of the text and the id, so equal texts with equal
     metadata are neighbours and the result does not depend on partitioning. Repeated rows each get
-    a slot. With fewer rows than shards, some shards stay empty. Without ``keep_text``, the texts
-    are left out of the result and are never shuffled.
+    a slot. With fewer rows than shards, some shards stay empty, and no rows give no rows. No text
+    is split, however long. Without ``keep_text``, the texts are left out and never shuffled.
     """
     if shards < 1 or law not in ("rows", "bytes") or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need a shard or more, the law rows or bytes, and 1 to 63 bits in all")
@@ -89,7 +89,8 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIME
     """Write two new Parquet tables under ``path``: the ``shards``, and their ``manifest``.
 
     A shard is a folder of files in the order of their slots. The rows are written from where they
-    are, so a shard may be larger than any task.
+    are, so a shard may be larger than any task. Without rows, there is no shard and the manifest
+    is empty.
     """
     in_order = sharded.sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(f"{path}/shards")

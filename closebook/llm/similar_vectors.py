@@ -47,7 +47,7 @@ def similar_vector_groups(
 
     A row links with nothing if its id or label is null, or if its vector is null, empty or zero or
     has a null or non-finite component. Vectors of different lengths are not compared. A repeated
-    row is one more linked vector, and rows that repeat an id share a component.
+    row is one more linked vector, and rows that repeat an id share a component. No rows give none.
     """
     keyed = _keyed(embeddings)
     keys, usable = materialise(keyed.drop("embedding")), keyed.dropna(subset="digest")

@@ -180,7 +180,7 @@ def _without(spans: Column) -> Column:
     def between(words: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(words))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+        kept = F.zip_with(starts, stops, lambda at, stop: F.slice(words, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "")
 
     return F.transform(F.array(F.regexp_extract_all("text", F.lit(_WORD_AND_GAP), 0)), between)[0]

@@ -33,9 +33,9 @@ def plain_collocations(rows, top, min_count):
     for (lang, *words), a in candidates.items():
         phrase = " ".join(words)
         if not any(
-            key[0] == lang and len(key) > len(words) + 1 and f" {phrase} " in f" {' '.join(key[1:])} "
+            f" {phrase} " in f" {' '.join(key[1:])} "
             for key, f in candidates.items()
-            if 100 * f >= 80 * a
+            if 100 * f >= 80 * a and key[0] == lang and len(key) > len(words) + 1
         ):
             parts = [(words[:k], words[k:]) for k in range(1, len(words))]
             sides = [(counts[lang, *left], counts[lang, *right]) for left, right in parts]

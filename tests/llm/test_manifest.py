@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from closebook.llm import __main__ as command_line
 from closebook.llm.manifest import Manifest, write_manifest
-from tests.llm.made_up import DOCUMENT, by_id, frame, odd_tables, table
+from tests.llm.made_up import DOCUMENT, by_id, frame, odd_tables, table, write_tables
 from tests.llm.plain_merkle import plain_leaf, plain_proofs
 
 SIZES = {None: 2, "": 1, "ka": 65, "ol": 16, "ру": 17, "￮": 3, "😀": 4}
@@ -43,6 +44,24 @@ def test_a_reopened_manifest_proves_some_rows_and_finds_every_change(spark, tmp_
     assert list(by_id(manifest.missing_from(copy))) == [ids[3]]
 
 
+def test_the_command_line_lists_what_a_copy_has_changed(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+
+    def run(job, rows, out, *more):
+        data = write_tables({"documents": table(rows, DOCUMENT)}, tmp_path)
+        command_line.main([job, "--data", data, "--out", f"{tmp_path}/{out}", *more])
+
+    run("write_manifest", [(1, "a"), (2, "b"), (3, "c")], "manifest")
+    trusted = ["--manifest", f"{tmp_path}/manifest", "--root", capsys.readouterr().out.strip()]
+    with pytest.raises(SystemExit, match="another root"):
+        run("verify_manifest", [], "none", *trusted[:-1], "0" * 64)
+    # Deliberately corrupted: one text is changed, one is lost and one is added.
+    with pytest.raises(SystemExit, match="3 documents differ"):
+        run("verify_manifest", [(1, "a"), (2, "B"), (4, "d")], "found", *trusted)
+    found = dict(spark.read.parquet(f"{tmp_path}/found").collect())
+    assert found == {2: "changed", 3: "lost", 4: "added"}
+
+
 def test_odd_rows_are_leaves_like_any_others(spark, tmp_path):
     rows = odd_tables()["documents"]
     docs = spark.createDataFrame(rows)
