@@ -1,10 +1,9 @@
 """A small causal self-attention network in numpy, with its gradients and its optimiser.
 
 One head attends from each position to itself and those before it, with a bias towards recent ones
-in place of position embeddings (Press et al., 2022). A residual connection and a tanh lead to the
+in place of position embeddings (Press et al., 2022). A clipped residual connection leads to the
 class of the next subword by two small softmaxes: one picks a group of classes, and the group's own
-picks its member (Morin and Bengio, 2005). All windows of a batch move together. Scores and logits
-are in bits.
+picks its member (Morin and Bengio, 2005). All windows of a batch move together. Logits are in bits.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import numpy as np
 from closebook.llm.ragged import bounds_of, owners_of
 
 _LN_2 = math.log(2)
-_MAX_SCORE = 30.0
+_MAX_SCORE = 20.0
 
 
 class Windows(NamedTuple):
@@ -117,12 +116,11 @@ class Network:
         d_groups, d_members = np.split(d_outputs, 2, axis=1)
         d_counted = _grouped_product(d_logits, outputs, groups)
         d_sum = np.zeros_like(hidden)
-        _put_rows(d_sum.reshape(-1, hidden.shape[2]), places, d_counted * (1 - counted * counted))
+        _put_rows(d_sum.reshape(-1, hidden.shape[2]), places, d_counted * (abs(counted) < 1))
 
         d_attended = _project(d_sum, value.T)
         d_attended /= divisors
         d_embedded = attention.mT @ d_attended
-        d_attended *= _LN_2
         d_scores = d_attended @ keys
         d_scores -= _spread_sums(d_attended * attended, inputs.shape[1])
         d_scores *= attention
@@ -167,14 +165,14 @@ class Network:
         embedded = self.weights.take(inputs, axis=0)
         keys, queries = _transposed(embedded), _project(embedded, query)
         attention = queries @ keys
-        np.exp2(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
+        np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= _causal_mask(inputs.shape[1])
         divisors = _spread_sums(attention, embedded.shape[2])
         attended = attention @ embedded
         attended /= divisors
         hidden = _project(attended, value)
         hidden += embedded
-        np.tanh(hidden, out=hidden)
+        hidden.clip(-1, 1, out=hidden)
         return _Activations(embedded, keys, queries, attention, divisors, attended, hidden)
 
 

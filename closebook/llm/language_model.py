@@ -25,7 +25,7 @@ from closebook.llm.subword_classes import class_tree, runs_by_spelling
 from closebook.llm.subwords import Subwords
 from closebook.llm.words import chunks
 
-_BATCH_WINDOWS = 512
+_BATCH_WINDOWS = 256
 _CHUNK_BYTES = 512 << 10
 _SMOOTHING = 0.1
 # The most rows and columns in the table of neighbouring subwords, whatever the corpus.
@@ -46,7 +46,7 @@ class LanguageModel:
 def train_language_model(
     encoded: DataFrame,
     subwords: Subwords,
-    width: int = 16,
+    width: int = 12,
     context: int = 16,
     branches: int = 16,
     learning_rate: float = 0.2,
