@@ -80,11 +80,11 @@ class Dealer:
 
 
 def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> DataFrame:
-    """Per ``lang``, every word and each longer ``phrase`` that occurs ``min_count`` times.
+    """Per ``lang``, each ``phrase`` that occurs ``min_count`` times, with its exact ``count``.
 
-    The result also has the phrase's ``length`` in words and its exact ``count``. A-Z are folded,
-    and no phrase spans punctuation or a line end. A null language is ``und``, null and blank texts
-    add nothing, long texts are read whole, repeated rows count again, and no rows give no rows.
+    Its ``length`` in words may be 1, or 0: the empty phrase counts all words. A-Z are folded, and
+    no phrase spans punctuation or a line end. A null language is ``und``, null and blank texts add
+    nothing, long texts are read whole, repeated rows count again, and no rows give no rows.
     """
     if longest < 2 or min_count < 1:
         raise ValueError("a phrase has two words or more, and occurs at least once")
@@ -101,7 +101,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
         .applyInArrow(merge, "lang string, phrase string, length long, count long")
         .groupBy("lang", "phrase", "length")
         .agg(F.sum("count").alias("count"))
-        .where((F.col("length") == 1) | (F.col("count") >= min_count))
+        .where(F.col("count") >= min_count)
     )
 
 
@@ -126,7 +126,7 @@ def score_phrases(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
     around = inner.groupBy(*key).agg(F.max("count").alias("around"))
     is_nested = _exact("around") * 100 >= _exact("count") * nested_percent
     standing = lookup(weakest, around, key).where(~is_nested.eqNullSafe(True)).drop("around")
-    sizes = counts.where(length == 1).groupBy("lang").agg(F.sum("count").alias("words"))
+    sizes = counts.where(length == 0).select("lang", F.col("count").alias("words"))
     return lookup(standing, sizes, ["lang"])
 
 

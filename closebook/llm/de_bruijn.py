@@ -100,15 +100,16 @@ class Paths:
         """For each length from the longest down: it, a place of each phrase, and their counts.
 
         A phrase occurs as often as flow leaves its node, plus the times that a piece ends with it.
-        The nodes, so weighted, are the edges of the graph of the next length.
+        The nodes, so weighted, are the edges of the graph of the next length. All of a language's
+        flow leaves its empty phrase, which thus counts its words.
         """
         places, weights = ranges(self.starts, self.edges), np.repeat(self.weights, self.edges)
         numbers = pieces.phrase_numbers(places, longest)
         lengths, outflow = np.minimum(pieces.left[places], longest), 0
-        for length in range(longest, 0, -1):
+        for length in reversed(range(longest + 1)):
             counts = outflow + np.bincount(numbers[length], weights * (lengths == length))
             firsts = _first_occurrences(numbers[length])
-            outflow = np.bincount(numbers[length - 1][firsts], counts)
+            outflow = np.bincount(numbers[max(length - 1, 0)][firsts], counts)
             yield length, places[firsts], counts.astype(np.int64)
 
 

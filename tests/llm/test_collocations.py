@@ -21,6 +21,7 @@ def plain_counts(rows, longest):
     for _, text, lang, *_ in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
             words = re.findall(r"[^\x20\x09]+", piece)
+            counts[("und" if lang is None else lang,)] += len(words)
             for length in range(1, longest + 1):
                 for start in range(len(words) - length + 1):
                     counts["und" if lang is None else lang, *words[start : start + length]] += 1
@@ -60,7 +61,7 @@ def assert_counts(docs, rows, longest, min_count):
     expected = [
         (lang, " ".join(words), len(words), count)
         for (lang, *words), count in plain_counts(rows, longest).items()
-        if len(words) == 1 or count >= min_count
+        if count >= min_count
     ]
     assert_rows(count_phrases(docs, longest, min_count), expected)
 
@@ -94,6 +95,7 @@ def test_no_words_give_no_phrases(spark, rows):
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 2**61 + 1, 2**62 - 1, 2**62 - 3
     rows = [("ka", "x y", 2, a), ("ka", "x", 1, left), ("ka", "y", 1, right)]
+    rows.append(("ka", "", 0, left + right))
     counts = spark.createDataFrame(rows, "lang string, phrase string, length long, count long")
     [scored] = score_phrases(counts).collect()
     assert (scored.score, scored.words) == (2_000_000 * a // (left + right), left + right)
