@@ -35,7 +35,7 @@ def write_market_calendar(books: Books, out_dir: str) -> BusinessDays:
     first, last = (cut_day(extreme("fill_time"), DEFAULT_CUT) for extreme in (F.min, F.max))
     last_expiry = day_of(F.max("expiration_time"))
     extremes = traded.agg(first, last, last_expiry).toDF("first", "last", "expiry")
-    around = market.advance("first", -1), market.advance(market.roll("last"), 1)
+    around = market.advance("first", -1), market.day(market.number("last") + 1)
     needed = [*filter(None, extremes.select(*around, "expiry").first()), *market.known.days]
     span = min(needed, default=date.max), max(needed, default=date.min)
     calendar_table(books.spark, out_dir).replace(market.to_frame(books.spark, *span))

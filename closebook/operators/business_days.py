@@ -31,6 +31,7 @@ class BusinessDays:
 
     The days are numbered without gaps, the first known one being 0. Each method turns a date into
     its number and back, so it needs no join or walk, however long a closure is. Null gives null.
+    Arguments are named several times, so make one result a column before passing it to the next.
     """
 
     known: Calendar = Calendar(())
