@@ -70,7 +70,6 @@ def test_only_fitted_searched_and_estimated_reports_lack_sql():
         "approx_trade_counts",
         "candidate_key_discovery",
         "coin_return_factors",
-        "reconciliation_break_pairing",
         "vol_smile_fit",
         "zero_curve_bootstrap",
     }
