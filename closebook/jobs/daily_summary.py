@@ -92,10 +92,6 @@ class DailySummary:
         self.folder.write(POSITION_FILE, positions)
         return read_position_files(self.folder)
 
-    @cached_property
-    def _with_stored_cash(self) -> Holdings:
-        return self.holdings.computed(with_entries=False)
-
     @cached_property
     def _open_positions(self) -> OpenPositions:
         trading = None
@@ -112,10 +108,11 @@ class DailySummary:
     def _write_positions_and_balances(self) -> dict[str, DataFrame]:
         """Compute the two halves of the position file once, and write them apart and together."""
         spark, folder, rules = self.books.spark, self.folder, self.books.report_rules
-        derivatives, summary = run_together(
+        derivatives, summary, _ = run_together(
             spark,
             lambda: materialise(self._open_positions.rows),
-            lambda: materialise(balance_summary(self._with_stored_cash)),
+            lambda: materialise(balance_summary(self.holdings)),
+            lambda: folder.write(OLDER_CASH, older_cash(self.holdings)),
         )
         written = run_together(
             spark,
@@ -124,7 +121,6 @@ class DailySummary:
             lambda: folder.publish(POSITION_FILE, position_file(derivatives, summary, rules)),
             lambda: folder.write(FUTURES_DAYS, self._open_positions.futures_days),
             lambda: folder.write(UNMAPPED_ACCOUNTS, unmapped_accounts(summary)),
-            lambda: folder.write(OLDER_CASH, older_cash(self._with_stored_cash)),
         )
         return dict(zip([OPEN_POSITIONS.name, BALANCE_SUMMARY.name, POSITION_FILE.name], written))
 

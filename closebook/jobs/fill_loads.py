@@ -37,9 +37,9 @@ def insert_missing_fills(table: AppendTable, load: str, batch: DataFrame) -> Non
 
 
 def upsert_fills(table: VersionedTable, load: str, batch: DataFrame) -> None:
-    """Merge ``batch`` once, rewriting only the days that hold or receive one of its trades."""
+    """Merge delivered files once, rewriting only the days that hold or receive their trades."""
     counted = batch.withColumn("versions", F.lit(1))
-    table.merge(counted, ["tid"], latest_versions, table.load_of(load, counted))
+    table.merge(counted, ["tid"], latest_versions, table.load_of(load, counted), copy=False)
 
 
 def latest_versions(fills: DataFrame) -> DataFrame:

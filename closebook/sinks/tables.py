@@ -162,11 +162,14 @@ class VersionedTable:
         base = self._newest()
         self._commit(base, base.folders_of(days), self._filed(rows), loads)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], combine: Combine, load: Load) -> None:
+    def merge(
+        self, rows: DataFrame, keys: Sequence[str], combine: Combine, load: Load, copy: bool = True
+    ) -> None:
         """Fold ``rows`` in, once per load. ``combine`` reduces the old and new rows of each key.
 
         It sees only the keys that ``rows`` hold. The other stored rows are copied as they are, and
-        are not even shuffled unless the batch has very many keys.
+        are not even shuffled unless the batch has very many keys. Those keys are read several
+        times, from a ``copy`` that rows in Parquet files don't need.
         """
         base = self._newest()
         if base.includes(load):
@@ -176,7 +179,7 @@ class VersionedTable:
             self._commit(base, [], self._filed(combine(rows)), [load])
             return
 
-        rows = materialise(rows)
+        rows = materialise(rows) if copy else rows
         named, nearby = run_together(
             self._spark,
             lambda: broadcast_if_few(rows.select(*keys).distinct()),
