@@ -48,19 +48,6 @@ class Dealer:
     buckets: int
     crowded: np.ndarray
 
-    @classmethod
-    def fit(cls, texts: DataFrame) -> Dealer:
-        """Find the crowded words and pairs, at most a million of each, in a sample."""
-        size = text_bytes(texts)
-        buckets = bucket_count(texts.sparkSession, size, _GRAPH_BYTES)
-        sample = texts.sample(min(1.0, _SAMPLE_SHARE + _EXTRA_SAMPLE_BYTES / (size + 1)), seed=0)
-        seen = map_chunks(sample, _words_and_pairs, "key long, count long", _GRAPH_BYTES)
-        counts = stage(seen.groupBy("key").agg(F.sum("count").alias("count")))
-        places = (counts.agg(F.sum("count")).first()[0] or 0) / 2
-        share = max(_CROWDED_IN_BUCKET / buckets, _CROWDED_IN_CORPUS)
-        crowded = counts.where(F.col("count") > places * share).select("key").toArrow()
-        return cls(buckets, np.sort(crowded["key"].to_numpy().view(np.uint64)))
-
     def owners(self, pieces: Pieces, longest: int) -> np.ndarray:
         """The bucket of the edge at every place."""
         places, known = np.arange(len(pieces.left)), pieces.words.hashes()
@@ -79,6 +66,19 @@ class Dealer:
         return self.crowded.searchsorted(keys, "right") > self.crowded.searchsorted(keys)
 
 
+def fit_dealer(texts: DataFrame) -> Dealer:
+    """Find the crowded words and pairs, at most a million of each, in a sample."""
+    size = text_bytes(texts)
+    buckets = bucket_count(texts.sparkSession, size, _GRAPH_BYTES)
+    sample = texts.sample(min(1.0, _SAMPLE_SHARE + _EXTRA_SAMPLE_BYTES / (size + 1)), seed=0)
+    seen = map_chunks(sample, _words_and_pairs, "key long, count long", _GRAPH_BYTES)
+    counts = stage(seen.groupBy("key").agg(F.sum("count").alias("count")))
+    places = (counts.agg(F.sum("count")).first()[0] or 0) / 2
+    share = max(_CROWDED_IN_BUCKET / buckets, _CROWDED_IN_CORPUS)
+    crowded = counts.where(F.col("count") > places * share).select("key").toArrow()
+    return Dealer(buckets, np.sort(crowded["key"].to_numpy().view(np.uint64)))
+
+
 def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> DataFrame:
     """Per ``lang``, each ``phrase`` that occurs ``min_count`` times, with its exact ``count``.
 
@@ -90,7 +90,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> Dat
         raise ValueError("a phrase has two words or more, and occurs at least once")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = docs.select("text", F.make_valid_utf8(lang).alias("lang"))
-    deal = partial(_deal_paths, dealer=Dealer.fit(texts), longest=longest)
+    deal = partial(_deal_paths, dealer=fit_dealer(texts), longest=longest)
 
     def merge(parcels: pa.Table) -> pa.Table:
         return _bucket_counts(parcels, longest, min_count)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebook.llm.collocations import Dealer, count_phrases, score_phrases, top_collocations
+from closebook.llm.collocations import count_phrases, fit_dealer, score_phrases, top_collocations
 from closebook.llm.de_bruijn import Paths, Pieces
 from tests.compare import assert_rows
 from tests.llm.made_up import frame, odd_tables, prose
@@ -111,6 +111,6 @@ def test_unary_paths_are_compacted_up_to_a_fork():
 
 def test_a_pair_that_starts_a_quarter_of_all_edges_crowds_no_bucket(spark):
     texts = [" ".join(f"of the {prose(n * 50 + k, 2)}" for k in range(50)) for n in range(100)]
-    dealer = Dealer.fit(frame(spark, [(0, text, "ka") for text in texts]).select("text", "lang"))
+    dealer = fit_dealer(frame(spark, [(0, text, "ka") for text in texts]).select("text", "lang"))
     owners = dealer.owners(Pieces.of(pa.array(texts), pa.array(["ka"] * 100)), 4)
     assert np.unique(owners, return_counts=True)[1].max() < 2 * len(owners) / dealer.buckets
