@@ -26,7 +26,7 @@ from closebook.session import stage
 UNDETERMINED = "und"
 
 # The text behind one task's graph, and behind one bucket.
-_GRAPH_BYTES = 3 << 20
+_GRAPH_BYTES = 2 << 20
 # The sample that finds crowded words: 4 kB per full bucket, and some more for a small corpus.
 _SAMPLE_SHARE, _EXTRA_SAMPLE_BYTES = (4 << 10) / _GRAPH_BYTES, 256 << 10
 # A word or pair is crowded from this share of a bucket on, but never below that share of the text.
