@@ -35,6 +35,7 @@ from closebook.jobs.position_store import POSITION_REPORTS, PositionStore, repor
 from closebook.jobs.risk_model import RiskModel
 from closebook.jobs.venue_balances import write_venue_balances
 from closebook.operators.business_days import Roll
+from closebook.operators.inclusions import ValueIndex
 from closebook.operators.reshape import stack
 from closebook.period import ALL_DAYS, DEFAULT_CUT, Period
 from closebook.plans.inbox.curve_points import read_curve_folder
@@ -190,6 +191,13 @@ def _keys(spark: SparkSession, args: Namespace) -> DataFrame:
     return keys.orderBy("table_name", "null_key_rows", "column_count", "key_columns")
 
 
+def _links(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the columns whose values stand in another table, or the values that break such links."""
+    index = ValueIndex.of(stored_tables(spark, args.data, args.tables))
+    found = index.orphans(args.min_percent) if args.orphans else index.links(args.min_percent)
+    return found.orderBy(*found.columns)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish fills and end-of-day entries as catalog tables that join without a shuffle."""
     published = publish_book_tables(_books(spark, args), args.out, buckets=args.buckets)
@@ -410,6 +418,10 @@ def _parser() -> ArgumentParser:
         "--longer-than", type=_seconds, default=LONGEST_SILENCE, metavar="SECONDS"
     )
     command(_keys, data).add_argument("tables", nargs="+", help="any tables of the folder")
+    links = command(_links, data)
+    links.add_argument("tables", nargs="+", help="two or more tables of the folder")
+    links.add_argument("--min-percent", type=int, default=90, help="of a column's different values")
+    links.add_argument("--orphans", action="store_true", help="list the values that a target lacks")
     command(_publish, data, out).add_argument("--buckets", type=int, help="default: by size")
     command(_compact_backfill, out)
     command(_freshness, data)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closebook.functions import row_hash
 from closebook.functions.amounts import total
 from closebook.operators import keyed
+from closebook.operators.inclusions import ValueIndex
 from closebook.operators.reshape import stack
 from closebook.operators.unique_keys import describe_keys, minimal_keys
 from closebook.session import run_together
@@ -132,6 +133,15 @@ def candidate_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_keys(stored_tables(spark, data_dir, list(PRIMARY_KEYS)))
 
 
+def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns on which the tables can be joined, and the rows that each such join would lose.
+
+    No source enforces a link, so one counts from nine in ten of a column's different values on.
+    """
+    names = [*PRIMARY_KEYS, "account_config", "daily_marks"]
+    return ValueIndex.of(stored_tables(spark, data_dir, names)).links(min_percent=90)
+
+
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table with a declared key, its null, repeated and conflicting keys."""
     return TableRegistry.of(Books(spark, data_dir)).audit()
