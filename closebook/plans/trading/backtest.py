@@ -25,7 +25,8 @@ def backtest(books: Books, period: Period = ALL_DAYS, start: date = BACKTEST_STA
     """Per day and client, the total, worst day and deepest drawdown of holding that day's coins.
 
     Holdings are shuffled by client and day before they meet the price changes, so the rows that
-    the history multiplies out are summed where they arise.
+    the history multiplies out are summed where they arise. They are netted per listing first, so
+    however many entries a client has, its day gives at most one row per closing price.
     """
     key, entries = ["trade_date", "client"], books.during(period, "trading_eod")
     universe = open_instruments(entries, books.instruments).where("instrument_type IS NOT NULL")

@@ -3,7 +3,8 @@
 First in, first out matches the n-th unit bought with the n-th unit sold. So each side's trades are
 laid end to end on an axis of quantity. By the end of a day, both axes are closed up to the smaller
 of the two totals, and a trade is closed on the days whose stretches of the axis it overlaps.
-Trades are only ever sorted within an hour; whole histories are handled as sums per hour and day.
+Whole histories are handled as sums per hour and day. Within an hour, trades are laid out by a
+running sum that spans tasks, so not even a burst of one account and symbol comes together in one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import exact_sum, is_sell, or_zero, total
 from closebook.operators.joins import lookup
+from closebook.operators.numbering import with_earlier
 from closebook.operators.picks import last_per_key
 from closebook.operators.reshape import stack
 from closebook.plans.trading.fills import (
@@ -124,8 +126,9 @@ def _stretches(hours: DataFrame, days: DataFrame) -> DataFrame:
 def _costs_by_closing_day(trades: DataFrame, stretches: DataFrame) -> DataFrame:
     """What was paid, less what was received, per day of trading and day of closing."""
     cell, quantity = [*_AXIS, *_HOUR], F.col(QUANTITY).cast("decimal(22,0)")
-    placed = trades.withColumn("reach", _so_far(quantity, cell, ["fill_time", "tid"]))
-    overlap = F.least("reach", "end") - F.greatest(F.col("reach") - quantity, "start")
+    placed = with_earlier(trades, cell, ["fill_time", "tid"], before=(F.sum, quantity))
+    before = or_zero(F.col("before"))
+    overlap = F.least(before + quantity, "end") - F.greatest(before, "start")
     cost = in_market_units(overlap) * F.col(PRICE) * F.when(F.col("sells"), -1).otherwise(1)
     return (
         lookup(placed, stretches, cell, "inner", overlap > 0)
