@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from closebook.llm.ragged import from_lists, owners_of, runs_of, to_lists
+from closebook.llm.ragged import owners_of, runs_of, to_lists
 from closebook.llm.words import (
     AS_WRITTEN,
     Words,
@@ -22,17 +23,22 @@ from closebook.llm.words import (
 # Places are ordered by these: a document, one of the texts under its id, and a word of the text.
 PLACE = ("doc", "version", "start")
 
+# The keys of some seeds, and then each part of their places.
+Seeds = list[np.ndarray]
+
 _CHUNK_BYTES = 4 << 20
 _PARCEL = "bucket long, key array<long>, doc array<long>, version array<long>, start array<int>"
 _LINK = "doc long, version long, start int, source_doc long, source_version long, source_start int"
 
 
-def link_seeds(texts: DataFrame, seed: int, window: int) -> DataFrame:
+def link_seeds(texts: DataFrame, seed: int, window: int, at_once: int = 2 << 20) -> DataFrame:
     """Every seed of ``seed`` words that also stands at an earlier place, with one such ``source``.
 
     ``texts`` has a ``text`` and the place of its first word. Of the seeds in a ``window`` only the
     one with the least hash is taken (winnowing; Schleimer et al., 2003), so equal windows always
     share a seed. Seeds are compared by 64-bit hashes and travel in one row per chunk and bucket.
+    A task links about ``at_once`` of them at a time and keeps only each one's earliest place for
+    the rest, so its memory does not grow with the number of chunks that share a seed.
     """
     bytes_per_bucket = _CHUNK_BYTES * (window - seed + 2) // 2
     buckets = bucket_count(texts.sparkSession, text_bytes(texts), bytes_per_bucket)
@@ -40,7 +46,21 @@ def link_seeds(texts: DataFrame, seed: int, window: int) -> DataFrame:
     # A task that is run again must form the same chunks, or its parcels would not fit the others.
     in_order = texts.select(*PLACE, "text").sortWithinPartitions(*PLACE, "text")
     parcels = map_chunks(in_order, deal, _PARCEL, _CHUNK_BYTES)
-    return parcels.groupBy("bucket").applyInArrow(_link_to_earliest, _LINK)
+
+    def link(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], at_once
+        for batch in bucket:
+            held.append([batch[name].flatten().to_numpy() for name in ("key", *PLACE)])
+            room -= len(held[-1][0])
+            if room <= 0:
+                links, earliest = _link_to_earliest(held)
+                held, room = [earliest], at_once
+                yield links
+        yield _link_to_earliest(held)[0]
+
+    # The order of a bucket's parcels decides which source is named, so it must not vary either.
+    by_bucket = parcels.repartition("bucket").sortWithinPartitions(*parcels.columns)
+    return by_bucket.groupBy("bucket").applyInArrow(link, _LINK)
 
 
 def winnow(words: Words, seed: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +107,15 @@ def _deal_seeds(chunk: pa.RecordBatch, seed: int, window: int, buckets: int) ->
     return [owners[order][bounds[:-1]], *(to_lists(column, bounds) for column in columns)]
 
 
-def _link_to_earliest(parcels: pa.Table) -> pa.Table:
-    keys, *places = (from_lists(parcels[name])[0] for name in ("key", *PLACE))
+def _link_to_earliest(parts: list[Seeds]) -> tuple[pa.RecordBatch, Seeds]:
+    """Links from all later places of each key to its earliest, and the seeds without a link."""
+    keys, *places = map(np.concatenate, zip(*parts))
     members, _ = _equal_keys(keys)
     members = members[np.lexsort([column[members] for column in reversed(places)])]
     later, firsts = (members[indexes] for indexes in _equal_keys(keys[members]))
     ends = {"": later[later != firsts], "source_": firsts[later != firsts]}
-    columns = zip(PLACE, places)
-    return pa.table({end + name: of[at] for name, of in columns for end, at in ends.items()})
+    links = {end + name: of[at] for end, at in ends.items() for name, of in zip(PLACE, places)}
+    return pa.record_batch(links), [np.delete(column, ends[""]) for column in (keys, *places)]
 
 
 def _equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

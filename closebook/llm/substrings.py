@@ -31,18 +31,18 @@ from closebook.session import stage
 # A passage holds the windows that start within one such cell of a text's words.
 CELL_WORDS = 256
 
-_ROUTES_PER_BLOCK = 512
 _TEXT, _PASSAGE = ["doc", "version"], ["doc", "version", "cell"]
 _FACTOR = ("doc", "version", "start", "stop", "source_doc", "source_start")
 _WORD_AND_GAP = rf"[\x20\x09-\x0D]*+{WORD_PATTERN}[\x20\x09-\x0D]*+"
 
 
-def repeated_factors(docs: DataFrame, window: int = 20) -> DataFrame:
+def repeated_factors(docs: DataFrame, window: int = 20, routes_per_block: int = 512) -> DataFrame:
     """Runs of ``window`` words or more that also start earlier, and one place where they do.
 
     Words ``start`` to ``stop`` of document ``doc`` stand at ``source_start`` of ``source_doc``.
     ``version`` is a hash that tells texts under one id apart. Factors may overlap; together they
     cover every repeated window. Which of several earlier places is named is open.
+    ``routes_per_block`` sizes what a task indexes at once, and does not change what is covered.
     """
     if not 0 < window <= CELL_WORDS:
         raise ValueError(f"a window has from 1 to {CELL_WORDS} words")
@@ -54,8 +54,7 @@ def repeated_factors(docs: DataFrame, window: int = 20) -> DataFrame:
         .groupBy(*_TEXT, _cell(F.col("start")), source.alias("source"))
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
     )
-    blocks = bucket_count(docs.sparkSession, routes.count(), _ROUTES_PER_BLOCK)
-    routes = routes.withColumn("block", F.pmod(F.xxhash64("source"), F.lit(blocks)))
+    routes = deal_routes(routes, routes_per_block)
 
     sources = routes.select("source.*", "block").distinct().toDF(*_PASSAGE, "block")
     references = passages.join(sources, _PASSAGE).withColumn("is_parsed", F.lit(False))
@@ -94,6 +93,20 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return found.withColumns({"text": cleaned, "n_removed": removed, "spans": spans})
 
 
+def deal_routes(routes: DataFrame, per_block: int) -> DataFrame:
+    """Add the ``block`` in which a passage meets its ``source``; each gets about ``per_block``.
+
+    The routes to one source stay together, so that it is indexed once. If they would overfill a
+    block they are salted into parts, and each part's block gets a copy of the source.
+    """
+    blocks = bucket_count(routes.sparkSession, routes.count(), per_block)
+    parts = F.ceil(F.count("*") / per_block).alias("parts")
+    crowded = stage(routes.groupBy("source").agg(parts).where("parts > 1"))
+    part = F.pmod(F.xxhash64(*_PASSAGE), F.coalesce("parts", F.lit(1)))
+    block = F.pmod(F.xxhash64("source", part), F.lit(blocks))
+    return lookup(routes, crowded, ["source"]).withColumn("block", block).drop("parts")
+
+
 def _identity() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     return [doc.alias("doc"), F.xxhash64("text", F.col("doc_id").isNull()).alias("version")]
