@@ -33,6 +33,7 @@ ENGLISH_CUES = {
     "violence": "beat burn choke hang hurt kill murder punch rape shoot stab strangle torture",
     "intent": "deserve deserves going gonna i'll let's must shall should wanna want we'll will",
     "command": "kys",
+    "question": "why",
     "person": "he he's her him she she's them they they're u urself y'all you you're yourself"
     " yourselves",
     "possessive": "your",
@@ -147,7 +148,8 @@ def _threat(state: tuple[int, str], symbol: Symbol) -> Arc:
     """A violent verb is hostile after a word of intent: "I will hurt", but not "it can hurt".
 
     Where it opens a clause it is an order, and hostile only if a person follows as its object:
-    "kill yourself", but not "kill the process".
+    "kill yourself", but not "kill the process". "Why don't you" and "why not" also lead up to an
+    order, and are then plain words that neither negate nor aim.
     """
     reach, place = state
     if symbol.kind == "violence" and reach:
@@ -155,9 +157,19 @@ def _threat(state: tuple[int, str], symbol: Symbol) -> Arc:
     if symbol.kind == "command" or (place, symbol.kind) == ("order", "person"):
         weight = THREAT_WEIGHT * AIMED_FACTOR
         return (0, "inside"), Symbol("hostile", weight), weight
-    moves = {("opening", "filler"): "opening", ("opening", "violence"): "order"}
+    moves = {
+        ("opening", "filler"): "opening",
+        ("opening", "violence"): "order",
+        ("opening", "question"): "asking",
+        ("asking", "negator"): "urging",
+        ("urging", "person"): "opening",
+        ("urging", "filler"): "opening",
+        ("urging", "violence"): "order",
+    }
     opens = symbol.kind in (STOP, PAUSE, QUOTE, LINE)
     place = "opening" if opens else moves.get((place, symbol.kind), "inside")
+    if symbol.kind == "question" or "urging" in (state[1], place):
+        symbol = WORD
     return (INTENT_REACH if symbol.kind == "intent" else _fade(reach, symbol), place), symbol, 0.0
 
 

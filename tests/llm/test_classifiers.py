@@ -16,6 +16,10 @@ from tests.llm.made_up import LABEL, SYLLABLES, by_id, edited, frame, prose
 
 # Abusive sentences made up for the test, with the weight that the untrained grammar gives them.
 CLAUSE_WEIGHTS = {
+    "Why don't you just kill yourself?": 5.0,
+    "So why not shoot him?": 5.0,
+    "Why don't you kill the process?": 0.0,
+    "That is why I will not hurt you.": 0.0,
     "The village idiot is a stock character.": 2.0,
     "You are an IDIOT!": 4.0,
     "Idiot, you.": 4.0,
