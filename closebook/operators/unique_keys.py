@@ -5,21 +5,27 @@ smallest sets that lie in no such *agreement*, and a few agreements settle most
 sets (Papenbrock and Naumann, 2017). The search alternates between the two:
 
 1. Neighbours in a sample give the first agreements, and so the first candidates.
-2. Sketches pick a few nearly unique sets, of which each candidate contains one. Only rows that
-   clash in one of those can refute a candidate, so the whole table is shuffled just for them.
-3. The clashing rows give further agreements. Refuted candidates grow by a column and are tried on
+2. A few nearly unique sets, the *probes*, are picked so that each candidate contains one. Trials on
+   a part of their values replace those that repeat often beyond the sample.
+3. Only rows that clash in a probe can refute a candidate. All rows' hashes are shuffled to find
+   them, and a Bloom filter of fixed size keeps the other rows from moving.
+4. The clashing rows give further agreements. Refuted candidates grow by a column and are tried on
    those rows alone, until all stand.
 
-Samples, sketches and hashes only choose what to look at. A set is ruled out by the values of two
-rows, and is a key once all rows have been tried. What reaches the driver are sets of columns.
+Samples, filters and hashes only choose what to look at. A set is ruled out by the values of two
+rows, and is a key once all rows have been tried. What reaches the driver are sets of columns, the
+sample's hashes and the filter.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce
 from itertools import accumulate
-from operator import or_
+from operator import itemgetter, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,14 +33,34 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import total
 from closebook.operators.joins import lookup
 from closebook.operators.reshape import stack
-from closebook.session import materialise
+from closebook.session import materialise, stage
 
 SAMPLE_ROWS = 10_000
+FILTER_WORDS = 1 << 18
 
 # A set of columns is an integer whose bit ``i`` stands for column ``i``.
 ColumnSet = int
 
-_NEARLY_UNIQUE = 0.7
+_NEARLY_UNIQUE = 0.9
+# Up to so many rows times probes, comparing them all is cheaper than finding those that clash.
+_FEW_ROWS = 50_000
+
+
+class FoundKeys(NamedTuple):
+    """A table's minimal keys, and a part of its rows with every copy of each repeated row."""
+
+    keys: list[tuple[str, ...]]
+    repeated: DataFrame
+
+
+class _Groups(NamedTuple):
+    """Groups of rows that are equal in a probe and gave the same agreement."""
+
+    probe: ColumnSet
+    agreement: ColumnSet
+    differ: bool
+    rows: int
+    largest: int
 
 
 def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[tuple[str, ...]]:
@@ -43,30 +69,54 @@ def minimal_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[tuple[
     Equal rows count once. Null equals null and differs from all else, and 0.0 equals -0.0. With
     fewer than two different rows, each column is a key. ``sample_rows`` changes no result.
     """
+    return find_keys(rows, sample_rows).keys
+
+
+def find_keys(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FoundKeys:
+    """The :func:`minimal_keys`, with the repeated rows that their search comes across."""
     names, table = rows.columns, _by_position(rows)
-    sample = materialise(table.limit(sample_rows))
-    keys = _avoiding(_neighbours_agreements(sample), _singles(len(names)), len(names))
-    probes, tried = _nearly_unique_parts(keys, table, sample), set()
+    count, settled, repeated = table.count(), set(), None
+    keys, probes = _candidates_and_probes(table, count, sample_rows)
     while probes:
-        clashes = materialise(_clashes(table, sorted(probes)))
-        keys = _avoiding(_clashing_agreements(clashes, table.columns), keys, len(names))
+        narrow = count * len(probes) > _FEW_ROWS
+        tagged = stage(_clashes(table, probes)) if narrow else _tagged(table, probes)
+        if repeated is None:
+            # Copies clash in every probe, so any one of the first pass has them all.
+            repeated = tagged.where("probe = 0").select(*table.columns).toDF(*names)
+        groups = _compare(tagged, probes, table.columns)
+        keys = _avoiding({each.agreement for each in groups if each.differ}, keys, len(names))
         # The agreement of a clash of two rows is all there is to know about it.
-        table = clashes.where("clashing > 2").select(*table.columns).distinct()
-        tried |= probes
-        probes = keys - tried
+        larger = [each for each in groups if each.largest > 2]
+        if narrow:
+            table = tagged.where("clashing > 2").select(*table.columns).distinct()
+            count = sum(each.rows for each in larger)
+        settled |= set(probes) - {each.probe for each in larger if each.differ}
+        probes = sorted(key for key in keys if all(probe & ~key for probe in settled))
     places = sorted((_members(key) for key in keys), key=lambda key: (len(key), key))
-    return [tuple(names[place] for place in key) for key in places]
+    return FoundKeys([tuple(names[place] for place in key) for key in places], repeated)
+
 
+def describe_keys(
+    rows: DataFrame, keys: Sequence[Sequence[str]], repeated: DataFrame | None = None
+) -> DataFrame:
+    """Each ``key`` as an array, with ``null_key_rows``: the different rows with a null in it.
 
-def describe_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each ``key`` as an array, with ``null_key_rows``: the different rows with a null in it."""
+    All rows are counted where they lie and their copies are taken off. Given the ``repeated`` rows
+    of :func:`find_keys`, only those are shuffled.
+    """
     names, table = rows.columns, _by_position(rows)
     sets = [sum(1 << names.index(name) for name in key) for key in keys]
-    used = [table.columns[names.index(name)] for name in {name for key in keys for name in key}]
     nulls = F.array(*(F.col(name).isNull() for name in table.columns)).alias("nulls")
-    incomplete = table.where(" OR ".join(f"{name} IS NULL" for name in sorted(used))).distinct()
+    # Don't filter for rows with a null first: Spark's planner restates a condition on n renamed
+    # columns in 2^n ways, which exhausts the driver's memory on a table of any length.
+    copies = (table if repeated is None else _by_position(repeated)).groupBy(*table.columns).count()
+    counted = stack(
+        table.select(nulls, F.lit(1).alias("count")),
+        copies.select(nulls, (1 - F.col("count")).alias("count")),
+    )
+    different = counted.groupBy("nulls").agg(F.sum("count").alias("count"))
     # One row that counts nothing keeps the keys in the result if no row has a null.
-    patterns = stack(incomplete.groupBy(nulls).count(), rows.sparkSession.range(1).drop("id"))
+    patterns = stack(different, rows.sparkSession.range(1).drop("id"))
     has_null = F.array_contains(F.zip_with("nulls", "chosen", lambda null, key: null & key), True)
     return (
         _for_each(patterns, sets, len(names))
@@ -94,72 +144,127 @@ def _neighbours_agreements(sample: DataFrame) -> set[ColumnSet]:
     row = F.struct(*sample.columns)
     turns = sample.withColumn("leading", F.explode(F.sequence(F.lit(1), F.lit(width))))
     pairs = turns.select(row.alias("one"), F.lead(row).over(neighbours).alias("other"))
-    return _agreements(pairs, sample.columns)
+    found = pairs.where("other IS NOT NULL").select(_agreement(sample.columns)).distinct()
+    return {int(bits, 2) for (bits,) in found.collect() if "0" in bits}
 
 
-def _nearly_unique_parts(
-    keys: set[ColumnSet], table: DataFrame, sample: DataFrame
-) -> set[ColumnSet]:
-    """A few sets that seldom repeat in the table, so that every key contains one of them.
+def _candidates_and_probes(
+    table: DataFrame, count: int, sample_rows: int
+) -> tuple[set[ColumnSet], list[ColumnSet]]:
+    """The likely keys, and a few sets that seldom repeat, so that every key contains one of them.
 
-    A key offers its most varied column, its two most varied ones and so on. Each offer is measured
-    on the sample first, as what repeats there repeats in the table.
+    A key offers its most varied column, its two most varied ones and so on. An offer that is nearly
+    unique in the sample is tried on all the rows that have some of its values, as the first rows of
+    a table don't show what comes again every day.
     """
-    width = len(table.columns)
-    variety = _distinct_shares(sample, _singles(width))
-
-    def offers(key: ColumnSet) -> list[ColumnSet]:
-        columns = sorted((1 << place for place in _members(key)), key=variety.get, reverse=True)
-        return list(accumulate(columns, or_))
+    width, sample = len(table.columns), table.limit(sample_rows)
+    keys = _avoiding(_neighbours_agreements(sample), _singles(width), width)
+    variety, one_in, crowded = _variety(sample), count // (sample_rows // 4 + 1), set()
+
+    def offer(key: ColumnSet) -> ColumnSet:
+        columns = sorted((1 << place for place in _members(key)), key=variety, reverse=True)
+        parts = (part for part in accumulate(columns, or_) if all(part & ~c for c in crowded))
+        return next((part for part in parts if variety(part) >= _NEARLY_UNIQUE), key)
+
+    probes = _covering(keys, map(offer, keys))
+    # On a short table, a trial costs more than poor probes do.
+    while one_in > 100:
+        trial = _tagged(table, probes).where(F.col("tag") % one_in == 0)
+        conflicts = [each for each in _compare(trial, probes, table.columns) if each.differ]
+        keys, repeats = _avoiding({each.agreement for each in conflicts}, keys, width), Counter()
+        for each in conflicts:
+            repeats[each.probe] += each.rows * one_in / count
+        failed = {probe for probe, share in repeats.items() if 1 - share < _NEARLY_UNIQUE}
+        if not failed:
+            break
+        crowded |= failed
+        probes = _covering(keys, map(offer, keys))
+    return keys, _covering(keys, probes)
+
+
+def _variety(sample: DataFrame) -> Callable[[ColumnSet], float]:
+    """A function that gives a set's distinct values as a share of the sample's distinct rows."""
+    hashes = {tuple(row) for row in sample.select(*map(_hash, sample.columns)).collect()}
+
+    @cache
+    def share(columns: ColumnSet) -> float:
+        return len(set(map(itemgetter(*_members(columns)), hashes))) / max(len(hashes), 1)
+
+    return share
+
+
+def _covering(keys: set[ColumnSet], parts: Iterable[ColumnSet]) -> list[ColumnSet]:
+    """Take the part that lies in most of the remaining keys, until each key contains one."""
+    parts, taken = sorted(set(parts)), []
+    while keys:
+        taken.append(max(parts, key=lambda part: sum(not part & ~key for key in keys)))
+        keys = {key for key in keys if taken[-1] & ~key}
+    return taken
 
-    parts = {part for key in keys for part in offers(key)} - keys
-    for measured in (sample, table):
-        shares = _distinct_shares(measured, parts) if parts else {}
-        parts = _smallest({part for part, share in shares.items() if share >= _NEARLY_UNIQUE})
-    return _smallest(parts | keys)
 
+def _clashes(table: DataFrame, probes: Sequence[ColumnSet]) -> DataFrame:
+    """Each row once per probe whose hash it shares, with the number of rows ``clashing`` in it.
 
-def _distinct_shares(table: DataFrame, sets: Collection[ColumnSet]) -> dict[ColumnSet, float]:
-    """By HyperLogLog, each set's distinct values as a share of the distinct rows."""
-    whole_row = (1 << len(table.columns)) - 1
-    tagged = _tagged(table, [whole_row, *sets])
-    counts = dict(tagged.groupBy("probe").agg(F.approx_count_distinct("tag")).collect())
-    return {each: counts.get(n, 0) / counts.get(0, 1) for n, each in enumerate(sets, 1)}
+    The shared hashes grow with the table, and Spark underestimates them, so it is kept from
+    broadcasting them.
+    """
+    tagged = _tagged(table, probes)
+    counts = tagged.groupBy("tag").agg(F.count("*").alias("clashing"))
+    shared = materialise(counts.where("clashing > 1"))
+    return lookup(_possibly_among(tagged, shared), shared.hint("merge"), ["tag"], "inner")
 
 
-def _clashes(table: DataFrame, probes: Sequence[ColumnSet]) -> DataFrame:
-    """Each row once per probe whose hash it shares, with the number of rows ``clashing`` in it.
+def _possibly_among(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Without shuffling them, the rows whose ``tag`` passes a Bloom filter of ``tags``.
 
-    Per probe only hashes are shuffled. The rows themselves move once for all probes.
+    A tag sets three bits in one of ``FILTER_WORDS`` words. Beyond a few million tags the filter
+    lets ever more other rows through, but it never loses one.
     """
-    numbered = table.withColumn("row", F.xxhash64(*map(_hash, table.columns)))
-    tags = _tagged(numbered, probes, table.columns).select("row", "probe", "tag")
-    shared = tags.groupBy("tag").agg(F.count("*").alias("clashing")).where("clashing > 1")
-    hits = lookup(tags, shared, ["tag"], "inner").drop("tag").distinct()
-    chosen = F.get(_flags(probes, len(table.columns)), "probe")
-    return lookup(numbered, hits, ["row"], "inner").withColumn("chosen", chosen).drop("row")
+    word = F.pmod(F.shiftright("tag", 18), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(tag, {n}) & 63))" for n in (0, 6, 12)))
+    words = tags.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked"))
+    beside = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return beside.where(F.col("marked").bitwiseAND(bits) == bits).drop("word", "marked")
 
 
-def _clashing_agreements(clashes: DataFrame, columns: Sequence[str]) -> set[ColumnSet]:
+def _compare(
+    tagged: DataFrame, probes: Sequence[ColumnSet], columns: Sequence[str]
+) -> list[_Groups]:
     """Group by each probe's true values, and compare every group's least and greatest row."""
-    values = [F.when(F.col("chosen")[place], F.col(name)) for place, name in enumerate(columns)]
-    row, groups = F.struct(*columns), clashes.groupBy("probe", *values)
-    return _agreements(groups.agg(F.min(row).alias("one"), F.max(row).alias("other")), columns)
+    flagged = tagged.withColumn("chosen", F.get(_flags(probes, len(columns)), "probe"))
+    values = [F.expr(f"if(chosen[{place}], {name}, NULL)") for place, name in enumerate(columns)]
+    row = F.struct(*columns)
+    found = (
+        flagged.groupBy("tag", "probe", *values)
+        .agg(F.min(row).alias("one"), F.max(row).alias("other"), F.count("*").alias("size"))
+        .groupBy("probe", _agreement(columns))
+        .agg(F.sum("size"), F.max("size"))
+        .collect()
+    )
+    return [_Groups(probes[n], int(bits, 2), "0" in bits, *sizes) for n, bits, *sizes in found]
 
 
-def _agreements(pairs: DataFrame, columns: Sequence[str]) -> set[ColumnSet]:
+def _agreement(columns: Sequence[str]) -> Column:
+    """The set of columns in which the rows ``one`` and ``other`` agree, in binary digits."""
     digits = (f"if(one.{name} <=> other.{name}, '1', '0')" for name in reversed(columns))
-    found = pairs.where("other IS NOT NULL").selectExpr(f"concat({', '.join(digits)})").distinct()
-    return {int(bits, 2) for (bits,) in found.collect() if "0" in bits}
+    return F.expr(f"concat({', '.join(digits)})").alias("agreement")
 
 
-def _tagged(rows: DataFrame, probes: Sequence[ColumnSet], columns: Sequence[str] = ()) -> DataFrame:
-    """Each row once per probe, with a hash of the probe and its values as ``tag``."""
-    columns = columns or rows.columns
-    hashed = rows.withColumns({name: _hash(name) for name in columns})
-    masked = (f"if(chosen[{place}], {name}, 0)" for place, name in enumerate(columns))
-    tag = F.expr(f"xxhash64(probe, {', '.join(masked)})")
-    return _for_each(hashed, probes, len(columns)).withColumn("tag", tag)
+def _tagged(rows: DataFrame, probes: Sequence[ColumnSet]) -> DataFrame:
+    """Each row once per ``probe``, with a hash of the probe and its values as ``tag``.
+
+    The probes' columns are hashed once and mixed by masks, which keeps the generated code short
+    enough for the JVM to compile it.
+    """
+    used = {rows.columns[place]: place for place in _members(reduce(or_, probes))}
+    masks = [{name: -(probe >> place & 1) for name, place in used.items()} for probe in probes]
+    fields = ", ".join(f"{name}: bigint" for name in used)
+    mixed = " ^ ".join(f"(hash_{name} & mask.{name})" for name in used)
+    return (
+        rows.withColumns({f"hash_{name}": _hash(name) for name in used})
+        .select("*", F.posexplode(_constant(masks, f"struct<{fields}>")).alias("probe", "mask"))
+        .selectExpr(*rows.columns, "probe", f"xxhash64(probe, {mixed}) AS tag")
+    )
 
 
 def _for_each(rows: DataFrame, sets: Sequence[ColumnSet], width: int) -> DataFrame:
@@ -178,7 +283,8 @@ def _constant(items: Sequence, item_type: str) -> Column:
 
 
 def _hash(name: str) -> Column:
-    return F.xxhash64(name, F.col(name).isNull())
+    """Seeded by the name, so that equal values in two columns don't cancel out when mixed."""
+    return F.xxhash64(F.xxhash64(F.lit(name)), name)
 
 
 def _by_position(rows: DataFrame) -> DataFrame:
@@ -186,10 +292,6 @@ def _by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
 
 
-def _smallest(sets: set[ColumnSet]) -> set[ColumnSet]:
-    return {each for each in sets if all(other & ~each for other in sets - {each})}
-
-
 def _singles(width: int) -> set[ColumnSet]:
     return {1 << place for place in range(width)}
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from closebook.functions.amounts import total
 from closebook.operators import keyed
 from closebook.operators.inclusions import ValueIndex
 from closebook.operators.reshape import stack
-from closebook.operators.unique_keys import describe_keys, minimal_keys
-from closebook.session import run_together
+from closebook.operators.unique_keys import describe_keys, find_keys
+from closebook.session import materialise
 from closebook.sources.books import Books, stored_tables
 from closebook.sources.schemas import PRIMARY_KEYS
 
@@ -97,10 +96,12 @@ class TableRegistry(dict[str, KeyedTable]):
         Keyed writes cannot reach a row with a null in its key, so the fewest such rows win, and
         then the fewest and earliest columns. Name in ``avoid`` the columns that updates change.
         """
-        keys = [key for key in minimal_keys(rows) if set(key).isdisjoint(avoid)]
+        found = find_keys(rows)
+        keys = [key for key in found.keys if set(key).isdisjoint(avoid)]
         if not keys:
             raise ValueError(f"the rows of {name} have no key without {', '.join(avoid)}")
-        unreachable = {tuple(key): count for key, count in describe_keys(rows, keys).collect()}
+        described = describe_keys(rows, keys, found.repeated)
+        unreachable = {tuple(key): count for key, count in described.collect()}
         self.register(name, rows, min(keys, key=unreachable.get))
         return self[name].primary_key
 
@@ -113,19 +114,19 @@ class TableRegistry(dict[str, KeyedTable]):
 def candidate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every minimal key of each table, with the number of different rows that have a null in it.
 
-    The tables are searched side by side, each with all its rows and columns.
+    Each table is searched with all its rows and columns. They take turns, and each one's result is
+    stored, so that the driver holds the plans and filters of one search at a time.
     """
 
     def search(name: str, rows: DataFrame) -> DataFrame:
-        return describe_keys(rows, minimal_keys(rows)).select(
+        return materialise(describe_keys(rows, *find_keys(rows))).select(
             F.lit(name).alias("table_name"),
             F.array_join("key", ",").alias("key_columns"),
             F.size("key").alias("column_count"),
             "null_key_rows",
         )
 
-    spark = next(iter(tables.values())).sparkSession
-    return stack(*run_together(spark, *(partial(search, *table) for table in tables.items())))
+    return stack(*(search(name, rows) for name, rows in tables.items()))
 
 
 def candidate_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

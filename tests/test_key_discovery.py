@@ -15,7 +15,7 @@ from closebook.operators import unique_keys
 from closebook.operators.unique_keys import describe_keys, minimal_keys
 from closebook.session import run_together
 from closebook.sources.books import table_path
-from closebook.sources.keys import TableRegistry, candidate_key_discovery
+from closebook.sources.keys import TableRegistry, candidate_key_discovery, candidate_keys
 from closebook.sources.schemas import PRIMARY_KEYS
 from tests.compare import assert_rows
 from tests.made_up import frame
@@ -107,6 +107,46 @@ def test_rows_with_a_null_in_a_key_are_counted_once(spark):
     assert_rows(described, [(["a"], 2), (["a", "b"], 3)])
 
 
+def test_the_plan_does_not_double_with_each_key_column(spark):
+    rows = spark.range(10).selectExpr(*(f"nullif(id, {n}) AS x{n}" for n in range(10))).checkpoint()
+    described = describe_keys(rows, [(name,) for name in rows.columns])
+
+    def most_constraints(plan):
+        children = map(plan.children().apply, range(plan.children().size()))
+        return max([plan.validConstraints().size(), *map(most_constraints, children)])
+
+    assert most_constraints(described._jdf.queryExecution().optimizedPlan()) < 100
+    assert sorted(map(tuple, described.collect())) == [([name], 1) for name in rows.columns]
+
+
+def test_values_that_come_again_every_day_do_not_move_all_rows(spark, monkeypatch):
+    moved, clashes = [], unique_keys._clashes
+
+    def counted(table, probes):
+        moved.append((found := clashes(table, probes)).count())
+        return found
+
+    monkeypatch.setattr(unique_keys, "_clashes", counted)
+    rows = spark.range(60_000).selectExpr("id % 50000 AS ticket", "id div 50000 AS day")
+    assert minimal_keys(rows, sample_rows=1000) == [("ticket", "day")]
+    assert moved == [0]
+
+
+@pytest.mark.parametrize("words, hashes", [(1, 2), (1, 2**62), (1024, 2**62)])
+def test_narrowing_loses_no_clash_and_no_copy(spark, monkeypatch, words, hashes):
+    full_hash = unique_keys._hash
+    monkeypatch.setattr(unique_keys, "_hash", lambda name: full_hash(name) % hashes)
+    monkeypatch.setattr(unique_keys, "FILTER_WORDS", words)
+    monkeypatch.setattr(unique_keys, "_FEW_ROWS", 0)
+    chance, names = random.Random(1), list("abcdef")
+    domains = [[None, *range(size)] for size in (0, 2, 9, 40, 40, 200)]
+    rows = [tuple(map(chance.choice, domains)) for _ in range(400)]
+    rows += rows[:200] + rows[:50]
+    table = spark.createDataFrame(pa.table(list(zip(*rows)), names=names))
+    expected = keys_of_all_subsets(rows, names).items()
+    assert_rows(candidate_keys({"t": table}), [("t", ",".join(k), len(k), n) for k, n in expected])
+
+
 def test_a_found_key_becomes_the_default_of_keyed_writes(spark):
     schema = "ticket int, amount int, account string, day int"
     rows = frame(spark, schema, (None, 5, "x", 1), (2, 6, "x", 2), (3, 7, "y", 1))
